@@ -3,6 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.faults import configured
+from tests.odd_tables import odd_tables
+from tests.samples import write_export
 from tracklode.session import get_session
 
 
@@ -26,3 +29,30 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def typical(data_root) -> Path:
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> Path:
+    return write_export(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> Path:
+    return write_export(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["typical", "odd", "empty"])
+def export(request) -> Path:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps small inputs spread over several tasks, as large ones would be."""
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -29,7 +29,7 @@ def page_hits(body: Column | str) -> Column:
 
 def parse_search_pages(pages: DataFrame) -> DataFrame:
     """Each page once, with its `hits` in place of the body."""
-    return pages.dropDuplicates(list(SEARCH_PAGES.key)).withColumn("hits", page_hits("body")).drop("body")
+    return pages.withColumn("hits", page_hits("body")).drop("body").dropDuplicates(list(SEARCH_PAGES.key))
 
 
 def explode_hits(parsed: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tracklode.sources.workspace import materialize
 _SMOOTHING = 1.0
 
 # The tracks of a playlist are far from independent, so their evidence is divided by this times the root of their number.
-_DEPENDENCE = 0.5
+_DEPENDENCE = 1.0
 
 # Scores are summed as integers in these units, so that ties do not depend on the order of rows.
 _UNITS = 1_000_000

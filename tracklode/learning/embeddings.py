@@ -39,23 +39,18 @@ def neighbours(entries: DataFrame, reach: int = 2) -> DataFrame:
     )
 
 
-def track_embeddings(entries: DataFrame, dimensions: int = 32, passes: int = 3, reach: int = 2) -> DataFrame:
+def track_embeddings(entries: DataFrame, dimensions: int = 32, passes: int = 5, reach: int = 2) -> DataFrame:
     """A unit vector per track, close to the vectors of tracks that are played around it, and its `neighbours`.
 
     Every track starts at a random corner given by its id, and each pass moves it to the weighted
-    mean of itself and its neighbours. A hit stands next to everything, so it pulls less. A track
-    without neighbours stays at its corner, which is close to no other track.
+    mean of itself and its neighbours. Hits stand next to everything and would draw all tracks one
+    way, so the common direction is taken out between passes. A track without neighbours stays near
+    its corner, which is close to no other track.
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
     pairs = materialize(neighbours(entries, reach))
-    directed = pairs.union(pairs.select("b", "a", "playlists")).toDF("track_id", "other", "playlists")
-    ties = directed.groupBy(F.col("track_id").alias("other")).agg(F.sum("playlists").alias("ties"))
-    loops = entries.select("track_id").distinct().withColumns({"other": F.col("track_id"), "playlists": F.lit(1)})
-    weight = F.ceil(_UNITS * F.col("playlists") / F.sqrt(F.ifnull("ties", F.lit(1))))
-    links = materialize(lookup(union_all(directed, loops), ties, ["other"], "left").select("track_id", "other", weight.alias("weight")))
-
-    def corner(axis: int) -> str:
-        return f"bit_get(xxhash64({axis // 64}, other), {axis % 64}) * 2 - 1 AS {axes[axis]}"
+    loops = materialize(entries.select("track_id").distinct()).select("track_id", "track_id", F.lit(1))
+    links = pairs.union(pairs.select("b", "a", "playlists")).union(loops).toDF("track_id", "other", "weight")
 
     def moved(pulls: DataFrame) -> DataFrame:
         sums = pulls.groupBy("track_id").agg(
@@ -63,9 +58,14 @@ def track_embeddings(entries: DataFrame, dimensions: int = 32, passes: int = 3,
         )
         return sums.withColumn("length", F.expr(f"greatest(sqrt({' + '.join(f'{x} * {x}' for x in axes)}), 1)"))
 
-    vectors = moved(links.selectExpr("*", *(corner(axis) for axis in range(dimensions))))
+    seeds = {f"seed{word}": F.xxhash64(F.lit(word), "other") for word in range(0, dimensions, 64)}
+    corner = (f"bit_get(seed{axis // 64 * 64}, {axis % 64}) * 2 - 1 AS {x}" for axis, x in enumerate(axes))
+    vectors = moved(links.withColumns(seeds).selectExpr("track_id", "weight", *corner))
     for _ in range(passes - 1):
-        scaled = vectors.selectExpr("track_id AS other", *(f"smallint({x} / length * {_UNITS}) AS {x}" for x in axes))
-        vectors = moved(lookup(links, materialize(scaled), ["other"]))
+        units = materialize(vectors.selectExpr("track_id", *(f"int({x} / length * {_UNITS}) AS {x}" for x in axes)))
+        # Counting one track more than there are keeps a vector from cancelling itself when all agree.
+        common = units.selectExpr(*(f"ifnull(sum({x}), 0) div (count(*) + 1) AS {x}" for x in axes)).first()
+        centred = units.selectExpr("track_id AS other", *(f"{x} - ({common[x]}) AS {x}" for x in axes))
+        vectors = moved(lookup(links, centred, ["other"]))
     embedding = F.transform(F.array(*axes), lambda x: (x / F.col("length")).cast("float"))
     return vectors.select("track_id", "neighbours", embedding.alias("embedding"))

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tracklode.catalog.membership import ever_held
 from tracklode.operators.joins import lookup, union_all
+from tracklode.operators.ranking import with_unique_number
 from tracklode.sources.workspace import materialize
 
 _OTHER_SIDE = {"playlist_id": "track_id", "track_id": "playlist_id"}
 
 # Passes within one plan share the shuffled links; the lineage is cut after this many.
-_PASSES_PER_PLAN = 5
+_PASSES_PER_PLAN = 7
 
 
 def track_centrality(entries: DataFrame, passes: int = 20, damping: float = 0.85) -> DataFrame:
@@ -19,20 +20,29 @@ def track_centrality(entries: DataFrame, passes: int = 20, damping: float = 0.85
     A playlist divides its score among its tracks, so a place in a huge playlist counts for little.
     Tracks only hear from playlists and playlists from tracks, so each pass updates just the side
     that the final track scores depend on. Scores start at 1 and are divided by the number of nodes
-    at the end.
+    at the end. The passes run on numbers in place of ids, which are cheaper to shuffle and compare.
     """
     links = materialize(ever_held(entries))
+    nodes = {side: with_unique_number(links.groupBy(side).agg(F.count("*").alias("links")), "node") for side in _OTHER_SIDE}
+    for side, numbers in nodes.items():
+        links = lookup(links, numbers.drop("links"), [side]).drop(side).withColumnRenamed("node", side)
+    links = materialize(links)
+
     side = "playlist_id" if passes % 2 else "track_id"
-    scores = links.groupBy(side).agg(F.count("*").alias("links"), F.lit(1.0).alias("score"))
+    scores = nodes[side].withColumn("score", F.lit(1.0))
     for done in range(1, passes + 1):
-        sent = lookup(links, scores.select(side, (F.col("score") / F.col("links")).alias("share")), [side])
+        shares = scores.select(F.col("node").alias(side), (F.col("score") / F.col("links")).alias("share"))
+        received = lookup(links, shares, [side]).groupBy(F.col(_OTHER_SIDE[side]).alias("node"))
+        scores = received.agg(F.count("*").alias("links"), (1 - damping + damping * F.sum("share")).alias("score"))
         side = _OTHER_SIDE[side]
-        score = 1 - damping + damping * F.sum("share")
-        scores = sent.groupBy(side).agg(F.count("*").alias("links"), score.alias("score"))
         if done % _PASSES_PER_PLAN == 0 and done < passes:
             scores = materialize(scores)
-    nodes = links.agg(F.count_distinct("playlist_id") + F.count_distinct("track_id")).scalar()
-    return scores.select("track_id", F.col("links").alias("playlists"), (F.col("score") / nodes).alias("score"))
+    node_count = union_all(*nodes.values()).agg(F.count("*")).scalar()
+    return (
+        nodes["track_id"]
+        .join(scores.select("node", "score"), "node")
+        .select("track_id", F.col("links").alias("playlists"), (F.col("score") / node_count).alias("score"))
+    )
 
 
 def _link_counts(links: DataFrame, side: str, name: str) -> DataFrame:

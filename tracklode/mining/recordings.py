@@ -84,7 +84,8 @@ def track_versions(tracks: DataFrame) -> DataFrame:
     ranked = titled.withColumns({"labelled": F.col("kind").isNotNull(), "undated": F.col("year").isNull()})
     seniority = ["labelled", "undated", "year", "first_seen_at", "track_id"]
     songs = with_family(ranked, "track_id", star_edges(keyed, "track_id", ["artist", "key"]), seniority)
-    originals = titled.select("track_id", "track_name", "title").toDF("family", "original_name", "original_title")
+    originals = titled.select("track_id", "track_name", "title", "kind")
+    originals = originals.toDF("family", "original_name", "original_title", "original_kind")
     unlabelled = F.when(F.col("title") == F.col("original_title"), "reissue").otherwise("respelling")
     return lookup(songs.where(F.col("family") != F.col("track_id")), originals, ["family"]).select(
         "track_id",
@@ -92,6 +93,6 @@ def track_versions(tracks: DataFrame) -> DataFrame:
         "artist_name",
         F.col("family").alias("original_track_id"),
         "original_name",
-        F.ifnull("kind", unlabelled).alias("version_type"),
+        F.ifnull(F.nullif("kind", "original_kind"), unlabelled).alias("version_type"),
         F.col("family_size").alias("song_tracks"),
     )

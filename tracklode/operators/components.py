@@ -1,14 +1,18 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklode.operators.joins import lookup
 from tracklode.sources.workspace import materialize
 
+# The most edges that a task holds in memory at a time.
+CHUNK_EDGES = 1_000_000
+
 
 def star_edges(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     """Edges `a`, `b` that connect the nodes sharing a key: one per node, to the key's least node."""
@@ -16,30 +20,19 @@ def star_edges(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, hubs, keys).select(F.col(node).alias("a"), "b")
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, without loops."""
-    ends = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ends.distinct())
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """`node` and `component` for every node on an undirected edge `a`, `b`. A component is named after a member.
 
-    Each step merges every node into its neighbour of least hash. The hash changes from step to
-    step, so even a long chain loses a fixed share of its nodes each time. Finished components
-    leave the graph, and a hub costs no more than a partial aggregation.
+    Each step merges every node into the node of least hash that it is seen to be connected to, its
+    neighbours at the least. The hash changes from step to step, so even a long chain loses a fixed
+    share of its nodes each time. Finished components leave the graph, and the edges of a hub stay
+    spread over all tasks.
     """
     edges = _simple(edges)
     merges = []
-    for step in count():
-        if edges.isEmpty():
-            break
-        a, b = (F.xxhash64(F.lit(step), end) for end in ("a", "b"))
-        offers = edges.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.least(F.struct(a.alias("hash"), F.col("a").alias("id")), F.struct(b.alias("hash"), F.col("b").alias("id"))).alias("offer"),
-        )
-        merged = materialize(offers.groupBy("node").agg(F.min("offer")["id"].alias("component")))
+    while not edges.isEmpty():
+        offers = _chunk_leaders(edges, len(merges), chunk_edges)
+        merged = materialize(offers.groupBy("node").agg(F.min_by("leader", "hash").alias("component")))
         merges.append(merged)
         moved = lookup(lookup(edges, merged.toDF("a", "new_a"), ["a"]), merged.toDF("b", "new_b"), ["b"])
         edges = _simple(moved.select("new_a", "new_b").toDF("a", "b"))
@@ -60,3 +53,44 @@ def with_family(nodes: DataFrame, node: str, edges: DataFrame, order: Sequence[s
     )
     members = lookup(linked.select(node, "component"), families, ["component"]).drop("component")
     return nodes.join(members, node, "left").withColumn("family", F.ifnull("family", node)).fillna({"family_size": 1})
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    """Each undirected edge once, without loops."""
+    ends = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ends.distinct())
+
+
+def _chunk_leaders(edges: DataFrame, step: int, chunk_edges: int) -> DataFrame:
+    """For each `node` of each chunk of edges, the `leader` of least `hash` that the chunk connects it to."""
+
+    # Defined here so that they travel with the task, and executors need not have this package.
+    def leaders(chunk: pa.Table) -> pa.RecordBatch:
+        ends = pa.chunked_array(chunk["a"].chunks + chunk["b"].chunks).combine_chunks().dictionary_encode()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[ends.indices.to_numpy()] = np.concatenate([chunk["hash_a"], chunk["hash_b"]])
+        by_hash = np.argsort(hashes)
+        a, b = np.split(np.argsort(by_hash)[ends.indices.to_numpy()], 2)
+        root = np.arange(len(by_hash))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        nodes = ends.dictionary.take(by_hash)
+        return pa.record_batch({"node": nodes, "leader": nodes.take(root), "hash": hashes[by_hash][root]})
+
+    def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            for start in range(0, len(batch), chunk_edges):
+                piece = batch.slice(start, chunk_edges)
+                if sum(map(len, waiting)) + len(piece) > chunk_edges:
+                    yield leaders(pa.Table.from_batches(waiting))
+                    waiting = []
+                waiting.append(piece)
+        if waiting:
+            yield leaders(pa.Table.from_batches(waiting))
+
+    node_type = dict(edges.dtypes)["a"]
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(step), end) for end in "ab"})
+    return hashed.mapInArrow(by_chunk, f"node {node_type}, leader {node_type}, hash bigint")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklode.operators.joins import lookup, tiled_join, union_all
-from tracklode.operators.ranking import top_per
+from tracklode.operators.ranking import top_per, with_unique_number
 from tracklode.sources.workspace import materialize
 
 # When only leading companions are wanted, an item also sets aside its groups of over this size ...
@@ -62,14 +62,14 @@ def _set_aside(members: DataFrame, min_shared: int, most: int, large_group: int)
     common = members.groupBy("item").agg(F.count("*").alias("groups")).where(F.col("groups") >= min_shared)
     kept = lookup(members, common, ["item"])
     sizes = kept.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    groups = materialize(sizes.withColumn("group_no", F.monotonically_increasing_id()))
+    groups = with_unique_number(sizes, "group_no")
     placed = lookup(kept, groups, ["group"])
-    items = materialize(
+    items = with_unique_number(
         top_per(placed, ["item"], [F.desc("size"), "group_no"], most)
         .where((F.col("place") < min_shared) | (F.col("size") > large_group))
         .groupBy("item", "groups")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "group_no")))["group_no"].alias("aside"))
-        .withColumn("item_no", F.monotonically_increasing_id())
+        .agg(F.sort_array(F.collect_list(F.struct("place", "group_no")))["group_no"].alias("aside")),
+        "item_no",
     )
     postings = lookup(lookup(members, groups, ["group"]), items, ["item"]).select(
         "group_no", "item_no", F.array_contains("aside", F.col("group_no")).alias("is_aside")

@@ -45,6 +45,11 @@ def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return rows.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
+def with_unique_number(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a unique number, in no order. The result is written down, so the numbers cannot change."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Number all rows consecutively in the given order.
 

@@ -8,15 +8,16 @@ import re
 from importlib.resources import files
 
 
-def statements() -> dict[str, str]:
-    """Each job's SQL by name, with every `{part}` replaced by the common table expressions in `parts`."""
-    folder = files(__name__)
+def with_parts(statement: str) -> str:
+    """Replace every `{name}` in a statement by the shared SQL in `parts/name.sql`."""
 
     def part(placeholder: re.Match) -> str:
-        return (folder / "parts" / f"{placeholder[1]}.sql").read_text(encoding="utf-8").strip()
+        return (files(__name__) / "parts" / f"{placeholder[1]}.sql").read_text(encoding="utf-8").strip()
+
+    return re.sub(r"\{([a-z_]+)\}", part, statement)
 
-    return {
-        file.name.removesuffix(".sql"): re.sub(r"\{([a-z_]+)\}", part, file.read_text(encoding="utf-8"))
-        for file in sorted(folder.iterdir(), key=lambda file: file.name)
-        if file.name.endswith(".sql")
-    }
+
+def statements() -> dict[str, str]:
+    """Each job's SQL by name, ready to run."""
+    found = sorted((file for file in files(__name__).iterdir() if file.name.endswith(".sql")), key=str)
+    return {file.name.removesuffix(".sql"): with_parts(file.read_text(encoding="utf-8")) for file in found}

@@ -198,6 +198,7 @@ CATEGORY_STATS = TableSpec(
     "category string, playlist_count bigint, unique_tracks bigint, avg_duration double, avg_popularity double",
 )
 
+RAW_TABLES = (SEARCH_PAGES, TRACK_PAGES, ARTIST_DETAILS, ALBUM_DETAILS)
 BASE_TABLES = (
     PLAYLISTS,
     TRACKS,

@@ -73,6 +73,12 @@ class Dataset:
             return pages.repartition(cores, F.xxhash64(*schemas.TRACK_PAGES.key))
         return pages
 
+    def create_views(self) -> None:
+        """Make every table that the folder has available to `spark.sql` under its own name."""
+        for spec in schemas.RAW_TABLES + schemas.BASE_TABLES + schemas.SUMMARY_TABLES:
+            if self.has(spec):
+                self.read(spec).createOrReplaceTempView(spec.name)
+
     def has(self, spec: TableSpec) -> bool:
         return bool(self._export(spec)) or Table(self.spark, self.location, spec).exists()
 

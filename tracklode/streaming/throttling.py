@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,37 +57,46 @@ def watch_rate_limits(calls: DataFrame, store: Store, every: str | None = None)
     return fold_into(store.table(RATE_WINDOWS), calls, summarise, combine, every)
 
 
-def merge_episodes(spans: DataFrame) -> DataFrame:
-    """Join each endpoint's spans of throttled calls wherever they lie within `EPISODE_GAP` of each other.
-
-    Spans are ordered within their `day` only. What earlier days pass on, the latest end so far and
-    the number of episodes so far, comes from one row per endpoint and day.
-    """
-    day = ["endpoint", "day"]
-    earlier_days = Window.partitionBy("endpoint").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    in_day = Window.partitionBy(day).orderBy("started_at")
-
-    def with_carry(rows: DataFrame, aggregate, value: str) -> DataFrame:
-        daily = rows.groupBy(day).agg(aggregate(value).alias("carry"))
-        return lookup(rows, daily.withColumn("carry", aggregate("carry").over(earlier_days)), day, null_safe=True)
-
-    reached = F.greatest("carry", F.max("ended_at").over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
-    opens = F.ifnull(F.col("started_at") > reached + EPISODE_GAP, F.lit(True)).cast("int")
-    flagged = with_carry(spans, F.max, "ended_at").withColumn("opens", opens).drop("carry")
+def _merge_within(spans: DataFrame, block: Column) -> DataFrame:
+    """Join the spans of each endpoint and block wherever they lie within `EPISODE_GAP` of each other."""
+    in_order = Window.partitionBy("endpoint", "block").orderBy("started_at")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        with_carry(flagged, F.sum, "opens")
-        .withColumn("episode", F.ifnull("carry", F.lit(0)) + F.sum("opens").over(in_day))
-        .groupBy("endpoint", "episode")
+        spans.withColumn("block", block)
+        .withColumn("opens", F.col("started_at") > reached + EPISODE_GAP)
+        .withColumn("episode", F.count_if("opens").over(in_order))
+        .groupBy("endpoint", "block", "episode")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("throttled_calls").alias("throttled_calls"),
-            F.min("day").alias("day"),
         )
-        .drop("episode")
     )
 
 
+def _days_in_reach() -> Column:
+    """The days on which a call could join a span."""
+    return F.sequence(F.to_date(F.col("started_at") - EPISODE_GAP), F.to_date(F.col("ended_at") + EPISODE_GAP))
+
+
+def merge_episodes(spans: DataFrame) -> DataFrame:
+    """Merge each endpoint's spans of throttled calls into episodes, filed under their first `day`.
+
+    Spans are cut at midnight and merged day by day. Only those that then border on a midnight, two
+    a day at most, are merged across days, so a busy endpoint is never ordered in one task.
+    """
+    first_day, midnight = F.to_date("started_at"), F.col("day").cast("timestamp_ntz")
+    pieces = spans.withColumn("day", F.explode(F.sequence(first_day, F.to_date("ended_at")))).withColumns(
+        {
+            "started_at": F.greatest("started_at", midnight),
+            "throttled_calls": F.when(F.col("day") == first_day, F.col("throttled_calls")).otherwise(0),
+        }
+    )
+    daily = _merge_within(pieces, F.col("day"))
+    episodes = _merge_within(daily, F.when(F.size(_days_in_reach()) == 1, first_day))
+    return episodes.withColumn("day", first_day).select(*THROTTLE_EPISODES.stored_types)
+
+
 def watch_throttle_episodes(calls: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Start keeping each endpoint's episodes of throttling. A late call may extend episodes or merge them."""
     table = store.table(THROTTLE_EPISODES)
@@ -107,10 +116,8 @@ def watch_throttle_episodes(calls: DataFrame, store: Store, every: str | None =
         )
 
     def touched(spans: DataFrame) -> set[str]:
-        # An episode is filed under its first day, and can be reached from every day that it borders on.
-        reach = F.sequence(F.to_date(F.col("started_at") - EPISODE_GAP), F.to_date(F.col("ended_at") + EPISODE_GAP))
-        overnight = table.stored().where(F.size(reach) > 1).select("day", F.explode(reach).alias("reached"))
-        reachable = overnight.join(spans.select(F.col("day").alias("reached")).distinct(), "reached")
+        reach = table.stored().select("day", F.explode(_days_in_reach()).alias("reached")).distinct()
+        reachable = reach.join(spans.select(F.col("day").alias("reached")).distinct(), "reached")
         return table.slices_of(spans.select("day").union(reachable.select("day")))
 
     return fold_into(table, calls, summarise, merge_episodes, every, touched)
