@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.faults import configured
+from tests.faults import partitions
 from tests.odd_tables import odd_tables
 from tests.samples import write_export
 from tracklode.session import get_session
@@ -53,6 +53,5 @@ def export(request) -> Path:
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keeps small inputs spread over several tasks, as large ones would be."""
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with partitions(spark, 8):
         yield

@@ -34,3 +34,10 @@ def configured(spark, settings: dict[str, str]):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def partitions(spark, count: int):
+    """Keep small inputs spread over so many tasks, as large ones would be."""
+    return configured(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": str(count)}
+    )

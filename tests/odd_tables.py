@@ -15,13 +15,19 @@ _RUNS = [
 ]
 _TIMES = [datetime(2025, 3, 1), datetime(2025, 3, 2, 12), *_RUNS[:2]]
 
-_PLAYLISTS = [f"p{number}{end}" for number in range(14) for end in ("", "x")] + ["P1", "p|1", "é", "🔥", "￮"]
-_TRACKS = [f"t{number}{end}" for number in range(24) for end in ("", "x")] + ["T1", "é", "🔥", "￮"]
-_TITLES = ["Run", "RUN!", " run ", "Run (Remix)", "Café", "Café", "ΟΔΟΣ", "İz", "a b", "A\tB", "!!!", "", None]
-_ARTISTS = ["A", "A", "A", "a", "B", "C", "Unknown", "🔥", "￮", "", None]
-_CATEGORIES = ["gym", "gym", "HIIT", "hiit ", "yoga", "🔥", "￮", "", None]
-_RELEASES = ["2024", "2024-02", "2024-02-29", "2023-02-29", "0000", "0001-01-01", "201", "2024\n", " 2024", "２０２４", "", None]
-_UNREADABLE = [None, "", "<html>", '{"items": [{"track"', '{"items": null}', '{"items": {}}', '{"playlists": null}', "[]"]
+_PLAYLISTS = [f"p{number}{end}" for number in range(14) for end in ("", "x")] + ["P1", "p|1", "é", "🔥", "\uffee"]
+_TRACKS = [f"t{number}{end}" for number in range(24) for end in ("", "x")] + ["T1", "é", "🔥", "\uffee"]
+_TITLES = [
+    "Run", "RUN!", " run ", "Run (Remix)", "Café", "Cafe\u0301", "ΟΔΟΣ", "İz", "a\u00a0b", "A\tB", "!!!", "", None
+]
+_ARTISTS = ["A", "A", "A", "a", "B", "C", "Unknown", "🔥", "\uffee", "", None]
+_CATEGORIES = ["gym", "gym", "HIIT", "hiit ", "yoga", "🔥", "\uffee", "", None]
+_RELEASES = [
+    "2024", "2024-02", "2024-02-29", "2023-02-29", "0000", "0001-01-01", "201", "2024\n", " 2024", "２０２４", "", None
+]
+_UNREADABLE = [
+    None, "", "<html>", '{"items": [{"track"', '{"items": null}', '{"items": {}}', '{"playlists": null}', "[]"
+]
 _LARGEST = 2**31 - 1
 
 
@@ -62,7 +68,8 @@ def _pages(chance: random.Random) -> dict[str, list]:
         times = ["2025-03-09T02:30:00Z", "1970-01-01T00:00:00Z", "2025-02-30T00:00:00Z", "2025-03-09 02:30:00", None]
         added = {"added_at": chance.choice(times), "added_by": chance.choice([{"id": "u1"}, {}, None])}
         track_id = mostly(chance.choice([*_TRACKS[:20], *(f"new{number}" for number in range(20))]), "")
-        return item(track_id, **fields) | added if chance.random() < 0.95 else chance.choice([None, {}, {"track": None}])
+        hollow = [None, {}, {"track": None}]
+        return item(track_id, **fields) | added if chance.random() < 0.95 else chance.choice(hollow)
 
     def body(make, sizes: list[int]) -> list | str | None:
         return [make() for _ in range(chance.choice(sizes))] if chance.random() < 0.85 else chance.choice(_UNREADABLE)
@@ -154,7 +161,16 @@ def _lookups(chance: random.Random) -> dict[str, list]:
     pick = chance.choice
     genres = ["pop", " Pop , pop,,ROCK", "rock,\tjazz", " , ", "", None]
     artists = [
-        (pick(["ar1", "ar2", "ar3", "ar4", "other", "", None]), "A", pick(genres), pick([1, 2, None]), 7, None, "url", at)
+        (
+            pick(["ar1", "ar2", "ar3", "ar4", "other", "", None]),
+            "A",
+            pick(genres),
+            pick([1, 2, None]),
+            7,
+            None,
+            "url",
+            at,
+        )
         for at in chance.choices(_TIMES[:2], k=24)
     ]
     albums = [
@@ -174,6 +190,14 @@ def _calls(chance: random.Random) -> list[tuple]:
     ids = chance.sample(range(2**40, 2**40 + 999), len(times))
     pick = chance.choice
     return [
-        (call_id, pick(["/a", "/a", None]), "GET", pick([200, 429, 429, 500, None]), pick([0, 9, 30_000, None]), None, at)
+        (
+            call_id,
+            pick(["/a", "/a", None]),
+            "GET",
+            pick([200, 429, 429, 500, None]),
+            pick([0, 9, 30_000, None]),
+            None,
+            at,
+        )
         for call_id, at in zip(ids, times)
     ]

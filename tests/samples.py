@@ -8,8 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklode.sources import schemas
-from tracklode.sources.schemas import TableSpec
+from tracklode.sources.schemas import EXPORTED, TableSpec
 
 # Marks a key that a JSON object lacks, as opposed to one that is null.
 ABSENT = object()
@@ -17,19 +16,6 @@ ABSENT = object()
 RUN = datetime(2024, 1, 1, 6)
 DAY = RUN.date()
 
-EXPORTED = {
-    "search_pages": schemas.SEARCH_PAGES,
-    "track_pages": schemas.TRACK_PAGES,
-    "playlists": schemas.PLAYLISTS,
-    "tracks": schemas.TRACKS,
-    "playlist_tracks": schemas.PLAYLIST_TRACKS,
-    "track_sources": schemas.TRACK_SOURCES,
-    "popularity_readings": schemas.POPULARITY_HISTORY,
-    "artist_details": schemas.ARTIST_DETAILS,
-    "album_details": schemas.ALBUM_DETAILS,
-    "api_call_log": schemas.API_CALL_LOG,
-}
-
 _NOT_EXPORTED = {
     "tracks": ["track_name_clean", "artist_name_clean", "artist_genres", "release_date"],
     "playlist_tracks": ["playlist_name", "is_removed"],

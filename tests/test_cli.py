@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.compare import rows
@@ -15,7 +17,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_a_job_takes_parameters_and_writes_its_result(spark, odd, tmp_path):
     output = str(tmp_path / "result")
-    main(["run", "top_artists_report", "--data", str(odd), "--store", str(tmp_path), "--set", "count=2", "--output", output])
+    folders = ["--data", str(odd), "--store", str(tmp_path), "--output", output]
+    main(["run", "top_artists_report", "--set", "count=2", *folders])
     assert rows(spark.read.parquet(output)) == rows(reports.top_artists_report(spark, str(odd)))[:2]
     assert (tmp_path / "top_artists_report").is_dir()
 
@@ -42,3 +45,8 @@ def test_loaded_pages_can_be_queried(spark, odd, tmp_path, capsys, command):
     main([command, "--landing", str(landing.location), "--store", store, "--extended"])
     main(["sql", "SELECT max(artist_id) FROM tracks JOIN playlist_tracks USING (track_id)", "--data", store])
     assert "ar9" in capsys.readouterr().out
+
+
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in documented] == []

@@ -27,8 +27,8 @@ def test_clean_name(spark):
         "QX/Zed": "qxzed",
         "a_b": "a_b",
         "Zoé": "zoé",
-        "Zoé": "zoe",
-        " a \x1f\x85b\t": "a b",
+        "Zoe\u0301": "zoe",
+        " a\u00a0\x1f\x85b\t": "a b",
         "東京 Run": "東京 run",
         "x²": "x²",
         "Go 🔥 Go": "go go",
@@ -100,10 +100,12 @@ def test_version_labels_count_only_in_brackets_or_after_a_divider(spark):
     check(spark, lambda title: F.struct(clean_name(titles.base_title(title)), titles.version_kind(title)), expected)
 
 
-def test_typo_keys_allow_one_slip_in_a_long_word(spark):
-    title = "morning runner part ii"
-    alike = ["morning runer part ii", "mornnig runner part ii", "morning runnar part ii"]
-    different = ["morning runner part iii", "mornin runer part ii", "runner morning part ii"]
-    keys = results(spark, titles.typo_keys, [title, "runner", *alike, *different])
-    assert [other for other in alike + different if set(keys[other]) & set(keys[title])] == alike
-    assert keys["runner"] is None
+def test_words_one_slip_apart_share_a_key(spark):
+    alike, different = ["runer", "runnner", "runnre", "runnar"], ["rune", "winner"]
+    keys = results(spark, titles.slips, ["runner", *alike, *different])
+    assert [word for word in alike + different if set(keys[word]) & set(keys["runner"])] == alike
+
+
+def test_only_long_words_of_long_titles_are_open_to_slips(spark):
+    expected = {"morning run 20190 part iii": ["morning"], "runner": None}
+    check(spark, lambda title: titles.word_slots(title)["word"], expected)

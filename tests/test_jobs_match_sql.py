@@ -1,5 +1,7 @@
 """Every job that has SQL returns what the SQL returns, on typical, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -8,6 +10,23 @@ from tracklode.plans import jobs, sql
 STATEMENTS = sql.statements()
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts all selected comparisons, a few at a time, since a job on small tables leaves most cores idle."""
+
+    def compare(name, export):
+        assert_matches_sql(jobs()[name](spark, str(export)), export, STATEMENTS[name])
+
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["typical", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, export, name):
-    assert_matches_sql(jobs()[name](spark, str(export)), export, STATEMENTS[name])
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

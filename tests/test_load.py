@@ -27,15 +27,23 @@ FIRST_RUN = (
     ],
     [
         track_page("p3", [item("t1", popularity=82), item("t4", artists=[], duration_ms=180_000, popularity=ABSENT)]),
-        track_page("p2", [item("t1", popularity=81), item("t3", artists=[{"name": "B"}], duration_ms=600_000, popularity=41)]),
-        track_page("p1", [item("t1", popularity=80), item("t2", duration_ms=30_000, popularity=60), item("t1", popularity=79)]),
+        track_page(
+            "p2", [item("t1", popularity=81), item("t3", artists=[{"name": "B"}], duration_ms=600_000, popularity=41)]
+        ),
+        track_page(
+            "p1", [item("t1", popularity=80), item("t2", duration_ms=30_000, popularity=60), item("t1", popularity=79)]
+        ),
         track_page("p4", []),
         track_page("not found by the search", [item("t7")]),
     ],
 )
 SECOND_RUN = (
     [search_page([hit("p1")], 0, "workout", NEXT_WEEK)],
-    [track_page("p1", [item("t1", popularity=90), item("t5", artists=[{"name": "B"}], duration_ms=240_000)], run=NEXT_WEEK)],
+    [
+        track_page(
+            "p1", [item("t1", popularity=90), item("t5", artists=[{"name": "B"}], duration_ms=240_000)], run=NEXT_WEEK
+        )
+    ],
 )
 
 
@@ -58,7 +66,8 @@ def loaded(spark, tmp_path_factory) -> Store:
 
 
 def pages(spark, *runs):
-    return frame(spark, SEARCH_PAGES, sum((run[0] for run in runs), [])), frame(spark, TRACK_PAGES, sum((run[1] for run in runs), []))
+    found, fetched = (sum(kind, []) for kind in zip(*runs))
+    return frame(spark, SEARCH_PAGES, found), frame(spark, TRACK_PAGES, fetched)
 
 
 def load(store: Store, *runs, rules: LoadRules = EVERYTHING) -> None:
@@ -71,9 +80,14 @@ def contents(store: Store) -> list:
 
 def test_two_runs_give_the_figures_worked_out_by_hand(loaded):
     playlists, tracks, entries = loaded.playlists.read(), loaded.tracks.read(), loaded.entries.read()
-    assert_rows(playlists.where("playlist_id = 'p1'").select("snapshot_date", "category"), [(DAY, "gym"), (NEXT_WEEK.date(), "workout")])
     assert_rows(
-        tracks.where("track_id = 't1'").select("popularity", "track_name_clean", "artist_name_clean", "last_updated_at"),
+        playlists.where("playlist_id = 'p1'").select("snapshot_date", "category"),
+        [(DAY, "gym"), (NEXT_WEEK.date(), "workout")],
+    )
+    assert_rows(
+        tracks.where("track_id = 't1'").select(
+            "popularity", "track_name_clean", "artist_name_clean", "last_updated_at"
+        ),
         [(80, "a song", "a", RUN)],
     )
     yoga = ("yoga", 1, 0, None, None)
@@ -123,7 +137,10 @@ def test_a_late_run_of_the_same_day_wins_sightings_but_not_snapshots_or_imported
         listed = [item("imported"), item("new", popularity=run.hour)]
         load(store, ([search_page([hit("p")], 0, query, run)], [track_page("p", listed, run=run)]))
     assert_rows(store.playlists.read().select("category", "ingested_at"), [("yoga", evening)])
-    assert_rows(store.tracks.read().select("track_id", "popularity", "first_seen_at"), [("imported", 1, evening), ("new", 6, RUN)])
+    assert_rows(
+        store.tracks.read().select("track_id", "popularity", "first_seen_at"),
+        [("imported", 1, evening), ("new", 6, RUN)],
+    )
     assert_rows(store.entries.read().select("track_id", "ingested_at"), [("imported", RUN), ("new", RUN)])
 
 

@@ -28,7 +28,14 @@ def test_versions_are_linked_to_the_earliest_unlabelled_release(spark):
     }
     fields = ("track_name", "artist_name", "artist_id", "release_year")
     tracks = frame(spark, TRACKS, [track(name, **dict(zip(fields, values))) for name, values in catalogue.items()])
-    kinds = {"live": "live", "remix": "remix", "edit": "edit", "undated": "reissue", "accents": "respelling", "typo": "respelling"}
+    kinds = {
+        "live": "live",
+        "remix": "remix",
+        "edit": "edit",
+        "undated": "reissue",
+        "accents": "respelling",
+        "typo": "respelling",
+    }
     assert_rows(
         track_versions(tracks).select("track_id", "version_type", "original_track_id", "song_tracks"),
         [(name, kind, "original", 7) for name, kind in kinds.items()],
@@ -60,9 +67,11 @@ def test_communities_cover_every_placed_artist_and_explain_playlists(spark, expo
     links = query(export, f"{placed} WHERE artist_id IS NOT NULL")
     members = discovery.artist_communities(spark, str(export)).collect()
     community = {row.artist_id: row.community_id for row in members}
-    assert sorted((row.artist_id, row.playlists) for row in members) == sorted(Counter(artist for _, artist in links).items())
+    reach = Counter(artist for _, artist in links)
+    assert sorted((row.artist_id, row.playlists) for row in members) == sorted(reach.items())
     sizes = Counter(community.values())
-    assert all(row.community_size == sizes[row.community_id] and community[row.community_id] == row.community_id for row in members)
+    assert all(row.community_size == sizes[row.community_id] for row in members)
+    assert all(community[name] == name for name in sizes)
     if export == typical:
         mix = defaultdict(Counter)
         for playlist, artist in links:

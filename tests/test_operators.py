@@ -50,7 +50,8 @@ def all_similar(sets: dict, threshold: Fraction) -> list[tuple]:
 
 
 def test_lookup_matches_null_keys_only_when_asked(spark):
-    left, right = frame(spark, "key int, x int", [(1, 1), (None, 2)]), frame(spark, "key int, y int", [(1, 3), (None, 4)])
+    left = frame(spark, "key int, x int", [(1, 1), (None, 2)])
+    right = frame(spark, "key int, y int", [(1, 3), (None, 4)])
     assert_rows(joins.lookup(left, right, ["key"]), [(1, 1, 3)])
     assert_rows(joins.lookup(left, right, ["key"], null_safe=True), [(1, 1, 3), (None, 2, 4)])
 

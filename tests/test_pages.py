@@ -20,7 +20,9 @@ def test_absent_keys_take_defaults_and_json_nulls_stay_null(spark):
 
 
 def test_an_invalid_hit_is_dropped_alone_and_keeps_its_place(spark):
-    invalid = [None, hit(None), hit(""), hit(ABSENT), hit("a", owner=None), hit("b", followers=None), hit("c", tracks=None)]
+    invalid = [
+        None, hit(None), hit(""), hit(ABSENT), hit("a", owner=None), hit("b", followers=None), hit("c", tracks=None)
+    ]
     page = search_page([hit("first"), *invalid, hit("last")])
     valid = hits.valid_hits(frame(spark, SEARCH_PAGES, [page, page]))
     assert_rows(valid.select("playlist_id", "result_pos"), [("first", 0), ("last", 8)])
@@ -30,7 +32,9 @@ def test_fetch_list_orders_by_first_hit_and_describes_by_last(spark):
     rules = LoadRules(hits_per_phrase=3, playlists_per_run=2)
     pages = [search_page([None, hit("b"), hit("a"), hit("beyond")]), search_page([hit("c"), hit("b")], 1, "yoga")]
     chosen = hits.fetch_list(hits.valid_hits(frame(spark, SEARCH_PAGES, pages), rules), rules)
-    assert_rows(chosen.select("playlist_id", "fetch_rank", "category", "hit_count"), [("b", 1, "yoga", 2), ("a", 2, "gym", 1)])
+    assert_rows(
+        chosen.select("playlist_id", "fetch_rank", "category", "hit_count"), [("b", 1, "yoga", 2), ("a", 2, "gym", 1)]
+    )
 
 
 def test_item_defaults(spark):
@@ -70,6 +74,18 @@ def test_an_invalid_item_is_dropped_alone_and_keeps_its_place(spark):
     assert_rows(valid.select("track_id", "item_pos"), [("shortest", 0), ("longest", 13)])
 
 
+def test_a_damaged_response_gives_nothing_but_a_mistyped_value_costs_one_item(spark):
+    # Responses damaged on purpose: cut off at every character, or with stray text inside.
+    whole = track_page("p", [item("a"), item("b")])[-1]
+    damaged = [whole[:length] for length in range(len(whole))]
+    damaged += [whole.replace('"b"', "oops"), whole.replace("50", "50 50"), whole.replace('"', "'"), f"[{whole}]"]
+    landed = [track_page(f"p{number}", body) for number, body in enumerate(damaged)]
+    landed.append(track_page("mistyped", [item("a", duration_ms="long"), 7, item("b", duration_ms=2**40), item("c")]))
+    assert_rows(
+        items.valid_items(frame(spark, TRACK_PAGES, landed)).select("playlist_id", "track_id"), [("mistyped", "c")]
+    )
+
+
 @pytest.mark.parametrize("size", [100, 20])
 def test_a_fetch_ends_at_its_first_short_unreadable_or_missing_page(spark, size):
     fetches = {

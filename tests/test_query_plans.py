@@ -52,10 +52,12 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(spark, typical, job):
     assert any("WindowGroupLimit" in line and line.endswith("Partial") for line in plan.splitlines())
 
 
-@pytest.mark.parametrize("job", [pages.flatten_track_items, pages.playlist_fetch_status, pages.batch_summary, pages.flatten_search_hits])
+@pytest.mark.parametrize(
+    "job", [pages.flatten_track_items, pages.playlist_fetch_status, pages.batch_summary, pages.flatten_search_hits]
+)
 def test_each_body_is_parsed_once(spark, typical, job):
     plan = executed(job(spark, str(typical)))
-    assert plan.count("parseJson") == 1 and "Python" not in plan
+    assert plan.count("from_json") == 1 and "Python" not in plan
 
 
 def test_a_report_reads_only_the_columns_that_it_needs(spark, typical):

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, query, rows
-from tests.faults import Stopped, configured, stop_before_publishing
-from tests.samples import DAY, EXPORTED, RUN, frame, track, write_export
+from tests.faults import Stopped, partitions, stop_before_publishing
+from tests.samples import DAY, RUN, frame, track, write_export
 from tracklode.catalog import setup
 from tracklode.plans import audits, derived, loading, reports, upkeep
 from tracklode.quality.integrity import KeyViolation
@@ -32,7 +32,9 @@ def files(table, day) -> list[str]:
 
 @pytest.mark.parametrize("spec", schemas.BASE_TABLES, ids=lambda spec: spec.name)
 def test_conforming_fills_defaults_for_any_table(spark, tmp_path, spec):
-    conformed = schemas.conform(spark.range(1).select(F.col("id").alias(spec.key[0]), F.lit(0).alias("stray")), spec, RUN)
+    conformed = schemas.conform(
+        spark.range(1).select(F.col("id").alias(spec.key[0]), F.lit(0).alias("stray")), spec, RUN
+    )
     never_written = Store(spark, tmp_path).table(spec).read()
     assert conformed.dtypes == never_written.dtypes == list(spec.types.items())
     assert never_written.count() == 0
@@ -48,13 +50,13 @@ def test_insert_new_leaves_stored_rows_and_files_alone(spark, table):
     assert set(before) < set(table.read().inputFiles())
 
 
-def test_upsert_rewrites_only_days_with_a_replaced_key(spark, table):
+def test_upsert_rewrites_only_days_with_a_replaced_key(spark, tmp_path, table):
     untouched, reader = files(table, NEXT_DAY), table.read()
     table.upsert(frame(spark, table.spec, [("a", DAY, None)]))
     assert_rows(table.read(), [("a", DAY, None, None), *STORED[1:]])
     assert files(table, NEXT_DAY) == untouched
     assert_rows(reader, STORED)
-    assert [Path(folder).name for folder in table.unused_folders()] == [f"snapshot_date={DAY}"]
+    assert [Path(str(folder)).name for folder in Store(spark, tmp_path).unused_folders()] == [f"snapshot_date={DAY}"]
 
 
 def test_a_stopped_write_changes_nothing(spark, table):
@@ -69,7 +71,8 @@ def test_a_stopped_write_changes_nothing(spark, table):
 
 @pytest.mark.parametrize("ids", [["t", "t"], ["t", None]])
 def test_a_store_refuses_null_and_repeated_keys(spark, tmp_path, ids):
-    data, store = Dataset(spark, write_export(tmp_path, tracks=[track(name) for name in ids])), Store(spark, tmp_path / "store")
+    data = Dataset(spark, write_export(tmp_path, tracks=[track(name) for name in ids]))
+    store = Store(spark, tmp_path / "store")
     with pytest.raises(KeyViolation, match="tracks"):
         setup.create_tables(store, data)
     assert not store.tracks.exists()
@@ -93,7 +96,7 @@ def test_the_lookup_layout_loses_nothing(spark, export, tmp_path):
     described = upkeep.write_lookup_layout(spark, str(export), str(tmp_path))
     expected = []
     for name in ("playlists", "tracks", "playlist_tracks", "track_sources", "popularity_readings"):
-        spec, exported = EXPORTED[name], spark.read.parquet(str(export / f"{name}.parquet"))
+        spec, exported = schemas.EXPORTED[name], spark.read.parquet(str(export / f"{name}.parquet"))
         assert rows(Dataset(spark, tmp_path).read(spec).select(exported.columns)) == rows(exported)
         split, ids = f"{spec.split_by}::VARCHAR" if spec.split_by else "'all'", spec.key[0]
         measures = f"count(*), count(DISTINCT {ids}), min({ids}), max({ids}), true"
@@ -103,7 +106,7 @@ def test_the_lookup_layout_loses_nothing(spark, export, tmp_path):
 
 def test_the_lookup_layout_gives_each_file_of_a_day_its_own_range(spark, typical, tmp_path):
     table = Store(spark, tmp_path).entries
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+    with partitions(spark, 32):
         table.replace_clustered(Dataset(spark, typical).entries)
     key = F.struct("snapshot_date", "playlist_id", "track_id")
     ranges = sorted(row[1:] for row in table.read().groupBy(F.input_file_name()).agg(F.min(key), F.max(key)).collect())
@@ -128,7 +131,8 @@ def test_running_a_merge_again_changes_nothing(spark, odd, tmp_path, job):
 def test_the_issue_log_numbers_on_from_its_greatest_id(spark, odd, tmp_path):
     log = Store(spark, tmp_path).issues
     log.append(frame(spark, log.spec, [(2**40, "artist", "ar1", "duplicate", "An older finding", "low", RUN)]))
-    found = sum(job(spark, str(odd), str(tmp_path)).count() for job in (audits.playlist_quality_issues, audits.track_quality_issues))
+    finders = (audits.playlist_quality_issues, audits.track_quality_issues)
+    found = sum(job(spark, str(odd), str(tmp_path)).count() for job in finders)
     audits.playlist_quality_issues(spark, str(odd), str(tmp_path))
     assert sorted(row.issue_id - 2**40 for row in log.read().collect()) == list(range(found + 1))
 

@@ -35,6 +35,7 @@ def call_stats(calls: DataFrame) -> DataFrame:
 
 
 def _step(at: Column, load: Column | int, close: Column | int) -> list[Column]:
+    """A change to the two counters of `pacing`."""
     return [at.alias("at"), F.lit(load).cast("long").alias("load"), F.lit(close).cast("long").alias("close")]
 
 
@@ -47,7 +48,7 @@ def pacing(calls: DataFrame) -> DataFrame:
     """
     at = F.col("called_at")
     made = calls.select(*_step(at, 1, 1), "call_id", is_throttled().alias("throttled"))
-    lapses = F.array(F.struct(*_step(at + REQUEST_SPACING, 0, -1)), F.struct(*_step(at + _LOAD_SECONDS * SECOND, -1, 0)))
+    lapses = F.array(F.struct(_step(at + REQUEST_SPACING, 0, -1)), F.struct(_step(at + _LOAD_SECONDS * SECOND, -1, 0)))
     second, later = floor_time(at, SECOND), F.col("later")
     carried = (
         calls.groupBy(second.alias("second"))

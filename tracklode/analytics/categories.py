@@ -146,7 +146,8 @@ def session_mixes(entries: DataFrame, playlists: DataFrame, tracks: DataFrame, l
     )
     order = [-F.col("playlists"), F.col("track_id")]
     timed = with_track(chosen, tracks.where(F.col("duration_ms") > 0), "artist_name", "duration_ms")
-    mix = fill_budget(first_per(timed, ["category", "artist_name"], order), ["category"], order, "duration_ms", length_ms)
+    one_per_artist = first_per(timed, ["category", "artist_name"], order)
+    mix = fill_budget(one_per_artist, ["category"], order, "duration_ms", length_ms)
     return mix.withColumnsRenamed({"place": "slot", "spent": "starts_at_ms"}).select(
         "category", "slot", "track_id", "artist_name", "playlists", "duration_ms", "starts_at_ms"
     )

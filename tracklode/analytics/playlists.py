@@ -1,12 +1,13 @@
 """What playlists are like, how they change, and who fills them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklode.catalog.facts import with_track
-from tracklode.catalog.membership import PAIR, timeline
+from tracklode.catalog.membership import PAIR, spells, timeline
 from tracklode.functions.dates import EPOCH, time_literal
 from tracklode.functions.numbers import percent
+from tracklode.operators.joins import lookup
 from tracklode.operators.medians import exact_median
 from tracklode.sources.schemas import PLAYLIST_TRACKS, PLAYLISTS
 from tracklode.sources.workspace import materialize
@@ -106,3 +107,22 @@ def curator_activity(entries: DataFrame, tracks: DataFrame, fresh_years: int = 3
             percent(F.count_if(fresh), F.count(fresh)).alias("fresh_pct"),
         )
     )
+
+
+def retention(entries: DataFrame) -> DataFrame:
+    """The share of added tracks that are still in their playlist after so many `days` (Kaplan-Meier).
+
+    A track that was still there at the last snapshot counts for as long as it was watched. Tracks
+    that a playlist already had when it was first seen are left out, since their age is unknown.
+    """
+    first_seen = entries.groupBy("playlist_id").agg(F.min("snapshot_date").alias("first_seen"))
+    stays = (
+        lookup(spells(entries), first_seen, ["playlist_id"])
+        .where(F.col("first_date") > F.col("first_seen"))
+        .groupBy(F.datediff(F.ifnull("removed_date", "last_date"), "first_date").alias("days"))
+        .agg(F.count("*").alias("ended"), F.count("removed_date").alias("removed"))
+    )
+    # Both windows hold one row per length of stay in days.
+    at_risk = F.sum("ended").over(Window.orderBy(F.desc("days"))).alias("at_risk")
+    retained = F.product(1 - F.col("removed") / F.col("at_risk")).over(Window.orderBy("days"))
+    return stays.select("days", at_risk, "removed").withColumn("retained_pct", retained * 100)

@@ -42,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("load", parents=[loading], help="load everything in a landing folder")
     follow = commands.add_parser("follow", parents=[loading], help="load the deliveries that are new since last time")
     follow.add_argument("--every", help="keep looking at this interval, such as '5 minutes'")
+    unused = commands.add_parser("unused", help="list a store's folders that no table holds any more")
+    unused.add_argument("--store", required=True)
     return parser
 
 
@@ -100,3 +102,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         case "follow":
             landing, store = Landing(_session(), args.landing), Store(_session(), args.store)
             load_deliveries(landing, store, _rules(args), every=args.every).awaitTermination()
+        case "unused":
+            for folder in Store(_session(), args.store).unused_folders():
+                print(folder)

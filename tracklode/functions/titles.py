@@ -6,6 +6,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tracklode.functions.binding import once
 from tracklode.functions.text import SPACE
 
 # Kinds of version, each with the words that announce it in brackets or after a dash.
@@ -53,27 +54,27 @@ def without_accents(clean: Column) -> Column:
     return F.translate(clean, "".join(plain), "".join(plain.values()))
 
 
-def typo_keys(clean: Column, min_title: int = 10, min_word: int = 5) -> Column:
-    """Hashes of which two clean titles share one if they differ by a slip in a single word.
+def word_slots(clean: Column, min_title: int = 10, min_word: int = 5) -> Column:
+    """Each `word` of a clean title that could hold a slip, with a `context` hash of its place and all other words.
 
-    A key stands for the whole title with one letter of one word left out, or none. Short titles,
-    short words and words with digits get no keys, since there one character changes the meaning.
+    Short titles, short words and words with digits are left out, since there one character changes the meaning.
     """
     words = F.split(clean, " ")
-    whole = F.aggregate(F.transform(words, lambda word, at: F.xxhash64(at, word)), F.lit(0).cast("long"), _xor)
+    hashes = F.transform(words, lambda word, at: F.xxhash64(at, word))
 
-    def keys_of(title_hash: Column) -> Column:
-        def for_word(word: Column, at: Column) -> Column:
-            other_words = _xor(title_hash, F.xxhash64(at, word))
-            gaps = F.sequence(F.lit(1), F.length(word) + 1)
-            keys = F.transform(gaps, lambda gap: F.xxhash64(other_words, at, F.overlay(word, F.lit(""), gap, 1)))
-            return F.when((F.length(word) >= min_word) & ~word.rlike(r"\p{N}"), keys)
+    def slots(title_hash: Column) -> Column:
+        def slot(word: Column, at: Column) -> Column:
+            context = F.xxhash64(at, title_hash.bitwiseXOR(F.xxhash64(at, word)))
+            open_to_slips = (F.length(word) >= min_word) & ~word.rlike(r"\p{N}")
+            return F.when(open_to_slips, F.struct(context.alias("context"), word.alias("word")))
 
-        return F.flatten(F.array_compact(F.transform(words, for_word)))
+        return F.array_compact(F.transform(words, slot))
 
-    # Passing the title's hash through a one-element array computes it once instead of once per word.
-    return F.when(F.length(clean) >= min_title, F.array_distinct(F.transform(F.array(whole), keys_of)[0]))
+    title_hash = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, part: total.bitwiseXOR(part))
+    return F.when(F.length(clean) >= min_title, once(title_hash, slots))
 
 
-def _xor(left: Column, right: Column) -> Column:
-    return left.bitwiseXOR(right)
+def slips(word: Column) -> Column:
+    """Hashes of the word with one letter left out, or none. Words that are one slip apart share one."""
+    gaps = F.sequence(F.lit(1), F.length(word) + 1)
+    return F.array_distinct(F.transform(gaps, lambda gap: F.xxhash64(F.overlay(word, F.lit(""), gap, 1))))

@@ -1,12 +1,31 @@
 """Reading JSON values where an absent key and a JSON null mean different things."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tracklode.functions.binding import once
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_faulty"}
+
 
-def json_list(body: Column | str, path: str, element: str) -> Column:
-    """The list at `path` of a JSON text as typed elements; null if the text has no such list."""
-    return F.try_variant_get(F.try_parse_json(body), path, f"array<struct<{element}>>")
+def json_list(body: Column | str, keys: Sequence[str], element: str) -> Column:
+    """The list under the nested keys of a JSON text as typed elements; null if the text has no such list.
+
+    `from_json` is about twice as fast as going through a variant, but it cannot tell broken text
+    from a single value of the wrong type. So the few texts that it objects to are read again the
+    slow way, which rejects the former and turns the latter into a null.
+    """
+    list_type = f"array<struct<{element}>>"
+    fields = reduce(lambda inner, key: f"{key} struct<{inner}>", reversed(keys[:-1]), f"{keys[-1]} {list_type}")
+    careful = F.try_variant_get(F.try_parse_json(body), ".".join(["$", *keys]), list_type)
+    return once(
+        F.from_json(body, f"{fields}, _faulty string", _STRICT_JSON),
+        lambda parsed: F.when(parsed["_faulty"].isNull(), reduce(getitem, keys, parsed)).otherwise(careful),
+    )
 
 
 def json_field(value: Column, path: str, data_type: str, absent: object = None) -> Column:

@@ -24,7 +24,7 @@ _HIT = "id string, name variant, description string, url string, owner variant,
 
 def page_hits(body: Column | str) -> Column:
     """The list of hits in a response; null if the response is unreadable."""
-    return json_list(body, "$.playlists.items", _HIT)
+    return json_list(body, ["playlists", "items"], _HIT)
 
 
 def parse_search_pages(pages: DataFrame) -> DataFrame:

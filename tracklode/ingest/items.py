@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklode.functions.binding import once
 from tracklode.functions.dates import release_date, release_year, utc_time
 from tracklode.functions.text import UNKNOWN, non_empty
 from tracklode.functions.variants import json_field, json_list
 from tracklode.ingest.hits import fetch_list
 from tracklode.ingest.rules import EVERYTHING, LoadRules
 from tracklode.operators.joins import lookup, side_by_side
+from tracklode.operators.ranking import last_per
 from tracklode.sources.schemas import TRACK_PAGES
 
 FETCH = ("run_ts", "playlist_id")
@@ -34,65 +36,81 @@ EXTENDED_TRACK_FIELDS = (
 )
 EXTENDED_ENTRY_FIELDS = ("added_at", "added_by_id")
 
-# Variants keep an absent key apart from a JSON null, which typed fields cannot.
-_ITEM = """added_at string, added_by struct<id string>, track struct<
-    id string, name variant, duration_ms int, popularity variant, explicit variant, track_number int,
-    disc_number int, is_local boolean, is_playable boolean, preview_url string,
-    external_ids struct<isrc string>, artists array<variant>, album variant>"""
-
-
-def _item_fields(item: Column, rules: LoadRules) -> dict[str, Column]:
-    """Every flat field that can be taken from an item."""
+# The JSON keys that every item is judged by, and those that are read only for the field that needs
+# them. Variants keep an absent key apart from a JSON null, which typed values cannot.
+_JUDGED_KEYS = "id string, name variant, duration_ms int, artists array<variant>, album variant"
+_TRACK_KEYS = {
+    "popularity": "popularity variant",
+    "explicit": "explicit variant",
+    "track_number": "track_number int",
+    "disc_number": "disc_number int",
+    "is_local": "is_local boolean",
+    "is_playable": "is_playable boolean",
+    "preview_url": "preview_url string",
+    "isrc": "external_ids struct<isrc string>",
+}
+_ITEM_KEYS = {"added_at": "added_at string", "added_by_id": "added_by struct<id string>"}
+
+
+def _item_field(item: Column, name: str, rules: LoadRules) -> Column:
+    """One flat field of a parsed item."""
     track = item["track"]
     artist, album = F.get(track["artists"], 0), track["album"]
-    released = json_field(album, "$.release_date", "string")
-    well_formed = (
-        non_empty(track["id"]).isNotNull()
-        & track["name"].isNotNull()
-        & ~F.is_variant_null(album)
-        & ~F.is_variant_null(artist)
-    )
-    playable_length = F.ifnull(track["duration_ms"].between(rules.min_duration_ms, rules.max_duration_ms), F.lit(False))
-    return {
-        "well_formed": well_formed,
-        "valid": well_formed & playable_length,
-        "track_id": non_empty(track["id"]),
-        "track_name": json_field(track["name"], "$", "string"),
-        "artist_id": json_field(artist, "$.id", "string"),
-        "artist_name": json_field(artist, "$.name", "string", absent=UNKNOWN),
-        "album_id": json_field(album, "$.id", "string"),
-        "album_name": json_field(album, "$.name", "string", absent=UNKNOWN),
-        "album_type": json_field(album, "$.album_type", "string"),
-        "release_text": released,
-        "release_year": release_year(released),
-        "release_date": release_date(released),
-        "duration_ms": track["duration_ms"],
-        "popularity": json_field(track["popularity"], "$", "int", absent=0),
-        "explicit": json_field(track["explicit"], "$", "boolean", absent=False),
-        "track_number": track["track_number"],
-        "disc_number": track["disc_number"],
-        "is_local": track["is_local"],
-        "is_playable": track["is_playable"],
-        "preview_url": track["preview_url"],
-        "isrc": track["external_ids"]["isrc"],
-        "added_at": utc_time(item["added_at"]),
-        "added_by_id": item["added_by"]["id"],
-    }
-
-
-def page_items(body: Column | str) -> Column:
-    """The list of items in a response; null if the response is unreadable."""
-    return json_list(body, "$.items", _ITEM)
+    match name:
+        case "well_formed":
+            named = non_empty(track["id"]).isNotNull() & track["name"].isNotNull()
+            return named & ~F.is_variant_null(album) & ~F.is_variant_null(artist)
+        case "valid":
+            in_range = track["duration_ms"].between(rules.min_duration_ms, rules.max_duration_ms)
+            return _item_field(item, "well_formed", rules) & in_range.eqNullSafe(True)
+        case "track_id":
+            return non_empty(track["id"])
+        case "track_name":
+            return json_field(track["name"], "$", "string")
+        case "artist_id":
+            return json_field(artist, "$.id", "string")
+        case "artist_name":
+            return json_field(artist, "$.name", "string", absent=UNKNOWN)
+        case "album_id":
+            return json_field(album, "$.id", "string")
+        case "album_name":
+            return json_field(album, "$.name", "string", absent=UNKNOWN)
+        case "album_type":
+            return json_field(album, "$.album_type", "string")
+        case "release_text":
+            return json_field(album, "$.release_date", "string")
+        case "release_year":
+            return once(_item_field(item, "release_text", rules), release_year)
+        case "release_date":
+            return once(_item_field(item, "release_text", rules), release_date)
+        case "popularity":
+            return json_field(track["popularity"], "$", "int", absent=0)
+        case "explicit":
+            return json_field(track["explicit"], "$", "boolean", absent=False)
+        case "isrc":
+            return track["external_ids"]["isrc"]
+        case "added_at":
+            return utc_time(item["added_at"])
+        case "added_by_id":
+            return item["added_by"]["id"]
+        case _:
+            return track[name]
+
+
+def page_items(body: Column | str, fields: Sequence[str] = ()) -> Column:
+    """The list of items in a response, with the keys that the fields need; null if the response is unreadable."""
+    track = ", ".join([_JUDGED_KEYS, *(_TRACK_KEYS[name] for name in fields if name in _TRACK_KEYS)])
+    item = ", ".join([f"track struct<{track}>", *(_ITEM_KEYS[name] for name in fields if name in _ITEM_KEYS)])
+    return json_list(body, ["items"], item)
 
 
 def _parse(pages: DataFrame, fields: Sequence[str], rules: LoadRules) -> DataFrame:
     """Each page once, with just the wanted fields of its `items`, so that no body is ever shuffled."""
 
     def narrow(item: Column) -> Column:
-        available = _item_fields(item, rules)
-        return F.struct(*(available[name].alias(name) for name in fields))
+        return F.struct(*(_item_field(item, name, rules).alias(name) for name in fields))
 
-    parsed = pages.select(*TRACK_PAGES.key, F.transform(page_items("body"), narrow).alias("items"))
+    parsed = pages.select(*TRACK_PAGES.key, F.transform(page_items("body", fields), narrow).alias("items"))
     # With the keys declared present, every later use plans this same shuffle and Spark runs it once.
     present = F.col("run_ts").isNotNull() & F.col("playlist_id").isNotNull() & F.col("page_offset").isNotNull()
     return parsed.where(present).dropDuplicates(list(TRACK_PAGES.key))
@@ -187,3 +205,16 @@ def run_summary(pages: DataFrame, rules: LoadRules = EVERYTHING) -> DataFrame:
         )
     )
     return side_by_side(["run_ts"], counts, pages.select("run_ts")).fillna(0)
+
+
+def unfinished_fetches(hits: DataFrame, pages: DataFrame, rules: LoadRules = EVERYTHING) -> DataFrame:
+    """Playlists whose latest run did not fetch them to the end, with the offset at which a retry should resume."""
+    listed = fetch_list(hits, rules).select(*FETCH, "follower_count")
+    latest = last_per(listed, ["playlist_id"], ["run_ts"]).join(fetch_status(pages, rules), list(FETCH), "left")
+    return latest.where(~F.col("status").eqNullSafe("complete")).select(
+        "playlist_id",
+        "run_ts",
+        F.ifnull("status", F.lit("not_fetched")).alias("reason"),
+        F.zeroifnull("stop_offset").alias("resume_offset"),
+        "follower_count",
+    )

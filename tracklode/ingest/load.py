@@ -26,6 +26,7 @@ from tracklode.ingest.items import (
 from tracklode.ingest.rules import EVERYTHING, LoadRules
 from tracklode.operators.ranking import first_per
 from tracklode.session import run_together
+from tracklode.sources.files import Folder
 from tracklode.sources.landing import Landing
 from tracklode.sources.schemas import LOADED_BY, PLAYLIST_TRACKS, conform
 from tracklode.sources.store import Store
@@ -37,7 +38,9 @@ log = logging.getLogger(__name__)
 _LATEST_RUN = "latest_run"
 
 
-def load_landing(spark: SparkSession, landing_dir: object, store_dir: object, rules: LoadRules = EVERYTHING) -> DataFrame:
+def load_landing(
+    spark: SparkSession, landing_dir: Folder, store_dir: Folder, rules: LoadRules = EVERYTHING
+) -> DataFrame:
     """Load every run of a landing folder into a store, and return the store's closing totals."""
     landing, store = Landing(spark, landing_dir), Store(spark, store_dir)
     if not landing.location.exists():

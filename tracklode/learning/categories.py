@@ -17,9 +17,6 @@ from tracklode.sources.workspace import materialize
 # A term that a category never had then adds nothing to its score, and needs no row in the model.
 _SMOOTHING = 1.0
 
-# The tracks of a playlist are far from independent, so their evidence is divided by this times the root of their number.
-_DEPENDENCE = 1.0
-
 # Scores are summed as integers in these units, so that ties do not depend on the order of rows.
 _UNITS = 1_000_000
 
@@ -49,7 +46,8 @@ def predict_categories(entries: DataFrame, playlists: DataFrame, tracks: DataFra
         .join(terms.groupBy("playlist_id").agg(F.sum("uses").alias("length")), "playlist_id")
     )
     to_predict = is_held_out("playlist_id") | F.col("category").isNull()
-    training, asked = labelled.where(~to_predict), labelled.where(to_predict).withColumnRenamed("category", "actual_category")
+    training = labelled.where(~to_predict)
+    asked = labelled.where(to_predict).withColumnRenamed("category", "actual_category")
 
     classes = training.groupBy("category").agg(F.count("*").alias("playlists"), F.sum("length").alias("class_uses"))
     counts = lookup(terms, training, ["playlist_id"]).groupBy("term", "category").agg(F.sum("uses").alias("uses"))
@@ -66,7 +64,8 @@ def predict_categories(entries: DataFrame, playlists: DataFrame, tracks: DataFra
         .groupBy(*asked.columns, "category")
         .agg(F.zeroifnull(F.sum(F.col("uses") * F.col("evidence"))).alias("evidence"))
     )
-    score = F.log("playlists") + F.col("evidence") / _UNITS / (_DEPENDENCE * F.sqrt("length"))
+    # A playlist's terms are far from independent. Damping their sum keeps the confidence close to the accuracy.
+    score = F.log("playlists") + F.col("evidence") / _UNITS / F.sqrt("length")
     scored = materialize(lookup(candidates, classes, ["category"], "left").withColumn("score", score))
     best = scored.groupBy("playlist_id").agg(
         F.min_by("category", F.struct(-F.col("score"), "category")).alias("predicted_category"),

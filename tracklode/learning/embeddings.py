@@ -4,18 +4,19 @@ Word2Vec keeps a vector for every track in the memory of each machine. Here the
 table, and a training pass is a join and a sum.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklode.operators.joins import lookup, union_all
-from tracklode.operators.ranking import number_rows
+from tracklode.functions.binding import once
+from tracklode.operators.joins import lookup
+from tracklode.operators.ranking import number_rows, with_unique_number
 from tracklode.sources.schemas import PLAYLIST_TRACKS, PLAYLISTS
 from tracklode.sources.workspace import materialize
 
 _BLOCK_ROWS = 4096
 
-# Weights and components are integers in these units, so that sums do not depend on the order of rows.
-_UNITS = 10_000
+# Between passes a vector holds integers and has this length, so that sums do not depend on the order of rows.
+_LENGTH = 10_000
 
 
 def neighbours(entries: DataFrame, reach: int = 2) -> DataFrame:
@@ -26,9 +27,8 @@ def neighbours(entries: DataFrame, reach: int = 2) -> DataFrame:
     """
     order = [*PLAYLISTS.key, F.asc_nulls_last("position"), "added_at", "track_id"]
     numbered = number_rows(entries.select(*PLAYLIST_TRACKS.key, "position", "added_at"), order, "serial")
-    own_block = F.floor(F.col("serial") / _BLOCK_ROWS)
-    blocks = F.sequence(F.floor((F.col("serial") - reach) / _BLOCK_ROWS), own_block)
-    in_order = Window.partitionBy(*PLAYLISTS.key, "block").orderBy("serial")
+    blocks = F.sequence(F.floor((F.col("serial") - reach) / _BLOCK_ROWS), F.floor(F.col("serial") / _BLOCK_ROWS))
+    in_order = Window.partitionBy("block", *PLAYLISTS.key).orderBy("serial")
     return (
         numbered.withColumn("block", F.explode(blocks))
         .withColumn("following", F.array(*(F.lead("track_id", step + 1).over(in_order) for step in range(reach))))
@@ -44,28 +44,43 @@ def track_embeddings(entries: DataFrame, dimensions: int = 32, passes: int = 5,
 
     Every track starts at a random corner given by its id, and each pass moves it to the weighted
     mean of itself and its neighbours. Hits stand next to everything and would draw all tracks one
-    way, so the common direction is taken out between passes. A track without neighbours stays near
-    its corner, which is close to no other track.
+    way, so the common direction is taken out before each pass. A track without neighbours stays
+    near its corner, which is close to no other track.
     """
-    axes = [f"x{axis}" for axis in range(dimensions)]
-    pairs = materialize(neighbours(entries, reach))
-    loops = materialize(entries.select("track_id").distinct()).select("track_id", "track_id", F.lit(1))
-    links = pairs.union(pairs.select("b", "a", "playlists")).union(loops).toDF("track_id", "other", "weight")
-
-    def moved(pulls: DataFrame) -> DataFrame:
-        sums = pulls.groupBy("track_id").agg(
-            (F.count("*") - 1).alias("neighbours"), *(F.expr(f"double(sum(weight * {x})) AS {x}") for x in axes)
-        )
-        return sums.withColumn("length", F.expr(f"greatest(sqrt({' + '.join(f'{x} * {x}' for x in axes)}), 1)"))
+    axes = range(dimensions)
+    corner = F.transform(F.lit(list(axes)), lambda axis: F.pmod(F.xxhash64(axis, "track_id"), 2) * 2 - 1)
+    tracks = with_unique_number(entries.select("track_id").distinct().withColumn("vector", _in_units(corner)), "node")
+    pairs = neighbours(entries, reach)
+    for end in "ab":
+        pairs = lookup(pairs, tracks.select("track_id", "node").toDF(end, f"node_{end}"), [end])
+    pairs = materialize(pairs.select("node_a", "node_b", "playlists"))
+    links = pairs.union(pairs.select("node_b", "node_a", "playlists")).union(tracks.select("node", "node", F.lit(1)))
+
+    def per_axis(aggregate: str) -> Column:
+        return F.expr(f"array({', '.join(aggregate.format(f'vector[{axis}]') for axis in axes)})")
 
-    seeds = {f"seed{word}": F.xxhash64(F.lit(word), "other") for word in range(0, dimensions, 64)}
-    corner = (f"bit_get(seed{axis // 64 * 64}, {axis % 64}) * 2 - 1 AS {x}" for axis, x in enumerate(axes))
-    vectors = moved(links.withColumns(seeds).selectExpr("track_id", "weight", *corner))
-    for _ in range(passes - 1):
-        units = materialize(vectors.selectExpr("track_id", *(f"int({x} / length * {_UNITS}) AS {x}" for x in axes)))
+    vectors = tracks
+    for _ in range(passes):
         # Counting one track more than there are keeps a vector from cancelling itself when all agree.
-        common = units.selectExpr(*(f"ifnull(sum({x}), 0) div (count(*) + 1) AS {x}" for x in axes)).first()
-        centred = units.selectExpr("track_id AS other", *(f"{x} - ({common[x]}) AS {x}" for x in axes))
-        vectors = moved(lookup(links, centred, ["other"]))
-    embedding = F.transform(F.array(*axes), lambda x: (x / F.col("length")).cast("float"))
-    return vectors.select("track_id", "neighbours", embedding.alias("embedding"))
+        common = vectors.agg(per_axis("ifnull(sum({}), 0) div (count(*) + 1)")).first()[0]
+        centred = vectors.select("node", F.zip_with("vector", F.lit(common), lambda x, mean: x - mean).alias("vector"))
+        vectors = materialize(
+            lookup(links.toDF("target", "node", "weight"), centred, ["node"])
+            .groupBy(F.col("target").alias("node"))
+            .agg((F.count("*") - 1).alias("neighbours"), per_axis("sum(weight * {})").alias("vector"))
+            .withColumn("vector", _in_units(F.col("vector")))
+        )
+    embedding = _with_length(F.col("vector"), 1).cast("array<float>").alias("embedding")
+    return tracks.drop("vector").join(vectors, "node").select("track_id", "neighbours", embedding)
+
+
+def _with_length(vector: Column, length: int) -> Column:
+    def scaled(values: Column) -> Column:
+        norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
+        return once(length / F.greatest(norm, F.lit(1)), lambda factor: F.transform(values, lambda x: x * factor))
+
+    return once(vector.cast("array<double>"), scaled)
+
+
+def _in_units(vector: Column) -> Column:
+    return _with_length(vector, _LENGTH).cast("array<int>")

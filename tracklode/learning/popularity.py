@@ -18,7 +18,7 @@ def predict_popularity(tracks: DataFrame, entries: DataFrame, artist_details: Da
     presence = entries.groupBy("track_id").agg(
         F.count_distinct("playlist_id").alias("playlists"), F.count("*").alias("entries")
     )
-    standing = latest_artist_lookups(artist_details).select("artist_id", F.col("popularity").alias("fame"), "follower_count")
+    standing = latest_artist_lookups(artist_details).withColumnRenamed("popularity", "fame")
     artists = (
         known.groupBy("artist_id")
         .agg(F.sum("label").alias("label_sum"), F.count("label").alias("labels"))
@@ -53,5 +53,5 @@ def predict_popularity(tracks: DataFrame, entries: DataFrame, artist_details: Da
         estimate = F.lit(_MIDDLE)
     else:
         estimate = fit_linear(LinearRegression(regParam=0.01, solver="normal"), training, list(features))
-    bounded = F.least(F.greatest(estimate, F.lit(_LOWEST)), F.lit(_HIGHEST))
-    return described.where(F.col("label").isNull()).select("track_id", "actual_popularity", bounded.alias("predicted_popularity"))
+    bounded = F.least(F.greatest(estimate, F.lit(_LOWEST)), F.lit(_HIGHEST)).alias("predicted_popularity")
+    return described.where(F.col("label").isNull()).select("track_id", "actual_popularity", bounded)

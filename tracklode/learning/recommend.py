@@ -15,6 +15,9 @@ _BANDS, _ROWS_PER_BAND = 24, 3
 _COMPANIONS, _MIN_SHARED_PLAYLISTS = 10, 3
 _RANKS_PER_ROW = 1024
 
+# Votes are summed as integers in these units, so that ties do not depend on the order of rows.
+_VOTE_UNITS = 10**12
+
 
 def suggest_tracks(held: DataFrame, count: int = 10) -> DataFrame:
     """Each playlist's best `count` tracks that it does not hold, from distinct pairs of playlist and track.
@@ -34,8 +37,7 @@ def suggest_tracks(held: DataFrame, count: int = 10) -> DataFrame:
     votes = (
         union_all(look_alikes, companions, _chart_toppers(held, chart, count))
         .groupBy(*PAIR)
-        # Decimals add up the same in any order.
-        .agg(F.zeroifnull(F.sum(F.col("vote").cast("decimal(18, 12)"))).cast("double").alias("votes"))
+        .agg((F.zeroifnull(F.sum(F.floor(F.col("vote") * _VOTE_UNITS))) / _VOTE_UNITS).alias("votes"))
         .join(held, list(PAIR), "left_anti")
     )
     scored = lookup(votes, chart, ["track_id"]).withColumn("score", F.col("votes") + F.col("holders") / playlists)
@@ -85,7 +87,9 @@ def _look_alike_votes(held: DataFrame) -> DataFrame:
 def _companion_votes(held: DataFrame) -> DataFrame:
     """Votes from each held track for its leading companions, averaged over the playlist."""
     companions = top_companions(held.toDF("group", "item"), _COMPANIONS, _MIN_SHARED_PLAYLISTS).select(
-        F.col("a").alias("track_id"), "b", (F.col("shared") / (F.col("groups_a") + _MIN_SHARED_PLAYLISTS)).alias("chance")
+        F.col("a").alias("track_id"),
+        "b",
+        (F.col("shared") / (F.col("groups_a") + _MIN_SHARED_PLAYLISTS)).alias("chance"),
     )
     sizes = held.groupBy("playlist_id").agg(F.count("*").alias("size"))
     votes = lookup(lookup(held, sizes, ["playlist_id"]), materialize(companions), ["track_id"])

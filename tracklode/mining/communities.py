@@ -3,14 +3,17 @@
 The search runs on the network of artists and playlists itself, by label propagation that raises
 bipartite modularity (Barber and Clark, 2009; Liu and Murata, 2010). It never forms pairs of
 artists, so its cost is linear in the links however large a playlist is.
+
+A node's `strength` is the weight of its links, and `total` is the weight of all links.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklode.catalog.facts import with_track
 from tracklode.catalog.membership import ever_held
-from tracklode.operators.joins import lookup
+from tracklode.operators.joins import lookup, union_all
+from tracklode.operators.ranking import first_per
 from tracklode.sources.workspace import materialize
 
 
@@ -23,21 +26,20 @@ def artist_communities(entries: DataFrame, tracks: DataFrame, merges: int = 2, r
     """
     credited = tracks.where(F.col("artist_id").isNotNull())
     links = _weighted_links(with_track(ever_held(entries), credited, "artist_id"))
-    artists = materialize(
-        links.groupBy("artist_id").agg(F.sum("weight").alias("strength"), F.count("*").alias("links")).withColumn("label", F.col("artist_id"))
-    )
+    artists, playlists = (_nodes(links, side) for side in ("artist_id", "playlist_id"))
     total = artists.agg(F.sum("strength")).first()[0] or 1
     for sweep in range(merges + 1 + refinements):
-        playlists = _follow(links, artists, "artist_id", "playlist_id", total)
-        artists = _follow(links, playlists, "playlist_id", "artist_id", total)
+        playlists = _follow(playlists, "playlist_id", artists, "artist_id", links, total)
+        artists = _follow(artists, "artist_id", playlists, "playlist_id", links, total)
         if sweep < merges:
-            artists = _merge(links, artists, playlists, total)
+            artists = _merge(artists, playlists, links, total)
 
     scenes = artists.groupBy("label").agg(
         F.min_by("artist_id", F.struct(-F.col("links"), "artist_id")).alias("community_id"),
         F.count("*").alias("community_size"),
     )
-    names = credited.groupBy("artist_id").agg(F.min_by("artist_name", F.struct("first_seen_at", "track_id")).alias("artist_name"))
+    seniority = ["first_seen_at", "track_id"]
+    names = first_per(credited.select("artist_id", "artist_name", *seniority), ["artist_id"], seniority)
     return (
         lookup(artists, scenes, ["label"])
         .join(names, "artist_id")
@@ -52,33 +54,39 @@ def _weighted_links(held: DataFrame) -> DataFrame:
     """
     counts = held.groupBy("playlist_id", "artist_id").agg(F.count("*").alias("tracks"))
     lengths = counts.groupBy("playlist_id").agg(F.sum("tracks").alias("length"))
-    weight = F.ceil(1000 * F.col("tracks") / F.sqrt("length"))
-    return materialize(lookup(counts, lengths, ["playlist_id"]).select("playlist_id", "artist_id", weight.alias("weight")))
+    weight = F.ceil(1000 * F.col("tracks") / F.sqrt("length")).alias("weight")
+    return materialize(lookup(counts, lengths, ["playlist_id"]).select("playlist_id", "artist_id", weight))
+
 
+def _nodes(links: DataFrame, side: str) -> DataFrame:
+    """One side's nodes, each under a `label` of its own."""
+    nodes = links.groupBy(side).agg(F.sum("weight").alias("strength"), F.count("*").alias("links"))
+    return materialize(nodes.withColumn("label", F.col(side)))
 
-def _follow(links: DataFrame, labelled: DataFrame, source: str, target: str, total: int) -> DataFrame:
-    """Give each node of the other side the label to which it links most, beyond what chance would give."""
-    shares = labelled.groupBy("label").agg((F.sum("strength") / total).alias("share"))
+
+def _follow(nodes: DataFrame, side: str, others: DataFrame, other_side: str, links: DataFrame, total: int) -> DataFrame:
+    """Give each node the label of the other side to which it links most, beyond what chance would give."""
+    shares = others.groupBy("label").agg((F.sum("strength") / total).alias("share"))
     pulls = (
-        lookup(links, labelled.select(source, "label"), [source])
-        .groupBy(target, "label")
+        lookup(links, others.select(other_side, "label"), [other_side])
+        .groupBy(side, "label")
         .agg(F.sum("weight").alias("pull"))
     )
-    nodes = links.groupBy(target).agg(F.sum("weight").alias("strength"), F.count("*").alias("links"))
     gain = F.col("pull") - F.col("strength") * F.col("share")
     return materialize(
-        lookup(lookup(pulls, shares, ["label"]), nodes, [target])
-        .groupBy(target, "strength", "links")
+        lookup(lookup(pulls, shares, ["label"]), nodes.drop("label"), [side])
+        .groupBy(side, "strength", "links")
         .agg(F.max_by("label", F.struct(gain, "label")).alias("label"))
     )
 
 
-def _merge(links: DataFrame, artists: DataFrame, playlists: DataFrame, total: int) -> DataFrame:
+def _merge(artists: DataFrame, playlists: DataFrame, links: DataFrame, total: int) -> DataFrame:
     """Relabel each community's artists with the community that it gains most by joining, if that is larger."""
-    sides = artists.select("label", F.col("strength").alias("artists"), F.lit(0).alias("playlists")).unionByName(
-        playlists.select("label", F.lit(0).alias("artists"), F.col("strength").alias("playlists"))
+    shares = (
+        union_all(artists.withColumnRenamed("strength", "artist"), playlists.withColumnRenamed("strength", "playlist"))
+        .groupBy("label")
+        .agg(F.zeroifnull(F.sum("artist")) / total, F.zeroifnull(F.sum("playlist")) / total)
     )
-    shares = sides.groupBy("label").agg(F.sum("artists") / total, F.sum("playlists") / total)
     ends = lookup(links, artists.select("artist_id", F.col("label").alias("x")), ["artist_id"])
     ends = lookup(ends, playlists.select("playlist_id", F.col("label").alias("y")), ["playlist_id"])
     both_ways = F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))
@@ -90,11 +98,15 @@ def _merge(links: DataFrame, artists: DataFrame, playlists: DataFrame, total: in
     )
     for end in "xy":
         between = lookup(between, shares.toDF(end, f"artists_{end}", f"playlists_{end}"), [end])
+
+    def size(end: str) -> Column:
+        return F.struct((F.col(f"artists_{end}") + F.col(f"playlists_{end}")).alias("share"), F.col(end).alias("label"))
+
     gain = F.col("linked") - F.col("artists_x") * F.col("playlists_y") - F.col("artists_y") * F.col("playlists_x")
-    size_x, size_y = (F.struct((F.col(f"artists_{end}") + F.col(f"playlists_{end}")).alias("size"), F.col(end).alias("label")) for end in "xy")
     moves = (
         between.where(gain > 0)
         .groupBy(F.col("x").alias("label"))
-        .agg(F.max_by(F.when(size_y > size_x, F.col("y")), F.struct(gain, "y")).alias("joined"))
+        .agg(F.max_by(F.when(size("y") > size("x"), F.col("y")), F.struct(gain, "y")).alias("joined"))
     )
-    return materialize(lookup(artists, moves, ["label"], "left").withColumn("label", F.ifnull("joined", "label")).drop("joined"))
+    moved = lookup(artists, moves, ["label"], "left").withColumn("label", F.ifnull("joined", "label"))
+    return materialize(moved.drop("joined"))

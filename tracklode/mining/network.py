@@ -23,7 +23,8 @@ def track_centrality(entries: DataFrame, passes: int = 20, damping: float = 0.85
     at the end. The passes run on numbers in place of ids, which are cheaper to shuffle and compare.
     """
     links = materialize(ever_held(entries))
-    nodes = {side: with_unique_number(links.groupBy(side).agg(F.count("*").alias("links")), "node") for side in _OTHER_SIDE}
+    degree = F.count("*").alias("links")
+    nodes = {side: with_unique_number(links.groupBy(side).agg(degree), "node") for side in _OTHER_SIDE}
     for side, numbers in nodes.items():
         links = lookup(links, numbers.drop("links"), [side]).drop(side).withColumnRenamed("node", side)
     links = materialize(links)

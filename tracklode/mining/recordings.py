@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklode.catalog.tracks import with_clean_names
+from tracklode.functions.binding import once
 from tracklode.functions.text import UNKNOWN, clean_name, non_empty
-from tracklode.functions.titles import base_title, typo_keys, version_kind, without_accents
+from tracklode.functions.titles import base_title, slips, version_kind, without_accents, word_slots
 from tracklode.operators.components import star_edges, with_family
 from tracklode.operators.joins import lookup, union_all
 from tracklode.sources.workspace import materialize
@@ -47,7 +48,8 @@ def recording_clusters(tracks: DataFrame) -> DataFrame:
         F.when((title != "") & _is_real_artist(artist), F.concat_ws("/", artist, title)),
     )
     linked = materialize(with_clean_names(tracks).select("track_id", F.explode(F.array_compact(links)).alias("link")))
-    clusters = with_family(tracks.select("track_id"), "track_id", star_edges(linked, "track_id", ["link"]), ["track_id"])
+    edges = star_edges(linked, "track_id", ["link"])
+    clusters = with_family(tracks.select("track_id"), "track_id", edges, order=["track_id"])
     return clusters.withColumnsRenamed({"family": "cluster_id", "family_size": "cluster_size"})
 
 
@@ -59,40 +61,56 @@ def track_versions(tracks: DataFrame) -> DataFrame:
     original is the earliest release without a version label. One row is returned for every other
     track of a song, with the `version_type` that relates it to the original.
     """
-    year, artist = F.col("release_year"), without_accents(clean_name("artist_name"))
-    titled = materialize(
-        tracks.select(
-            "track_id",
-            "track_name",
-            "artist_name",
-            "first_seen_at",
-            F.array_compact(
-                F.array(F.when(_is_real_artist(artist), artist), F.concat(F.lit("id:"), non_empty("artist_id")))
-            ).alias("artists"),
-            clean_name(base_title(F.col("track_name"))).alias("title"),
-            version_kind(F.col("track_name")).alias("kind"),
-            F.when(year > 0, year).alias("year"),
-        )
-    )
-    plain = titled.where((F.col("title") != "") & (F.size("artists") > 0)).withColumn("title", without_accents(F.col("title")))
-    keyed = materialize(
-        union_all(
-            plain.select("track_id", F.explode("artists").alias("artist"), F.xxhash64(F.translate("title", " _", "")).alias("key")),
-            plain.select("track_id", F.col("artists")[0].alias("artist"), F.explode(typo_keys(F.col("title"))).alias("key")),
-        )
-    )
+    titled = materialize(_read_titles(tracks))
+    comparable = titled.where((F.col("plain") != "") & (F.size("artists") > 0))
+    spelled = comparable.withColumns({"artist": F.explode("artists"), "letters": F.translate("plain", " _", "")})
+    edges = union_all(star_edges(spelled, "track_id", ["artist", "letters"]), _slip_edges(comparable))
     ranked = titled.withColumns({"labelled": F.col("kind").isNotNull(), "undated": F.col("year").isNull()})
-    seniority = ["labelled", "undated", "year", "first_seen_at", "track_id"]
-    songs = with_family(ranked, "track_id", star_edges(keyed, "track_id", ["artist", "key"]), seniority)
-    originals = titled.select("track_id", "track_name", "title", "kind")
-    originals = originals.toDF("family", "original_name", "original_title", "original_kind")
-    unlabelled = F.when(F.col("title") == F.col("original_title"), "reissue").otherwise("respelling")
+    songs = with_family(ranked, "track_id", edges, ["labelled", "undated", "year", "first_seen_at", "track_id"])
+    originals = titled.select("track_id", F.struct("track_name", "title", "kind")).toDF("family", "original")
+    unlabelled = F.when(F.col("title") == F.col("original.title"), "reissue").otherwise("respelling")
     return lookup(songs.where(F.col("family") != F.col("track_id")), originals, ["family"]).select(
         "track_id",
         "track_name",
         "artist_name",
         F.col("family").alias("original_track_id"),
-        "original_name",
-        F.ifnull(F.nullif("kind", "original_kind"), unlabelled).alias("version_type"),
+        F.col("original.track_name").alias("original_name"),
+        F.ifnull(F.nullif("kind", "original.kind"), unlabelled).alias("version_type"),
         F.col("family_size").alias("song_tracks"),
     )
+
+
+def _read_titles(tracks: DataFrame) -> DataFrame:
+    """Tracks with their clean `title` less its label, that title in `plain` letters, and the label's `kind`."""
+    name, year = F.col("track_name"), F.col("release_year")
+    by_name = once(without_accents(clean_name("artist_name")), lambda artist: F.when(_is_real_artist(artist), artist))
+    by_id = F.concat(F.lit("id:"), non_empty("artist_id"))
+    return (
+        tracks.withColumn("base", base_title(name))
+        .withColumn("title", clean_name("base"))
+        .select(
+            "track_id",
+            "track_name",
+            "artist_name",
+            "first_seen_at",
+            "title",
+            without_accents(F.col("title")).alias("plain"),
+            F.when(F.col("base") != name, version_kind(name)).alias("kind"),
+            F.array_compact(F.array(by_name, by_id)).alias("artists"),
+            F.when(year > 0, year).alias("year"),
+        )
+    )
+
+
+def _slip_edges(titled: DataFrame) -> DataFrame:
+    """Edges between tracks of an artist whose titles differ by one slip in one word.
+
+    Only where titles agree in all words but one is that word taken apart letter by letter.
+    """
+    slot = ["artist", "context"]
+    words = materialize(
+        titled.select("track_id", F.col("artists")[0].alias("artist"), F.inline(word_slots(F.col("plain"))))
+    )
+    varying = words.groupBy(slot).agg((F.min(F.xxhash64("word")) != F.max(F.xxhash64("word"))).alias("varies"))
+    variants = lookup(words, varying.where("varies"), slot).withColumn("slip", F.explode(slips(F.col("word"))))
+    return star_edges(materialize(variants), "track_id", [*slot, "slip"])

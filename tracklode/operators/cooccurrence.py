@@ -71,24 +71,33 @@ def _set_aside(members: DataFrame, min_shared: int, most: int, large_group: int)
         .agg(F.sort_array(F.collect_list(F.struct("place", "group_no")))["group_no"].alias("aside")),
         "item_no",
     )
-    postings = lookup(lookup(members, groups, ["group"]), items, ["item"]).select(
-        "group_no", "item_no", F.array_contains("aside", F.col("group_no")).alias("is_aside")
+    # A 64-bit Bloom filter of the list, and how many of its groups fell on a bit that was already set.
+    mask = F.expr("aggregate(aside, 0L, (bits, group) -> bits | shiftleft(1L, hash(group)))")
+    sketched = items.withColumn("mask", mask).withColumn("clashes", F.size("aside") - F.bit_count("mask"))
+    postings = lookup(lookup(members, groups, ["group"]), sketched, ["item"]).select(
+        "group_no", "item_no", "mask", "clashes", F.array_contains("aside", F.col("group_no")).alias("is_aside")
     )
     return items, materialize(postings)
 
 
 def _met_pairs(items: DataFrame, postings: DataFrame, min_shared: int) -> DataFrame:
-    """Qualifying pairs that share a group which not both have set aside."""
-    active = postings.where(~F.col("is_aside")).select("group_no", F.col("item_no").alias("other_no"))
+    """Qualifying pairs that share a group which not both have set aside.
+
+    Most pairs meet once and have nothing else in common. The Bloom filters bound what their lists
+    could add, which discards them before the lists themselves are joined in.
+    """
+    active = postings.where(~F.col("is_aside")).drop("is_aside")
+    at_most = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))) + F.least("clashes", "other_clashes")
     pairs = (
-        tiled_join(active, postings, ["group_no"])
+        tiled_join(active.toDF("group_no", "other_no", "other_mask", "other_clashes"), postings, ["group_no"])
         .where(F.col("is_aside") | (F.col("other_no") < F.col("item_no")))
         .groupBy(F.least("item_no", "other_no").alias("no_a"), F.greatest("item_no", "other_no").alias("no_b"))
-        .agg(F.count("*").alias("met"))
+        .agg(F.count("*").alias("met"), F.max(at_most).alias("unmet_at_most"))
+        .where(F.col("met") + F.col("unmet_at_most") >= min_shared)
     )
     for end in "ab":
-        named = items.select("item_no", "item", "groups", "aside").toDF(f"no_{end}", end, f"groups_{end}", f"aside_{end}")
-        pairs = lookup(pairs, named, [f"no_{end}"])
+        named = items.select("item_no", "item", "groups", "aside")
+        pairs = lookup(pairs, named.toDF(f"no_{end}", end, f"groups_{end}", f"aside_{end}"), [f"no_{end}"])
     shared = F.col("met") + F.size(F.array_intersect("aside_a", "aside_b"))
     return pairs.select("a", "groups_a", "b", "groups_b", shared.alias("shared")).where(F.col("shared") >= min_shared)
 

@@ -64,8 +64,9 @@ def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply, and which Spark would coalesce for being few."""
     spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:

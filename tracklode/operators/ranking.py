@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tracklode.functions.numbers import hash_bucket
@@ -79,7 +79,7 @@ def fill_budget(
     Each part keeps the row that crosses the budget, because it blocks all later ones.
     """
 
-    def running(*group: Column | str):
+    def running(*group: Column | str) -> WindowSpec:
         return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
     part, whole = running(*keys, hash_bucket(salts, *rows.columns)), running(*keys)

@@ -63,10 +63,7 @@ def spanning_links(members: DataFrame, threshold: Fraction, crowd: int = CROWD)
     else:
         to_hub = lookup(prefixes.withColumnsRenamed({"set": "a", "size": "size_a"}), hubs, ["item"])
         spokes = materialize(_verified(to_hub, originals, threshold).select("a", "b"))
-        families = materialize(connected_components(spokes))
-        hub_families = lookup(hubs, families.toDF("b", "hub_family"), ["b"]).select("item", "hub_family")
-        marked = lookup(lookup(prefixes, families.toDF("set", "family"), ["set"], "left"), hub_families, ["item"], "left")
-        marked = materialize(marked.select(*prefixes.columns, (F.col("family") == F.col("hub_family")).eqNullSafe(True).alias("settled")))
+        marked = _mark_settled(prefixes, hubs, spokes)
         settled, loose = marked.where("settled"), marked.where("not settled")
         candidates = union_all(_candidates(loose, marked, threshold), _candidates(settled, loose, threshold))
         links = links.union(spokes)
@@ -119,9 +116,10 @@ def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
     counted in levels of similar frequency instead of being sorted, and there are under 10,000
     levels, so no window grows with a set.
     """
-    holders = members.groupBy("item").agg(F.count("*").alias("holders"))
+    # An item that no other set holds comes first in any order and can match nothing.
+    holders = members.groupBy("item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     level = F.floor(F.log2("holders") * 4) * 32 + hash_bucket(32, "item")
-    shared = materialize(lookup(members, holders.where(F.col("holders") > 1).select("item", level.alias("level")), ["item"]))
+    shared = materialize(lookup(members, holders.select("item", level.alias("level")), ["item"]))
     levels = (
         shared.groupBy("set", "size", "level")
         .agg(F.count("*").alias("items"))
@@ -131,6 +129,15 @@ def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
     return materialize(lookup(shared, levels, ["set", "size", "level"]).select("item", "set", "size", "rest"))
 
 
+def _mark_settled(prefixes: DataFrame, hubs: DataFrame, spokes: DataFrame) -> DataFrame:
+    """Flag the prefix items whose set is already connected to the item's hub."""
+    families = materialize(connected_components(spokes))
+    hub_families = lookup(hubs, families.toDF("b", "hub_family"), ["b"]).select("item", "hub_family")
+    compared = lookup(lookup(prefixes, families.toDF("set", "family"), ["set"], "left"), hub_families, ["item"], "left")
+    settled = F.ifnull(F.col("family") == F.col("hub_family"), F.lit(False))
+    return materialize(compared.select(*prefixes.columns, settled.alias("settled")))
+
+
 def _candidates(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs whose prefixes meet early enough for the rest of both sets to reach the threshold."""
 
@@ -148,8 +155,8 @@ def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) ->
     pair = ["a", "b", "size_a", "size_b"]
     items = members.select("set", "item")
     probes = lookup(items.toDF("a", "item"), candidates.select(pair).distinct(), ["a"])
-    counted = lookup(probes, items.toDF("b", "item"), ["b", "item"], "left_semi").groupBy(pair).agg(F.count("*").alias("shared"))
-    return counted.where(_is_enough(F.col("shared"), threshold))
+    matches = lookup(probes, items.toDF("b", "item"), ["b", "item"], "left_semi")
+    return matches.groupBy(pair).agg(F.count("*").alias("shared")).where(_is_enough(F.col("shared"), threshold))
 
 
 def _with_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:

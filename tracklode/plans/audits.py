@@ -7,25 +7,11 @@ from tracklode.catalog.tracks import attribute_drift
 from tracklode.ingest.hits import HIT_ORDER
 from tracklode.ingest.items import FETCH
 from tracklode.operators.joins import union_all
-from tracklode.quality import integrity, issues
+from tracklode.quality import integrity, issues, plausibility
 from tracklode.sources import schemas
 from tracklode.sources.store import Dataset, Store
 from tracklode.sources.workspace import materialize
 
-# The collected tables, by the name under which they are reported.
-_COLLECTED = {
-    "search_pages": schemas.SEARCH_PAGES,
-    "track_pages": schemas.TRACK_PAGES,
-    "playlists": schemas.PLAYLISTS,
-    "tracks": schemas.TRACKS,
-    "playlist_tracks": schemas.PLAYLIST_TRACKS,
-    "track_sources": schemas.TRACK_SOURCES,
-    "popularity_readings": schemas.POPULARITY_HISTORY,
-    "artist_details": schemas.ARTIST_DETAILS,
-    "album_details": schemas.ALBUM_DETAILS,
-    "api_call_log": schemas.API_CALL_LOG,
-}
-
 
 def _labelled(column: str, results: dict[str, DataFrame]) -> DataFrame:
     return union_all(*(rows.select(F.lit(label).alias(column), "*") for label, rows in results.items()))
@@ -34,7 +20,7 @@ def _labelled(column: str, results: dict[str, DataFrame]) -> DataFrame:
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null or repeated keys in every collected table."""
     data = Dataset(spark, data_dir)
-    found = {name: integrity.key_violations(data.read(spec), spec.key) for name, spec in _COLLECTED.items()}
+    found = {name: integrity.key_violations(data.read(spec), spec.key) for name, spec in schemas.EXPORTED.items()}
     return _labelled("table_name", found)
 
 
@@ -79,3 +65,14 @@ def track_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tracks whose frozen title or popularity differs from their latest landed sighting."""
     data = Dataset(spark, data_dir)
     return attribute_drift(data.tracks, data.track_pages)
+
+
+def popularity_spikes(spark: SparkSession, data_dir: str, min_jump: int = 15) -> DataFrame:
+    """Popularity readings that jump away from both of their neighbours, and would pass for a trend."""
+    return plausibility.popularity_spikes(Dataset(spark, data_dir).readings, min_jump)
+
+
+def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the share of the tracks that the service reported which the store actually holds."""
+    data = Dataset(spark, data_dir)
+    return plausibility.completeness(data.playlists, data.entries)

@@ -50,3 +50,9 @@ def extended_entry_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: items read, items offered for saving, and their distinct tracks and playlists."""
     return items.run_summary(Dataset(spark, data_dir).track_pages)
+
+
+def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Playlists that the collector should retry, why, and from which offset."""
+    data = Dataset(spark, data_dir)
+    return items.unfinished_fetches(hits.valid_hits(data.search_pages), data.track_pages)

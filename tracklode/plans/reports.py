@@ -143,6 +143,11 @@ def playlist_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return playlists.churn(Dataset(spark, data_dir).entries)
 
 
+def track_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long added tracks stay: the share still in their playlist after each number of days."""
+    return playlists.retention(Dataset(spark, data_dir).entries)
+
+
 def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each playlist's follower growth over the collection period."""
     return playlists.follower_growth(Dataset(spark, data_dir).playlists)

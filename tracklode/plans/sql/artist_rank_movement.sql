@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT *, dense_rank() OVER (ORDER BY snapshot_date) AS day_no,
-        CAST(row_number() OVER (PARTITION BY snapshot_date ORDER BY playlist_appearances DESC, artist_name) AS INT) AS place
+        CAST(row_number() OVER (PARTITION BY snapshot_date ORDER BY playlist_appearances DESC, artist_name) AS INT)
+            AS place
     FROM (
         SELECT snapshot_date, artist_name, count(DISTINCT playlist_id) AS playlist_appearances
         FROM playlist_tracks JOIN tracks USING (track_id) WHERE artist_name IS NOT NULL GROUP BY ALL

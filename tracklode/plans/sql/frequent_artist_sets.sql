@@ -2,7 +2,8 @@ WITH {current_sets},
 baskets AS (
     SELECT playlist_id, artist_id, count(DISTINCT playlist_id) OVER () AS total,
         count(*) OVER (PARTITION BY artist_id) / count(DISTINCT playlist_id) OVER () AS own
-    FROM (SELECT DISTINCT playlist_id, artist_id FROM current_sets JOIN tracks USING (track_id) WHERE artist_id IS NOT NULL)
+    FROM (SELECT DISTINCT playlist_id, artist_id FROM current_sets JOIN tracks USING (track_id)
+        WHERE artist_id IS NOT NULL)
 ),
 pairs AS (
     SELECT playlist_id, a.total, a.artist_id AS artist_a, b.artist_id AS artist_b, CAST(NULL AS VARCHAR) AS artist_c,

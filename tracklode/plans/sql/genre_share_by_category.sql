@@ -1,7 +1,8 @@
 WITH {facts},
 latest AS (
     SELECT artist_id,
-        list_distinct([lower(trim(piece, ' ')) FOR piece IN string_split(genres, ',') IF trim(piece, ' ') <> '']) AS list
+        list_distinct([lower(trim(piece, ' ')) FOR piece IN string_split(genres, ',') IF trim(piece, ' ') <> ''])
+            AS list
     FROM artist_details
     QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC, genres DESC) = 1
 ),

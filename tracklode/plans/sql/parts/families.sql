@@ -7,6 +7,7 @@ reachable(playlist_id, member) AS (
 families AS (
     SELECT playlist_id, first(member ORDER BY first_date, member) AS family_id, count(*) AS family_size
     FROM reachable
-    JOIN (SELECT playlist_id AS member, min(snapshot_date) AS first_date FROM playlist_tracks GROUP BY ALL) USING (member)
+    JOIN (SELECT playlist_id AS member, min(snapshot_date) AS first_date FROM playlist_tracks GROUP BY ALL)
+        USING (member)
     GROUP BY playlist_id
 )

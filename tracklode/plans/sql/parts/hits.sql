@@ -20,7 +20,8 @@ hits AS (
     SELECT *, query AS category,
         if(json_type(hit, '$.name') IS NULL, 'Unknown', hit ->> '$.name') AS playlist_name,
         if(json_type(hit, '$.owner.display_name') IS NULL, 'Unknown', hit ->> '$.owner.display_name') AS owner,
-        CAST(if(json_type(hit, '$.followers.total') IS NULL, '0', hit ->> '$.followers.total') AS INT) AS follower_count,
+        CAST(if(json_type(hit, '$.followers.total') IS NULL, '0', hit ->> '$.followers.total') AS INT)
+            AS follower_count,
         CAST(if(json_type(hit, '$.tracks.total') IS NULL, '0', hit ->> '$.tracks.total') AS INT) AS total_tracks,
         row_number() OVER (PARTITION BY run_ts ORDER BY query_rank, result_pos) AS hit_no,
         row_number() OVER (

@@ -9,7 +9,8 @@ chosen AS (
     GROUP BY ALL
 )
 SELECT category,
-    CAST(row_number() OVER (PARTITION BY category ORDER BY playlists DESC, follower_reach DESC, track_id) AS INT) AS place,
+    CAST(row_number() OVER (PARTITION BY category ORDER BY playlists DESC, follower_reach DESC, track_id) AS INT)
+        AS place,
     * EXCLUDE (category)
 FROM chosen
 QUALIFY place <= 20

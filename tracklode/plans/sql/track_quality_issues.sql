@@ -1,6 +1,7 @@
 WITH {items},
 findings AS (
-    SELECT *, 'structure' AS rule, 'missing_field' AS issue_type, 'high' AS severity FROM all_items WHERE NOT well_formed
+    SELECT *, 'structure' AS rule, 'missing_field' AS issue_type, 'high' AS severity FROM all_items
+        WHERE NOT well_formed
     UNION ALL
     SELECT *, 'duration', 'invalid_format', 'medium' FROM all_items
     WHERE well_formed AND coalesce(duration_ms, 0) NOT BETWEEN 30000 AND 600000

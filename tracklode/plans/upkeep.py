@@ -15,15 +15,6 @@ from tracklode.session import run_together
 from tracklode.sources import schemas
 from tracklode.sources.store import Dataset, Store
 
-# The tables that have lookups to serve, by the name under which they are reported.
-_LOOKUP_TABLES = {
-    "playlists": schemas.PLAYLISTS,
-    "tracks": schemas.TRACKS,
-    "playlist_tracks": schemas.PLAYLIST_TRACKS,
-    "track_sources": schemas.TRACK_SOURCES,
-    "popularity_readings": schemas.POPULARITY_HISTORY,
-}
-
 
 def create_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Create the nine declared tables and two summaries where missing, with the existing rows, and list them."""
@@ -33,7 +24,7 @@ def create_store(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
 
 def write_lookup_layout(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store the tables so that lookups by day, category, playlist, artist and source read little; describe each slice."""
+    """Lay the tables out for lookups by day, category, playlist, artist and source, and describe each slice."""
     data, store = Dataset(spark, data_dir), Store(spark, store_dir)
 
     def lay_out(name: str, spec: schemas.TableSpec) -> DataFrame:
@@ -41,7 +32,8 @@ def write_lookup_layout(spark: SparkSession, data_dir: str, store_dir: str | Non
         table.replace_clustered(table.stored() if table.exists() else data.read_conformed(spec))
         return setup.describe_slices(table).select(F.lit(name).alias("table_name"), "*")
 
-    return union_all(*run_together(spark, *(partial(lay_out, *table) for table in _LOOKUP_TABLES.items())))
+    steps = [partial(lay_out, name, spec) for name, spec in schemas.EXPORTED.items() if spec.sort_by]
+    return union_all(*run_together(spark, *steps))
 
 
 def conform_entries(spark: SparkSession, data_dir: str, run_ts: datetime = datetime(2025, 12, 1, 6)) -> DataFrame:

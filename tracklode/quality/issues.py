@@ -116,9 +116,9 @@ def missing_field_name() -> Column:
 
 def log_issues(log: Table, issues: DataFrame) -> None:
     """Append the findings that are not logged yet, under consecutive ids after the greatest stored one."""
-    logged = log.read()
-    last_id = (logged.agg(F.max("issue_id")).first()[0] or 0) if log.exists() else 0
-    columns = [name for name in log.spec.types if name != "issue_id"]
-    unlogged = lookup(issues.select(columns), logged.select(*_IDENTITY), _IDENTITY, "left_anti", null_safe=True)
+    issues, last_id = issues.select([name for name in log.spec.types if name != "issue_id"]), 0
+    if log.exists():
+        last_id = log.read().agg(F.max("issue_id")).first()[0] or 0
+        issues = lookup(issues, log.read().select(*_IDENTITY), _IDENTITY, "left_anti", null_safe=True)
     with scratch_scope(log.spark):
-        log.append(number_rows(unlogged, _IDENTITY, "issue_id", start=last_id + 1).select(*log.spec.types))
+        log.append(number_rows(issues, _IDENTITY, "issue_id", start=last_id + 1).select(*log.spec.types))

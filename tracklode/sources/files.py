@@ -1,5 +1,6 @@
 """Listing, renaming and small text files, on any file system that Spark can read."""
 
+from os import PathLike
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder named by a Hadoop path, such as /data/store or s3a://bucket/store."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: "Folder"):
         self._spark = spark
         self._text = str(path).rstrip("/")
 
@@ -70,3 +71,6 @@ class Location:
         finally:
             stream.close()
         draft.rename(self)
+
+
+Folder = str | PathLike | Location

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklode.session import run_together
-from tracklode.sources.files import Location
+from tracklode.sources.files import Folder, Location
 from tracklode.sources.schemas import SEARCH_PAGES, TRACK_PAGES, TableSpec
 from tracklode.sources.table import empty_frame
 
@@ -26,7 +26,7 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 class Landing:
     """Reads and writes a landing folder."""
 
-    def __init__(self, spark: SparkSession, folder: object):
+    def __init__(self, spark: SparkSession, folder: Folder):
         self.spark = spark
         self.location = Location(spark, folder)
         self._manifests = self.location / "manifests"

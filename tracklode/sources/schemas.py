@@ -211,3 +211,17 @@ BASE_TABLES = (
     POPULARITY_HISTORY,
 )
 SUMMARY_TABLES = (TRACK_STATS, CATEGORY_STATS)
+
+# What a collector's export holds, by file name.
+EXPORTED = {
+    "search_pages": SEARCH_PAGES,
+    "track_pages": TRACK_PAGES,
+    "playlists": PLAYLISTS,
+    "tracks": TRACKS,
+    "playlist_tracks": PLAYLIST_TRACKS,
+    "track_sources": TRACK_SOURCES,
+    "popularity_readings": POPULARITY_HISTORY,
+    "artist_details": ARTIST_DETAILS,
+    "album_details": ALBUM_DETAILS,
+    "api_call_log": API_CALL_LOG,
+}

@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 
 from tracklode.session import run_together
 from tracklode.sources import schemas
-from tracklode.sources.files import Location
+from tracklode.sources.files import Folder, Location
 from tracklode.sources.schemas import TableSpec, conform
-from tracklode.sources.table import Table
+from tracklode.sources.table import Table, unused_folders
 from tracklode.sources.workspace import new_folder
 
-# Other names under which an export may hold a table.
-_EXPORT_ALIASES = {schemas.POPULARITY_HISTORY.name: ("popularity_readings",)}
-
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -24,7 +21,7 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 class Dataset:
     """Read-only tables in a folder, which is a store or an export with one `<table>.parquet` per table."""
 
-    def __init__(self, spark: SparkSession, folder: object):
+    def __init__(self, spark: SparkSession, folder: Folder):
         self.spark = spark
         self.location = Location(spark, folder)
 
@@ -95,7 +92,8 @@ class Dataset:
         return self._stored_table(spec).stored()
 
     def _export(self, spec: TableSpec) -> Location | None:
-        files = (self.location / f"{name}.parquet" for name in (spec.name, *_EXPORT_ALIASES.get(spec.name, ())))
+        names = [spec.name, *(name for name, exported in schemas.EXPORTED.items() if exported is spec)]
+        files = (self.location / f"{name}.parquet" for name in names)
         return next((file for file in files if file.exists()), None)
 
     def _stored_table(self, spec: TableSpec) -> Table:
@@ -109,7 +107,7 @@ class Dataset:
 class Store:
     """Writable tables in a folder. Without a folder, a new one is made on the shared storage."""
 
-    def __init__(self, spark: SparkSession, folder: object | None = None):
+    def __init__(self, spark: SparkSession, folder: Folder | None = None):
         self.spark = spark
         self.location = Location(spark, folder) if folder else new_folder(spark, "store")
         self.playlists = self.table(schemas.PLAYLISTS)
@@ -126,6 +124,11 @@ class Store:
         """Make the rows the whole of a table, and read it back."""
         return self.table(spec).save(rows, refresh=True)
 
+    def unused_folders(self) -> list[Location]:
+        """Data folders that no table holds any more. Nothing in this library deletes them."""
+        tables = (self.location / name for name in self.location.names())
+        return [folder for table in tables if (table / "versions").exists() for folder in unused_folders(table)]
+
     def copy_missing(self, data: Dataset, specs: Sequence[TableSpec]) -> "Store":
         """Copy those of the given tables that the store does not have yet."""
 

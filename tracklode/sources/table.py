@@ -11,7 +11,7 @@ the files that it started with. Nothing is ever deleted. Each table takes one wr
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklode.operators.joins import new_keys
-from tracklode.sources.files import Location
+from tracklode.sources.files import Folder, Location
 from tracklode.sources.schemas import TableSpec
 from tracklode.sources.workspace import materialize
 
@@ -42,10 +42,28 @@ def _slice_of(folder: str) -> str:
     return "" if value == _EMPTY_TEXT_FOLDER else unquote(value)
 
 
+def _current_version(table_folder: Location) -> dict:
+    names = (table_folder / "versions").names()
+    if not names:
+        return {"number": 0, "folders": [], "notes": {}}
+    return json.loads((table_folder / "versions" / names[-1]).read_text())
+
+
+def unused_folders(table_folder: Location) -> Iterator[Location]:
+    """Folders of replaced slices and unfinished writes. They may be deleted while no job uses the table."""
+    used, data = set(_current_version(table_folder)["folders"]), table_folder / "data"
+    partly_used = {name.partition("/")[0] for name in used}
+    for write in data.names():
+        if write not in partly_used:
+            yield data / write
+        elif write not in used:
+            yield from (data / write / name for name in (data / write).names() if f"{write}/{name}" not in used)
+
+
 class Table:
     """One table of a store. Writes may carry `notes`, which are saved in the same step as the rows."""
 
-    def __init__(self, spark: SparkSession, store_dir: object, spec: TableSpec):
+    def __init__(self, spark: SparkSession, store_dir: Folder, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.location = Location(spark, store_dir) / spec.name
@@ -57,7 +75,7 @@ class Table:
 
     def notes(self) -> dict:
         """What earlier writes noted, such as the last stream batch that the table holds."""
-        return self._current()["notes"]
+        return _current_version(self.location)["notes"]
 
     def read(self) -> DataFrame:
         """The declared columns of all rows. A table that was never written is empty and typed."""
@@ -66,7 +84,8 @@ class Table:
     def stored(self, slices: Collection[str] | None = None) -> DataFrame:
         """Rows with their bookkeeping columns, from the given slices or from all."""
         types = self.spec.stored_types
-        folders = [name for name in self._current()["folders"] if slices is None or _slice_of(name) in slices]
+        folders = _current_version(self.location)["folders"]
+        folders = [name for name in folders if slices is None or _slice_of(name) in slices]
         if not folders:
             return empty_frame(self.spark, types)
         schema = ", ".join(f"{name} {kind}" for name, kind in (types | {"write": "string"}).items())
@@ -133,12 +152,6 @@ class Table:
             kept = self.stored(changed).join(rows, key, "left_anti")
             self.replace(kept.unionByName(rows, allowMissingColumns=True), changed, notes)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced slices and stopped writes, which may go once no running job needs them."""
-        written = (folder for write in self._data.names() for folder in self._folders_of(write) or [write])
-        used = set(self._current()["folders"])
-        return [str(self._data / folder) for folder in written if folder not in used]
-
     def _split_columns(self) -> list[str]:
         return [self.spec.split_by] if self.spec.split_by else []
 
@@ -147,14 +160,8 @@ class Table:
             return [write]
         return [f"{write}/{name}" for name in (self._data / write).names()]
 
-    def _current(self) -> dict:
-        names = self._versions.names()
-        if not names:
-            return {"number": 0, "folders": [], "notes": {}}
-        return json.loads((self._versions / names[-1]).read_text())
-
     def _publish(self, rows: DataFrame, replaced: Collection[str] | None, notes: dict | None) -> None:
-        before = self._current()
+        before = _current_version(self.location)
         write = f"write={uuid4().hex}"
         rows.write.partitionBy(*self._split_columns()).parquet(str(self._data / write))
         kept = [name for name in before["folders"] if replaced is not None and _slice_of(name) not in replaced]

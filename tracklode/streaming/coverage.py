@@ -31,7 +31,8 @@ FETCH_EVIDENCE = TableSpec(
 def _evidence(search_pages: DataFrame, track_pages: DataFrame) -> DataFrame:
     hits = explode_hits(search_pages.withColumn("hits", page_hits("body"))).where(F.col("fault").isNull())
     found = hits.select(*FETCH, F.lit("hit"), F.concat_ws(".", "query_rank", "result_pos"), F.lit(False))
-    fetched = track_pages.select(*FETCH, F.lit("page"), F.col("page_offset").cast("string"), page_items("body").isNotNull())
+    readable = page_items("body").isNotNull()
+    fetched = track_pages.select(*FETCH, F.lit("page"), F.col("page_offset").cast("string"), readable)
     return found.union(fetched).withColumn("day", F.to_date("run_ts")).toDF(*FETCH_EVIDENCE.types)
 
 

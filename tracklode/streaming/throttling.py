@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracklode.analytics.calls import is_throttled
 from tracklode.functions.dates import floor_time
-from tracklode.operators.joins import lookup
 from tracklode.sources.schemas import TableSpec
 from tracklode.sources.store import Store
 from tracklode.streaming.folding import fold_into
