@@ -14,7 +14,7 @@ from tracklode.ingest.rules import EVERYTHING, REQUEST_BUDGET, LoadRules
 from tracklode.plans import loading
 from tracklode.sources.landing import Landing
 from tracklode.sources.schemas import SEARCH_PAGES, TRACK_PAGES, TRACKS
-from tracklode.sources.store import Store
+from tracklode.sources.store import Dataset, Store
 from tracklode.streaming.loading import load_deliveries
 
 NEXT_WEEK = RUN + timedelta(days=7, microseconds=1)
@@ -130,6 +130,13 @@ def test_a_late_run_is_noticed_and_put_first(store, loaded, caplog):
     assert contents(store) == contents(loaded)
 
 
+def test_a_copied_store_still_notices_a_late_run(spark, tmp_path, loaded):
+    earlier = RUN - timedelta(days=1)
+    copy = Store(spark, tmp_path).copy_missing(Dataset(spark, loaded.location), [TRACKS])
+    load(copy, ([search_page([hit("p")], run=earlier)], [track_page("p", [item("t1")], run=earlier)]))
+    assert_rows(copy.tracks.read().where("track_id = 't1'").select("first_seen_at"), [(earlier,)])
+
+
 def test_a_late_run_of_the_same_day_wins_sightings_but_not_snapshots_or_imported_rows(spark, store):
     evening = RUN + timedelta(hours=12)
     store.tracks.replace(frame(spark, TRACKS, [track("imported", popularity=1, first_seen_at=evening)]))

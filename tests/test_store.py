@@ -13,6 +13,7 @@ from tracklode.catalog import setup
 from tracklode.plans import audits, derived, loading, reports, upkeep
 from tracklode.quality.integrity import KeyViolation
 from tracklode.sources import schemas, workspace
+from tracklode.sources.landing import Landing
 from tracklode.sources.store import Dataset, Store
 
 NEXT_DAY = DAY + timedelta(days=1)
@@ -87,6 +88,14 @@ def test_creating_a_store_again_makes_only_what_is_missing(spark, odd, tmp_path)
     assert rows(reports.artist_stats(spark, str(tmp_path))) == rows(reports.artist_stats(spark, str(odd)))
 
 
+def test_a_job_reads_across_a_store_and_a_landing_folder(spark, odd, tmp_path):
+    data, landing = Dataset(spark, odd), Landing(spark, tmp_path / "landing")
+    landing.write("all", data.search_pages, data.track_pages)
+    folders = [Store(spark, tmp_path / "store").copy_missing(data, [schemas.TRACKS]).location, landing.location]
+    assert rows(audits.track_attribute_drift(spark, folders)) == rows(audits.track_attribute_drift(spark, odd)) != []
+    assert Dataset(spark, folders).entries.count() == 0
+
+
 def test_a_folder_without_tables_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         reports.dataset_overview(spark, str(tmp_path))

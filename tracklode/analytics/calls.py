@@ -22,16 +22,21 @@ def is_throttled() -> Column:
     return F.col("status_code").eqNullSafe(_TOO_MANY_REQUESTS)
 
 
-def call_stats(calls: DataFrame) -> DataFrame:
-    """Volume, errors, throttling and latency per endpoint and minute. An unanswered call is an error."""
+def call_measures() -> list[Column]:
+    """Aggregates: volume, errors, throttling and latency. An unanswered call is an error."""
     status = F.col("status_code")
-    return calls.groupBy("endpoint", floor_time(F.col("called_at"), MINUTE).alias("minute_start")).agg(
+    return [
         F.count("*").alias("calls"),
         F.count_if(status.isNull() | (status >= 400)).alias("errors"),
         F.count_if(is_throttled()).alias("throttled"),
         F.avg("response_time_ms").alias("avg_response_ms"),
         F.max("response_time_ms").alias("max_response_ms"),
-    )
+    ]
+
+
+def call_stats(calls: DataFrame) -> DataFrame:
+    """`call_measures` per endpoint and minute."""
+    return calls.groupBy("endpoint", floor_time(F.col("called_at"), MINUTE).alias("minute_start")).agg(*call_measures())
 
 
 def _step(at: Column, load: Column | int, close: Column | int) -> list[Column]:

@@ -18,7 +18,7 @@ REACH_SKETCHES = TableSpec(
 _REGISTER_BITS = 14
 
 # A quantile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
+_RANK_ACCURACY = 2_000
 
 # With this many counters, a count is off by under 0.03% of the total.
 _ARTISTS_TRACKED = 10_000

@@ -27,9 +27,9 @@ def create_tables(store: Store, data: Dataset | None = None) -> None:
         if table.exists():
             return
         if data and data.has(spec):
-            rows = data.read_conformed(spec)
+            rows, notes = data.for_import(spec)
             require_key(rows, spec)
-            table.replace(rows)
+            table.replace(rows, notes=notes)
         else:
             table.replace(empty_frame(store.spark, spec.types))
 

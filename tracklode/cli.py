@@ -21,7 +21,7 @@ from tracklode.streaming.loading import load_deliveries
 
 def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--data", required=True, help="a store, or a folder with one <table>.parquet per table")
+    result.add_argument("--data", required=True, action="append", help="a store, landing folder or export; repeatable")
     result.add_argument("--output", help="new folder to write the whole result to as Parquet, instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
 

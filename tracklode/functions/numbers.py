@@ -1,4 +1,4 @@
-"""Ratios and means that are null, and never an error, when there is nothing to divide by."""
+"""Numeric expressions. Ratios and means are null, and never an error, when there is nothing to divide by."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def weighted_mean(value: str, weight: str) -> Column:
     return F.try_divide(total, weighted_count(F.col(value).isNotNull(), weight))
 
 
+def deviation(value: str) -> Column:
+    """Aggregate: the population standard deviation, or null if all values are equal."""
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value))
+
+
 def hash_bucket(buckets: Column | int, *columns: Column | str) -> Column:
     """A repeatable bucket from 0 to `buckets` - 1, so a retried task salts rows as its first attempt did."""
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")

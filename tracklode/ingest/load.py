@@ -53,16 +53,17 @@ def load_landing(
 def load_pages(store: Store, search_pages: DataFrame, track_pages: DataFrame, rules: LoadRules = EVERYTHING) -> None:
     """Load the pages of whole runs into the playlists, tracks and entries of a store."""
     extra = (*EXTENDED_TRACK_FIELDS, "release_date", *EXTENDED_ENTRY_FIELDS) if rules.extended else ()
-    with scratch_scope(store.spark):
-        hits = materialize(valid_hits(search_pages, rules))
+
+    def load_items(hits: DataFrame) -> None:
         seen = materialize(sightings(hits, track_pages, TRACK_FIELDS + extra, rules))
         run_together(
-            store.spark,
-            partial(load_playlists, store.playlists, hits, rules),
-            partial(load_tracks, store.tracks, seen),
-            partial(load_entries, store.entries, seen, rules),
+            store.spark, partial(load_tracks, store.tracks, seen), partial(load_entries, store.entries, seen, rules)
         )
 
+    with scratch_scope(store.spark):
+        hits = materialize(valid_hits(search_pages, rules))
+        run_together(store.spark, partial(load_playlists, store.playlists, hits, rules), partial(load_items, hits))
+
 
 def load_playlists(table: Table, hits: DataFrame, rules: LoadRules = EVERYTHING) -> None:
     """Make each playlist's last hit of a day its snapshot, unless a later run has written that snapshot."""

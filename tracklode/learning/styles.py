@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tracklode.catalog.facts import with_track
 from tracklode.catalog.membership import ever_held
+from tracklode.functions.numbers import deviation
 from tracklode.learning.linear import feature_vector, stable
 from tracklode.sources.workspace import materialize
 
@@ -30,12 +31,12 @@ def playlist_styles(entries: DataFrame, tracks: DataFrame, styles: int = 8) -> D
         .toDF("playlist_id", *_TRAITS)
         .dropna()
     )
-    moments = playlists.agg(*(F.array(F.avg(trait), F.stddev_pop(trait)) for trait in _TRAITS)).first()
+    moments = playlists.agg(*(F.array(F.avg(trait), deviation(trait)) for trait in _TRAITS)).first()
     point = [
-        (F.col(trait) - stable(mean)) * (_CELLS_PER_DEVIATION / stable(deviation)) if deviation else F.lit(0.0)
-        for trait, (mean, deviation) in zip(_TRAITS, moments)
+        (F.col(trait) - stable(mean)) * (_CELLS_PER_DEVIATION / stable(spread)) if spread else F.lit(0.0)
+        for trait, (mean, spread) in zip(_TRAITS, moments)
     ]
-    if not any(deviation for _, deviation in moments):
+    if not any(spread for _, spread in moments):
         return playlists.withColumn("cluster", F.lit(0))
 
     cells = (

@@ -16,7 +16,7 @@ from tracklode.operators.ranking import top_per, with_unique_number
 from tracklode.sources.workspace import materialize
 
 # When only leading companions are wanted, an item also sets aside its groups of over this size ...
-LARGE_GROUP = 512
+LARGE_GROUP = 1024
 # ... up to this many in all. Any further ones are paired in the ordinary way.
 MOST_SET_ASIDE = 64
 

@@ -28,4 +28,5 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     )
     floor, ceiling = F.shiftleft("_low", _BAND_BITS), F.shiftleft(F.col("_high") + 1, _BAND_BITS)
     clamped = F.least(F.greatest(F.col(value), floor), ceiling)
-    return lookup(values, bands, keys).groupBy(*keys).agg(F.median(clamped).alias(name))
+    counts = lookup(values, bands, keys).groupBy(*keys, clamped.alias(value)).agg(F.count("*").alias("_rows"))
+    return counts.groupBy(*keys).agg(F.percentile(value, 0.5, F.col("_rows")).alias(name))

@@ -29,7 +29,8 @@ def write_lookup_layout(spark: SparkSession, data_dir: str, store_dir: str | Non
 
     def lay_out(name: str, spec: schemas.TableSpec) -> DataFrame:
         table = store.table(spec)
-        table.replace_clustered(table.stored() if table.exists() else data.read_conformed(spec))
+        rows, notes = (table.stored(), {}) if table.exists() else data.for_import(spec)
+        table.replace_clustered(rows, notes)
         return setup.describe_slices(table).select(F.lit(name).alias("table_name"), "*")
 
     steps = [partial(lay_out, name, spec) for name, spec in schemas.EXPORTED.items() if spec.sort_by]

@@ -33,11 +33,11 @@ class Landing:
 
     def search_pages(self, deliveries: Sequence[str] | None = None) -> DataFrame:
         """Search responses of the given deliveries, or all that have landed."""
-        return self._read(SEARCH_PAGES, deliveries)
+        return self.read(SEARCH_PAGES, deliveries)
 
     def track_pages(self, deliveries: Sequence[str] | None = None) -> DataFrame:
         """Track responses of the given deliveries, or all that have landed."""
-        return self._read(TRACK_PAGES, deliveries)
+        return self.read(TRACK_PAGES, deliveries)
 
     def manifest_stream(self, deliveries_per_batch: int) -> DataFrame:
         """A stream of the names of finished deliveries, in order of arrival."""
@@ -58,7 +58,8 @@ class Landing:
         """Declare that every page of the delivery's runs has landed."""
         (self._manifests / f"{delivery}.json").publish_text(json.dumps({"delivery": delivery}) + "\n")
 
-    def _read(self, spec: TableSpec, deliveries: Sequence[str] | None) -> DataFrame:
+    def read(self, spec: TableSpec, deliveries: Sequence[str] | None = None) -> DataFrame:
+        """Either kind of page, with its declared schema."""
         root = self.location / spec.name
         folders = [root] if deliveries is None else [root / delivery for delivery in deliveries]
         paths = [str(folder) for folder in folders if folder.exists()]

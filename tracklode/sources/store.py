@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tracklode.session import run_together
 from tracklode.sources import schemas
 from tracklode.sources.files import Folder, Location
+from tracklode.sources.landing import Landing
 from tracklode.sources.schemas import TableSpec, conform
-from tracklode.sources.table import Table, unused_folders
+from tracklode.sources.table import Table, empty_frame, unused_folders
 from tracklode.sources.workspace import new_folder
 
 # Spark does not cut files into splits smaller than this.
@@ -19,11 +20,14 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 class Dataset:
-    """Read-only tables in a folder, which is a store or an export with one `<table>.parquet` per table."""
+    """Read-only tables from one folder or a list of them.
 
-    def __init__(self, spark: SparkSession, folder: Folder):
+    A folder may be a store, a landing folder, or an export with one `<table>.parquet` per table.
+    """
+
+    def __init__(self, spark: SparkSession, folders: Folder | list[Folder]):
         self.spark = spark
-        self.location = Location(spark, folder)
+        self.locations = [Location(spark, folder) for folder in (folders if isinstance(folders, list) else [folders])]
 
     @property
     def playlists(self) -> DataFrame:
@@ -64,44 +68,55 @@ class Dataset:
     @property
     def track_pages(self) -> DataFrame:
         """Track pages. JSON compresses so well that a small file is spread out, or few cores would parse it."""
-        pages, export = self.read(schemas.TRACK_PAGES), self._export(schemas.TRACK_PAGES)
+        pages, source = self.read(schemas.TRACK_PAGES), self._find(schemas.TRACK_PAGES)
         cores = self.spark.sparkContext.defaultParallelism
-        if export and _SMALLEST_SPLIT_BYTES // 4 < export.size() < cores * _SMALLEST_SPLIT_BYTES // 2:
+        if isinstance(source, Location) and 1 / 4 < source.size() / _SMALLEST_SPLIT_BYTES < cores / 2:
             return pages.repartition(cores, F.xxhash64(*schemas.TRACK_PAGES.key))
         return pages
 
     def create_views(self) -> None:
-        """Make every table that the folder has available to `spark.sql` under its own name."""
+        """Make every table that the folders have available to `spark.sql` under its own name."""
         for spec in schemas.RAW_TABLES + schemas.BASE_TABLES + schemas.SUMMARY_TABLES:
             if self.has(spec):
                 self.read(spec).createOrReplaceTempView(spec.name)
 
     def has(self, spec: TableSpec) -> bool:
-        return bool(self._export(spec)) or Table(self.spark, self.location, spec).exists()
+        return self._find(spec) is not None
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """A table with its declared schema; columns that the files lack are null."""
-        if export := self._export(spec):
-            return self.spark.read.schema(spec.columns).parquet(str(export))
-        return self._stored_table(spec).read()
-
-    def read_conformed(self, spec: TableSpec) -> DataFrame:
-        """A table as a store would hold it; columns that the files lack take their defaults."""
-        if export := self._export(spec):
-            return conform(self.spark.read.parquet(str(export)), spec, datetime.now(UTC).replace(tzinfo=None))
-        return self._stored_table(spec).stored()
-
-    def _export(self, spec: TableSpec) -> Location | None:
-        names = [spec.name, *(name for name, exported in schemas.EXPORTED.items() if exported is spec)]
-        files = (self.location / f"{name}.parquet" for name in names)
-        return next((file for file in files if file.exists()), None)
-
-    def _stored_table(self, spec: TableSpec) -> Table:
-        declared = {table.name for table in schemas.BASE_TABLES + schemas.SUMMARY_TABLES}
-        present = set(self.location.names())
-        if spec.name not in present and not (spec.name in declared and declared & present):
-            raise FileNotFoundError(f"{self.location} holds no table {spec.name}")
-        return Table(self.spark, self.location, spec)
+        """A table with its declared schema. Missing columns are null, and a table that a store lacks is empty."""
+        match self._find(spec):
+            case Location() as export:
+                return self.spark.read.schema(spec.columns).parquet(str(export))
+            case Landing() as landing:
+                return landing.read(spec)
+            case Table() as table:
+                return table.read()
+        if spec in schemas.BASE_TABLES and any(isinstance(self._find(other), Table) for other in schemas.BASE_TABLES):
+            return empty_frame(self.spark, spec.types)
+        raise FileNotFoundError(f"There is no table {spec.name} in {', '.join(map(str, self.locations))}")
+
+    def for_import(self, spec: TableSpec) -> tuple[DataFrame, dict]:
+        """A table's rows and notes as a store would hold them; columns that an export lacks take their defaults."""
+        match self._find(spec):
+            case Location() as export:
+                return conform(self.spark.read.parquet(str(export)), spec, datetime.now(UTC).replace(tzinfo=None)), {}
+            case Table() as table:
+                return table.stored(), table.notes()
+        return self.read(spec), {}
+
+    def _find(self, spec: TableSpec) -> Location | Landing | Table | None:
+        """The table's export file, landing folder or stored table, in the first folder that has any."""
+        names = {spec.name, *(name for name, exported in schemas.EXPORTED.items() if exported is spec)}
+        for folder in self.locations:
+            for file in (folder / f"{name}.parquet" for name in sorted(names)):
+                if file.exists():
+                    return file
+            if spec in (schemas.SEARCH_PAGES, schemas.TRACK_PAGES) and (folder / spec.name).exists():
+                return Landing(self.spark, folder)
+            if (table := Table(self.spark, folder, spec)).exists():
+                return table
+        return None
 
 
 class Store:
@@ -134,7 +149,8 @@ class Store:
 
         def copy(table: Table) -> None:
             if not table.exists():
-                table.replace(data.read_conformed(table.spec))
+                rows, notes = data.for_import(table.spec)
+                table.replace(rows, notes=notes)
 
         run_together(self.spark, *(partial(copy, self.table(spec)) for spec in specs))
         return self

@@ -124,13 +124,13 @@ class Table:
             rows = rows.sortWithinPartitions(*split, *self.spec.sort_by)
         self._publish(rows, slices, notes)
 
-    def replace_clustered(self, rows: DataFrame) -> None:
+    def replace_clustered(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace the table with files that each cover their own range of the lookup columns.
 
         The key ends the range, so that one large category, playlist or artist spans many files.
         """
         order = list(dict.fromkeys([*self._split_columns(), *self.spec.sort_by, *self.spec.key]))
-        self._publish(rows.repartitionByRange(*order).sortWithinPartitions(*order), None, None)
+        self._publish(rows.repartitionByRange(*order).sortWithinPartitions(*order), None, notes)
 
     def insert_new(self, rows: DataFrame, slices: Collection[str] | None = None, notes: dict | None = None) -> None:
         """Add the rows whose key is not stored yet. `rows` holds each key once.

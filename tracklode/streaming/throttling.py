@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracklode.analytics.calls import is_throttled
-from tracklode.functions.dates import floor_time
+from tracklode.analytics.calls import call_measures, is_throttled
+from tracklode.functions.dates import EPOCH, MICROSECOND, epoch_micros, floor_time, time_literal
 from tracklode.sources.schemas import TableSpec
 from tracklode.sources.store import Store
 from tracklode.streaming.folding import fold_into
@@ -33,6 +33,22 @@ ALERT_ONE_IN = 20
 EPISODE_GAP = timedelta(seconds=10)
 
 
+def live_call_stats(calls: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+    """A stream of per-minute call figures for dashboards, kept in Spark's state store for low latency.
+
+    The watermark bounds that state by ignoring calls that are logged more than `lateness` behind
+    the newest. The tables that the other jobs here keep are slower, but count every call.
+    """
+    # Watermarks need a zoned time, so the zoneless UTC time is converted there and back.
+    return (
+        calls.withColumn("instant", F.timestamp_micros(epoch_micros(F.col("called_at"))))
+        .withWatermark("instant", lateness)
+        .groupBy("endpoint", F.window("instant", "1 minute").alias("minute_start"))
+        .agg(*call_measures())
+        .withColumn("minute_start", time_literal(EPOCH) + F.lit(MICROSECOND) * F.unix_micros("minute_start.start"))
+    )
+
+
 def watch_rate_limits(calls: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Start keeping five-minute windows per endpoint, one for every minute, flagged where throttling is heavy."""
 
