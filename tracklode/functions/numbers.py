@@ -27,4 +27,4 @@ def deviation(value: str) -> Column:
 
 def hash_bucket(buckets: Column | int, *columns: Column | str) -> Column:
     """A repeatable bucket from 0 to `buckets` - 1, so a retried task salts rows as its first attempt did."""
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets))

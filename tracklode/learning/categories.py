@@ -64,7 +64,7 @@ def predict_categories(entries: DataFrame, playlists: DataFrame, tracks: DataFra
         .groupBy(*asked.columns, "category")
         .agg(F.zeroifnull(F.sum(F.col("uses") * F.col("evidence"))).alias("evidence"))
     )
-    # A playlist's terms are far from independent. Damping their sum keeps the confidence close to the accuracy.
+    # A playlist's terms are far from independent. Damping their sum keeps the confidence realistic.
     score = F.log("playlists") + F.col("evidence") / _UNITS / F.sqrt("length")
     scored = materialize(lookup(candidates, classes, ["category"], "left").withColumn("score", score))
     best = scored.groupBy("playlist_id").agg(

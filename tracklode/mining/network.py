@@ -55,13 +55,13 @@ def dense_core(entries: DataFrame, min_links: int = 5) -> DataFrame:
     """The largest set of playlists and tracks in which each has `min_links` links within the set (the k-core).
 
     Nodes with too few links are peeled off until none is left. The links are written once; a pass
-    only subtracts those of the nodes that the pass before it peeled.
+    only subtracts those of the nodes just peeled, and once these are few it shuffles no links.
     """
     links = materialize(ever_held(entries))
     degrees = union_all(*(_link_counts(links, side, "core_links") for side in _OTHER_SIDE))
     nodes = materialize(degrees.withColumn("all_links", F.col("core_links")))
     too_few = F.col("core_links") < min_links
-    while not (peeled := nodes.where(too_few)).isEmpty():
+    while not (peeled := materialize(nodes.where(too_few))).isEmpty():
         losses = []
         for side, other in _OTHER_SIDE.items():
             gone = peeled.where(F.col("node_type") == side.removesuffix("_id")).select(F.col("node_id").alias(side))

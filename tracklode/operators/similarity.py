@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from tracklode.functions.numbers import hash_bucket
 from tracklode.operators.components import connected_components
-from tracklode.operators.joins import lookup, spread, tiled_join, union_all
+from tracklode.operators.joins import lookup, tiled_join, union_all
 from tracklode.sources.workspace import materialize
 
-# Sets that share a prefix item beyond this number are linked through a hub before any are paired.
-CROWD = 64
+# An item is crowded for as long as it has this many times more sets than have been tried as its hubs.
+CROWD = 32
 
 
 def similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs `a` < `b` whose Jaccard index reaches the threshold, with `size_a`, `size_b` and `shared`.
 
-    Uses prefix, length and position filtering (Xiao, Wang, Lin and Yu, WWW 2008), which loses no pair.
+    Uses prefix and position filters (Xiao, Wang, Lin and Yu, WWW 2008) and a bitmap filter (Sandes,
+    Teodoro and Melo, 2020), none of which loses a pair.
     """
     copies, originals = _collapse_copies(members)
     prefixes = _prefixes(originals, threshold)
@@ -35,77 +36,79 @@ def likely_similar_pairs(members: DataFrame, threshold: Fraction, bands: int = 4
     Identical sets are never missed, and no pair below the threshold is returned.
     """
     copies, originals = _collapse_copies(members)
-    buckets = minhash_buckets(originals, bands, rows).select("bucket", "set", "size")
-    met = tiled_join(buckets.toDF("bucket", "a", "size_a"), buckets.toDF("bucket", "b", "size_b"), ["bucket"])
-    candidates = met.where(_smaller_first() & _is_enough(F.col("size_a"), threshold))
+    buckets = minhash_buckets(originals, bands, rows).drop("sets")
+    met = tiled_join(_as_end(buckets, "bucket", "a"), _as_end(buckets, "bucket", "b"), ["bucket"])
+    candidates = met.where(_may_be_similar(F.col("size_a"), threshold))
     return _with_copies(_verified(candidates, originals, threshold), copies)
 
 
 def spanning_links(members: DataFrame, threshold: Fraction, crowd: int = CROWD) -> DataFrame:
     """Edges `a`, `b` that connect exactly the sets that `similar_pairs` connects, but far fewer of them.
 
-    A large group of near copies has quadratically many similar pairs. Its sets crowd on the same
-    prefix items, so each is first compared with the most ordinary set of the item. Sets that end up
-    connected to that hub need no comparing with each other; all other candidates are checked.
+    A large group of near copies has quadratically many similar pairs, and crowds on a few prefix
+    items. Its sets are first compared with a handful of hubs drawn from each crowd, and those still
+    loose with ever more. Sets in an item's largest family are settled and need no comparing with
+    each other. Whatever stays loose is compared with all of its candidates, so no link is lost.
     """
     copies, originals = _collapse_copies(members)
     prefixes = _prefixes(originals, threshold)
-    most_ordinary = F.min_by(F.struct("set", "size"), F.struct(F.col("size") - F.col("rest"), "size", "set"))
-    hubs = materialize(
-        prefixes.groupBy("item")
-        .agg(F.count("*").alias("sets"), most_ordinary.alias("hub"))
-        .where(F.col("sets") > crowd)
-        .select("item", F.col("hub.set").alias("b"), F.col("hub.size").alias("size_b"))
-    )
-    links = copies.select("set", "original").toDF("a", "b")
-    if hubs.isEmpty():
-        candidates = _candidates(prefixes, prefixes, threshold)
-    else:
-        to_hub = lookup(prefixes.withColumnsRenamed({"set": "a", "size": "size_a"}), hubs, ["item"])
-        spokes = materialize(_verified(to_hub, originals, threshold).select("a", "b"))
-        marked = _mark_settled(prefixes, hubs, spokes)
-        settled, loose = marked.where("settled"), marked.where("not settled")
-        candidates = union_all(_candidates(loose, marked, threshold), _candidates(settled, loose, threshold))
-        links = links.union(spokes)
-    return links.union(_verified(candidates, originals, threshold).select("a", "b"))
+
+    def links_between(*sides: tuple[DataFrame, DataFrame]) -> DataFrame:
+        candidates = union_all(*(_candidates(smaller, larger, threshold) for smaller, larger in sides))
+        unconnected = candidates.where(F.col("family_a") != F.col("family_b"))
+        return _verified(unconnected, originals, threshold).select("a", "b")
+
+    crowds = prefixes.groupBy("item").agg(F.count("*").alias("sets"))
+    largest = crowds.agg(F.max("sets")).first()[0] or 0
+    loose = marked = prefixes.withColumn("family", F.col("set"))
+    links, hub_count = copies.select("set", "original").toDF("a", "b"), 2
+    remaining = [(loose, marked)]
+    while largest > crowd * hub_count:
+        crowded = lookup(marked, crowds.where(F.col("sets") > crowd * hub_count), ["item"])
+        hubs = materialize(crowded.where(hash_bucket(F.col("sets"), "set", "item") < hub_count).drop("sets"))
+        families = materialize(connected_components(links.union(links_between((loose, hubs), (hubs, loose)))))
+        # One edge from each set to its family stands in for all links so far.
+        links, marked = families.toDF("a", "b"), _with_families(prefixes, families.toDF("set", "family"))
+        loose = marked.where(~F.col("settled"))
+        remaining = [(loose, marked), (marked.where("settled"), loose)]
+        hub_count *= 16
+    return links.union(links_between(*remaining))
 
 
 def minhash_buckets(members: DataFrame, bands: int, rows: int) -> DataFrame:
-    """One row per `set` (with its `size`) and `bucket` that it shares with others; `sets` counts them all.
+    """One row per `set` and `bucket` that it shares with others; `sets` counts them all.
 
     In each band, two sets with Jaccard index J fall into one bucket with probability J^rows.
+    Further columns of the members must describe the set, and are passed on.
     """
-    hashed = spread(members.select("set", F.xxhash64("item").alias("item")), "set", hash_bucket(4, "item"))
+    described = [name for name in members.columns if name != "item"]
+    # Rebalancing brings a set's items together, so that its bands combine early, but splits a huge set.
+    hashed = members.withColumn("item", F.xxhash64("item")).hint("rebalance", "set")
     least_hashes = (F.min(F.xxhash64("band", F.lit(row), "item")) for row in range(rows))
     placed = materialize(
         hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("set", "band")
-        .agg(F.count("*").alias("size"), F.xxhash64(*least_hashes).alias("bucket"))
+        .groupBy(*described, "band")
+        .agg(F.xxhash64(*least_hashes).alias("bucket"))
         .drop("band")
     )
     shared = placed.groupBy("bucket").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
     return materialize(lookup(placed, shared, ["bucket"]))
 
 
-def _is_enough(shared: Column, threshold: Fraction, sizes: tuple[str, str] = ("size_a", "size_b")) -> Column:
-    """Whether sets of these sizes reach the threshold with so many shared items, in exact arithmetic."""
-    return shared * threshold.denominator >= (F.col(sizes[0]) + F.col(sizes[1]) - shared) * threshold.numerator
-
-
-def _smaller_first() -> Column:
-    return (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b")))
-
-
 def _collapse_copies(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each `set` with its `size` and its `original`, the least identical set; and the members of the originals.
 
-    Sets are taken as identical if their sizes and 128-bit fingerprints agree.
+    Sets are taken as identical if their sizes and 128-bit fingerprints agree. In `bits` each item
+    flips one of 64, so two sets differ in at least as many items as their bits do.
     """
     members = materialize(members)
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low"))
-    prints = members.groupBy("set").agg(F.count("*").alias("size"), *halves)
+    prints = members.groupBy("set").agg(
+        F.count("*").alias("size"),
+        F.expr("bit_xor(shiftleft(1L, hash(item)))").alias("bits"),
+        *(F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low")),
+    )
     firsts = prints.groupBy("size", "high", "low").agg(F.min("set").alias("original"))
-    copies = materialize(lookup(prints, firsts, ["size", "high", "low"]).select("set", "original", "size"))
+    copies = materialize(lookup(prints, firsts, ["size", "high", "low"]).select("set", "original", "size", "bits"))
     return copies, lookup(members, copies.where(F.col("set") == F.col("original")).drop("original"), ["set"])
 
 
@@ -126,28 +129,46 @@ def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("rest", F.sum("items").over(Window.partitionBy("set").orderBy(F.desc("level"))))
         .where(F.col("rest") * threshold.denominator >= F.col("size") * threshold.numerator)
     )
-    return materialize(lookup(shared, levels, ["set", "size", "level"]).select("item", "set", "size", "rest"))
+    return materialize(lookup(shared, levels, ["set", "size", "level"]).select("item", "set", "size", "bits", "rest"))
+
+
+def _with_families(prefixes: DataFrame, families: DataFrame) -> DataFrame:
+    """Prefixes with their set's `family`, flagged `settled` where that is the item's largest."""
+    named = lookup(prefixes, families, ["set"], "left").withColumn("family", F.ifnull("family", "set"))
+    largest = (
+        named.groupBy("item", "family")
+        .agg(F.count("*").alias("sets"))
+        .groupBy("item")
+        .agg(F.max_by("family", F.struct("sets", "family")).alias("largest"))
+    )
+    marked = lookup(named, largest, ["item"]).withColumn("settled", F.col("family") == F.col("largest"))
+    return materialize(marked.drop("largest"))
 
 
-def _mark_settled(prefixes: DataFrame, hubs: DataFrame, spokes: DataFrame) -> DataFrame:
-    """Flag the prefix items whose set is already connected to the item's hub."""
-    families = materialize(connected_components(spokes))
-    hub_families = lookup(hubs, families.toDF("b", "hub_family"), ["b"]).select("item", "hub_family")
-    compared = lookup(lookup(prefixes, families.toDF("set", "family"), ["set"], "left"), hub_families, ["item"], "left")
-    settled = F.ifnull(F.col("family") == F.col("hub_family"), F.lit(False))
-    return materialize(compared.select(*prefixes.columns, settled.alias("settled")))
+def _as_end(sets: DataFrame, key: str, end: str) -> DataFrame:
+    """Name the columns as those of one end of a pair: `a`, `size_a` and so on."""
+    return sets.toDF(*({key: key, "set": end}.get(name, f"{name}_{end}") for name in sets.columns))
 
 
-def _candidates(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs whose prefixes meet early enough for the rest of both sets to reach the threshold."""
+def _is_enough(shared: Column, threshold: Fraction, sizes: tuple[str, str] = ("size_a", "size_b")) -> Column:
+    """Whether sets of these sizes reach the threshold with so many shared items, in exact arithmetic."""
+    return shared * threshold.denominator >= (F.col(sizes[0]) + F.col(sizes[1]) - shared) * threshold.numerator
+
+
+def _may_be_similar(shared_at_most: Column, threshold: Fraction) -> Column:
+    """Whether a pair has its smaller set first, and neither the given bound nor the bitmaps rule it out."""
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
+    by_bits = F.shiftright(size_a + size_b - F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))), 1)
+    return _is_enough(F.least(shared_at_most, by_bits), threshold) & in_order
 
-    def side(prefixes: DataFrame, name: str) -> DataFrame:
-        return prefixes.select("item", "set", "size", "rest").toDF("item", name, f"size_{name}", f"rest_{name}")
 
+def _candidates(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs whose prefixes meet early enough for the rest of both sets to reach the threshold."""
     # The partner of the smaller set is at least as large, which shortens the prefix that it needs.
     smaller = smaller.where(_is_enough(F.col("rest"), threshold, ("size", "size")))
-    met = tiled_join(side(smaller, "a"), side(larger, "b"), ["item"])
-    return met.where(_smaller_first() & _is_enough(F.least("rest_a", "rest_b"), threshold))
+    met = tiled_join(_as_end(smaller, "item", "a"), _as_end(larger, "item", "b"), ["item"])
+    return met.where(_may_be_similar(F.least("rest_a", "rest_b"), threshold))
 
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
