@@ -13,6 +13,7 @@ from tracklode.catalog import setup
 from tracklode.plans import audits, derived, loading, reports, upkeep
 from tracklode.quality.integrity import KeyViolation
 from tracklode.sources import schemas, workspace
+from tracklode.sources.files import Location
 from tracklode.sources.landing import Landing
 from tracklode.sources.store import Dataset, Store
 
@@ -60,6 +61,16 @@ def test_upsert_rewrites_only_days_with_a_replaced_key(spark, tmp_path, table):
     assert [Path(str(folder)).name for folder in Store(spark, tmp_path).unused_folders()] == [f"snapshot_date={DAY}"]
 
 
+def test_the_newest_of_many_version_files_is_found(spark, tmp_path):
+    folder = Location(spark, tmp_path / "odd [name]")
+    assert folder.last_match("*.json") is None
+    for number in range(1, 30):
+        (folder / f"{number * 7 % 30:04d}.json").publish_text(str(number * 7 % 30))
+    assert folder.last_match("*.json").read_text() == "29"
+    with pytest.raises(FileExistsError):
+        (folder / "0029.json").publish_text("From a second writer")
+
+
 def test_a_stopped_write_changes_nothing(spark, table):
     update = frame(spark, table.spec, [("a", DAY, 9)])
     for write in (table.upsert, table.append, lambda new: table.save(new, refresh=True)):

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklode.catalog.facts import with_track
-from tracklode.catalog.membership import PAIR, spells, timeline
+from tracklode.catalog.membership import PAIR, by_day, observed_days, spells
 from tracklode.functions.dates import EPOCH, time_literal
-from tracklode.functions.numbers import percent
+from tracklode.functions.numbers import percent, weighted_count
 from tracklode.operators.joins import lookup
 from tracklode.operators.medians import exact_median
 from tracklode.sources.schemas import PLAYLIST_TRACKS, PLAYLISTS
@@ -15,12 +15,17 @@ from tracklode.sources.workspace import materialize
 
 def churn(entries: DataFrame) -> DataFrame:
     """Tracks added, removed and kept between each playlist's consecutive observed days."""
+    # Entries are counted by their previous sighting before they meet the days, which saves shuffling them twice.
+    sightings = (
+        entries.select(*PLAYLISTS.key, F.lag("snapshot_date").over(by_day(*PAIR)).alias("last_seen"))
+        .groupBy(*PLAYLISTS.key, "last_seen")
+        .agg(F.count("*").alias("tracks"))
+    )
     changes = (
-        timeline(entries.select(*PLAYLIST_TRACKS.key))
-        .where(F.col("previous_date").isNotNull())
-        .groupBy(*PLAYLISTS.key, "previous_date", "previous_size")
-        .agg(F.count_if("added").alias("added"), F.count_if(~F.col("added")).alias("kept"))
-        .withColumn("removed", F.col("previous_size") - F.col("kept"))
+        sightings.join(observed_days(entries).where(F.col("previous_date").isNotNull()), list(PLAYLISTS.key))
+        .groupBy(*PLAYLISTS.key, "previous_date", "size", "previous_size")
+        .agg(weighted_count(F.col("last_seen") == F.col("previous_date"), "tracks").alias("kept"))
+        .withColumns({"added": F.col("size") - F.col("kept"), "removed": F.col("previous_size") - F.col("kept")})
     )
     changed = F.col("added") + F.col("removed")
     rate = changed / (changed + F.col("kept"))

@@ -145,28 +145,39 @@ def _stops(parsed: DataFrame, page_size: int) -> DataFrame:
     )
 
 
-def assemble_fetches(pages: DataFrame, fields: Sequence[str], rules: LoadRules = EVERYTHING) -> DataFrame:
-    """Each page once, with its fetch's `status` and `stop_offset`. `items` is null unless the page counts."""
+def assemble_fetches(
+    pages: DataFrame, fields: Sequence[str], rules: LoadRules = EVERYTHING, wanted: DataFrame | None = None
+) -> DataFrame:
+    """Each page once, with its fetch's `status` and `stop_offset`. `items` is null unless the page counts.
+
+    `wanted` narrows the fetches and adds its columns, without a further shuffle of the items.
+    """
     parsed = _parse(pages, fields, rules)
+    fetches = _stops(parsed, rules.page_size)
+    if wanted is not None:
+        fetches = fetches.join(wanted, list(FETCH))
     offset = F.col("page_offset")
     counts = offset.between(0, F.col("stop_offset")) & (offset % rules.page_size == 0)
-    return lookup(parsed, _stops(parsed, rules.page_size), FETCH).withColumn("items", F.when(counts, F.col("items")))
+    return lookup(parsed, fetches, FETCH).withColumn("items", F.when(counts, F.col("items")))
 
 
 def explode_items(fetches: DataFrame) -> DataFrame:
     """One row per item of the pages that count, at its position `item_pos` in the playlist."""
-    exploded = fetches.select(*TRACK_PAGES.key, F.posexplode_outer("items").alias("index", "item"))
+    of_fetch = fetches.drop("page_offset", "items", "status", "stop_offset").columns
+    exploded = fetches.select(*of_fetch, "page_offset", F.posexplode_outer("items").alias("index", "item"))
     return exploded.where(F.col("index").isNotNull()).select(
-        *FETCH,
+        *of_fetch,
         (F.col("page_offset") + F.col("index")).alias("item_pos"),
         F.to_date("run_ts").alias("snapshot_date"),
         "item.*",
     )
 
 
-def valid_items(pages: DataFrame, fields: Sequence[str] = (), rules: LoadRules = EVERYTHING) -> DataFrame:
+def valid_items(
+    pages: DataFrame, fields: Sequence[str] = (), rules: LoadRules = EVERYTHING, wanted: DataFrame | None = None
+) -> DataFrame:
     """`track_id` and the given fields of every accepted item. An invalid item is dropped alone."""
-    items = explode_items(assemble_fetches(pages, ["valid", "track_id", *fields], rules))
+    items = explode_items(assemble_fetches(pages, ["valid", "track_id", *fields], rules, wanted))
     return items.where("valid").drop("valid")
 
 
@@ -174,8 +185,7 @@ def sightings(
     hits: DataFrame, pages: DataFrame, fields: Sequence[str] = (), rules: LoadRules = EVERYTHING
 ) -> DataFrame:
     """Valid items of the playlists that their run's search found, with the columns of `SIGHTING_ORDER`."""
-    listed = fetch_list(hits, rules).select(*FETCH, "first_hit")
-    return lookup(valid_items(pages, fields, rules), listed, FETCH)
+    return valid_items(pages, fields, rules, wanted=fetch_list(hits, rules).select(*FETCH, "first_hit"))
 
 
 def fetch_status(pages: DataFrame, rules: LoadRules = EVERYTHING) -> DataFrame:

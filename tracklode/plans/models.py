@@ -1,4 +1,4 @@
-"""Jobs that learn from the tables. Predictions come with the true values that were held out, to judge them by."""
+"""Jobs that learn from the tables. Predictions come with the true values that were held out, to measure them by."""
 
 from pyspark.sql import DataFrame, SparkSession
 

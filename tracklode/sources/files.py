@@ -1,5 +1,6 @@
 """Listing, renaming and small text files, on any file system that Spark can read."""
 
+import re
 from os import PathLike
 from uuid import uuid4
 
@@ -36,6 +37,13 @@ class Location:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> "Location | None":
+        """The entry of this folder whose name sorts last among those that fit a glob pattern."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._text)
+        system, glob = Location(self._spark, f"{literal}/{pattern}").resolve()
+        matches = system.globStatus(glob)  # Hadoop returns them sorted by name.
+        return self / matches[len(matches) - 1].getPath().getName() if matches else None
+
     def size(self) -> int:
         """Bytes in this file or below this folder."""
         system, path = self.resolve()

@@ -43,10 +43,8 @@ def _slice_of(folder: str) -> str:
 
 
 def _current_version(table_folder: Location) -> dict:
-    names = (table_folder / "versions").names()
-    if not names:
-        return {"number": 0, "folders": [], "notes": {}}
-    return json.loads((table_folder / "versions" / names[-1]).read_text())
+    latest = (table_folder / "versions").last_match("*.json")
+    return json.loads(latest.read_text()) if latest else {"number": 0, "folders": [], "notes": {}}
 
 
 def unused_folders(table_folder: Location) -> Iterator[Location]:
@@ -71,7 +69,7 @@ class Table:
         self._versions = self.location / "versions"
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self._versions.last_match("*.json") is not None
 
     def notes(self) -> dict:
         """What earlier writes noted, such as the last stream batch that the table holds."""
