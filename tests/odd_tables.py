@@ -141,7 +141,7 @@ def _stored(chance: random.Random) -> dict[str, list]:
         for track_id in templates[number % len(templates)]
         if chance.random() < 0.9
     ]
-    kinds = ["album", "playlist", "Playlist", "007", "a/b=c %", ""]
+    kinds = ["album", "playlist", "Playlist", "007", "a/b=c %+", "é🔥", ""]
     return {
         "tracks": tracks,
         "playlists": playlists,

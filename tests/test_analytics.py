@@ -34,6 +34,14 @@ def test_a_previous_place_may_lie_beyond_the_chart(spark):
     assert_rows(moved.select("artist_name", "place", "previous_place"), expected)
 
 
+def test_a_specialist_may_sit_exactly_on_both_thresholds(spark):
+    held = {f"p{number}": ["everywhere", *["five"] * (number < 5), *["four"] * (number < 4)] for number in range(10)}
+    filed = [{"playlist_id": name, "snapshot_date": DAY, "category": "yoga" if name < "p5" else "gym"} for name in held]
+    tracks = frame(spark, TRACKS, [track(name, artist_name=name) for name in ("everywhere", "five", "four")])
+    found = artists.specialists(frame(spark, PLAYLIST_TRACKS, entries_of(held)), frame(spark, PLAYLISTS, filed), tracks)
+    assert_rows(found, [("five", "yoga", 5, 5, 5, 2.0)])
+
+
 def test_any_intensity_mapping_may_be_given(spark):
     entries = frame(spark, PLAYLIST_TRACKS, entries_of({"p": "t"}))
     playlists = frame(spark, PLAYLISTS, [{"playlist_id": "p", "snapshot_date": DAY, "category": "yoga"}])

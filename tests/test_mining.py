@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from tests.compare import assert_rows, query
 from tests.samples import entries_of, frame, track
 from tracklode.mining.communities import artist_communities
+from tracklode.mining.network import dense_core
 from tracklode.mining.recordings import track_versions
 from tracklode.plans import discovery
 from tracklode.sources.schemas import PLAYLIST_TRACKS, TRACKS
@@ -49,6 +50,13 @@ def test_an_original_is_never_a_version_itself(spark, export):
     assert all(row.song_tracks == per_original[row.original_track_id] + 1 for row in versions)
 
 
+def test_peeling_follows_a_chain_to_its_end(spark):
+    ring = {"r1": ["a", "b"], "r2": ["a", "b", "t0"]}
+    chain = {f"p{number}": [f"t{number}", f"t{number + 1}"] for number in range(4)}
+    core = dense_core(frame(spark, PLAYLIST_TRACKS, entries_of(ring | chain)), min_links=2)
+    assert_rows(core, [("playlist", "r1", 2, 2), ("playlist", "r2", 2, 3), ("track", "a", 2, 2), ("track", "b", 2, 2)])
+
+
 def test_planted_scenes_are_found_despite_a_star_and_a_catch_all_playlist(spark):
     chance = random.Random(0)
     scenes = [[f"{scene}{number}" for number in range(25)] for scene in "abcd"]

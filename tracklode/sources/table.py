@@ -12,7 +12,7 @@ the files that it started with. Nothing is ever deleted. Each table takes one wr
 
 import json
 from collections.abc import Collection, Iterator
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_plus
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +39,7 @@ def _slice_of(folder: str) -> str:
     if not split:
         return WHOLE
     value = split.partition("=")[2]
-    return "" if value == _EMPTY_TEXT_FOLDER else unquote(value)
+    return "" if value == _EMPTY_TEXT_FOLDER else unquote_plus(unquote(value))
 
 
 def _current_version(table_folder: Location) -> dict:
@@ -89,9 +89,9 @@ class Table:
         schema = ", ".join(f"{name} {kind}" for name, kind in (types | {"write": "string"}).items())
         reader = self.spark.read.schema(schema).option("basePath", str(self._data))
         rows = reader.parquet(*(str(self._data / name) for name in folders)).select(*types)
-        if types.get(self.spec.split_by) == "string":
+        if name := self._text_split():
             # A folder name cannot tell '' from null, and the column is part of the key, so it was ''.
-            rows = rows.fillna({self.spec.split_by: ""})
+            rows = rows.withColumn(name, F.url_decode(F.ifnull(name, F.lit(""))))
         return rows
 
     def slice_column(self) -> Column:
@@ -118,9 +118,7 @@ class Table:
         if split:
             # Rebalancing gives a small day one file and spreads a large day over many tasks.
             rows = rows.hint("rebalance", *split)
-        if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*split, *self.spec.sort_by)
-        self._publish(rows, slices, notes)
+        self._publish(rows, [*split, *self.spec.sort_by], slices, notes)
 
     def replace_clustered(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace the table with files that each cover their own range of the lookup columns.
@@ -128,7 +126,7 @@ class Table:
         The key ends the range, so that one large category, playlist or artist spans many files.
         """
         order = list(dict.fromkeys([*self._split_columns(), *self.spec.sort_by, *self.spec.key]))
-        self._publish(rows.repartitionByRange(*order).sortWithinPartitions(*order), None, notes)
+        self._publish(rows.repartitionByRange(*order), order, None, notes)
 
     def insert_new(self, rows: DataFrame, slices: Collection[str] | None = None, notes: dict | None = None) -> None:
         """Add the rows whose key is not stored yet. `rows` holds each key once.
@@ -153,14 +151,22 @@ class Table:
     def _split_columns(self) -> list[str]:
         return [self.spec.split_by] if self.spec.split_by else []
 
+    def _text_split(self) -> str | None:
+        """The split column if it holds text, which is URL-encoded on disk so that any file system can name it."""
+        return self.spec.split_by if self.spec.stored_types.get(self.spec.split_by) == "string" else None
+
     def _folders_of(self, write: str) -> list[str]:
         if self.spec.split_by is None:
             return [write]
         return [f"{write}/{name}" for name in (self._data / write).names()]
 
-    def _publish(self, rows: DataFrame, replaced: Collection[str] | None, notes: dict | None) -> None:
+    def _publish(self, rows: DataFrame, order: list[str], replaced: Collection[str] | None, notes: dict | None) -> None:
         before = _current_version(self.location)
         write = f"write={uuid4().hex}"
+        if name := self._text_split():
+            rows = rows.withColumn(name, F.url_encode(name))
+        if order:
+            rows = rows.sortWithinPartitions(*order)
         rows.write.partitionBy(*self._split_columns()).parquet(str(self._data / write))
         kept = [name for name in before["folders"] if replaced is not None and _slice_of(name) not in replaced]
         version = {
