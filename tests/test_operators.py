@@ -120,6 +120,13 @@ def test_likely_similar_pairs_invents_none_and_finds_identical_sets_with_any_set
     assert set(all_similar(sets, Fraction(1))) <= found < set(all_similar(sets, half))
 
 
+@pytest.mark.parametrize("full_bucket", [1, 20])
+def test_overfull_buckets_lose_no_pairs(spark, chance, full_bucket):
+    sets, threshold = near_copies(chance), Fraction(4, 5)
+    found = similarity.likely_similar_pairs(memberships(spark, sets, "set"), threshold, full_bucket=full_bucket)
+    assert_rows(found, all_similar(sets, threshold))
+
+
 @pytest.mark.parametrize("crowd", [3, 1000])
 def test_spanning_links_connect_what_all_pairs_connect(spark, chance, crowd):
     sets, threshold = near_copies(chance), Fraction(4, 5)

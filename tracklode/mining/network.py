@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tracklode.catalog.membership import ever_held
 from tracklode.operators.joins import lookup, union_all
 from tracklode.operators.ranking import with_unique_number
-from tracklode.sources.workspace import materialize
+from tracklode.sources.workspace import LoopState, materialize
 
 _OTHER_SIDE = {"playlist_id": "track_id", "track_id": "playlist_id"}
 
@@ -59,13 +59,13 @@ def dense_core(entries: DataFrame, min_links: int = 5) -> DataFrame:
     """
     links = materialize(ever_held(entries))
     degrees = union_all(*(_link_counts(links, side, "core_links") for side in _OTHER_SIDE))
-    nodes = materialize(degrees.withColumn("all_links", F.col("core_links")))
+    nodes = LoopState(degrees.withColumn("all_links", F.col("core_links")))
     too_few = F.col("core_links") < min_links
-    while not (peeled := materialize(nodes.where(too_few))).isEmpty():
+    while not (peeled := materialize(nodes.rows.where(too_few))).isEmpty():
         losses = []
         for side, other in _OTHER_SIDE.items():
             gone = peeled.where(F.col("node_type") == side.removesuffix("_id")).select(F.col("node_id").alias(side))
             losses.append(_link_counts(lookup(links, gone, [side], "left_semi"), other, "lost"))
-        survivors = nodes.where(~too_few).join(union_all(*losses), ["node_type", "node_id"], "left")
-        nodes = materialize(survivors.withColumn("core_links", F.col("core_links") - F.zeroifnull("lost")).drop("lost"))
-    return nodes
+        survivors = nodes.rows.where(~too_few).join(union_all(*losses), ["node_type", "node_id"], "left")
+        nodes.advance(survivors.withColumn("core_links", F.col("core_links") - F.zeroifnull("lost")).drop("lost"))
+    return nodes.rows

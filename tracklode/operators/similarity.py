@@ -29,16 +29,24 @@ def similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     return _with_copies(_verified(_candidates(prefixes, prefixes, threshold), originals, threshold), copies)
 
 
-def likely_similar_pairs(members: DataFrame, threshold: Fraction, bands: int = 48, rows: int = 3) -> DataFrame:
+def likely_similar_pairs(
+    members: DataFrame, threshold: Fraction, bands: int = 48, rows: int = 3, full_bucket: int = 256
+) -> DataFrame:
     """Like `similar_pairs`, but only sets that meet in a MinHash bucket are compared.
 
     A pair with index J is missed with probability (1 - J^rows)^bands: by default 0.2% at J = 1/2.
-    Identical sets are never missed, and no pair below the threshold is returned.
+    Identical sets are never missed, and no pair below the threshold is returned. A very common item
+    can draw unrelated sets into one bucket, so the sets of overfull buckets are not paired but put
+    through the filters of `similar_pairs`.
     """
     copies, originals = _collapse_copies(members)
-    buckets = minhash_buckets(originals, bands, rows).drop("sets")
-    met = tiled_join(_as_end(buckets, "bucket", "a"), _as_end(buckets, "bucket", "b"), ["bucket"])
+    buckets = minhash_buckets(originals, bands, rows)
+    small, overfull = buckets.where(F.col("sets") <= full_bucket), buckets.where(F.col("sets") > full_bucket)
+    met = tiled_join(_as_end(small, "bucket", "a"), _as_end(small, "bucket", "b"), ["bucket"])
     candidates = met.where(_may_be_similar(F.col("size_a"), threshold))
+    if not overfull.isEmpty():
+        prefixes = _prefixes(lookup(originals, overfull, ["set"], "left_semi"), threshold)
+        candidates = union_all(candidates, _candidates(prefixes, prefixes, threshold))
     return _with_copies(_verified(candidates, originals, threshold), copies)
 
 

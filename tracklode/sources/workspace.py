@@ -62,6 +62,24 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     gives Spark its real size when choosing how to join it. It belongs to `spark` if that is given.
     """
     spark = spark or rows.sparkSession
-    path = str(scratch_folder(spark))
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, spark, scratch_folder(spark))
+
+
+class LoopState:
+    """The materialized `rows` of a loop. Only the latest are kept, so a long loop does not fill the storage."""
+
+    def __init__(self, rows: DataFrame):
+        self._spark = rows.sparkSession
+        self._folder = scratch_folder(self._spark)
+        self.rows = _write_and_read(rows, self._spark, self._folder)
+
+    def advance(self, rows: DataFrame) -> None:
+        system, superseded = self._folder.resolve()
+        self._folder = scratch_folder(self._spark)
+        self.rows = _write_and_read(rows, self._spark, self._folder)
+        system.delete(superseded, True)
+
+
+def _write_and_read(rows: DataFrame, spark: SparkSession, folder: Location) -> DataFrame:
+    rows.write.parquet(str(folder))
+    return spark.read.schema(rows.schema).parquet(str(folder))
