@@ -61,6 +61,16 @@ def test_upsert_rewrites_only_days_with_a_replaced_key(spark, tmp_path, table):
     assert [Path(str(folder)).name for folder in Store(spark, tmp_path).unused_folders()] == [f"snapshot_date={DAY}"]
 
 
+def test_upsert_leaves_earlier_writes_of_an_unsplit_table_alone(spark, tmp_path):
+    tracks = Store(spark, tmp_path).tracks
+    tracks.append(frame(spark, tracks.spec, [track("old", popularity=1)]))
+    bulk = set(tracks.read().inputFiles())
+    tracks.append(frame(spark, tracks.spec, [track("recent", popularity=2), track("other", popularity=3)]))
+    tracks.upsert(frame(spark, tracks.spec, [track("recent", popularity=4)]))
+    assert_rows(tracks.read().select("track_id", "popularity"), [("old", 1), ("other", 3), ("recent", 4)])
+    assert bulk < set(tracks.read().inputFiles())
+
+
 def test_the_newest_of_many_version_files_is_found(spark, tmp_path):
     folder = Location(spark, tmp_path / "odd [name]")
     assert folder.last_match("*.json") is None

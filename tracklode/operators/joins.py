@@ -79,7 +79,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     sides = union_all(left.select(*keys, F.lit(1).alias("_left")), right.select(*keys, F.lit(1).alias("_right")))
     grids = (
         sides.groupBy(*keys)
-        .agg(*(F.ceil(F.count(side) / tile_rows).cast("int").alias(side) for side in ("_left", "_right")))
+        .agg(*(F.ceil(F.count(side) / tile_rows).alias(side) for side in ("_left", "_right")))
         .where((F.col("_left") > 0) & (F.col("_right") > 0))
     )
     tile = [*keys, "_left", "_right"]

@@ -81,18 +81,7 @@ class Table:
 
     def stored(self, slices: Collection[str] | None = None) -> DataFrame:
         """Rows with their bookkeeping columns, from the given slices or from all."""
-        types = self.spec.stored_types
-        folders = _current_version(self.location)["folders"]
-        folders = [name for name in folders if slices is None or _slice_of(name) in slices]
-        if not folders:
-            return empty_frame(self.spark, types)
-        schema = ", ".join(f"{name} {kind}" for name, kind in (types | {"write": "string"}).items())
-        reader = self.spark.read.schema(schema).option("basePath", str(self._data))
-        rows = reader.parquet(*(str(self._data / name) for name in folders)).select(*types)
-        if name := self._text_split():
-            # A folder name cannot tell '' from null, and the column is part of the key, so it was ''.
-            rows = rows.withColumn(name, F.url_decode(F.ifnull(name, F.lit(""))))
-        return rows
+        return self._scan(self._folders(slices)).drop("write")
 
     def slice_column(self) -> Column:
         """The slice that a row falls into."""
@@ -114,11 +103,7 @@ class Table:
 
     def replace(self, rows: DataFrame, slices: Collection[str] | None = None, notes: dict | None = None) -> None:
         """Put rows in place of the given slices, or of the whole table."""
-        split = self._split_columns()
-        if split:
-            # Rebalancing gives a small day one file and spreads a large day over many tasks.
-            rows = rows.hint("rebalance", *split)
-        self._publish(rows, [*split, *self.spec.sort_by], slices, notes)
+        self._exchange(rows, self._folders(slices), notes)
 
     def replace_clustered(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace the table with files that each cover their own range of the lookup columns.
@@ -126,7 +111,7 @@ class Table:
         The key ends the range, so that one large category, playlist or artist spans many files.
         """
         order = list(dict.fromkeys([*self._split_columns(), *self.spec.sort_by, *self.spec.key]))
-        self._publish(rows.repartitionByRange(*order), order, None, notes)
+        self._publish(rows.repartitionByRange(*order), order, self._folders(), notes)
 
     def insert_new(self, rows: DataFrame, slices: Collection[str] | None = None, notes: dict | None = None) -> None:
         """Add the rows whose key is not stored yet. `rows` holds each key once.
@@ -140,13 +125,20 @@ class Table:
             self.append(new_keys(rows, self.stored(slices), self.spec.key), notes)
 
     def upsert(self, rows: DataFrame, notes: dict | None = None) -> None:
-        """Add rows, replacing stored ones with the same key. Only slices with such a key are rewritten."""
+        """Add rows, replacing stored ones with the same key.
+
+        Only the folders that hold such a key are rewritten, so correcting a recent load leaves the
+        bulk of the table alone.
+        """
         rows = materialize(rows)
         key = list(self.spec.key)
         if slices := self.slices_of(rows):
-            changed = self.slices_of(self.stored(slices).join(rows, key, "left_semi"))
-            kept = self.stored(changed).join(rows, key, "left_anti")
-            self.replace(kept.unionByName(rows, allowMissingColumns=True), changed, notes)
+            folders = self._folders(slices)
+            replaced = self._scan(folders).join(rows, key, "left_semi").select("write", self.slice_column())
+            holding = {(f"write={write}", name) for write, name in replaced.distinct().collect()}
+            stale = [folder for folder in folders if (folder.partition("/")[0], _slice_of(folder)) in holding]
+            kept = self._scan(stale).drop("write").join(rows, key, "left_anti")
+            self._exchange(kept.unionByName(rows, allowMissingColumns=True), stale, notes)
 
     def _split_columns(self) -> list[str]:
         return [self.spec.split_by] if self.spec.split_by else []
@@ -155,23 +147,41 @@ class Table:
         """The split column if it holds text, which is URL-encoded on disk so that any file system can name it."""
         return self.spec.split_by if self.spec.stored_types.get(self.spec.split_by) == "string" else None
 
-    def _folders_of(self, write: str) -> list[str]:
-        if self.spec.split_by is None:
-            return [write]
-        return [f"{write}/{name}" for name in (self._data / write).names()]
+    def _folders(self, slices: Collection[str] | None = None) -> list[str]:
+        folders = _current_version(self.location)["folders"]
+        return [name for name in folders if slices is None or _slice_of(name) in slices]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """The rows in the folders, with the id of the `write` that made them."""
+        types = self.spec.stored_types | {"write": "string"}
+        if not folders:
+            return empty_frame(self.spark, types)
+        reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items()))
+        rows = reader.option("basePath", str(self._data)).parquet(*(str(self._data / name) for name in folders))
+        if name := self._text_split():
+            # A folder name cannot tell '' from null, and the column is part of the key, so it was ''.
+            rows = rows.withColumn(name, F.url_decode(F.ifnull(name, F.lit(""))))
+        return rows.select(*types)
 
-    def _publish(self, rows: DataFrame, order: list[str], replaced: Collection[str] | None, notes: dict | None) -> None:
-        before = _current_version(self.location)
-        write = f"write={uuid4().hex}"
+    def _exchange(self, rows: DataFrame, stale: list[str], notes: dict | None) -> None:
+        split = self._split_columns()
+        # Rebalancing gives a small day one file and spreads a large day over many tasks.
+        self._publish(rows.hint("rebalance", *split) if split else rows, [*split, *self.spec.sort_by], stale, notes)
+
+    def _publish(self, rows: DataFrame, order: list[str], stale: list[str], notes: dict | None) -> None:
+        """Write the rows, then put their folders in place of the stale ones."""
+        before, write = _current_version(self.location), f"write={uuid4().hex}"
+        present = set(rows.columns)
+        rows = rows.select([name for name in self.spec.stored_types if name in present])
         if name := self._text_split():
             rows = rows.withColumn(name, F.url_encode(name))
         if order:
             rows = rows.sortWithinPartitions(*order)
         rows.write.partitionBy(*self._split_columns()).parquet(str(self._data / write))
-        kept = [name for name in before["folders"] if replaced is not None and _slice_of(name) not in replaced]
+        written = [f"{write}/{name}" for name in (self._data / write).names()] if self.spec.split_by else [write]
         version = {
             "number": before["number"] + 1,
-            "folders": kept + self._folders_of(write),
+            "folders": sorted(set(before["folders"]) - set(stale) | set(written)),
             "notes": before["notes"] | (notes or {}),
         }
         (self._versions / f"{version['number']:010d}.json").publish_text(json.dumps(version, indent=1))
