@@ -49,26 +49,31 @@ class IsolationForest:
     usual_length: float
 
     @classmethod
-    def grow(cls, sample: np.ndarray, trees: int, tree_rows: int, seed: int) -> "IsolationForest":
+    def grow(cls, sample: np.ndarray, usual: np.ndarray, trees: int, tree_rows: int, seed: int) -> "IsolationForest":
+        """Split random subsets of the sample at random, until the rows marked `usual` stand alone.
+
+        Junk comes in crowds, whose members would shelter each other from isolation. The other rows
+        therefore only widen the range in which a cut may fall, and do not count as company.
+        """
         random = np.random.default_rng(seed)
         tree_rows = min(tree_rows, len(sample))
         height = max(tree_rows - 1, 1).bit_length()
         shape = trees, 1 << height
         measures, cuts, path_lengths = np.zeros(shape, int), np.full(shape, np.inf), np.zeros(shape)
         for tree in range(trees):
-            waiting = [(1, 0, random.choice(sample, tree_rows, replace=False))]
+            waiting = [(1, 0, random.choice(len(sample), tree_rows, replace=False))]
             while waiting:
                 node, depth, rows = waiting.pop()
-                low, high = rows.min(axis=0), rows.max(axis=0)
+                low, high, company = sample[rows].min(axis=0), sample[rows].max(axis=0), usual[rows].sum()
                 varying = np.flatnonzero(low < high)
-                if depth == height or not len(varying):
+                if depth == height or company <= 1 or not len(varying):
                     # Below a leaf every cut is infinite, so all rows end in its leftmost descendant.
-                    path_lengths[tree, (node << (height - depth)) - shape[1]] = depth + _mean_path_length(len(rows))
+                    path_lengths[tree, (node << (height - depth)) - shape[1]] = depth + _mean_path_length(company)
                     continue
                 measure = varying[random.integers(len(varying))]
                 cut = min(random.uniform(low[measure], high[measure]), np.nextafter(high[measure], -np.inf))
                 measures[tree, node], cuts[tree, node] = measure, cut
-                above = rows[:, measure] > cut
+                above = sample[rows, measure] > cut
                 waiting += [(2 * node, depth + 1, rows[~above]), (2 * node + 1, depth + 1, rows[above])]
         return cls(measures, cuts, path_lengths, _mean_path_length(max(tree_rows, 2)))
 
@@ -134,10 +139,10 @@ def _mean_path_length(rows: int) -> float:
 def _fit_anomaly(examples: DataFrame, rules: Rules) -> Column:
     """The anomaly of `measures` by a forest grown on the examples that come first in the order of a hash."""
     shuffled = examples.orderBy(F.xxhash64(F.lit(rules.seed), "doc_id"), "measures")
-    sample = [row.measures for row in shuffled.limit(rules.sample_rows).collect()]
+    sample = shuffled.limit(rules.sample_rows).select("measures", F.col("label") >= 0.5).collect()
     if not sample:
         return F.lit(0.0)
-    forest = IsolationForest.grow(np.array(sample), rules.trees, rules.tree_rows, rules.seed)
+    forest = IsolationForest.grow(*map(np.array, zip(*sample)), rules.trees, rules.tree_rows, rules.seed)
 
     def anomaly(measures: pa.Array) -> pa.Array:
         return pa.array(forest.anomaly(as_matrix(measures)).round(_DECIMALS))
