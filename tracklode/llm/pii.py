@@ -77,7 +77,7 @@ def assign_surrogates(entities: DataFrame, key: bytes, swaps: dict[str, str]) ->
     for attempt in range(_MOST_ATTEMPTS):
         if waiting.isEmpty():
             return union_all(*settled)
-        seeded = waiting.withColumn("seed", _hmac(key, F.concat_ws(":", F.lit(str(attempt)), *_ENTITY)))
+        seeded = waiting.withColumn("seed", hmac_sha256(key, F.concat_ws(":", F.lit(str(attempt)), *_ENTITY)))
         drawn = materialize(seeded.select(*_ENTITY, _invent(attempt).alias("surrogate")))
         candidates = drawn.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
         taken = union_all(entities.withColumnRenamed("value", "surrogate"), *settled)
@@ -95,7 +95,7 @@ def _invent(attempt: int) -> Column:
     return _by_kind(invented, lambda kind: kind.invent(F.col("value"), F.col("seed"), attempt))
 
 
-def _hmac(key: bytes, message: Column) -> Column:
+def hmac_sha256(key: bytes, message: Column) -> Column:
     """HMAC-SHA-256 (RFC 2104) in hex."""
     block = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))

@@ -105,7 +105,7 @@ def fit(examples: DataFrame, training: Training = Training()) -> QualityModel |
     widths = training.bandwidth * np.maximum(deviations, _LEAST_DEVIATION)
     features = FourierFeatures.draw(means, widths, training.features, training.seed)
 
-    gram, moment = _normal_equations(examples.coalesce(int(rows[0]) // _PARTITION_ROWS + 1), features)
+    gram, moment = normal_equations(examples.coalesce(int(rows[0]) // _PARTITION_ROWS + 1), features)
     inverse = np.linalg.inv(gram + training.penalty * np.eye(len(gram)))
     weights = inverse @ moment
     return QualityModel(features, weights, *isotonic_curve(_held_back_scores(examples, features, weights, inverse)))
@@ -139,7 +139,7 @@ def _scored(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     return measured.select("key", F.when(has_words, score).otherwise(0.0).alias("score"))
 
 
-def _normal_equations(examples: DataFrame, features: FourierFeatures) -> tuple[np.ndarray, np.ndarray]:
+def normal_equations(examples: DataFrame, features: FourierFeatures) -> tuple[np.ndarray, np.ndarray]:
     """ZᵀZ and Zᵀy over all examples: summed in each partition, and then cell by cell in a shuffle."""
     size = len(features.phases) + 1
 
