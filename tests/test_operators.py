@@ -6,6 +6,7 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import accumulate, combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tests.samples import frame
 from tracklode.operators import cooccurrence, joins, ranking, similarity
 from tracklode.operators.components import connected_components
 from tracklode.operators.medians import exact_median
+from tracklode.operators.overlap_index import OverlapIndex
 
 
 @pytest.fixture
@@ -120,11 +122,9 @@ def test_likely_similar_pairs_invents_none_and_finds_identical_sets_with_any_set
     assert set(all_similar(sets, Fraction(1))) <= found < set(all_similar(sets, half))
 
 
-@pytest.mark.parametrize("full_bucket", [1, 20])
-def test_overfull_buckets_lose_no_pairs(spark, chance, full_bucket):
+def test_crowded_buckets_lose_no_pairs(spark, chance):
     sets, threshold = near_copies(chance), Fraction(4, 5)
-    found = similarity.likely_similar_pairs(memberships(spark, sets, "set"), threshold, full_bucket=full_bucket)
-    assert_rows(found, all_similar(sets, threshold))
+    assert_rows(similarity.likely_similar_pairs(memberships(spark, sets, "set"), threshold), all_similar(sets, threshold))
 
 
 @pytest.mark.parametrize("crowd", [3, 1000])
@@ -158,9 +158,9 @@ def all_overlaps(groups: dict, min_shared: int) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("min_shared", [2, 7])
-def test_frequent_pairs(spark, groups, min_shared):
-    found = rows(cooccurrence.frequent_pairs(memberships(spark, groups, "group"), min_shared))
+@pytest.mark.parametrize("min_shared, large_group", [(2, 1000), (7, 1000), (4, 8)])
+def test_frequent_pairs(spark, groups, min_shared, large_group):
+    found = rows(cooccurrence.frequent_pairs(memberships(spark, groups, "group"), min_shared, large_group))
     mirrored = [(*pair[2:4], *pair[:2], pair[4]) for pair in found]
     assert sorted(found + mirrored) == sorted(all_overlaps(groups, min_shared))
 
@@ -173,3 +173,23 @@ def test_top_companions_do_not_depend_on_what_is_set_aside(spark, groups, monkey
         ranked[pair[0]].append(pair)
     found = cooccurrence.top_companions(memberships(spark, groups, "group"), 4, 3, large_group)
     assert_rows(found, [(*pair, place) for pairs in ranked.values() for place, pair in enumerate(pairs[:4], 1)])
+
+
+def test_large_unlike_groups_are_searched_and_not_paired_out(spark, monkeypatch):
+    items, compared, candidates = 5000, [], OverlapIndex.candidates
+    holds = np.random.default_rng(0).integers(2, size=(items, 24))
+
+    def counted(index, queries):
+        found = candidates(index, queries)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(OverlapIndex, "candidates", counted)
+    found = cooccurrence.top_companions(frame(spark, "item int, group int", np.argwhere(holds).tolist()), 10, 3)
+    expected, own = [], holds.sum(axis=1)
+    for a in range(items):
+        shared = holds @ holds[a] * (np.arange(items) != a)
+        best = np.lexsort((own, -shared))[:10].tolist()
+        expected += [(a, b, int(shared[b]), place) for place, b in enumerate(best, 1) if shared[b] >= 3]
+    assert_rows(found.select("a", "b", "shared", "place"), expected)
+    assert sum(compared) < 10_000_000

@@ -1,18 +1,33 @@
 """Suggesting further tracks for playlists."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklode.catalog.membership import PAIR, ever_held
-from tracklode.operators.cooccurrence import top_companions
 from tracklode.operators.joins import lookup, spread, union_all
 from tracklode.operators.ranking import number_rows, top_per
 from tracklode.operators.similarity import minhash_buckets
 from tracklode.session import run_together
 from tracklode.sources.workspace import materialize
 
-_BANDS, _ROWS_PER_BAND = 24, 3
-_COMPANIONS, _MIN_SHARED_PLAYLISTS = 10, 3
+
+class Circles(NamedTuple):
+    """Playlists that fall into one MinHash bucket of so many `rows`, in any of so many `bands`.
+
+    A track is typical of a circle if `one_in` so many of its playlists hold it, and `min_holders` at least.
+    """
+
+    bands: int
+    rows: int
+    one_in: int
+    min_holders: int
+
+
+LOOK_ALIKES = Circles(bands=24, rows=3, one_in=2, min_holders=1)
+SHARED_TASTE = Circles(bands=16, rows=1, one_in=8, min_holders=2)
+
 _RANKS_PER_ROW = 1024
 
 # Votes are summed as integers in these units, so that ties do not depend on the order of rows.
@@ -22,20 +37,20 @@ _VOTE_UNITS = 10**12
 def suggest_tracks(held: DataFrame, count: int = 10) -> DataFrame:
     """Each playlist's best `count` tracks that it does not hold, from distinct pairs of playlist and track.
 
-    The score adds up three views of how likely the playlist is to want a track: whether playlists
-    like it hold the track, whether the track accompanies its own, and how common the track is.
+    The score adds up three views of how likely the playlist is to want a track: whether playlists much
+    like it hold the track, whether those that share some of its tracks do, and how common the track is.
     """
     held = materialize(held.select(*PAIR))
     playlists = held.agg(F.count_distinct("playlist_id")).scalar()
     common = held.groupBy("track_id").agg(F.count("*").alias("holders"))
-    chart, look_alikes, companions = run_together(
+    chart, look_alikes, kindred = run_together(
         held.sparkSession,
         lambda: materialize(number_rows(common, [F.desc("holders"), "track_id"], "rank")),
-        lambda: _look_alike_votes(held),
-        lambda: _companion_votes(held),
+        lambda: _circle_votes(held, LOOK_ALIKES),
+        lambda: _circle_votes(held, SHARED_TASTE),
     )
     votes = (
-        union_all(look_alikes, companions, _chart_toppers(held, chart, count))
+        union_all(look_alikes, kindred, _chart_toppers(held, chart, count))
         .groupBy(*PAIR)
         .agg((F.zeroifnull(F.sum(F.floor(F.col("vote") * _VOTE_UNITS))) / _VOTE_UNITS).alias("votes"))
         .join(held, list(PAIR), "left_anti")
@@ -59,43 +74,32 @@ def suggest_with_holdout(entries: DataFrame, count: int = 10) -> DataFrame:
     return checked.select(*suggestions.columns, "is_hidden")
 
 
-def _look_alike_votes(held: DataFrame) -> DataFrame:
-    """Votes for the tracks that at least half of a playlist's circle holds; a circle is a MinHash bucket.
+def _circle_votes(held: DataFrame, kind: Circles) -> DataFrame:
+    """Votes for the tracks that are typical of a playlist's circles.
 
-    A circle has at most twice as many such tracks as its mean playlist, so the votes grow in line
-    with the input even where a third of all playlists are copies of one.
+    A circle has at most `one_in` times as many typical tracks as its mean playlist, so the votes grow in
+    line with the entries, even where a third of all playlists are copies of one. No tracks are paired.
     """
-    buckets = minhash_buckets(held.toDF("set", "item"), _BANDS, _ROWS_PER_BAND).withColumnRenamed("set", "playlist_id")
+    buckets = minhash_buckets(held.toDF("set", "item"), kind.bands, kind.rows).withColumnRenamed("set", "playlist_id")
     # The same playlists often meet in many bands. Their circle is examined once and weighs more.
     circles = (
         buckets.groupBy("bucket")
         .agg(F.bit_xor(F.xxhash64("playlist_id")).alias("members"))
         .groupBy("members")
-        .agg(F.min("bucket").alias("bucket"), F.pow(F.count("*") / _BANDS, 1 / _ROWS_PER_BAND).alias("likeness"))
+        .agg(F.min("bucket").alias("bucket"), F.pow(F.count("*") / kind.bands, 1 / kind.rows).alias("likeness"))
     )
     members = materialize(lookup(buckets, circles, ["bucket"]).select("bucket", "playlist_id", "sets", "likeness"))
+    holders, sets = F.col("holders"), F.col("sets")
     typical = (
         lookup(held, members, ["playlist_id"])
         .groupBy("bucket", "sets", "track_id")
         .agg(F.count("*").alias("holders"))
-        .where((F.col("holders") * 2 >= F.col("sets")) & (F.col("holders") < F.col("sets")))
+        .where((holders * kind.one_in >= sets) & holders.between(kind.min_holders, sets - 1))
     )
-    vote = F.col("likeness") * F.col("holders") / (F.col("sets") - 1)
+    vote = F.col("likeness") * holders / (sets - 1)
     return lookup(members, typical, ["bucket", "sets"]).select(*PAIR, vote.alias("vote"))
 
 
-def _companion_votes(held: DataFrame) -> DataFrame:
-    """Votes from each held track for its leading companions, averaged over the playlist."""
-    companions = top_companions(held.toDF("group", "item"), _COMPANIONS, _MIN_SHARED_PLAYLISTS).select(
-        F.col("a").alias("track_id"),
-        "b",
-        (F.col("shared") / (F.col("groups_a") + _MIN_SHARED_PLAYLISTS)).alias("chance"),
-    )
-    sizes = held.groupBy("playlist_id").agg(F.count("*").alias("size"))
-    votes = lookup(lookup(held, sizes, ["playlist_id"]), materialize(companions), ["track_id"])
-    return votes.select("playlist_id", F.col("b").alias("track_id"), (F.col("chance") / F.col("size")).alias("vote"))
-
-
 def _chart_toppers(held: DataFrame, chart: DataFrame, count: int) -> DataFrame:
     """For each playlist, enough of the chart's top to include the `count` commonest tracks that it lacks.
 

@@ -31,8 +31,9 @@ def frequent_artist_sets(entries: DataFrame, tracks: DataFrame, min_playlists: i
     """Pairs and triples of artists that are together in at least `min_playlists` playlists, with support and lift.
 
     A triple is two frequent pairs that have its rarest artist in common, so triples are found by
-    pairing the pairs. FP-growth has no limit on set size and would list every subset of a playlist
-    that has been copied often enough.
+    pairing the pairs; the bitmaps of their playlists discard the hopeless ones before any shuffle.
+    FP-growth has no limit on set size and would list every subset of a playlist that has been copied
+    often enough.
     """
     credited = with_track(currently_held(entries), tracks.where(F.col("artist_id").isNotNull()), "artist_id")
     baskets = materialize(credited.select("playlist_id", "artist_id").distinct().toDF("group", "item"))

@@ -2,125 +2,152 @@
 
 Input is one distinct row per `group` and `item`; it is read several times, so materialize it.
 
-Each item sets its largest groups aside, one fewer than the number that a pair must share. Two
-items are paired in a group only if one of them has not set it aside, so every qualifying pair
-still meets somewhere, while the largest groups of all yield no pairs. What both items set aside
-is then added by comparing their two short lists.
+Each item sets its large groups aside, and in any case its largest, one fewer than the number that a
+pair must share. Two items are paired in a group only if one of them has not set it aside, and what both
+have set aside is then added by comparing their two short lists. Pairs that share nothing but groups set
+aside are found by searching an index of those lists.
 """
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklode.operators.joins import lookup, tiled_join, union_all
-from tracklode.operators.ranking import top_per, with_unique_number
-from tracklode.sources.workspace import materialize
+from tracklode.operators.overlap_index import OverlapIndex
+from tracklode.operators.ranking import number_rows, top_per, with_unique_number
+from tracklode.sources.workspace import LoopState, materialize
 
-# When only leading companions are wanted, an item also sets aside its groups of over this size ...
+# An item sets aside its groups of over this size ...
 LARGE_GROUP = 1024
 # ... up to this many in all. Any further ones are paired in the ordinary way.
 MOST_SET_ASIDE = 64
 
+_ENDS = ["a", "groups_a", "b", "groups_b"]
+# Each item has a bitmap of all its groups, in so many 64-bit words.
+_BITMAP_WORDS = 4
+
 
-def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
-    """Every pair of items `a` and `b` with `shared` groups of at least `min_shared`, once.
+def frequent_pairs(members: DataFrame, min_shared: int, large_group: int = LARGE_GROUP) -> DataFrame:
+    """Every pair of items `a` < `b` with `shared` groups of at least `min_shared`.
 
     `groups_a` and `groups_b` count each item's own groups.
     """
-    items, postings = _set_aside(members, min_shared, min_shared - 1, LARGE_GROUP)
-    return _met_pairs(items, postings, min_shared)
+    items, postings = _set_aside(members, min_shared, large_group)
+    met = _met_pairs(items, postings, min_shared).where(F.col("a") < F.col("b"))
+    crowded = items.where(F.size("list") >= min_shared)
+    if crowded.isEmpty():
+        return met
+    lists = _distinct_lists(crowded)
+    index = OverlapIndex(lists.withColumnRenamed("query", "target"))
+    matches = materialize(index.search(lists.withColumn("needed", F.lit(min_shared))))
+    owners = materialize(lookup(crowded, lists, ["list"]).select("query", "item", "groups"))
+    halves = materialize(tiled_join(matches, owners.toDF("query", "a", "groups_a"), ["query"]))
+    unmet = tiled_join(halves, owners.toDF("target", "b", "groups_b"), ["target"]).where(F.col("a") < F.col("b"))
+    return _true_counts(met, unmet)
 
 
 def top_companions(members: DataFrame, count: int, min_shared: int, large_group: int = LARGE_GROUP) -> DataFrame:
-    """For each item `a`, its first `count` pairs of `frequent_pairs`, with their `place`.
+    """For each item `a`, its first `count` companions `b` that share `min_shared` groups or more, with their `place`.
 
-    Companions `b` are ordered by most shared groups, then fewest own groups, then value.
+    Companions are ordered by most shared groups, then fewest own groups, then value.
     """
-    items, postings = _set_aside(members, min_shared, max(MOST_SET_ASIDE, min_shared), large_group)
-    met = _met_pairs(items, postings, min_shared)
-    ends = ["a", "groups_a", "b", "groups_b"]
-    swapped = (F.col(old).alias(new) for old, new in zip(ends[2:] + ends[:2], ends))
-    pairs = met.select(F.inline(F.array(F.struct(*ends), F.struct(*swapped))), "shared")
-    crowded = items.where(F.size("aside") >= min_shared)
-    if not crowded.isEmpty():
-        leading = top_per(pairs, ["a"], _best_first(), count).drop("place")
-        both = union_all(leading, _best_by_large_groups(crowded, count, min_shared))
-        pairs = both.groupBy(ends).agg(F.max("shared").alias("shared"))
-    return top_per(pairs, ["a"], _best_first(), count)
+    items, postings = _set_aside(members, min_shared, large_group)
+    leading = top_per(_met_pairs(items, postings, min_shared), ["a"], _best_first(), count)
+    crowded = items.where(F.size("list") >= min_shared)
+    if crowded.isEmpty():
+        return leading
+    return top_per(_true_counts(leading, _best_by_lists(crowded, count, min_shared)), ["a"], _best_first(), count)
 
 
 def _best_first() -> list[Column]:
     return [F.desc("shared"), F.asc("groups_b"), F.asc("b")]
 
 
-def _set_aside(members: DataFrame, min_shared: int, most: int, large_group: int) -> tuple[DataFrame, DataFrame]:
-    """Items with their `groups` count and the list `aside`, largest first; and memberships flagged `is_aside`.
+def _true_counts(met: DataFrame, by_lists: DataFrame) -> DataFrame:
+    """Both kinds of pairs. The lists alone undercount a pair that has also met, so the larger count prevails."""
+    return union_all(met, by_lists).groupBy(_ENDS).agg(F.max("shared").alias("shared"))
+
+
+def _distinct_lists(items: DataFrame) -> DataFrame:
+    """Items with the same list are interchangeable in a search, so each `list` is one `query`."""
+    return with_unique_number(items.select("list").distinct(), "query")
+
 
-    Items and groups are given numbers, so that the many pairs are rows of two integers.
+def _set_aside(members: DataFrame, min_shared: int, large_group: int) -> tuple[DataFrame, DataFrame]:
+    """Items with their `groups` count and the `list` set aside; and memberships flagged `is_aside`.
+
+    Items are given numbers, and groups too, from the largest down, so that the many pairs are rows of
+    integers. A membership carries its item's `sketch`: the bitmap, and the `clashes` of groups on one bit.
     """
     if min_shared < 2:
         raise ValueError("Pairs must share at least two groups")
     common = members.groupBy("item").agg(F.count("*").alias("groups")).where(F.col("groups") >= min_shared)
     kept = lookup(members, common, ["item"])
-    sizes = kept.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    groups = with_unique_number(sizes, "group_no")
-    placed = lookup(kept, groups, ["group"])
-    items = with_unique_number(
-        top_per(placed, ["item"], [F.desc("size"), "group_no"], most)
+    sizes = materialize(kept.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+    placed = materialize(lookup(kept, number_rows(sizes, [F.desc("size"), "group"], "group_no"), ["group"]).drop("group"))
+    lists = (
+        top_per(placed, ["item"], ["group_no"], max(MOST_SET_ASIDE, min_shared))
         .where((F.col("place") < min_shared) | (F.col("size") > large_group))
         .groupBy("item", "groups")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "group_no")))["group_no"].alias("aside")),
-        "item_no",
+        .agg(F.sort_array(F.collect_list("group_no")).alias("list"))
     )
-    # A 64-bit Bloom filter of the list, and how many of its groups fell on a bit that was already set.
-    mask = F.expr("aggregate(aside, 0L, (bits, group) -> bits | shiftleft(1L, hash(group)))")
-    sketched = items.withColumn("mask", mask).withColumn("clashes", F.size("aside") - F.bit_count("mask"))
-    postings = lookup(lookup(members, groups, ["group"]), sketched, ["item"]).select(
-        "group_no", "item_no", "mask", "clashes", F.array_contains("aside", F.col("group_no")).alias("is_aside")
+    words = [
+        F.expr(f"bit_or(if(group_no div 64 % {_BITMAP_WORDS} = {word}, shiftleft(1L, int(group_no % 64)), 0))")
+        for word in range(_BITMAP_WORDS)
+    ]
+    clashes = F.count("*") - reduce(add, map(F.bit_count, words))
+    sketch = F.struct(clashes.alias("clashes"), *(bits.alias(f"bits{word}") for word, bits in enumerate(words)))
+    items = with_unique_number(lists.join(placed.groupBy("item").agg(sketch.alias("sketch")), "item"), "item_no")
+    postings = lookup(placed.select("group_no", "item"), items, ["item"]).select(
+        "group_no", "item_no", "sketch", F.array_contains("list", F.col("group_no")).alias("is_aside")
     )
     return items, materialize(postings)
 
 
 def _met_pairs(items: DataFrame, postings: DataFrame, min_shared: int) -> DataFrame:
-    """Qualifying pairs that share a group which not both have set aside.
+    """Qualifying pairs, in both directions, that share a group which not both have set aside.
 
-    Most pairs meet once and have nothing else in common. The Bloom filters bound what their lists
-    could add, which discards them before the lists themselves are joined in.
+    Most pairs meet once and have little else in common. The bitmaps bound what they can share, which
+    discards them where they meet, before any shuffle.
     """
-    active = postings.where(~F.col("is_aside")).drop("is_aside")
-    at_most = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))) + F.least("clashes", "other_clashes")
+    own, other = F.col("sketch"), F.col("other_sketch")
+    in_common = (F.bit_count(own[f"bits{word}"].bitwiseAND(other[f"bits{word}"])) for word in range(_BITMAP_WORDS))
+    at_most = reduce(add, in_common, F.least(own["clashes"], other["clashes"]))
+    active = postings.where(~F.col("is_aside")).drop("is_aside").toDF("group_no", "other_no", "other_sketch")
     pairs = (
-        tiled_join(active.toDF("group_no", "other_no", "other_mask", "other_clashes"), postings, ["group_no"])
-        .where(F.col("is_aside") | (F.col("other_no") < F.col("item_no")))
+        tiled_join(active, postings, ["group_no"])
+        .where((F.col("is_aside") | (F.col("other_no") < F.col("item_no"))) & (at_most >= min_shared))
         .groupBy(F.least("item_no", "other_no").alias("no_a"), F.greatest("item_no", "other_no").alias("no_b"))
-        .agg(F.count("*").alias("met"), F.max(at_most).alias("unmet_at_most"))
-        .where(F.col("met") + F.col("unmet_at_most") >= min_shared)
+        .agg(F.count("*").alias("met"))
     )
     for end in "ab":
-        named = items.select("item_no", "item", "groups", "aside")
-        pairs = lookup(pairs, named.toDF(f"no_{end}", end, f"groups_{end}", f"aside_{end}"), [f"no_{end}"])
-    shared = F.col("met") + F.size(F.array_intersect("aside_a", "aside_b"))
-    return pairs.select("a", "groups_a", "b", "groups_b", shared.alias("shared")).where(F.col("shared") >= min_shared)
+        named = items.select("item_no", "item", "groups", "list")
+        pairs = lookup(pairs, named.toDF(f"no_{end}", end, f"groups_{end}", f"list_{end}"), [f"no_{end}"])
+    counted = pairs.withColumn("shared", F.col("met") + F.size(F.array_intersect("list_a", "list_b")))
+    swapped = (F.col(old).alias(new) for old, new in zip(_ENDS[2:] + _ENDS[:2], _ENDS))
+    both_ways = F.inline(F.array(F.struct(*_ENDS), F.struct(*swapped)))
+    return counted.where(F.col("shared") >= min_shared).select(both_ways, "shared")
 
 
-def _best_by_large_groups(items: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Each item's best companions by the groups set aside alone, which covers the pairs that never met.
+def _best_by_lists(items: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Each item's best companions by the groups set aside alone.
 
-    Items with the same list are interchangeable here, so lists are compared instead of items, and
-    only a list's first `count` + 1 items can be among anyone's first `count`. For a pair that did
-    meet, this undercounts, and the true count prevails.
+    A search is cheap while it allows few of a list's groups to be missing. So the first allows none,
+    and only lists that have not found enough companions yet go on to allow more. Of the items with one
+    list, only the first `count` + 1 can be among anyone's first `count`.
     """
-    lists = items.select("aside").distinct()
-    leaders = top_per(items, ["aside"], ["groups", "item"], count + 1).select("aside", "item", "groups")
-
-    def posted(rows: DataFrame, aside: str) -> DataFrame:
-        return materialize(rows.withColumn("group_no", F.explode(F.slice(aside, min_shared, F.size(aside)))))
-
-    common = F.array_intersect("aside", "aside_b")
-    matches = (
-        tiled_join(posted(lists, "aside"), posted(leaders.toDF("aside_b", "b", "groups_b"), "aside_b"), ["group_no"])
-        .where(F.get(common, min_shared - 1) == F.col("group_no"))  # Keeps a match in one of its groups only.
-        .select("aside", "b", "groups_b", F.size(common).cast("long").alias("shared"))
-    )
-    best = top_per(matches, ["aside"], _best_first(), count + 1)
-    owners = items.select("aside", "item", "groups").toDF("aside", "a", "groups_a")
-    return lookup(owners, best, ["aside"]).where(F.col("a") != F.col("b")).drop("aside", "place")
+    leaders = top_per(items, ["list"], ["groups", "item"], count + 1)
+    target = F.struct(F.col("item").alias("b"), F.col("groups").alias("groups_b"))
+    index, lists = OverlapIndex(leaders.select(target.alias("target"), "list")), _distinct_lists(items)
+    waiting, found, missing = LoopState(lists), [], 0
+    while not waiting.rows.isEmpty():
+        queries = waiting.rows.withColumn("needed", F.greatest(F.size("list") - missing, F.lit(min_shared)))
+        matches = index.search(queries).select("query", "target.*", "shared")
+        found.append(materialize(top_per(matches, ["query"], _best_first(), count + 1)))
+        satisfied = found[-1].where(F.col("place") > count)
+        waiting.advance(queries.where(F.col("needed") > min_shared).join(satisfied, "query", "left_anti"))
+        missing += 1 + missing // 4
+    owners = lookup(items, lists, ["list"]).select("query", "item", "groups").toDF("query", "a", "groups_a")
+    return lookup(owners, union_all(*found).distinct(), ["query"]).where(F.col("a") != F.col("b"))

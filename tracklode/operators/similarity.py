@@ -29,25 +29,17 @@ def similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     return _with_copies(_verified(_candidates(prefixes, prefixes, threshold), originals, threshold), copies)
 
 
-def likely_similar_pairs(
-    members: DataFrame, threshold: Fraction, bands: int = 48, rows: int = 3, full_bucket: int = 256
-) -> DataFrame:
-    """Like `similar_pairs`, but only sets that meet in a MinHash bucket are compared.
-
-    A pair with index J is missed with probability (1 - J^rows)^bands: by default 0.2% at J = 1/2.
-    Identical sets are never missed, and no pair below the threshold is returned. A very common item
-    can draw unrelated sets into one bucket, so the sets of overfull buckets are not paired but put
-    through the filters of `similar_pairs`.
+def likely_similar_pairs(members: DataFrame, threshold: Fraction, bands: int = 48, rows: int = 3) -> DataFrame:
+    """Like `similar_pairs`, but only among the sets that share a MinHash bucket with any other.
+
+    A pair with index J is missed with probability at most (1 - J^rows)^bands: by default 0.2% at
+    J = 1/2. Identical sets are never missed, and no pair below the threshold is returned. Buckets are
+    not paired out, because a very common item can draw a great many unrelated sets into one.
     """
     copies, originals = _collapse_copies(members)
-    buckets = minhash_buckets(originals, bands, rows)
-    small, overfull = buckets.where(F.col("sets") <= full_bucket), buckets.where(F.col("sets") > full_bucket)
-    met = tiled_join(_as_end(small, "bucket", "a"), _as_end(small, "bucket", "b"), ["bucket"])
-    candidates = met.where(_may_be_similar(F.col("size_a"), threshold))
-    if not overfull.isEmpty():
-        prefixes = _prefixes(lookup(originals, overfull, ["set"], "left_semi"), threshold)
-        candidates = union_all(candidates, _candidates(prefixes, prefixes, threshold))
-    return _with_copies(_verified(candidates, originals, threshold), copies)
+    accompanied = minhash_buckets(originals, bands, rows).select("set").distinct()
+    prefixes = _prefixes(lookup(originals, accompanied, ["set"], "left_semi"), threshold)
+    return _with_copies(_verified(_candidates(prefixes, prefixes, threshold), originals, threshold), copies)
 
 
 def spanning_links(members: DataFrame, threshold: Fraction, crowd: int = CROWD) -> DataFrame:
@@ -183,7 +175,7 @@ def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) ->
     """The candidates that reach the threshold, with their true number of `shared` items."""
     pair = ["a", "b", "size_a", "size_b"]
     items = members.select("set", "item")
-    probes = lookup(items.toDF("a", "item"), candidates.select(pair).distinct(), ["a"])
+    probes = tiled_join(items.toDF("a", "item"), materialize(candidates.select(pair).distinct()), ["a"])
     matches = lookup(probes, items.toDF("b", "item"), ["b", "item"], "left_semi")
     return matches.groupBy(pair).agg(F.count("*").alias("shared")).where(_is_enough(F.col("shared"), threshold))
 
