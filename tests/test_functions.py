@@ -106,6 +106,14 @@ def test_words_one_slip_apart_share_a_key(spark):
     assert [word for word in alike + different if set(keys[word]) & set(keys["runner"])] == alike
 
 
-def test_only_long_words_of_long_titles_are_open_to_slips(spark):
-    expected = {"morning run 20190 part iii": ["morning"], "runner": None}
+def test_every_word_of_every_title_is_open_to_slips(spark):
+    expected = {"go on 2": ["go", "on", "2"], "runner": ["runner"]}
     check(spark, lambda title: titles.word_slots(title)["word"], expected)
+
+
+def test_slips_are_likelier_the_less_often_they_give_another_word(spark):
+    falling = ["runer runner", "runnre runner", "runer runter", "runner runter", "runner gunner"]
+    never = ["earth heart", "2019 2091", "ii iii"]
+    scores = results(spark, lambda pair: titles.slip_likelihood(*(F.split(pair, " ")[n] for n in (0, 1))), falling + never)
+    assert all(scores[likelier] > scores[other] - 1e-9 for likelier, other in zip(falling, falling[1:]))
+    assert [scores[pair] for pair in never] == [None] * 3

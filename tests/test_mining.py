@@ -1,6 +1,8 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.compare import assert_rows, query
 from tests.samples import entries_of, frame, track
 from tracklode.mining.communities import artist_communities
@@ -43,6 +45,25 @@ def test_versions_are_linked_to_the_earliest_unlabelled_release(spark):
     )
 
 
+@pytest.mark.parametrize("duration_ms", [None, 200_000])
+def test_misspellings_are_linked_and_different_songs_are_not(spark, duration_ms):
+    misspelt = {"Huricane": "Hurricane", "Wonderlnd": "Wonderland", "Golden Hour Agin": "Golden Hour Again"}
+    different = ["Summer Night", "Summer Light", "Summer Fight", "Summer Flight", "Broken Heart", "Broken Earth"]
+    different += ["Part II", "Part III", "Long Trail", "Long Trial", "Trail Mix Up", "Trial By Fire"]
+    usual = {"artist_id": "ar1", "artist_name": "Zoé", "release_year": 2010, "duration_ms": duration_ms}
+    tracks = [track(name, track_name=name, **usual) for name in [*misspelt.values(), *different]]
+    tracks += [track(name, track_name=name, **usual | {"artist_name": "Zoey", "release_year": 2020}) for name in misspelt]
+    found = track_versions(frame(spark, TRACKS, tracks))
+    assert_rows(found.select("track_id", "original_track_id"), list(misspelt.items()))
+    assert all(0.5 <= row.score <= 1 for row in found.collect())
+
+
+def test_lengths_and_the_rest_of_the_catalogue_decide_a_doubtful_slip(spark):
+    catalogue = [("Silver Road", 200), ("Silvar Road", 201), ("Silver Moon", 100), ("Dinner", 200), ("Diner", 260)]
+    tracks = [track(f"t{n}", track_name=name, artist_name="A", duration_ms=1000 * s) for n, (name, s) in enumerate(catalogue)]
+    assert_rows(track_versions(frame(spark, TRACKS, tracks)).select("track_id", "original_track_id"), [("t1", "t0")])
+
+
 def test_an_original_is_never_a_version_itself(spark, export):
     versions = discovery.match_track_versions(spark, str(export)).collect()
     per_original = Counter(row.original_track_id for row in versions)

@@ -20,6 +20,7 @@ VERSION_WORDS = {
 }
 
 _DIVIDERS = r"\-–—/\\|"
+_NUMBER = r"\p{N}|^[ivx]+$"
 
 
 def _label(words: tuple[str, ...]) -> str:
@@ -54,27 +55,47 @@ def without_accents(clean: Column) -> Column:
     return F.translate(clean, "".join(plain), "".join(plain.values()))
 
 
-def word_slots(clean: Column, min_title: int = 10, min_word: int = 5) -> Column:
-    """Each `word` of a clean title that could hold a slip, with a `context` hash of its place and all other words.
-
-    Short titles, short words and words with digits are left out, since there one character changes the meaning.
-    """
+def word_slots(clean: Column) -> Column:
+    """Each `word` of a clean title, with a `context` hash of its place and all other words."""
     words = F.split(clean, " ")
     hashes = F.transform(words, lambda word, at: F.xxhash64(at, word))
 
     def slots(title_hash: Column) -> Column:
         def slot(word: Column, at: Column) -> Column:
             context = F.xxhash64(at, title_hash.bitwiseXOR(F.xxhash64(at, word)))
-            open_to_slips = (F.length(word) >= min_word) & ~word.rlike(r"\p{N}")
-            return F.when(open_to_slips, F.struct(context.alias("context"), word.alias("word")))
+            return F.struct(context.alias("context"), word.alias("word"))
 
-        return F.array_compact(F.transform(words, slot))
+        return F.transform(words, slot)
 
-    title_hash = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, part: total.bitwiseXOR(part))
-    return F.when(F.length(clean) >= min_title, once(title_hash, slots))
+    return once(F.aggregate(hashes, F.lit(0).cast("long"), lambda total, part: total.bitwiseXOR(part)), slots)
 
 
 def slips(word: Column) -> Column:
     """Hashes of the word with one letter left out, or none. Words that are one slip apart share one."""
     gaps = F.sequence(F.lit(1), F.length(word) + 1)
     return F.array_distinct(F.transform(gaps, lambda gap: F.xxhash64(F.overlay(word, F.lit(""), gap, 1))))
+
+
+def slip_likelihood(a: Column, b: Column) -> Column:
+    """How much two different words look like one word and its misspelling, or null if no one slip explains them.
+
+    Doubling a letter, losing an inner vowel and swapping neighbours seldom give another word. Other changes
+    often do, the more so at the start of a word and in a short one. Numbers are never misspellings.
+    """
+    in_order = F.length(a) <= F.length(b)
+    shorter, longer = F.when(in_order, a).otherwise(b), F.when(in_order, b).otherwise(a)
+    length = F.length(longer)
+
+    def letters(word: Column, at: Column, count: int = 1) -> Column:
+        return F.substr(word, at, F.lit(count))
+
+    def judge(at: Column) -> Column:
+        one_edit, dropped = F.levenshtein(a, b, 1) == 1, F.length(shorter) < length
+        doubled = one_edit & dropped & (at > 1) & (letters(longer, at) == letters(longer, at - 1))
+        inner_vowel = one_edit & dropped & (at < length) & letters(longer, at).isin(*"aeiou")
+        swapped = F.overlay(longer, F.reverse(letters(longer, at, 2)), at) == shorter
+        by_kind = F.when(doubled, 0.7).when(inner_vowel | swapped, 0.65).when(one_edit, 0.25)
+        return by_kind - F.when(at == 1, 0.3).otherwise(0) - 0.5 / length
+
+    differences = F.filter(F.sequence(F.lit(1), length), lambda at: letters(a, at) != letters(b, at))
+    return F.when(~a.rlike(_NUMBER) & ~b.rlike(_NUMBER), once(F.get(differences, 0), judge))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tracklode.catalog.tracks import with_clean_names
 from tracklode.functions.binding import once
 from tracklode.functions.text import UNKNOWN, clean_name, non_empty
-from tracklode.functions.titles import base_title, slips, version_kind, without_accents, word_slots
+from tracklode.functions.titles import base_title, slip_likelihood, slips, version_kind, without_accents, word_slots
 from tracklode.operators.components import star_edges, with_family
-from tracklode.operators.joins import lookup, union_all
+from tracklode.operators.joins import lookup, tiled_join, union_all
+from tracklode.operators.ranking import last_per
 from tracklode.sources.workspace import materialize
 
 _CLEAN_NAMES = ["track_name_clean", "artist_name_clean"]
@@ -35,8 +36,15 @@ def duplicate_groups(tracks: DataFrame) -> DataFrame:
 
     A row must hold a whole group. Use `duplicates` where one title may have millions of ids.
     """
-    groups = duplicates(tracks).groupBy(*_CLEAN_NAMES, "canonical_track_id", "track_count")
-    return groups.agg(F.sort_array(F.collect_list("track_id")).alias("track_ids"))
+    named = with_clean_names(tracks).groupBy(_CLEAN_NAMES).agg(F.sort_array(F.collect_list("track_id")).alias("ids"))
+    # As one condition on the groups, this stays above the aggregation, and no name is cleaned twice.
+    groups = named.where(F.least(F.size("ids") - 1, *map(F.length, _CLEAN_NAMES)) > 0)
+    return groups.select(
+        *_CLEAN_NAMES,
+        F.col("ids")[0].alias("canonical_track_id"),
+        F.size("ids").cast("long").alias("track_count"),
+        F.col("ids").alias("track_ids"),
+    )
 
 
 def recording_clusters(tracks: DataFrame) -> DataFrame:
@@ -53,21 +61,24 @@ def recording_clusters(tracks: DataFrame) -> DataFrame:
     return clusters.withColumnsRenamed({"family": "cluster_id", "family_size": "cluster_size"})
 
 
-def track_versions(tracks: DataFrame) -> DataFrame:
+def track_versions(tracks: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Link remixes, live takes, edits and respelled releases to the original track of their song.
 
     Tracks of one artist, known by id or by name, are one song if their titles agree once version
-    labels, accents, spacing and punctuation are gone, or differ by one slip of the keyboard. The
-    original is the earliest release without a version label. One row is returned for every other
-    track of a song, with the `version_type` that relates it to the original.
+    labels, accents, spacing and punctuation are gone, or differ by what scores `min_score` as a slip of
+    the keyboard. The original is the earliest release without a version label. One row is returned for
+    every other track of a song, with the `version_type` that relates it to the original and a `score`:
+    1 if the titles agree, and otherwise that of the song's most doubtful slip.
     """
-    titled = materialize(_read_titles(tracks))
-    comparable = titled.where((F.col("plain") != "") & (F.size("artists") > 0))
-    spelled = comparable.withColumns({"artist": F.explode("artists"), "letters": F.translate("plain", " _", "")})
-    edges = union_all(star_edges(spelled, "track_id", ["artist", "letters"]), _slip_edges(comparable))
+    titled = materialize(_read_titles(tracks)).withColumn("letters", F.translate("plain", " _", ""))
+    spelled = titled.where(F.col("plain") != "").withColumn("artist", F.explode("artists"))
+    slipped = materialize(_slip_edges(spelled, min_score))
+    edges = union_all(star_edges(spelled, "track_id", ["artist", "letters"]), slipped.drop("score"))
     ranked = titled.withColumns({"labelled": F.col("kind").isNotNull(), "undated": F.col("year").isNull()})
     songs = with_family(ranked, "track_id", edges, ["labelled", "undated", "year", "first_seen_at", "track_id"])
-    originals = titled.select("track_id", F.struct("track_name", "title", "kind")).toDF("family", "original")
+    doubts = slipped.join(songs, F.col("a") == F.col("track_id")).groupBy("family").agg(F.min("score").alias("score"))
+    originals = titled.select("track_id", F.struct("track_name", "title", "kind", "letters")).toDF("family", "original")
+    originals = originals.join(doubts, "family", "left")
     unlabelled = F.when(F.col("title") == F.col("original.title"), "reissue").otherwise("respelling")
     return lookup(songs.where(F.col("family") != F.col("track_id")), originals, ["family"]).select(
         "track_id",
@@ -77,6 +88,7 @@ def track_versions(tracks: DataFrame) -> DataFrame:
         F.col("original.track_name").alias("original_name"),
         F.ifnull(F.nullif("kind", "original.kind"), unlabelled).alias("version_type"),
         F.col("family_size").alias("song_tracks"),
+        F.when(F.col("letters") == F.col("original.letters"), 1.0).otherwise(F.col("score")).alias("score"),
     )
 
 
@@ -93,6 +105,7 @@ def _read_titles(tracks: DataFrame) -> DataFrame:
             "track_name",
             "artist_name",
             "first_seen_at",
+            "duration_ms",
             "title",
             without_accents(F.col("title")).alias("plain"),
             F.when(F.col("base") != name, version_kind(name)).alias("kind"),
@@ -102,15 +115,39 @@ def _read_titles(tracks: DataFrame) -> DataFrame:
     )
 
 
-def _slip_edges(titled: DataFrame) -> DataFrame:
-    """Edges between tracks of an artist whose titles differ by one slip in one word.
+def _slip_edges(spelled: DataFrame, min_score: float) -> DataFrame:
+    """Edges from a track `a` whose title misspells one word to a track `b` of the artist with that word right.
 
-    Only where titles agree in all words but one is that word taken apart letter by letter.
+    Words that share a deletion key are candidates. Their `score` starts from the look of the slip. It rises
+    if the tracks are equally long, and falls if they are far apart. It rises if other titles use only one of
+    the spellings, and falls if they use both, which makes them two words. Each title is linked to its best
+    match only, so no title can bridge two songs.
+    """
+    variants = materialize(_word_variants(spelled))
+    met = tiled_join(variants.toDF("slip", "a"), variants.toDF("slip", "b"), ["slip"])
+    a, b = F.col("a"), F.col("b")
+    gap = F.abs(a["duration_ms"].cast("long") - b["duration_ms"])
+    by_length = F.when(gap <= 2_000, 0.25).when(gap > 10_000, -0.25).otherwise(0)
+    by_use = F.when(a["titles"] > 1, -0.5).when(b["titles"] > 1, 0.25).otherwise(0)
+    evidence = F.round(slip_likelihood(a["word"], b["word"]) + by_length + by_use, 3)
+    scored = met.where((a < b) & (a["word"] != b["word"])).select(a["track_id"], b["track_id"], evidence)
+    links = scored.toDF("a", "b", "score").where(F.col("score") >= min_score)
+    return last_per(links, ["a"], ["score", "b"]).withColumn("score", F.least("score", F.lit(1.0)))
+
+
+def _word_variants(spelled: DataFrame) -> DataFrame:
+    """Rows of a `slip` key and a word of an artist's title, with the number of `titles` in the catalogue that use it.
+
+    Only where an artist's titles agree in all words but one is that word taken apart letter by letter.
     """
+    # A version's length says nothing about the song's.
+    own_length = F.min(F.when(F.col("kind").isNull(), F.col("duration_ms"))).alias("duration_ms")
+    titles = spelled.groupBy("artist", "plain").agg(F.min("track_id").alias("track_id"), own_length)
+    words = materialize(titles.select("artist", "track_id", "duration_ms", F.inline(word_slots(F.col("plain")))))
+    use = words.groupBy("word").agg(F.count_distinct("context").alias("titles"))
     slot = ["artist", "context"]
-    words = materialize(
-        titled.select("track_id", F.col("artists")[0].alias("artist"), F.inline(word_slots(F.col("plain"))))
-    )
     varying = words.groupBy(slot).agg((F.min(F.xxhash64("word")) != F.max(F.xxhash64("word"))).alias("varies"))
-    variants = lookup(words, varying.where("varies"), slot).withColumn("slip", F.explode(slips(F.col("word"))))
-    return star_edges(materialize(variants), "track_id", [*slot, "slip"])
+    contested = lookup(lookup(words, varying.where("varies"), slot), use, ["word"])
+    keys = F.transform(slips(F.col("word")), lambda slip: F.xxhash64(*slot, slip))
+    described = F.struct("titles", "word", "track_id", "duration_ms")
+    return contested.select(F.explode(keys).alias("slip"), described.alias("word"))
