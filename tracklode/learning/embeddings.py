@@ -11,7 +11,7 @@ from tracklode.functions.binding import once
 from tracklode.operators.joins import lookup
 from tracklode.operators.ranking import number_rows, with_unique_number
 from tracklode.sources.schemas import PLAYLIST_TRACKS, PLAYLISTS
-from tracklode.sources.workspace import materialize
+from tracklode.sources.workspace import LoopState, materialize
 
 _BLOCK_ROWS = 4096
 
@@ -59,19 +59,19 @@ def track_embeddings(entries: DataFrame, dimensions: int = 32, passes: int = 5,
     def per_axis(aggregate: str) -> Column:
         return F.expr(f"array({', '.join(aggregate.format(f'vector[{axis}]') for axis in axes)})")
 
-    vectors = tracks
+    vectors = LoopState(tracks.select("node", F.lit(0).cast("long").alias("neighbours"), "vector"))
     for _ in range(passes):
         # Counting one track more than there are keeps a vector from cancelling itself when all agree.
-        common = vectors.agg(per_axis("ifnull(sum({}), 0) div (count(*) + 1)")).first()[0]
-        centred = vectors.select("node", F.zip_with("vector", F.lit(common), lambda x, mean: x - mean).alias("vector"))
-        vectors = materialize(
-            lookup(links.toDF("target", "node", "weight"), centred, ["node"])
+        common = vectors.rows.agg(per_axis("ifnull(sum({}), 0) div (count(*) + 1)")).first()[0]
+        centred = F.zip_with("vector", F.lit(common), lambda x, mean: x - mean).alias("vector")
+        vectors.advance(
+            lookup(links.toDF("target", "node", "weight"), vectors.rows.select("node", centred), ["node"])
             .groupBy(F.col("target").alias("node"))
             .agg((F.count("*") - 1).alias("neighbours"), per_axis("sum(weight * {})").alias("vector"))
             .withColumn("vector", _in_units(F.col("vector")))
         )
     embedding = _with_length(F.col("vector"), 1).cast("array<float>").alias("embedding")
-    return tracks.drop("vector").join(vectors, "node").select("track_id", "neighbours", embedding)
+    return tracks.drop("vector").join(vectors.rows, "node").select("track_id", "neighbours", embedding)
 
 
 def _with_length(vector: Column, length: int) -> Column:

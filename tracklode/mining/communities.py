@@ -14,26 +14,18 @@ from tracklode.catalog.facts import with_track
 from tracklode.catalog.membership import ever_held
 from tracklode.operators.joins import lookup, union_all
 from tracklode.operators.ranking import first_per
-from tracklode.sources.workspace import materialize
+from tracklode.sources.workspace import LoopState, materialize
 
 
-def artist_communities(entries: DataFrame, tracks: DataFrame, merges: int = 2, refinements: int = 1) -> DataFrame:
+def artist_communities(entries: DataFrame, tracks: DataFrame, least_gain: float = 1e-4) -> DataFrame:
     """One row per artist id that is in a playlist, with its community, named after the member in most playlists.
 
-    Args:
-        merges: How often whole communities may join a larger one. More give fewer, broader scenes.
-        refinements: How often single artists and playlists may still move after that.
+    Whole communities may join larger ones for as long as a sweep raises the modularity, which is at most 1,
+    by more than `least_gain`. Single artists and playlists then go on moving until the same is true again.
     """
     credited = tracks.where(F.col("artist_id").isNotNull())
     links = _weighted_links(with_track(ever_held(entries), credited, "artist_id"))
-    artists, playlists = (_nodes(links, side) for side in ("artist_id", "playlist_id"))
-    total = artists.agg(F.sum("strength")).first()[0] or 1
-    for sweep in range(merges + 1 + refinements):
-        playlists = _follow(playlists, "playlist_id", artists, "artist_id", links, total)
-        artists = _follow(artists, "artist_id", playlists, "playlist_id", links, total)
-        if sweep < merges:
-            artists = _merge(artists, playlists, links, total)
-
+    artists = _settled_artists(links, least_gain)
     scenes = artists.groupBy("label").agg(
         F.min_by("artist_id", F.struct(-F.col("links"), "artist_id")).alias("community_id"),
         F.count("*").alias("community_size"),
@@ -47,6 +39,22 @@ def artist_communities(entries: DataFrame, tracks: DataFrame, merges: int = 2, r
     )
 
 
+def _settled_artists(links: DataFrame, least_gain: float) -> DataFrame:
+    artists, playlists = (LoopState(_nodes(links, side)) for side in ("artist_id", "playlist_id"))
+    total = artists.rows.agg(F.sum("strength")).first()[0] or 1
+    modularity, merging = 0.0, True
+    while True:
+        playlists.advance(_follow(playlists.rows, "playlist_id", artists.rows, "artist_id", links, total))
+        artists.advance(_follow(artists.rows, "artist_id", playlists.rows, "playlist_id", links, total))
+        before, modularity = modularity, (artists.rows.agg(F.sum("gain")).first()[0] or 0) / total
+        if modularity - before <= least_gain:
+            if not merging:
+                return artists.rows
+            merging = False
+        if merging:
+            artists.advance(_merge(artists.rows, playlists.rows, links, total))
+
+
 def _weighted_links(held: DataFrame) -> DataFrame:
     """Links that weigh more with the artist's tracks in the playlist, and less with the playlist's length.
 
@@ -61,11 +69,14 @@ def _weighted_links(held: DataFrame) -> DataFrame:
 def _nodes(links: DataFrame, side: str) -> DataFrame:
     """One side's nodes, each under a `label` of its own."""
     nodes = links.groupBy(side).agg(F.sum("weight").alias("strength"), F.count("*").alias("links"))
-    return materialize(nodes.withColumn("label", F.col(side)))
+    return nodes.withColumn("label", F.col(side))
 
 
 def _follow(nodes: DataFrame, side: str, others: DataFrame, other_side: str, links: DataFrame, total: int) -> DataFrame:
-    """Give each node the label of the other side to which it links most, beyond what chance would give."""
+    """Give each node the label of the other side to which it links most, beyond what chance would give.
+
+    That excess is the node's `gain`. The gains of one side add up to the modularity times the total.
+    """
     shares = others.groupBy("label").agg((F.sum("strength") / total).alias("share"))
     pulls = (
         lookup(links, others.select(other_side, "label"), [other_side])
@@ -73,10 +84,10 @@ def _follow(nodes: DataFrame, side: str, others: DataFrame, other_side: str, lin
         .agg(F.sum("weight").alias("pull"))
     )
     gain = F.col("pull") - F.col("strength") * F.col("share")
-    return materialize(
-        lookup(lookup(pulls, shares, ["label"]), nodes.drop("label"), [side])
+    return (
+        lookup(lookup(pulls, shares, ["label"]), nodes.select(side, "strength", "links"), [side])
         .groupBy(side, "strength", "links")
-        .agg(F.max_by("label", F.struct(gain, "label")).alias("label"))
+        .agg(F.max_by("label", F.struct(gain, "label")).alias("label"), F.floor(F.max(gain)).alias("gain"))
     )
 
 
@@ -109,4 +120,4 @@ def _merge(artists: DataFrame, playlists: DataFrame, links: DataFrame, total: in
         .agg(F.max_by(F.when(size("y") > size("x"), F.col("y")), F.struct(gain, "y")).alias("joined"))
     )
     moved = lookup(artists, moves, ["label"], "left").withColumn("label", F.ifnull("joined", "label"))
-    return materialize(moved.drop("joined"))
+    return moved.drop("joined")

@@ -30,14 +30,16 @@ def track_centrality(entries: DataFrame, passes: int = 20, damping: float = 0.85
     links = materialize(links)
 
     side = "playlist_id" if passes % 2 else "track_id"
-    scores = nodes[side].withColumn("score", F.lit(1.0))
+    saved = LoopState(nodes[side].select("node", "links", F.lit(1.0).alias("score")))
+    scores = saved.rows
     for done in range(1, passes + 1):
         shares = scores.select(F.col("node").alias(side), (F.col("score") / F.col("links")).alias("share"))
         received = lookup(links, shares, [side]).groupBy(F.col(_OTHER_SIDE[side]).alias("node"))
         scores = received.agg(F.count("*").alias("links"), (1 - damping + damping * F.sum("share")).alias("score"))
         side = _OTHER_SIDE[side]
         if done % _PASSES_PER_PLAN == 0 and done < passes:
-            scores = materialize(scores)
+            saved.advance(scores)
+            scores = saved.rows
     node_count = union_all(*nodes.values()).agg(F.count("*")).scalar()
     return (
         nodes["track_id"]
@@ -61,11 +63,13 @@ def dense_core(entries: DataFrame, min_links: int = 5) -> DataFrame:
     degrees = union_all(*(_link_counts(links, side, "core_links") for side in _OTHER_SIDE))
     nodes = LoopState(degrees.withColumn("all_links", F.col("core_links")))
     too_few = F.col("core_links") < min_links
-    while not (peeled := materialize(nodes.rows.where(too_few))).isEmpty():
+    peeled = LoopState(nodes.rows.where(too_few))
+    while not peeled.rows.isEmpty():
         losses = []
         for side, other in _OTHER_SIDE.items():
-            gone = peeled.where(F.col("node_type") == side.removesuffix("_id")).select(F.col("node_id").alias(side))
+            gone = peeled.rows.where(F.col("node_type") == side.removesuffix("_id")).select("node_id").toDF(side)
             losses.append(_link_counts(lookup(links, gone, [side], "left_semi"), other, "lost"))
         survivors = nodes.rows.where(~too_few).join(union_all(*losses), ["node_type", "node_id"], "left")
         nodes.advance(survivors.withColumn("core_links", F.col("core_links") - F.zeroifnull("lost")).drop("lost"))
+        peeled.advance(nodes.rows.where(too_few))
     return nodes.rows

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklode.operators.joins import lookup
-from tracklode.sources.workspace import materialize
+from tracklode.sources.workspace import LoopState, materialize
 
 # The most edges that a task holds in memory at a time.
 CHUNK_EDGES = 1_000_000
@@ -28,16 +28,15 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     share of its nodes each time. Finished components leave the graph, and the edges of a hub stay
     spread over all tasks.
     """
-    edges = _simple(edges)
-    merges = []
-    while not edges.isEmpty():
-        offers = _chunk_leaders(edges, len(merges), chunk_edges)
+    graph, merges = LoopState(_simple(edges)), []
+    while not graph.rows.isEmpty():
+        offers = _chunk_leaders(graph.rows, len(merges), chunk_edges)
         merged = materialize(offers.groupBy("node").agg(F.min_by("leader", "hash").alias("component")))
         merges.append(merged)
-        moved = lookup(lookup(edges, merged.toDF("a", "new_a"), ["a"]), merged.toDF("b", "new_b"), ["b"])
-        edges = _simple(moved.select("new_a", "new_b").toDF("a", "b"))
+        moved = lookup(lookup(graph.rows, merged.toDF("a", "new_a"), ["a"]), merged.toDF("b", "new_b"), ["b"])
+        graph.advance(_simple(moved.select("new_a", "new_b").toDF("a", "b")))
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    labels = merges.pop() if merges else graph.rows.toDF("node", "component")
     for merged in reversed(merges):
         followed = lookup(merged, labels.toDF("component", "final"), ["component"], "left")
         labels = followed.select("node", F.ifnull("final", "component").alias("component"))
@@ -58,7 +57,7 @@ def with_family(nodes: DataFrame, node: str, edges: DataFrame, order: Sequence[s
 def _simple(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
     ends = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ends.distinct())
+    return ends.distinct()
 
 
 def _chunk_leaders(edges: DataFrame, step: int, chunk_edges: int) -> DataFrame:
