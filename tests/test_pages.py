@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from tests.compare import assert_rows
@@ -103,3 +105,17 @@ def test_a_fetch_ends_at_its_first_short_unreadable_or_missing_page(spark, size)
     ]
     status = items.fetch_status(frame(spark, TRACK_PAGES, landed * 2), LoadRules(page_size=size))
     assert_rows(status.drop("run_ts"), [(name, *outcome) for name, (_, outcome) in fetches.items()])
+
+
+def test_text_after_the_json_fails_a_page_and_a_repeated_key_does_not(spark):
+    # Deliberately damaged responses.
+    sound = json.dumps({"items": [item("t1"), item("t2", album={"name": "Twice"})]})
+    repeated = sound.replace('"name": "Twice"', '"name": "Once", "name": "Twice"')
+    wrong_type = sound.replace("200000", '"long"', 1)
+    failed = [sound + "<html>502</html>", sound + sound, sound + "}", wrong_type + "x"]
+    complete = [f" {sound}\r\n", repeated, repeated.replace("200000", '"long"', 1)]
+    pages = frame(spark, TRACK_PAGES, [track_page(body, body) for body in failed + complete])
+    expected = [(body, "failed") for body in failed] + [(body, "complete") for body in complete]
+    assert_rows(items.fetch_status(pages).select("playlist_id", "status"), expected)
+    albums = items.valid_items(pages, ["album_name"]).where("track_id = 't2'").select("album_name")
+    assert_rows(albums, [("Twice",)] * 3)

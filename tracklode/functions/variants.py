@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import getitem
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tracklode.functions.binding import once
@@ -18,13 +18,27 @@ def json_list(body: Column | str, keys: Sequence[str], element: str) -> Column:
     `from_json` is about twice as fast as going through a variant, but it cannot tell broken text
     from a single value of the wrong type. So the few texts that it objects to are read again the
     slow way, which rejects the former and turns the latter into a null.
+
+    Both parsers ignore whatever follows the first value. The text is therefore put in an envelope,
+    whose closing field they reach only if nothing does. Variants refuse a repeated key unless the
+    session allows it, so this allows it; the key's last value counts.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"_whole":true}'))
     list_type = f"array<struct<{element}>>"
-    fields = reduce(lambda inner, key: f"{key} struct<{inner}>", reversed(keys[:-1]), f"{keys[-1]} {list_type}")
-    careful = F.try_variant_get(F.try_parse_json(body), ".".join(["$", *keys]), list_type)
+    content = reduce(lambda inner, key: f"struct<{key} {inner}>", reversed(keys), list_type)
+
+    def unwrap(parsed: Column) -> Column:
+        return F.when(parsed["_whole"], reduce(getitem, keys, parsed["body"]))
+
+    def unwrap_variant(parsed: Column) -> Column:
+        found = F.try_variant_get(parsed, ".".join(["$.body", *keys]), list_type)
+        return F.when(F.try_variant_get(parsed, "$._whole", "boolean"), found)
+
+    careful = once(F.try_parse_json(envelope), unwrap_variant)
     return once(
-        F.from_json(body, f"{fields}, _faulty string", _STRICT_JSON),
-        lambda parsed: F.when(parsed["_faulty"].isNull(), reduce(getitem, keys, parsed)).otherwise(careful),
+        F.from_json(envelope, f"body {content}, _whole boolean, _faulty string", _STRICT_JSON),
+        lambda parsed: F.when(parsed["_faulty"].isNull(), unwrap(parsed)).otherwise(careful),
     )
 
 
