@@ -10,7 +10,7 @@ from tracklode.catalog.facts import categorised, category_tracks, with_track
 from tracklode.catalog.membership import PAIR, by_day
 from tracklode.functions.numbers import percent, weighted_count, weighted_mean
 from tracklode.functions.text import split_genres
-from tracklode.operators.joins import lookup, side_by_side, union_all
+from tracklode.operators.joins import lookup, side_by_side, tiled_join, union_all
 from tracklode.operators.ranking import fill_budget, first_per, number_rows, top_per
 from tracklode.sources.workspace import materialize
 
@@ -158,20 +158,22 @@ def repertoire_overlap(entries: DataFrame, playlists: DataFrame) -> DataFrame:
 
     Tracks are first counted by the combination of categories that they are in. Pairs are formed
     from those combinations and from the list of categories, and never from tracks or entries.
+    A combination is known by a 128-bit hash, so no task gathers a track's categories.
     """
-    combinations = materialize(
-        categorised(entries, playlists.where(F.col("category").isNotNull()))
-        .select("track_id", "category")
-        .distinct()
-        .groupBy("track_id")
-        .agg(F.sort_array(F.collect_list("category")).alias("categories"))
-        .groupBy("categories")
-        .agg(F.count("*").alias("tracks"))
-    )
-    members = combinations.select("*", F.posexplode("categories").alias("index", "category_a"))
-    later = F.slice("categories", F.col("index") + 2, F.size("categories"))
+    named = playlists.where(F.col("category").isNotNull())
+    placed = materialize(categorised(entries, named).select("track_id", "category").distinct())
+    halves = {half: F.bit_xor(F.xxhash64(F.lit(half), "category")).alias(half) for half in ("high", "low")}
+    combinations = (
+        placed.groupBy("track_id")
+        .agg(*halves.values())
+        .groupBy(*halves)
+        .agg(F.min("track_id").alias("track_id"), F.count("*").alias("tracks"))
+    )
+    members = lookup(placed, combinations, ["track_id"]).select("track_id", "category", "tracks")
+    members = materialize(members.toDF("combination", "category_a", "tracks"))
     shared = (
-        members.withColumn("category_b", F.explode(later))
+        tiled_join(members, members.drop("tracks").toDF("combination", "category_b"), ["combination"])
+        .where(F.col("category_a") < F.col("category_b"))
         .groupBy("category_a", "category_b")
         .agg(F.sum("tracks").alias("shared_tracks"))
     )
