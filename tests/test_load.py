@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows
 from tests.faults import Stopped, stop_before_publishing
-from tests.samples import ABSENT, DAY, RUN, frame, hit, item, search_page, track, track_page
+from tests.samples import ABSENT, DAY, RUN, frame, hit, item, search_page, track, track_page, write_export
 from tracklode.analytics.artists import artist_stats, chart_rows
 from tracklode.analytics.categories import aligned_category_stats, category_stats
+from tracklode.ingest.daily import update_store
 from tracklode.ingest.load import load_landing, load_pages
 from tracklode.ingest.rules import EVERYTHING, REQUEST_BUDGET, LoadRules
 from tracklode.plans import loading
 from tracklode.sources.landing import Landing
-from tracklode.sources.schemas import SEARCH_PAGES, TRACK_PAGES, TRACKS
+from tracklode.sources.schemas import SEARCH_PAGES, TRACK_PAGES, TRACK_STATS, TRACKS
 from tracklode.sources.store import Dataset, Store
 from tracklode.streaming.loading import load_deliveries
 
@@ -107,8 +108,11 @@ def test_two_runs_give_the_figures_worked_out_by_hand(loaded):
 
 def test_loading_a_landing_folder_again_changes_nothing(spark, landing, store, loaded):
     landing.write("both", *pages(spark, FIRST_RUN, SECOND_RUN))
+    landing.seal("both")
     assert_rows(load_landing(spark, landing.location, store.location), [(4, 5, 8, 3)])
     files = [table.read().inputFiles() for table in (store.playlists, store.tracks, store.entries)]
+    landing.write("again", *pages(spark, FIRST_RUN, SECOND_RUN))
+    landing.seal("again")
     assert_rows(load_landing(spark, landing.location, store.location), [(4, 5, 8, 3)])
     assert files == [table.read().inputFiles() for table in (store.playlists, store.tracks, store.entries)]
     assert contents(store) == contents(loaded)
@@ -197,3 +201,51 @@ def test_batch_stream_and_late_loads_leave_the_same_tables(spark, odd, tmp_path)
         job(spark, str(odd), str(tmp_path / job.__name__))
         stores.append(contents(Store(spark, tmp_path / job.__name__)))
     assert stores[0] == stores[1] == stores[2]
+
+
+def test_a_half_landed_run_waits_and_ends_as_a_fresh_load(spark, landing, store, loaded, caplog):
+    landing.write("both", *pages(spark, (FIRST_RUN[0], FIRST_RUN[1][:1]), SECOND_RUN))
+    assert_rows(load_landing(spark, landing.location, store.location), [(0, 0, 0, 0)])
+    assert "Waiting for the manifests of both" in caplog.text
+    landing.write("both", *pages(spark, ([], FIRST_RUN[1][1:])))
+    landing.seal("both")
+    load_landing(spark, landing.location, store.location)
+    assert contents(store) == contents(loaded)
+
+
+def test_a_second_load_opens_only_the_new_delivery_even_if_that_is_late(spark, tmp_path, landing, store, loaded):
+    for name, run in (("prompt", SECOND_RUN), ("late", FIRST_RUN)):
+        for file in tmp_path.glob("landing/*_pages/*/*.json"):
+            file.write_text("Deliberately ruined, so that opening this file fails.")
+        landing.write(name, *pages(spark, run))
+        landing.seal(name)
+        load_landing(spark, landing.location, store.location)
+    assert contents(store) == contents(loaded)
+
+
+def test_a_streamed_replay_resumes_in_a_new_call_and_leaves_a_store_to_follow(spark, tmp_path, landing, store, loaded):
+    export = str(write_export(tmp_path, search_pages=FIRST_RUN[0], track_pages=FIRST_RUN[1]))
+    store.copy_missing(Dataset(spark, export), [TRACKS])
+    with stop_before_publishing("tracks"), pytest.raises(Exception, match="Stopped"):
+        loading.stream_collect_and_load(spark, export, str(store.location))
+    for _ in range(2):
+        assert_rows(loading.stream_collect_and_load(spark, export, str(store.location)), [(DAY, 4, 6, 4)])
+    landing.write("second", *pages(spark, SECOND_RUN))
+    landing.seal("second")
+    load_deliveries(landing, store).awaitTermination()
+    assert contents(store) == contents(loaded)
+
+
+def test_a_stopped_update_is_completed_and_a_day_that_gains_entries_is_recounted(spark, landing, store):
+    evening = RUN + timedelta(hours=12)
+    load(store, ([search_page([hit("p")])], [track_page("p", [item("t"), item("u")])]))
+    landing.location.make_folder()
+    assert_rows(update_store(spark, landing.location, store.location), [("t", DAY, None, 1), ("u", DAY, None, 1)])
+
+    landing.write("a", *pages(spark, ([search_page([hit("q")], run=evening)], [track_page("q", [item("t")], run=evening)])))
+    landing.seal("a")
+    with stop_before_publishing("track_sources"), pytest.raises(Stopped):
+        update_store(spark, landing.location, store.location)
+    assert_rows(update_store(spark, landing.location, store.location), [("t", DAY, 50, 2), ("u", DAY, None, 1)])
+    summary = store.table(TRACK_STATS).read().select("track_id", "playlist_appearances", "source_diversity")
+    assert_rows(summary, [("t", 2, 1), ("u", 1, 1)])

@@ -1,12 +1,15 @@
 """Properties of the executed plans that decide whether a job holds up on large tables."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.faults import configured
 from tracklode.operators.joins import lookup, tiled_join
-from tracklode.plans import pages, reports
+from tracklode.plans import discovery, pages, reports
+from tracklode.sources import workspace
 from tracklode.sources.schemas import PLAYLIST_TRACKS, TRACK_SOURCES
 from tracklode.sources.store import Dataset, Store
 from tracklode.sources.workspace import materialize
@@ -74,3 +77,30 @@ def test_reading_one_slice_opens_no_other_files(spark, odd, tmp_path, spec, valu
         if file.parent.name != f"{spec.split_by}={value}":
             file.write_bytes(b"Deliberately ruined, so that opening this file fails.")
     assert table.read().where(f"{spec.split_by} = '{value}'").count() == expected > 0
+
+
+def test_artist_statistics_copy_no_rows_for_their_distinct_counts(spark, typical):
+    assert "Expand" not in executed(reports.artist_stats(spark, str(typical)))
+
+
+def test_duplicate_groups_take_one_shuffle(spark, typical):
+    assert executed(discovery.duplicate_tracks(spark, str(typical))).count("Exchange") == 1
+
+
+def test_raw_pages_are_not_shuffled(spark, data_root):
+    longest = Dataset(spark, data_root / "sf0.1").track_pages.agg(F.max(F.length("body")))
+    assert executed(longest).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("job, key", [(reports.category_overlap, "combination"), (discovery.copied_playlists, "a")])
+def test_joins_that_multiply_are_tiled_and_gather_no_lists(spark, odd, monkeypatch, job, key):
+    plans, write = [], workspace._write_and_read
+
+    def recorded(rows, *target):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, *target)
+
+    monkeypatch.setattr(workspace, "_write_and_read", recorded)
+    final = executed(job(spark, str(odd)))
+    assert re.search(rf"SortMergeJoin \[{key}#\d+, _left#\d+L, _right#\d+L\]", "".join([*plans, final]))
+    assert "collect_list" not in "".join([*plans, final])

@@ -3,13 +3,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, query, rows
 from tests.faults import Stopped, partitions, stop_before_publishing
 from tests.samples import DAY, RUN, frame, track, write_export
-from tracklode.catalog import setup
+from tracklode.catalog import lookups, setup
 from tracklode.plans import audits, derived, loading, reports, upkeep
 from tracklode.quality.integrity import KeyViolation
 from tracklode.sources import schemas, workspace
@@ -58,7 +59,7 @@ def test_upsert_rewrites_only_days_with_a_replaced_key(spark, tmp_path, table):
     assert_rows(table.read(), [("a", DAY, None, None), *STORED[1:]])
     assert files(table, NEXT_DAY) == untouched
     assert_rows(reader, STORED)
-    assert [Path(str(folder)).name for folder in Store(spark, tmp_path).unused_folders()] == [f"snapshot_date={DAY}"]
+    assert [Path(str(folder)).name for folder in Store(spark, tmp_path).unused_paths()] == [f"snapshot_date={DAY}"]
 
 
 def test_upsert_leaves_earlier_writes_of_an_unsplit_table_alone(spark, tmp_path):
@@ -71,6 +72,20 @@ def test_upsert_leaves_earlier_writes_of_an_unsplit_table_alone(spark, tmp_path)
     assert bulk < set(tracks.read().inputFiles())
 
 
+def test_a_one_row_upsert_rewrites_one_file(spark, tmp_path):
+    store, masters = Store(spark, tmp_path), [track(f"t{number}", popularity=number) for number in range(40)]
+    with partitions(spark, 4):
+        store.tracks.replace_clustered(frame(spark, schemas.TRACKS, masters))
+    for name in ("t0", "t39", "t1"):
+        before = set(store.tracks.read().inputFiles())
+        store.tracks.upsert(frame(spark, schemas.TRACKS, [track(name, popularity=100)]))
+        assert len(before - set(store.tracks.read().inputFiles())) == 1
+    assert_rows(store.tracks.read().select("popularity"), [(value,) for value in [*range(2, 39), 100, 100, 100]])
+    in_use = store.tracks.read().inputFiles()
+    assert len(store.unused_paths()) == 3
+    assert not any(str(path) in file for path in store.unused_paths() for file in in_use)
+
+
 def test_the_newest_of_many_version_files_is_found(spark, tmp_path):
     folder = Location(spark, tmp_path / "odd [name]")
     assert folder.last_match("*.json") is None
@@ -109,6 +124,46 @@ def test_creating_a_store_again_makes_only_what_is_missing(spark, odd, tmp_path)
     assert rows(reports.artist_stats(spark, str(tmp_path))) == rows(reports.artist_stats(spark, str(odd)))
 
 
+def test_all_eleven_tables_are_written_with_their_declared_types(spark, odd, tmp_path):
+    kinds = {"s": "string", "i": "int32", "l": "int64", "d": "date32[day]", "t": "timestamp[us]", "b": "bool", "f": "double"}
+    declared = {
+        "playlists": "s d s s s s i i s s s s t",
+        "tracks": "s s s s s s s s s s d i i i b i i b b s s t t",
+        "playlist_tracks": "s s d s i t s b t",
+        "artists": "s s s s i i s s i t t",
+        "albums": "s s s d i i s s s i s t",
+        "track_sources": "s s s s t",
+        "data_quality_issues": "l s s s s s t",
+        "api_call_log": "l s s i i s t",
+        "track_popularity_history": "s d i i",
+        "track_stats": "s s s i l l t d",
+        "category_stats": "s l l f f",
+    }
+    upkeep.create_store(spark, str(odd), str(tmp_path))
+    derived.build_artists(spark, str(odd), str(tmp_path))
+    derived.popularity_history(spark, str(odd), str(tmp_path))
+    data = Dataset(spark, tmp_path)
+    found = {spec.name: data.read(spec).toArrow() for spec in data.specs()}
+    assert {name: list(map(str, table.schema.types)) for name, table in found.items()} == {
+        name: [kinds[letter] for letter in letters.split()] for name, letters in declared.items()
+    }
+    assert found["track_popularity_history"]["playlist_count"].null_count == 0
+
+
+def test_a_lookup_by_track_needs_few_files_and_is_never_out_of_date(spark, typical, tmp_path):
+    store, entries = Store(spark, tmp_path), Dataset(spark, typical).entries
+    store.entries.replace(entries)
+    with partitions(spark, 16):
+        lookups.refresh_copies(store)
+    wanted = entries.first().track_id
+    found = lookups.ENTRIES_BY_TRACK.find(store, F.col("track_id") == wanted)
+    ranges = [pq.read_metadata(urlparse(file).path).row_group(0).column(0).statistics for file in found.inputFiles()]
+    assert len(ranges) == 16 and sum(held.min <= wanted <= held.max for held in ranges) <= 2
+    assert rows(found) == rows(entries.where(F.col("track_id") == wanted).select(found.columns))
+    store.entries.append(frame(spark, store.entries.spec, [("new", wanted, DAY)]))
+    assert lookups.ENTRIES_BY_TRACK.find(store, F.col("track_id") == wanted).count() == found.count() + 1
+
+
 def test_a_job_reads_across_a_store_and_a_landing_folder(spark, odd, tmp_path):
     data, landing = Dataset(spark, odd), Landing(spark, tmp_path / "landing")
     landing.write("all", data.search_pages, data.track_pages)
@@ -175,6 +230,13 @@ def test_intermediate_results_go_to_the_shared_folder_and_leave_with_their_scope
     assert not file.exists() and shared.exists()
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = workspace.LoopState(spark.range(1))
+    first = Path(urlparse(state.rows.inputFiles()[0]).path)
+    state.advance(state.rows.select(F.col("id") + 1).toDF("id"))
+    assert not first.exists() and rows(state.rows) == [(1,)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,17 +5,18 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracklode.catalog.views import run_sql
+from tracklode.ingest.daily import update_store
 from tracklode.ingest.load import load_landing
-from tracklode.ingest.rules import EVERYTHING, REQUEST_BUDGET, LoadRules
+from tracklode.ingest.rules import LoadRules
 from tracklode.plans import jobs
 from tracklode.session import get_session
 from tracklode.sources.landing import Landing
-from tracklode.sources.store import Dataset, Store
+from tracklode.sources.store import Store
 from tracklode.streaming.loading import load_deliveries
 
 
@@ -29,7 +30,6 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--landing", required=True, help="the folder of landed pages")
     loading.add_argument("--store", required=True, help="the store to load into")
     loading.add_argument("--extended", action="store_true", help="also store ids, flags, codes and positions")
-    loading.add_argument("--request-budget", action="store_true", help="use 50 hits a phrase and 200 playlists a run")
 
     parser = argparse.ArgumentParser(prog="tracklode", description="Load and analyse playlist data on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -39,10 +39,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--store", help="the store that a writing job writes to")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     commands.add_parser("sql", parents=[result], help="query the tables with Spark SQL").add_argument("statement")
-    commands.add_parser("load", parents=[loading], help="load everything in a landing folder")
-    follow = commands.add_parser("follow", parents=[loading], help="load the deliveries that are new since last time")
+    commands.add_parser("load", parents=[loading], help="load the complete deliveries that are new since last time")
+    commands.add_parser("update", parents=[loading], help="load, then update the history, lineage and summaries")
+    follow = commands.add_parser("follow", parents=[loading], help="load deliveries as a stream")
     follow.add_argument("--every", help="keep looking at this interval, such as '5 minutes'")
-    unused = commands.add_parser("unused", help="list a store's folders that no table holds any more")
+    unused = commands.add_parser("unused", help="list a store's folders and files that no table holds any more")
     unused.add_argument("--store", required=True)
     return parser
 
@@ -64,7 +65,7 @@ def _job_options(job: Callable, args: argparse.Namespace) -> dict[str, object]:
 
 
 def _rules(args: argparse.Namespace) -> LoadRules:
-    return replace(REQUEST_BUDGET if args.request_budget else EVERYTHING, extended=args.extended)
+    return LoadRules(extended=args.extended)
 
 
 def _session() -> SparkSession:
@@ -95,13 +96,14 @@ def main(argv: Sequence[str] | None = None) -> None:
                 parser.error(str(error))
             _deliver(job(_session(), args.data, **options), args)
         case "sql":
-            Dataset(_session(), args.data).create_views()
-            _deliver(_session().sql(args.statement), args)
+            _deliver(run_sql(_session(), args.data, args.statement), args)
         case "load":
             load_landing(_session(), args.landing, args.store, _rules(args)).show()
+        case "update":
+            update_store(_session(), args.landing, args.store, _rules(args))
         case "follow":
             landing, store = Landing(_session(), args.landing), Store(_session(), args.store)
             load_deliveries(landing, store, _rules(args), every=args.every).awaitTermination()
         case "unused":
-            for folder in Store(_session(), args.store).unused_folders():
-                print(folder)
+            for path in Store(_session(), args.store).unused_paths():
+                print(path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tracklode.functions.text import UNKNOWN, non_empty
 from tracklode.functions.variants import json_field, json_list
-from tracklode.ingest.rules import EVERYTHING, REQUEST_BUDGET, LoadRules
+from tracklode.ingest.rules import EVERYTHING, LoadRules
 from tracklode.operators.joins import side_by_side
 from tracklode.operators.ranking import last_per, top_per
 from tracklode.sources.schemas import PLAYLISTS, SEARCH_PAGES
@@ -68,7 +68,7 @@ def last_hit_of_day(hits: DataFrame, *fields: str) -> DataFrame:
     return last_per(hits.select(*PLAYLISTS.key, *HIT_ORDER, *fields), PLAYLISTS.key, HIT_ORDER)
 
 
-def fetch_list(hits: DataFrame, rules: LoadRules = REQUEST_BUDGET) -> DataFrame:
+def fetch_list(hits: DataFrame, rules: LoadRules = EVERYTHING) -> DataFrame:
     """The playlists whose tracks each run fetches: ordered by their `first_hit`, described by their last.
 
     If the rules limit the playlists per run, `fetch_rank` numbers the chosen ones from 1.

@@ -23,12 +23,13 @@ from tracklode.ingest.items import (
     TRACK_FIELDS,
     sightings,
 )
+from tracklode.ingest.progress import Progress
 from tracklode.ingest.rules import EVERYTHING, LoadRules
 from tracklode.operators.ranking import first_per
 from tracklode.session import run_together
 from tracklode.sources.files import Folder
 from tracklode.sources.landing import Landing
-from tracklode.sources.schemas import LOADED_BY, PLAYLIST_TRACKS, conform
+from tracklode.sources.schemas import COUNTED_ONLY, LOADED_BY, PLAYLIST_TRACKS, conform
 from tracklode.sources.store import Store
 from tracklode.sources.table import Table
 from tracklode.sources.workspace import materialize, scratch_scope
@@ -41,24 +42,28 @@ _LATEST_RUN = "latest_run"
 def load_landing(
     spark: SparkSession, landing_dir: Folder, store_dir: Folder, rules: LoadRules = EVERYTHING
 ) -> DataFrame:
-    """Load every run of a landing folder into a store, and return the store's closing totals."""
+    """Load the sealed deliveries that the store has not loaded yet, and return the store's closing totals."""
     landing, store = Landing(spark, landing_dir), Store(spark, store_dir)
-    if not landing.location.exists():
-        raise FileNotFoundError(f"There is no landing folder {landing_dir}")
-    load_pages(store, landing.search_pages(), landing.track_pages(), rules)
+    progress = Progress(store, landing)
+    if deliveries := progress.pending():
+        load_pages(store, landing.search_pages(deliveries), landing.track_pages(deliveries), rules)
+        progress.record(deliveries)
     totals = overview(store.playlists.read(), store.tracks.read(), store.entries.read())
     return totals.select("playlists", "tracks", "entries", "artists")
 
 
-def load_pages(store: Store, search_pages: DataFrame, track_pages: DataFrame, rules: LoadRules = EVERYTHING) -> None:
-    """Load the pages of whole runs into the playlists, tracks and entries of a store."""
+def load_pages(
+    store: Store, search_pages: DataFrame, track_pages: DataFrame, rules: LoadRules = EVERYTHING, readings: bool = False
+) -> None:
+    """Load the pages of whole runs into the playlists, tracks and entries of a store, and its `readings` if asked."""
     extra = (*EXTENDED_TRACK_FIELDS, "release_date", *EXTENDED_ENTRY_FIELDS) if rules.extended else ()
 
     def load_items(hits: DataFrame) -> None:
         seen = materialize(sightings(hits, track_pages, TRACK_FIELDS + extra, rules))
-        run_together(
-            store.spark, partial(load_tracks, store.tracks, seen), partial(load_entries, store.entries, seen, rules)
-        )
+        steps = [partial(load_tracks, store.tracks, seen), partial(load_entries, store.entries, seen, rules)]
+        if readings:
+            steps.append(partial(load_popularity, store.readings, seen))
+        run_together(store.spark, *steps)
 
     with scratch_scope(store.spark):
         hits = materialize(valid_hits(search_pages, rules))
@@ -90,8 +95,13 @@ def load_entries(table: Table, seen: DataFrame, rules: LoadRules = EVERYTHING) -
 
 def load_popularity(table: Table, seen: DataFrame) -> None:
     """Add each day's first observed popularity to the readings, since the track master never updates it."""
-    readings = seen.select(*table.spec.key, *SIGHTING_ORDER, "popularity")
-    table.insert_new(conform(first_per(readings, table.spec.key, SIGHTING_ORDER), table.spec, F.col("run_ts")))
+    key = list(table.spec.key)
+    firsts = first_per(seen.select(*key, *SIGHTING_ORDER, "popularity"), key, SIGHTING_ORDER)
+    offered = materialize(firsts.select(*key, "popularity"))
+    stored = table.stored(table.slices_of(offered)).select(*key, "playlist_count", F.col(COUNTED_ONLY).isNull())
+    # A day that has only been counted takes the reading and keeps its count.
+    days = offered.join(stored.toDF(*key, "playlist_count", "was_read"), key, "left")
+    table.upsert(days.where(~F.col("was_read").eqNullSafe(True)).drop("was_read"))
 
 
 def first_item_of_day(items: DataFrame) -> DataFrame:

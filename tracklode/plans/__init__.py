@@ -11,9 +11,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tracklode.plans import audits, derived, discovery, estimates, loading, models, pages, reports, streams, upkeep
+from tracklode.plans import (
+    audits,
+    derived,
+    discovery,
+    estimates,
+    loading,
+    models,
+    pages,
+    reports,
+    serving,
+    streams,
+    upkeep,
+)
 
-AREAS = (loading, pages, upkeep, derived, reports, estimates, audits, discovery, models, streams)
+AREAS = (loading, pages, upkeep, derived, serving, reports, estimates, audits, discovery, models, streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

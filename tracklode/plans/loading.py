@@ -1,41 +1,64 @@
 """Jobs that load pages into a store. Each first copies the tables that it needs, unless the store has them."""
 
+from collections.abc import Sequence
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklode.analytics.overview import daily_counts
 from tracklode.functions.dates import EPOCH, time_literal
 from tracklode.ingest import load
+from tracklode.ingest.daily import update_store
 from tracklode.ingest.hits import PLAYLIST_FIELDS, valid_hits
 from tracklode.ingest.items import TRACK_FIELDS, sightings
+from tracklode.operators.joins import lookup
+from tracklode.operators.ranking import number_rows
 from tracklode.session import run_together
 from tracklode.sources.landing import Landing
-from tracklode.sources.schemas import LOADED_BY, PLAYLIST_TRACKS, PLAYLISTS, POPULARITY_HISTORY, TRACKS
+from tracklode.sources.schemas import (
+    LOADED_BY,
+    PLAYLIST_TRACKS,
+    PLAYLISTS,
+    POPULARITY_HISTORY,
+    TRACK_SOURCES,
+    TRACKS,
+    TableSpec,
+)
 from tracklode.sources.store import Dataset, Store
-from tracklode.sources.workspace import scratch_folder, scratch_scope
+from tracklode.sources.workspace import materialize, scratch_folder, scratch_scope
 from tracklode.streaming.loading import load_deliveries
 from tracklode.streaming.replay import PARTS, WAVES
 
 _LOADED_TABLES = (PLAYLISTS, TRACKS, PLAYLIST_TRACKS)
 
 
-def _deliver(data: Dataset, landing: Landing, delivery: str, runs: Column) -> None:
-    landing.write(delivery, data.search_pages.where(runs), data.track_pages.where(runs))
+def _land_all(data: Dataset, store: Store, specs: Sequence[TableSpec]) -> Landing:
+    """Copy the tables into the store, and land all pages as one sealed delivery in a scratch folder."""
+    landing = Landing(data.spark, scratch_folder(data.spark))
+    run_together(
+        data.spark,
+        lambda: store.copy_missing(data, specs),
+        lambda: landing.write("archive", data.search_pages, data.track_pages),
+    )
+    landing.seal("archive")
+    return landing
 
 
 def collect_and_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Land the pages as JSON Lines, load them into playlists, tracks and entries, and report the totals."""
     data, store = Dataset(spark, data_dir), Store(spark, store_dir)
     with scratch_scope(spark):
-        landing = Landing(spark, scratch_folder(spark))
-        run_together(
-            spark,
-            lambda: store.copy_missing(data, _LOADED_TABLES),
-            lambda: landing.write("archive", data.search_pages, data.track_pages),
-        )
-        return load.load_landing(spark, landing.location, store.location)
+        return load.load_landing(spark, _land_all(data, store, _LOADED_TABLES).location, store.location)
+
+
+def daily_store_update(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Land and load the pages, then update the popularity history, the lineage and both summaries."""
+    data, store = Dataset(spark, data_dir), Store(spark, store_dir)
+    with scratch_scope(spark):
+        landing = _land_all(data, store, (*_LOADED_TABLES, POPULARITY_HISTORY, TRACK_SOURCES))
+        return update_store(spark, landing.location, store.location)
 
 
 def load_playlists(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -65,9 +88,9 @@ def load_playlist_entries(spark: SparkSession, data_dir: str, store_dir: str | N
 def record_landed_popularity(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append each landed day's first observed popularity of a track to the stored readings."""
     data = Dataset(spark, data_dir)
-    table = Store(spark, store_dir).copy_missing(data, [POPULARITY_HISTORY]).readings
-    load.load_popularity(table, sightings(valid_hits(data.search_pages), data.track_pages, ["popularity"]))
-    return table.read().drop("playlist_count")
+    store = Store(spark, store_dir).copy_missing(data, [POPULARITY_HISTORY])
+    load.load_popularity(store.readings, sightings(valid_hits(data.search_pages), data.track_pages, ["popularity"]))
+    return Dataset(spark, store.location).readings
 
 
 def backfill_late_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -82,19 +105,27 @@ def backfill_late_run(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def stream_collect_and_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Replay the runs in time order through the streaming load, with one restart, and count each day's rows."""
+    """Replay the runs in time order through the streaming load, with one restart, and count each day's rows.
+
+    The runs land inside the store, so a later call resumes from the saved progress and lands only new runs.
+    """
     data, store = Dataset(spark, data_dir), Store(spark, store_dir)
-    ends = data.search_pages.agg(F.percentile_approx("run_ts", [part / PARTS for part in range(1, PARTS)])).first()[0]
-    part_of_run = sum(((F.col("run_ts") > time_literal(end)).cast("int") for end in ends or ()), F.lit(0))
+    landing, call = Landing(spark, store.location / "replayed_runs"), uuid4().hex
     with scratch_scope(spark):
-        landing = Landing(spark, scratch_folder(spark))
-        run_together(
-            spark,
-            lambda: store.copy_missing(data, _LOADED_TABLES),
-            *(partial(_deliver, data, landing, f"part-{part}", part_of_run == part) for part in range(PARTS)),
-        )
-        for wave in WAVES:
-            for part in wave:
-                landing.seal(f"part-{part}")
-            load_deliveries(landing, store, deliveries_per_batch=1).awaitTermination()
+        landed = landing.search_pages(landing.sealed())
+        runs = number_rows(data.search_pages.select("run_ts").subtract(landed.select("run_ts")), ["run_ts"], "run", 0)
+        count = runs.count()
+        runs = materialize(runs.withColumn("part", F.floor(F.col("run") * PARTS / max(count, 1))))
+
+        def deliver(part: int) -> None:
+            chosen, pages = runs.where(F.col("part") == part), (data.search_pages, data.track_pages)
+            landing.write(f"{call}-{part}", *(lookup(kind, chosen, ["run_ts"], "left_semi") for kind in pages))
+
+        parts = range(PARTS if count else 0)
+        run_together(spark, lambda: store.copy_missing(data, _LOADED_TABLES), *(partial(deliver, n) for n in parts))
+    for wave in WAVES:
+        for part in wave:
+            if part in parts:
+                landing.seal(f"{call}-{part}")
+        load_deliveries(landing, store, deliveries_per_batch=1).awaitTermination()
     return daily_counts(store.playlists.read(), store.tracks.read(), store.entries.read())

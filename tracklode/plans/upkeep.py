@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklode.analytics import categories, tracks
-from tracklode.catalog import setup
+from tracklode.catalog import lookups, setup
 from tracklode.catalog.tracks import filled_from_lookups, filled_from_pages
 from tracklode.ingest.items import EXTENDED_TRACK_FIELDS
 from tracklode.operators.joins import union_all
@@ -34,7 +34,11 @@ def write_lookup_layout(spark: SparkSession, data_dir: str, store_dir: str | Non
         return setup.describe_slices(table).select(F.lit(name).alias("table_name"), "*")
 
     steps = [partial(lay_out, name, spec) for name, spec in schemas.EXPORTED.items() if spec.sort_by]
-    return union_all(*run_together(spark, *steps))
+    described = union_all(*run_together(spark, *steps))
+    if (artists := store.table(schemas.ARTISTS)).exists():
+        artists.replace_clustered(artists.stored())
+    lookups.refresh_copies(store)
+    return described
 
 
 def conform_entries(spark: SparkSession, data_dir: str, run_ts: datetime = datetime(2025, 12, 1, 6)) -> DataFrame:

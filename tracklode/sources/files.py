@@ -44,10 +44,10 @@ class Location:
         matches = system.globStatus(glob)  # Hadoop returns them sorted by name.
         return self / matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def size(self) -> int:
-        """Bytes in this file or below this folder."""
+    def uri(self) -> str:
+        """This location with its file system spelt out."""
         system, path = self.resolve()
-        return system.getContentSummary(path).getLength()
+        return system.makeQualified(path).toString()
 
     def make_folder(self) -> None:
         system, path = self.resolve()

@@ -39,6 +39,14 @@ class Landing:
         """Track responses of the given deliveries, or all that have landed."""
         return self.read(TRACK_PAGES, deliveries)
 
+    def deliveries(self) -> list[str]:
+        """The names of all deliveries that have begun to land."""
+        return sorted({name for spec in (SEARCH_PAGES, TRACK_PAGES) for name in (self.location / spec.name).names()})
+
+    def sealed(self) -> list[str]:
+        """The names of the deliveries that are complete."""
+        return [name.removesuffix(".json") for name in self._manifests.names()]
+
     def manifest_stream(self, deliveries_per_batch: int) -> DataFrame:
         """A stream of the names of finished deliveries, in order of arrival."""
         self._manifests.make_folder()
@@ -46,7 +54,7 @@ class Landing:
         return reader.option("maxFilesPerTrigger", deliveries_per_batch).json(str(self._manifests))
 
     def write(self, delivery: str, search_pages: DataFrame, track_pages: DataFrame) -> None:
-        """Land pages. Streams ignore them until the delivery is sealed."""
+        """Land pages. Loads ignore them until the delivery is sealed."""
 
         def land(spec: TableSpec, pages: DataFrame) -> None:
             writer = pages.select(*spec.types).write.mode("append").option("timestampNTZFormat", _TIME_FORMAT)

@@ -11,6 +11,9 @@ from tracklode.functions.dates import time_literal
 # The run that loaded a row, null for imported rows. It tells which rows a late run may correct.
 LOADED_BY = "loaded_by_run"
 
+# True for a day of the popularity history that has a playlist count but no reading yet, and otherwise null.
+COUNTED_ONLY = "counted_only"
+
 
 def _types(columns: str) -> dict[str, str]:
     return dict(column.split() for column in columns.split(",") if column.strip())
@@ -28,6 +31,7 @@ class TableSpec:
         stamped: Columns that default to the time or date of the run.
         defaults: Values of other columns that a batch omits; the rest default to null.
         bookkeeping: Columns that are stored with the rows but hidden from readers.
+        merged_by: If a key may be stored in several partial rows, the SQL aggregate that gives each other column.
     """
 
     name: str
@@ -38,6 +42,7 @@ class TableSpec:
     stamped: tuple[str, ...] = ()
     defaults: dict[str, object] = field(default_factory=dict)
     bookkeeping: str = ""
+    merged_by: dict[str, str] = field(default_factory=dict)
 
     @property
     def types(self) -> dict[str, str]:
@@ -135,7 +140,7 @@ PLAYLIST_TRACKS = TableSpec(
 ARTISTS = TableSpec(
     "artists",
     """artist_id string, artist_name string, artist_name_clean string, genres string, popularity int,
-    follower_count int, image_url string, artist_url string, total_tracks_scraped bigint,
+    follower_count int, image_url string, artist_url string, total_tracks_scraped int,
     first_seen_at timestamp_ntz, last_updated_at timestamp_ntz""",
     key=("artist_id",),
     sort_by=("artist_name_clean",),
@@ -179,11 +184,12 @@ API_CALL_LOG = TableSpec(
 
 POPULARITY_HISTORY = TableSpec(
     "track_popularity_history",
-    "track_id string, snapshot_date date, popularity int, playlist_count bigint",
+    "track_id string, snapshot_date date, popularity int, playlist_count int",
     key=("track_id", "snapshot_date"),
     split_by="snapshot_date",
     sort_by=("track_id",),
     stamped=("snapshot_date",),
+    bookkeeping=f"{COUNTED_ONLY} boolean",
 )
 
 TRACK_STATS = TableSpec(

@@ -12,12 +12,9 @@ from tracklode.sources import schemas
 from tracklode.sources.files import Folder, Location
 from tracklode.sources.landing import Landing
 from tracklode.sources.schemas import TableSpec, conform
-from tracklode.sources.table import Table, empty_frame, unused_folders
+from tracklode.sources.table import Table, empty_frame, stored_tables, unused_paths
 from tracklode.sources.workspace import new_folder
 
-# Spark does not cut files into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 class Dataset:
     """Read-only tables from one folder or a list of them.
@@ -47,7 +44,13 @@ class Dataset:
 
     @property
     def readings(self) -> DataFrame:
-        return self.read(schemas.POPULARITY_HISTORY).drop("playlist_count")
+        """The days of the popularity history on which the popularity was read."""
+        found = self._find(schemas.POPULARITY_HISTORY)
+        if isinstance(found, Table):
+            days = found.stored().where(F.col(schemas.COUNTED_ONLY).isNull())
+        else:
+            days = self.read(schemas.POPULARITY_HISTORY)
+        return days.select(*schemas.POPULARITY_HISTORY.key, "popularity")
 
     @property
     def artist_details(self) -> DataFrame:
@@ -67,18 +70,16 @@ class Dataset:
 
     @property
     def track_pages(self) -> DataFrame:
-        """Track pages. JSON compresses so well that a small file is spread out, or few cores would parse it."""
-        pages, source = self.read(schemas.TRACK_PAGES), self._find(schemas.TRACK_PAGES)
-        cores = self.spark.sparkContext.defaultParallelism
-        if isinstance(source, Location) and 1 / 4 < source.size() / _SMALLEST_SPLIT_BYTES < cores / 2:
-            return pages.repartition(cores, F.xxhash64(*schemas.TRACK_PAGES.key))
-        return pages
-
-    def create_views(self) -> None:
-        """Make every table that the folders have available to `spark.sql` under its own name."""
-        for spec in schemas.RAW_TABLES + schemas.BASE_TABLES + schemas.SUMMARY_TABLES:
-            if self.has(spec):
-                self.read(spec).createOrReplaceTempView(spec.name)
+        return self.read(schemas.TRACK_PAGES)
+
+    def specs(self) -> list[TableSpec]:
+        """Every table that the folders have: the declared ones, and whatever else a job has stored."""
+        declared = schemas.RAW_TABLES + schemas.BASE_TABLES + schemas.SUMMARY_TABLES
+        found = {spec.name: spec for spec in declared if self.has(spec)}
+        for folder in self.locations:
+            for table in stored_tables(self.spark, folder):
+                found.setdefault(table.spec.name, table.spec)
+        return list(found.values())
 
     def has(self, spec: TableSpec) -> bool:
         return self._find(spec) is not None
@@ -139,10 +140,10 @@ class Store:
         """Make the rows the whole of a table, and read it back."""
         return self.table(spec).save(rows, refresh=True)
 
-    def unused_folders(self) -> list[Location]:
-        """Data folders that no table holds any more. Nothing in this library deletes them."""
+    def unused_paths(self) -> list[Location]:
+        """Data folders and files that no table holds any more. Nothing in this library deletes them."""
         tables = (self.location / name for name in self.location.names())
-        return [folder for table in tables if (table / "versions").exists() for folder in unused_folders(table)]
+        return [path for table in tables if (table / "versions").exists() for path in unused_paths(table)]
 
     def copy_missing(self, data: Dataset, specs: Sequence[TableSpec]) -> "Store":
         """Copy those of the given tables that the store does not have yet."""

@@ -1,7 +1,8 @@
 """Parquet tables that change in one step or not at all.
 
 Overwriting a Parquet folder deletes the old rows before the new ones are safe. Here Spark always
-writes to a fresh folder, and a small version file then names the folders that make up the table:
+writes to a fresh folder, and a small version file then describes the table and names its
+parts, which are folders or single files:
 
     <table>/data/write=<id>/snapshot_date=2025-09-01/part-....parquet
     <table>/versions/0000000002.json
@@ -12,6 +13,8 @@ the files that it started with. Nothing is ever deleted. Each table takes one wr
 
 import json
 from collections.abc import Collection, Iterator
+from dataclasses import asdict
+from pathlib import PurePosixPath
 from urllib.parse import unquote, unquote_plus
 from uuid import uuid4
 
@@ -34,11 +37,11 @@ def empty_frame(spark: SparkSession, types: dict[str, str]) -> DataFrame:
     return spark.range(0).selectExpr(*(f"cast(null as {kind}) as {name}" for name, kind in types.items())).limit(0)
 
 
-def _slice_of(folder: str) -> str:
-    _, _, split = folder.partition("/")
-    if not split:
+def _slice_of(part: str) -> str:
+    _, *splits = (name for name in part.split("/") if "=" in name)
+    if not splits:
         return WHOLE
-    value = split.partition("=")[2]
+    value = splits[0].partition("=")[2]
     return "" if value == _EMPTY_TEXT_FOLDER else unquote_plus(unquote(value))
 
 
@@ -47,15 +50,27 @@ def _current_version(table_folder: Location) -> dict:
     return json.loads(latest.read_text()) if latest else {"number": 0, "folders": [], "notes": {}}
 
 
-def unused_folders(table_folder: Location) -> Iterator[Location]:
-    """Folders of replaced slices and unfinished writes. They may be deleted while no job uses the table."""
-    used, data = set(_current_version(table_folder)["folders"]), table_folder / "data"
-    partly_used = {name.partition("/")[0] for name in used}
-    for write in data.names():
-        if write not in partly_used:
-            yield data / write
-        elif write not in used:
-            yield from (data / write / name for name in (data / write).names() if f"{write}/{name}" not in used)
+def stored_tables(spark: SparkSession, store_dir: Location) -> Iterator["Table"]:
+    """The tables in a folder, as they describe themselves."""
+    for name in store_dir.names():
+        if not name.endswith(".parquet") and (saved := _current_version(store_dir / name).get("spec")):
+            fields = {field: tuple(value) if isinstance(value, list) else value for field, value in saved.items()}
+            yield Table(spark, store_dir, TableSpec(**fields))
+
+
+def unused_paths(table_folder: Location) -> Iterator[Location]:
+    """Folders and files that were replaced or never published. They may be deleted while no job uses the table."""
+    used = set(_current_version(table_folder)["folders"])
+    partly_used = {str(parent) for part in used for parent in PurePosixPath(part).parents}
+
+    def below(prefix: str) -> Iterator[Location]:
+        for path in (prefix + name for name in (table_folder / "data" / prefix).names()):
+            if path in partly_used:
+                yield from below(f"{path}/")
+            elif path not in used:
+                yield table_folder / "data" / path
+
+    return below("")
 
 
 class Table:
@@ -71,17 +86,26 @@ class Table:
     def exists(self) -> bool:
         return self._versions.last_match("*.json") is not None
 
+    def version(self) -> int:
+        """A number that grows with every write."""
+        return _current_version(self.location)["number"]
+
     def notes(self) -> dict:
         """What earlier writes noted, such as the last stream batch that the table holds."""
         return _current_version(self.location)["notes"]
 
     def read(self) -> DataFrame:
         """The declared columns of all rows. A table that was never written is empty and typed."""
-        return self.stored().select(*self.spec.types)
+        return self.merged(self.stored()).select(*self.spec.types)
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """One row per key, if the table is one that stores partial rows."""
+        merges = [F.expr(aggregate).alias(name) for name, aggregate in self.spec.merged_by.items()]
+        return rows.groupBy(*self.spec.key).agg(*merges) if merges else rows
 
     def stored(self, slices: Collection[str] | None = None) -> DataFrame:
         """Rows with their bookkeeping columns, from the given slices or from all."""
-        return self._scan(self._folders(slices)).drop("write")
+        return self._scan(self._parts(slices)).drop("write", "file")
 
     def slice_column(self) -> Column:
         """The slice that a row falls into."""
@@ -103,7 +127,7 @@ class Table:
 
     def replace(self, rows: DataFrame, slices: Collection[str] | None = None, notes: dict | None = None) -> None:
         """Put rows in place of the given slices, or of the whole table."""
-        self._exchange(rows, self._folders(slices), notes)
+        self._exchange(rows, self._parts(slices), notes)
 
     def replace_clustered(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace the table with files that each cover their own range of the lookup columns.
@@ -111,7 +135,7 @@ class Table:
         The key ends the range, so that one large category, playlist or artist spans many files.
         """
         order = list(dict.fromkeys([*self._split_columns(), *self.spec.sort_by, *self.spec.key]))
-        self._publish(rows.repartitionByRange(*order), order, self._folders(), notes)
+        self._publish(rows.repartitionByRange(*order), order, self._parts(), notes)
 
     def insert_new(self, rows: DataFrame, slices: Collection[str] | None = None, notes: dict | None = None) -> None:
         """Add the rows whose key is not stored yet. `rows` holds each key once.
@@ -127,18 +151,24 @@ class Table:
     def upsert(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Add rows, replacing stored ones with the same key.
 
-        Only the folders that hold such a key are rewritten, so correcting a recent load leaves the
-        bulk of the table alone.
+        Only the files that hold such a key are rewritten.
         """
         rows = materialize(rows)
         key = list(self.spec.key)
-        if slices := self.slices_of(rows):
-            folders = self._folders(slices)
-            replaced = self._scan(folders).join(rows, key, "left_semi").select("write", self.slice_column())
-            holding = {(f"write={write}", name) for write, name in replaced.distinct().collect()}
-            stale = [folder for folder in folders if (folder.partition("/")[0], _slice_of(folder)) in holding]
-            kept = self._scan(stale).drop("write").join(rows, key, "left_anti")
-            self._exchange(kept.unionByName(rows, allowMissingColumns=True), stale, notes)
+        if not (slices := self.slices_of(rows)):
+            return
+        parts = self._parts(slices)
+        replaced = self._scan(parts).join(rows, key, "left_semi")
+        by_folder = replaced.groupBy("write", self.slice_column()).agg(F.collect_set("file")).collect()
+        touched = {(f"write={write}", name): set(files) for write, name, files in by_folder}
+        opened, stale, spared = [], [], []
+        for part in parts:
+            if names := touched.get((part.partition("/")[0], _slice_of(part))):
+                opened.append(part)
+                for file in self._files(part):
+                    (stale if file.rpartition("/")[2] in names else spared).append(file)
+        kept = self._scan(stale).drop("write", "file").join(rows, key, "left_anti")
+        self._exchange(kept.unionByName(rows, allowMissingColumns=True), opened, notes, spared)
 
     def _split_columns(self) -> list[str]:
         return [self.spec.split_by] if self.spec.split_by else []
@@ -147,32 +177,43 @@ class Table:
         """The split column if it holds text, which is URL-encoded on disk so that any file system can name it."""
         return self.spec.split_by if self.spec.stored_types.get(self.spec.split_by) == "string" else None
 
-    def _folders(self, slices: Collection[str] | None = None) -> list[str]:
-        folders = _current_version(self.location)["folders"]
-        return [name for name in folders if slices is None or _slice_of(name) in slices]
+    def _parts(self, slices: Collection[str] | None = None) -> list[str]:
+        parts = _current_version(self.location)["folders"]
+        return [part for part in parts if slices is None or _slice_of(part) in slices]
+
+    def _files(self, part: str) -> list[str]:
+        if "=" not in part.rpartition("/")[2]:
+            return [part]
+        return [f"{part}/{name}" for name in (self._data / part).names()]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        """The rows in the folders, with the id of the `write` that made them."""
-        types = self.spec.stored_types | {"write": "string"}
-        if not folders:
+    def _scan(self, parts: list[str]) -> DataFrame:
+        """The rows in the parts, with the id of the `write` that made them and the name of their `file`."""
+        on_disk = self.spec.stored_types | {"write": "string"}
+        types = on_disk | {"file": "string"}
+        if not parts:
             return empty_frame(self.spark, types)
-        reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items()))
-        rows = reader.option("basePath", str(self._data)).parquet(*(str(self._data / name) for name in folders))
+        reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in on_disk.items()))
+        rows = reader.option("basePath", str(self._data)).parquet(*(str(self._data / part) for part in parts))
+        rows = rows.withColumn("file", F.col("_metadata.file_name"))
         if name := self._text_split():
             # A folder name cannot tell '' from null, and the column is part of the key, so it was ''.
             rows = rows.withColumn(name, F.url_decode(F.ifnull(name, F.lit(""))))
         return rows.select(*types)
 
-    def _exchange(self, rows: DataFrame, stale: list[str], notes: dict | None) -> None:
+    def _exchange(self, rows: DataFrame, stale: list[str], notes: dict | None, spared: Collection[str] = ()) -> None:
         split = self._split_columns()
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        self._publish(rows.hint("rebalance", *split) if split else rows, [*split, *self.spec.sort_by], stale, notes)
+        balanced = rows.hint("rebalance", *split) if split else rows
+        self._publish(balanced, [*split, *self.spec.sort_by], stale, notes, spared)
 
-    def _publish(self, rows: DataFrame, order: list[str], stale: list[str], notes: dict | None) -> None:
-        """Write the rows, then put their folders in place of the stale ones."""
+    def _publish(
+        self, rows: DataFrame, order: list[str], stale: list[str], notes: dict | None, spared: Collection[str] = ()
+    ) -> None:
+        """Write the rows, then put their folders in place of the stale parts, but for the `spared` files in those."""
         before, write = _current_version(self.location), f"write={uuid4().hex}"
         present = set(rows.columns)
-        rows = rows.select([name for name in self.spec.stored_types if name in present])
+        types = {name: kind for name, kind in self.spec.stored_types.items() if name in present}
+        rows = rows.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in types.items()))
         if name := self._text_split():
             rows = rows.withColumn(name, F.url_encode(name))
         if order:
@@ -181,7 +222,8 @@ class Table:
         written = [f"{write}/{name}" for name in (self._data / write).names()] if self.spec.split_by else [write]
         version = {
             "number": before["number"] + 1,
-            "folders": sorted(set(before["folders"]) - set(stale) | set(written)),
+            "folders": sorted(set(before["folders"]) - set(stale) | set(spared) | set(written)),
+            "spec": asdict(self.spec),
             "notes": before["notes"] | (notes or {}),
         }
         (self._versions / f"{version['number']:010d}.json").publish_text(json.dumps(version, indent=1))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tracklode.ingest.load import load_pages
+from tracklode.ingest.progress import Progress
 from tracklode.ingest.rules import EVERYTHING, LoadRules
 from tracklode.sources.landing import Landing
 from tracklode.sources.store import Store
@@ -20,11 +21,15 @@ def load_deliveries(
     """Start loading each delivery once its manifest appears. The store ends as a batch load would leave it.
 
     Whether a page counts depends on other pages of its run, so the stream follows manifests
-    instead of page files. Loads can be repeated freely, so a replayed batch changes nothing.
+    instead of page files. Loads can be repeated freely, so a replayed batch changes nothing. Progress
+    is saved per landing folder, and shared with the batch load, so the two may take turns.
     """
+    progress = Progress(store, landing)
 
     def load(manifests: DataFrame, batch_id: int) -> None:
-        deliveries = [row.delivery for row in manifests.collect()]  # At most `deliveries_per_batch`.
-        load_pages(store, landing.search_pages(deliveries), landing.track_pages(deliveries), rules)
+        named = (row.delivery for row in manifests.collect())  # At most `deliveries_per_batch`.
+        if deliveries := [delivery for delivery in named if not progress.is_done(delivery)]:
+            load_pages(store, landing.search_pages(deliveries), landing.track_pages(deliveries), rules)
+            progress.record(deliveries)
 
-    return start_batches(landing.manifest_stream(deliveries_per_batch), load, store.location / "load_progress", every)
+    return start_batches(landing.manifest_stream(deliveries_per_batch), load, progress.location / "stream", every)
