@@ -114,6 +114,10 @@ def test_every_word_of_every_title_is_open_to_slips(spark):
 def test_slips_are_likelier_the_less_often_they_give_another_word(spark):
     falling = ["runer runner", "runnre runner", "runer runter", "runner runter", "runner gunner"]
     never = ["earth heart", "2019 2091", "ii iii"]
-    scores = results(spark, lambda pair: titles.slip_likelihood(*(F.split(pair, " ")[n] for n in (0, 1))), falling + never)
+
+    def likelihood(pair):
+        return titles.slip_likelihood(F.split(pair, " ")[0], F.split(pair, " ")[1])
+
+    scores = results(spark, likelihood, falling + never)
     assert all(scores[likelier] > scores[other] - 1e-9 for likelier, other in zip(falling, falling[1:]))
     assert [scores[pair] for pair in never] == [None] * 3

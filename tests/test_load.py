@@ -242,7 +242,8 @@ def test_a_stopped_update_is_completed_and_a_day_that_gains_entries_is_recounted
     landing.location.make_folder()
     assert_rows(update_store(spark, landing.location, store.location), [("t", DAY, None, 1), ("u", DAY, None, 1)])
 
-    landing.write("a", *pages(spark, ([search_page([hit("q")], run=evening)], [track_page("q", [item("t")], run=evening)])))
+    second_run = [search_page([hit("q")], run=evening)], [track_page("q", [item("t")], run=evening)]
+    landing.write("a", *pages(spark, second_run))
     landing.seal("a")
     with stop_before_publishing("track_sources"), pytest.raises(Stopped):
         update_store(spark, landing.location, store.location)

@@ -52,7 +52,8 @@ def test_misspellings_are_linked_and_different_songs_are_not(spark, duration_ms)
     different += ["Part II", "Part III", "Long Trail", "Long Trial", "Trail Mix Up", "Trial By Fire"]
     usual = {"artist_id": "ar1", "artist_name": "Zoé", "release_year": 2010, "duration_ms": duration_ms}
     tracks = [track(name, track_name=name, **usual) for name in [*misspelt.values(), *different]]
-    tracks += [track(name, track_name=name, **usual | {"artist_name": "Zoey", "release_year": 2020}) for name in misspelt]
+    reissued = usual | {"artist_name": "Zoey", "release_year": 2020}
+    tracks += [track(name, track_name=name, **reissued) for name in misspelt]
     found = track_versions(frame(spark, TRACKS, tracks))
     assert_rows(found.select("track_id", "original_track_id"), list(misspelt.items()))
     assert all(0.5 <= row.score <= 1 for row in found.collect())
@@ -60,7 +61,10 @@ def test_misspellings_are_linked_and_different_songs_are_not(spark, duration_ms)
 
 def test_lengths_and_the_rest_of_the_catalogue_decide_a_doubtful_slip(spark):
     catalogue = [("Silver Road", 200), ("Silvar Road", 201), ("Silver Moon", 100), ("Dinner", 200), ("Diner", 260)]
-    tracks = [track(f"t{n}", track_name=name, artist_name="A", duration_ms=1000 * s) for n, (name, s) in enumerate(catalogue)]
+    tracks = [
+        track(f"t{number}", track_name=name, artist_name="A", duration_ms=1000 * seconds)
+        for number, (name, seconds) in enumerate(catalogue)
+    ]
     assert_rows(track_versions(frame(spark, TRACKS, tracks)).select("track_id", "original_track_id"), [("t1", "t0")])
 
 

@@ -124,7 +124,8 @@ def test_likely_similar_pairs_invents_none_and_finds_identical_sets_with_any_set
 
 def test_crowded_buckets_lose_no_pairs(spark, chance):
     sets, threshold = near_copies(chance), Fraction(4, 5)
-    assert_rows(similarity.likely_similar_pairs(memberships(spark, sets, "set"), threshold), all_similar(sets, threshold))
+    found = similarity.likely_similar_pairs(memberships(spark, sets, "set"), threshold)
+    assert_rows(found, all_similar(sets, threshold))
 
 
 @pytest.mark.parametrize("crowd", [3, 1000])

@@ -125,7 +125,7 @@ def test_creating_a_store_again_makes_only_what_is_missing(spark, odd, tmp_path)
 
 
 def test_all_eleven_tables_are_written_with_their_declared_types(spark, odd, tmp_path):
-    kinds = {"s": "string", "i": "int32", "l": "int64", "d": "date32[day]", "t": "timestamp[us]", "b": "bool", "f": "double"}
+    kinds = dict(s="string", i="int32", l="int64", d="date32[day]", t="timestamp[us]", b="bool", f="double")
     declared = {
         "playlists": "s d s s s s i i s s s s t",
         "tracks": "s s s s s s s s s s d i i i b i i b b s s t t",

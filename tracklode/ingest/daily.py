@@ -32,10 +32,10 @@ def update_store(
         Progress(store, landing).record(deliveries)
         progress.record(deliveries)
 
-    def update_lineage_and_summaries() -> None:
+    def trace_and_summarise() -> None:
         store.sources.insert_new(playlist_sources(store.entries.read(), store.playlists.read()))
         write_summaries(store, refresh=True)
 
     with scratch_scope(spark):
-        run_together(spark, partial(count_playlists, store.readings, store.entries.read()), update_lineage_and_summaries)
+        run_together(spark, partial(count_playlists, store.readings, store.entries.read()), trace_and_summarise)
     return store.readings.read()

@@ -86,7 +86,8 @@ def _set_aside(members: DataFrame, min_shared: int, large_group: int) -> tuple[D
     common = members.groupBy("item").agg(F.count("*").alias("groups")).where(F.col("groups") >= min_shared)
     kept = lookup(members, common, ["item"])
     sizes = materialize(kept.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    placed = materialize(lookup(kept, number_rows(sizes, [F.desc("size"), "group"], "group_no"), ["group"]).drop("group"))
+    groups = number_rows(sizes, [F.desc("size"), "group"], "group_no")
+    placed = materialize(lookup(kept, groups, ["group"]).drop("group"))
     lists = (
         top_per(placed, ["item"], ["group_no"], max(MOST_SET_ASIDE, min_shared))
         .where((F.col("place") < min_shared) | (F.col("size") > large_group))

@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Compressed JSON takes long to parse for its size, so files are worth splitting below Spark's 4 MB.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording a call site for every column expression takes longer than planning most reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
