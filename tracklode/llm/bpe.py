@@ -3,47 +3,48 @@
 A corpus repeats its words, so the merges run once per distinct word and joins do the rest. The
 commonest words, which are also the keys that would skew a shuffle, are joined by a broadcast of
 bounded size. Only the occurrences of all other words are shuffled to meet their ids.
+
+The broadcast joins, of words to ids and of ids to pieces, run on whole Arrow columns within each task.
+A document stays one row throughout, where a row per token would cost more than all the other work.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise
 from os import PathLike
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 from tokenizers import Tokenizer
 
-from tracklode.llm.frames import or_empty, settle
+from tracklode.llm.frames import dropping_shuffle_files, or_empty
+from tracklode.llm.words import ids_by_text, split_words, stays_whole, steps, text_steps
 from tracklode.operators.joins import lookup
-
-# Cuts a text only where the byte-level pre-tokenizer would cut it too: after a run of letters that ASCII
-# ends, after a lone line break, and before white space. Finer cuts are left to the tokenizer, so the
-# result does not depend on which letters the JVM's Unicode version knows.
-WORD = r"(?U) ?\p{L}++(?![^\x00-\x7F])|\n(?=\S)|\s*+\S++|\s++"
+from tracklode.sources.workspace import LoopState
 
 # The broadcast holds at most so many words of at most so many bytes.
 COMMON_WORDS = 500_000
 _COMMON_WORD_BYTES = 32
 
+# A task decodes about so many ids at a time.
+_STEP_IDS = 1 << 20
+
 # Bytes that stand for themselves in a byte-level vocabulary. The others are written from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level BPE tokenizer in the JSON format of the `tokenizers` library."""
+    """A byte-level BPE tokenizer in the JSON format of the `tokenizers` library, and its `id` to `piece` table."""
 
     definition: str
-    pieces: dict[int, bytes]
+    pieces: pa.Table
 
     @classmethod
     def load(cls, tokenizer_file: str | PathLike) -> "Vocabulary":
@@ -53,16 +54,9 @@ class Vocabulary:
             raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
         others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
         byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + i): byte for i, byte in enumerate(others)}
-        pieces = {
-            number: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
-            for token, number in Tokenizer.from_str(definition).get_vocab().items()
-        }
-        return cls(definition, pieces)
-
-    @property
-    def id_type(self) -> np.dtype:
-        """How ids are packed while they travel. The largest value is left free to mark a gap."""
-        return np.dtype("<u2" if max(self.pieces) < 0xFFFF else "<u4")
+        ids = Tokenizer.from_str(definition).get_vocab()
+        pieces = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in ids]
+        return cls(definition, pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": pieces}))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -70,69 +64,58 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
 
     Truncation and padding are off. Null and empty texts have no ids. Null and repeated `doc_id`s are
     fine, and all other columns are passed on. `common_words` bounds the broadcast and changes no result.
+    The texts are read three times and shuffled once.
     """
-    text = or_empty("text")
+    text = F.make_valid_utf8(or_empty("text"))
     texts = docs.select(
         F.struct("doc_id", F.xxhash64(text).alias("content")).alias("key"),
         F.struct("*").dropFields("text").alias("row"),
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        text.alias("text"),
     )
-    words = texts.select("key", "row", F.posexplode_outer("words").alias("position", "word"))
-    table = settle(word_table(words, vocabulary))
-    is_common = _commonest(table, common_words)
-    common = F.broadcast(table.where(is_common).select("word", "piece"))
+    with dropping_shuffle_files(docs.sparkSession):
+        # Holds the word table, and then in its place the ids of each document's rare words.
+        stored = LoopState(word_table(texts, vocabulary))
+        is_common = _commonest(stored.rows, common_words)
+        common = docs.sparkSession.sparkContext.broadcast(stored.rows.where(is_common).toArrow().combine_chunks())
+        occurrences = f"key {dict(texts.dtypes)['key']}, position bigint, word string"
+        rare = texts.select("key", "text").mapInArrow(partial(_rare_words, common=common), occurrences)
+        found = lookup(rare, stored.rows.where(~is_common), ["word"])
+        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+        stored.advance(found.groupBy("key").agg(in_order.alias("rare")))
 
-    rare = words.select("key", "position", "word").join(common, "word", "left_anti")
-    found = lookup(rare, table.where(~is_common).select("word", "piece"), ["word"])
-    in_order = F.sort_array(F.collect_set(F.struct("position", F.hex("piece").alias("piece"))))["piece"]
-    fillers = settle(found.groupBy("key").agg(F.transform(in_order, lambda piece: F.unhex(piece)).alias("fillers")))
+    def ids(texts: pa.Array, rare: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_join_ids(texts[step], rare[step], common.value) for step in text_steps(texts)])
 
-    gap = F.when(F.col("word").isNotNull(), F.lit(b"\xff" * vocabulary.id_type.itemsize))
-    known = words.join(common, "word", "left").withColumn("piece", F.coalesce("piece", gap))
-    outlines = _concatenate(known, F.struct("key", "row"), bytes, BinaryType()).select("head.*", "whole")
-    ids = _fill_gaps(vocabulary.id_type)("whole", "fillers")
-    return _unpack(lookup(outlines, fillers, ["key"], "left"), F.col("row").withField("ids", ids))
+    row = F.col("row").withField("ids", F.arrow_udf(ids, "array<int>")("text", "rare"))
+    return lookup(texts, stored.rows, ["key"], "left").select(row.alias("row")).select("row.*")
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary, keep_ids: bool = False) -> DataFrame:
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every input row with the `text` that its `ids` spell, special tokens included. Nothing is shuffled.
 
     Null or no ids give an empty text. Null and unknown ids are skipped, and bytes that are not UTF-8
-    become U+FFFD. All other columns are passed on; there must be one, unless the ids are kept.
+    become U+FFFD. All other columns are passed on.
     """
-    table = pa.table({"id": pa.array(vocabulary.pieces, pa.int32()), "piece": list(vocabulary.pieces.values())})
-    pieces = F.broadcast(encoded.sparkSession.createDataFrame(table))
-    packed = encoded.select((F.struct("*") if keep_ids else F.struct("*").dropFields("ids")).alias("row"), "ids")
-    tokens = packed.select("row", F.posexplode_outer("ids").alias("position", "id")).join(pieces, "id", "left")
-    texts = _concatenate(tokens, F.col("row"), partial(str, encoding="utf-8", errors="replace"), StringType())
-    return _unpack(texts, F.col("head").withField("text", F.col("whole")))
+    pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces)
 
+    def texts(ids: pa.Array) -> pa.Array:
+        runs = steps(pc.list_value_length(ids), _STEP_IDS)
+        return pa.concat_arrays([_join_pieces(ids[run], pieces.value) for run in runs])
 
-def word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct `word` with its `count` and, as `piece`, its packed ids."""
-    definition, id_type = vocabulary.definition, vocabulary.id_type
+    return encoded.withColumn("text", F.arrow_udf(texts, "string")(F.coalesce("ids", F.array())))
 
-    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for batch in batches:
-            encodings = (tokenizer.encode(word, add_special_tokens=False) for word in batch["word"].to_pylist())
-            packed = [np.array(encoding.ids, id_type).tobytes() for encoding in encodings]
-            yield batch.append_column("piece", pa.array(packed, pa.binary()))
 
-    counts = words.where(F.col("word").isNotNull()).groupBy("word").count()
-    return counts.mapInArrow(encode_words, "word string, count bigint, piece binary")
+def word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each distinct `word` of the non-null `text`s, with its `count` and its `ids`."""
+    counts = texts.select("text").mapInArrow(_count_words, "word string, count bigint")
+    totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
+    encode_words = partial(_encode_words, definition=vocabulary.definition)
+    return totals.mapInArrow(encode_words, "word string, count bigint, ids array<int>")
 
 
 def _encodes_words_alone(tokenizer: dict) -> bool:
-    """Whether cutting a text by `WORD` cannot change its ids."""
+    """Whether cutting a text by `split_words` cannot change its ids."""
     splitter, model = tokenizer["pre_tokenizer"] or {}, tokenizer["model"]
-
-    def never_cut(token: dict) -> bool:
-        content = token["content"]
-        return not (content[0].isalpha() or any(map(str.isspace, content)) or token["rstrip"] or token["single_word"])
-
     return (
         tokenizer["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
@@ -140,7 +123,7 @@ def _encodes_words_alone(tokenizer: dict) -> bool:
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
         and not model["dropout"]
-        and all(map(never_cut, tokenizer["added_tokens"]))
+        and all(map(stays_whole, tokenizer["added_tokens"]))
     )
 
 
@@ -149,63 +132,50 @@ def _commonest(table: DataFrame, most: int) -> Column:
     short = F.octet_length("word") <= _COMMON_WORD_BYTES
     # Eight grades to a doubling of the count, so at most 512 rows are collected.
     grade = F.floor(8 * F.log2("count"))
-    least = -1
     for value, words in sorted(table.where(short).groupBy(grade).agg(F.count("*")).collect(), reverse=True):
         most -= words
         if most < 0:
-            least = value
-            break
-    return short & (grade > least)
-
-
-def _concatenate(parts: DataFrame, head: Column, finish: Callable[[bytes], object], kind: DataType) -> DataFrame:
-    """Undo a `posexplode_outer`: per exploded row its `head`, and as `whole` its `piece`s in order of `position`.
-
-    Only broadcast joins may lie in between. They keep a row's parts together and in order, so one
-    pass over each partition does what would otherwise take a shuffle and sort of every token.
-    """
-    position = F.coalesce("position", F.lit(0))
-    stream = parts.select(F.when(position == 0, head).alias("head"), position, F.coalesce("piece", F.lit(b"")))
-    arrow_type = to_arrow_type(kind)
-
-    def glue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_head, open_parts, last = [], [], -1
-        for batch in batches:
-            heads, positions, pieces = batch.columns
-            positions = positions.to_numpy()
-            if ((np.diff(positions, prepend=last) != 1) & (positions != 0)).any():
-                raise RuntimeError("The parts of a document arrived out of order")
-            last, starts = positions[-1], np.flatnonzero(positions == 0)
-            runs = pa.ListArray.from_arrays(np.r_[0, starts, len(batch)], pieces)
-            rest, *begun = pc.binary_join(runs, pa.scalar(b"", pieces.type)).to_pylist()
-            open_parts.append(rest)
-            if begun:
-                wholes = [b"".join(open_parts)] * len(open_head) + begun[:-1]
-                heads = pa.concat_arrays([*open_head, heads.take(starts)])
-                yield pa.record_batch({"head": heads[:-1], "whole": pa.array(map(finish, wholes), arrow_type)})
-                open_head, open_parts = [heads[-1:]], begun[-1:]
-        if open_head:
-            yield pa.record_batch({"head": open_head[0], "whole": pa.array([finish(b"".join(open_parts))], arrow_type)})
-
-    return stream.toDF("head", "position", "piece").mapInArrow(glue, StructType([stream.schema[0]]).add("whole", kind))
-
-
-def _fill_gaps(id_type: np.dtype) -> Callable[..., Column]:
-    """A function of packed ids with gaps, and the packed ids for each gap in turn, that gives all ids."""
-    width, gap = id_type.itemsize, np.iinfo(id_type).max
-
-    def fill(outline: bytes, fillers: list[bytes] | None) -> bytes:
-        gaps = np.flatnonzero(np.frombuffer(outline, id_type) == gap) * width
-        runs = (outline[start + width : end] for start, end in pairwise([-width, *gaps.tolist(), len(outline)]))
-        return b"".join(chain.from_iterable(zip(runs, [*(fillers or []), b""], strict=True)))
-
-    def fill_all(outlines: pa.Array, fillers: pa.Array) -> pa.Array:
-        packed = [fill(outline.as_py(), rare.as_py()) for outline, rare in zip(outlines, fillers)]
-        offsets = np.cumsum([0, *map(len, packed)]) // width
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), id_type).astype(np.int32))
-
-    return F.arrow_udf(fill_all, "array<int>")
-
-
-def _unpack(rows: DataFrame, row: Column) -> DataFrame:
-    return rows.select(row.alias("row")).select("row.*")
+            return short & (grade > value)
+    return short
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for step in text_steps(batch["text"]):
+            counts = split_words(batch["text"][step]).values.value_counts()
+            yield pa.record_batch(counts.flatten(), names=["word", "count"])
+
+
+def _encode_words(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    for batch in batches:
+        ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in batch["word"].to_pylist()]
+        yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
+
+
+def _rare_words(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The `key` of the text, the `position` and the `word` for every word that is not a common one."""
+    for batch in batches:
+        for step in text_steps(batch["text"]):
+            words = split_words(batch["text"][step])
+            places = np.flatnonzero(pc.invert(pc.is_in(words.values, common.value["word"])))
+            starts = words.offsets.to_numpy()
+            owners = starts.searchsorted(places, "right") - 1
+            found = batch["key"][step].take(owners), places - starts[owners], words.values.take(places)
+            yield pa.record_batch(list(found), names=["key", "position", "word"])
+
+
+def _join_ids(texts: pa.Array, rare: pa.ListArray, common: pa.Table) -> pa.ListArray:
+    """Each text's ids: those of its common words, and at every other position the next of its `rare` ones."""
+    words, rare = split_words(texts), rare.flatten()
+    matches = pc.index_in(words.values, common["word"]).fill_null(-1).to_numpy().copy()
+    matches[matches < 0] = len(common) + np.arange(len(rare))
+    return ids_by_text(words, pa.concat_arrays([*common["ids"].cast(rare.type).chunks, rare]).take(matches))
+
+
+def _join_pieces(ids: pa.ListArray, table: pa.Table) -> pa.StringArray:
+    pieces = table["piece"].combine_chunks().take(pc.index_in(ids.flatten(), table["id"])).fill_null(b"")
+    by_text = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), pieces)
+    return pa.array([text.decode(errors="replace") for text in pc.binary_join(by_text, b"").to_pylist()], pa.string())

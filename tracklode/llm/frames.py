@@ -1,12 +1,12 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Callable, Iterator
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -76,15 +76,21 @@ def known_labels(labels: DataFrame, name: str) -> DataFrame:
     return usable.groupBy("doc_id").agg(F.avg(name).alias("label"))
 
 
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a query's shuffle files are freed as soon as it has written its result."""
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """`materialize`, and free the shuffle files behind the rows at once, since nothing can need them again."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLE_FILES)
-    conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with dropping_shuffle_files(rows.sparkSession):
         return materialize(rows)
-    finally:
-        conf.set(_DROP_SHUFFLE_FILES, before)
 
 
 def with_offset(rows: DataFrame, order: Order, size: str, name: str) -> DataFrame:

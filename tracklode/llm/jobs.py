@@ -70,7 +70,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: Folder, tokenizer_dir: str | N
     encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     summed_up = encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2(listed, 256)})
-    return bpe.decode(summed_up, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    return bpe.decode(summed_up, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("ids", "text")
 
 
 def quality_scores(spark: SparkSession, data_dir: Folder) -> DataFrame:
