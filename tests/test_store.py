@@ -241,3 +241,10 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_history_that_is_built_again_takes_up_new_readings(spark, tmp_path):
+    for readings, expected in (([], None), ([("t", DAY, 5)], 5), ([("t", DAY, 6)], 5)):
+        export = write_export(tmp_path, popularity_readings=readings, playlist_tracks=[("p", "t", DAY)])
+        days = derived.popularity_history(spark, str(export), str(tmp_path / "store"))
+        assert_rows(days, [("t", DAY, expected, 1, None)])

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklode.analytics.overview import overview
+from tracklode.catalog.history import add_readings
 from tracklode.catalog.tracks import with_clean_names
 from tracklode.ingest.hits import EXTENDED_PLAYLIST_FIELDS, PLAYLIST_FIELDS, last_hit_of_day, valid_hits
 from tracklode.ingest.items import (
@@ -29,7 +30,7 @@ from tracklode.operators.ranking import first_per
 from tracklode.session import run_together
 from tracklode.sources.files import Folder
 from tracklode.sources.landing import Landing
-from tracklode.sources.schemas import COUNTED_ONLY, LOADED_BY, PLAYLIST_TRACKS, conform
+from tracklode.sources.schemas import LOADED_BY, PLAYLIST_TRACKS, conform
 from tracklode.sources.store import Store
 from tracklode.sources.table import Table
 from tracklode.sources.workspace import materialize, scratch_scope
@@ -95,13 +96,8 @@ def load_entries(table: Table, seen: DataFrame, rules: LoadRules = EVERYTHING) -
 
 def load_popularity(table: Table, seen: DataFrame) -> None:
     """Add each day's first observed popularity to the readings, since the track master never updates it."""
-    key = list(table.spec.key)
-    firsts = first_per(seen.select(*key, *SIGHTING_ORDER, "popularity"), key, SIGHTING_ORDER)
-    offered = materialize(firsts.select(*key, "popularity"))
-    stored = table.stored(table.slices_of(offered)).select(*key, "playlist_count", F.col(COUNTED_ONLY).isNull())
-    # A day that has only been counted takes the reading and keeps its count.
-    days = offered.join(stored.toDF(*key, "playlist_count", "was_read"), key, "left")
-    table.upsert(days.where(~F.col("was_read").eqNullSafe(True)).drop("was_read"))
+    key = table.spec.key
+    add_readings(table, first_per(seen.select(*key, *SIGHTING_ORDER, "popularity"), key, SIGHTING_ORDER))
 
 
 def first_item_of_day(items: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 `data_dir` is a store, a landing folder, an export with one `<table>.parquet` per table, or a list
 of such folders; it is only ever read. Jobs that write also take a `store_dir`, and without one use
-a new folder under `spark.checkpoint.dir`. The `sql` folder states most results a second time, in
+a scratch folder under `spark.checkpoint.dir`. The `sql` folder states most results a second time, in
 DuckDB's SQL.
 """
 

@@ -13,7 +13,7 @@ from tracklode.sources.files import Folder, Location
 from tracklode.sources.landing import Landing
 from tracklode.sources.schemas import TableSpec, conform
 from tracklode.sources.table import Table, empty_frame, stored_tables, unused_paths
-from tracklode.sources.workspace import new_folder
+from tracklode.sources.workspace import application_folder
 
 
 class Dataset:
@@ -121,11 +121,11 @@ class Dataset:
 
 
 class Store:
-    """Writable tables in a folder. Without a folder, a new one is made on the shared storage."""
+    """Writable tables in a folder. Without a folder, they lie on the shared storage until the application ends."""
 
     def __init__(self, spark: SparkSession, folder: Folder | None = None):
         self.spark = spark
-        self.location = Location(spark, folder) if folder else new_folder(spark, "store")
+        self.location = Location(spark, folder) if folder else application_folder(spark, "store")
         self.playlists = self.table(schemas.PLAYLISTS)
         self.tracks = self.table(schemas.TRACKS)
         self.entries = self.table(schemas.PLAYLIST_TRACKS)

@@ -31,15 +31,18 @@ def new_folder(spark: SparkSession, label: str) -> Location:
     return shared_folder(spark) / f"tracklode-{label}-{uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> Location:
-    """A new folder that lasts until the enclosing `scratch_scope` ends, or else the application."""
-    if scope := _scope.get():
-        return scope / uuid4().hex
-    folder = new_folder(spark, "scratch")
+def application_folder(spark: SparkSession, label: str) -> Location:
+    """A new folder that lasts until the application ends."""
+    folder = new_folder(spark, label)
     system, path = folder.resolve()
     system.mkdirs(path)
     system.deleteOnExit(path)
-    return folder / "files"
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """A name for a folder that lasts until the enclosing `scratch_scope` ends, or else the application."""
+    return (_scope.get() or application_folder(spark, "scratch")) / uuid4().hex
 
 
 @contextmanager
