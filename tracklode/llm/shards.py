@@ -21,19 +21,13 @@ from tracklode.sources.files import Folder, Location
 _BUFFER_BYTES = 1 << 20
 
 
-def full_uri(spark: SparkSession, folder: Folder) -> str:
-    """The folder with its file system spelt out, so that it means the same to every task."""
-    system, path = Location(spark, folder).resolve()
-    return system.makeQualified(path).toString()
-
-
 def claim_folder(spark: SparkSession, folder: Folder) -> str:
     """Make the folder for a new set of files and return its URI. Raises FileExistsError if it holds any."""
     location = Location(spark, folder)
     if location.names():
         raise FileExistsError(f"{folder} is not empty")
     location.make_folder()
-    return full_uri(spark, folder)
+    return location.uri()
 
 
 def shard_name(sequence: int, suffix: str) -> str:

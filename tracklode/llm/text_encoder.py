@@ -2,14 +2,18 @@
 
 import json
 import unicodedata
-from array import array
-from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# The most words, of at most so many bytes, that one Python worker remembers.
-CACHED_WORDS = 500_000
-_CACHED_WORD_BYTES = 32
+from tracklode.llm.words import ids_by_text, split_words, stays_whole
+
+# One Python worker remembers words and their ids until they fill so many bytes.
+CACHE_BYTES = 48 << 20
+
+_IDS = pa.list_(pa.int32())
 
 # The steps of a lower-casing word-level tokenizer. They drop white space and treat a run of letters as
 # one word, letter by letter, so such a tokenizer can be applied a word at a time.
@@ -37,23 +41,10 @@ _WORD_LEVEL_STEPS = {
 }
 
 
-class _Memo(dict):
-    """The results of a function, of which the first `CACHED_WORDS` for short arguments are kept."""
-
-    def __init__(self, compute: Callable):
-        self._compute = compute
-
-    def __missing__(self, key: bytes | str) -> object:
-        value = self._compute(key)
-        if len(self) < CACHED_WORDS and len(key) <= _CACHED_WORD_BYTES:
-            self[key] = value
-        return value
-
-
 class TextEncoder:
     """Gives the ids that the tokenizer gives, without special tokens, truncation or padding.
 
-    Ids are packed as unsigned 32-bit integers. Any tokenizer works; a word-level one works faster.
+    Any tokenizer works. A word-level one works several times faster, since it is asked once per distinct word.
     """
 
     def __init__(self, definition: str):
@@ -63,8 +54,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._by_word = _is_word_level(json.loads(definition))
         self._merge = self._tokenizer.model.tokenize
-        self._words = _Memo(self._encode_word)
-        self._letters = _Memo(self._spell_letter)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._spellings: dict[str, str | None] = {}
 
     def __reduce__(self) -> tuple:
         return type(self), (self._definition,)
@@ -73,26 +64,43 @@ class TextEncoder:
     def largest_id(self) -> int:
         return max(self._tokenizer.get_vocab().values())
 
-    def encode(self, text: bytes) -> bytes:
-        if self._by_word:
-            return b"".join(map(self._words.__getitem__, text.split()))
-        return self._encode_fully(text.decode(errors="replace"))
-
-    def _encode_fully(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _encode_word(self, word: bytes) -> bytes:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, none of which may be null."""
+        if not self._by_word:
+            return pa.array([self._encode_fully(text) for text in texts.to_pylist()], _IDS)
+        words = split_words(texts)
+        distinct = words.values.dictionary_encode()
+        return ids_by_text(words, self._look_up(distinct.dictionary).take(distinct.indices))
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, from the cache as far as it has them."""
+        # The hash table is built on the smaller side, and the cache is run past it.
+        matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, pa.array([self._encode_word(word) for word in new.to_pylist()], _IDS)])
+        if self._words.nbytes + new.nbytes + ids.nbytes <= CACHE_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+    def _encode_fully(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_word(self, word: str) -> list[int]:
         """A word of plain letters goes straight to the merges, which take a fraction of the tokenizer's time."""
-        text = word.decode(errors="replace")
-        if text[-1] in ".,;:!?" and text[:-1].isalpha() and all(map(self._letters.__getitem__, text[:-1])):
-            return self._words[word[:-1]] + self._words[word[-1:]]
-        if text.isalpha() and unicodedata.is_normalized("NFC", text):
-            letters = list(map(self._letters.__getitem__, text))
-            if all(letters):
-                return array("I", [token.id for token in self._merge("".join(letters))]).tobytes()
-        return self._encode_fully(text)
-
-    def _spell_letter(self, letter: str) -> str | None:
+        word = word.lstrip(" ")
+        if word.isalpha() and word.isascii():
+            return [token.id for token in self._merge(word.lower())]
+        if word.isalpha() and unicodedata.is_normalized("NFC", word):
+            for letter in set(word).difference(self._spellings):
+                self._spellings[letter] = self._spell(letter)
+            if all(letters := list(map(self._spellings.get, word))):
+                return [token.id for token in self._merge("".join(letters))]
+        return self._encode_fully(word)
+
+    def _spell(self, letter: str) -> str | None:
         """What the tokenizer makes of a letter inside a word, or None if it would split the word there."""
         normalized = self._tokenizer.normalizer.normalize_str(f"x{letter}x")
         (word, _), *others = self._tokenizer.pre_tokenizer.pre_tokenize_str(normalized)
@@ -100,11 +108,7 @@ class TextEncoder:
 
 
 def _is_word_level(tokenizer: dict) -> bool:
-    """Whether it has the word-level steps, and special tokens in angle brackets that no such cut can touch."""
-
-    def stands_apart(token: dict) -> bool:
-        content = token["content"]
-        return content[0] + content[-1] == "<>" and not any(map(str.isspace, content)) and not token["normalized"]
-
     has_steps = all(tokenizer[name] == steps for name, steps in _WORD_LEVEL_STEPS.items())
-    return has_steps and not tokenizer["model"].get("dropout") and all(map(stands_apart, tokenizer["added_tokens"]))
+    specials_fit = all(stays_whole(token) and not token["normalized"] for token in tokenizer["added_tokens"])
+    none_is_a_word = not any(token["content"].isalpha() for token in tokenizer["added_tokens"])
+    return has_steps and specials_fit and none_is_a_word and not tokenizer["model"].get("dropout")

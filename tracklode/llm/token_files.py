@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
 
-from tracklode.llm.frames import utf8, with_offset
-from tracklode.llm.shards import claim_folder, create_shard, full_uri, open_shard, shard_name
+from tracklode.llm.frames import or_empty, with_offset
+from tracklode.llm.shards import claim_folder, create_shard, open_shard, shard_name
 from tracklode.llm.text_encoder import TextEncoder
+from tracklode.llm.words import text_steps
 from tracklode.operators.joins import spread
-from tracklode.sources.files import Folder
+from tracklode.sources.files import Folder, Location
 from tracklode.sources.workspace import materialize
 
 FILE_DOCUMENTS = 1 << 18
@@ -113,7 +114,7 @@ def write_token_files(
         end=np.array([end_id], "<u2" if max(encoder.largest_id, end_id) <= 0xFFFF else "<u4"),
         file_documents=file_documents,
     )
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_empty("text")).alias("text"))
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     files = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, from_arrow_schema(_FILES))
     with_offset(materialize(files), ["file"], "tokens", "start").write.parquet(f"{target}/_manifest")
@@ -127,7 +128,7 @@ def read_token_files(spark: SparkSession, folder: Folder, doc_ids: Collection[in
     row. A frame that fails its checksum raises `DamagedFile`.
     """
     wanted = None if doc_ids is None else np.unique(np.fromiter(doc_ids, np.int64))
-    read = partial(_read_files, folder=full_uri(spark, folder), wanted=wanted)
+    read = partial(_read_files, folder=Location(spark, folder).uri(), wanted=wanted)
     return spread(_manifest(spark, folder), "file").mapInArrow(read, from_arrow_schema(DOCUMENTS))
 
 
@@ -178,10 +179,12 @@ def _manifest(spark: SparkSession, folder: Folder) -> DataFrame:
 def _write_partition(
     batches: Iterator[pa.RecordBatch], folder: str, encoder: Broadcast, end: np.ndarray, file_documents: int
 ) -> Iterator[pa.RecordBatch]:
-    def ids_of(text: bytes) -> np.ndarray:
-        return np.concatenate([np.frombuffer(encoder.value.encode(text), np.uint32).astype(end.dtype), end])
+    def encoded() -> Iterator[tuple[int | None, np.ndarray]]:
+        for rows in (batch[step] for batch in batches for step in text_steps(batch["text"])):
+            for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.value.encode(rows["text"])):
+                yield doc_id, np.concatenate([ids.values.to_numpy().astype(end.dtype), end])
 
-    documents = ((doc_id.as_py(), ids_of(text.as_py())) for batch in batches for doc_id, text in zip(*batch.columns))
+    documents = encoded()
     for sequence, first in enumerate(documents):
         name = shard_name(sequence, ".tokens.zst")
         with create_shard(folder, name) as stream:
