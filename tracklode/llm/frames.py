@@ -53,9 +53,16 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row")).select(key.alias("key"), "row")
 
 
+def one_row_per(rows: DataFrame, key: str) -> DataFrame:
+    """Any one row for each value of a struct column. Tasks drop their repeats before the shuffle."""
+    # Structs come back from Parquet with nullable fields. With that very type, a join to them reuses this shuffle.
+    as_stored = rows.withColumn(key, F.col(key).cast(dict(rows.dtypes)[key]))
+    return top_per(as_stored, [key], [key], 1).drop("place")
+
+
 def fetch_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Give every row of `wanted` the document `row` that its `key` names. The texts are shuffled once."""
-    return wanted.join(top_per(keyed(docs), ["key"], ["key.content"], 1).drop("place"), "key")
+    return wanted.join(one_row_per(keyed(docs), "key"), "key")
 
 
 def file_order(docs: DataFrame) -> list[Column]:

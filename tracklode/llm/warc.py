@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tracklode.llm.frames import utf8
+from tracklode.llm.frames import one_row_per, utf8
 from tracklode.llm.shards import claim_folder, create_shard, open_shard, shard_name
 from tracklode.operators.joins import lookup, union_all
 from tracklode.operators.ranking import top_per
@@ -124,7 +124,7 @@ def _plan_records(pages: DataFrame, min_payload_bytes: int) -> DataFrame:
     roles = materialize(lookup(headers, originals, ["content"], "left").select("capture", copy, "original"))
 
     is_response = F.col("original").isNull() | ((F.col("original") == F.col("capture")) & (F.col("copy") == 0))
-    payloads = top_per(captures, ["capture"], ["capture.page_id"], 1).drop("place")
+    payloads = one_row_per(captures, "capture")
     return union_all(roles.where(is_response).drop("original").join(payloads, "capture"), roles.where(~is_response))
 
 
