@@ -19,6 +19,7 @@ KEY = b"test key"
 TEXTS = {
     "email": "Write to Sam.Poe7@example.org, SAM.POE7@EXAMPLE.ORG or sam.poe8@example.org.",
     "foreign email": "пишите почта@пример.рф",
+    "unspaced": "请联系sam.poe7@example.org谢谢",
     "card": "4111 1111 1111 1111 is 4111-1111-1111-1111 is 4111111111111111, not 378282246310005",
     "phone": "+1 (212) 555-0142 or 212.555.0142 or +44 20 7946 0958",
     "social security": "no. 078-05-1120",
@@ -26,6 +27,7 @@ TEXTS = {
     "iban": "DE89 3704 0044 0532 0130 00 or DE89370400440532013000",
     "names": "Dr. Mary Quillfeather met John Quillfeather and Mr Ashgrove. Mary told QUILLFEATHER about Maryland.",
     "names again": "John Ashgrove",
+    "many names": "Mr Ashgrove: " + ", ".join(GIVEN_NAMES["Latin", "male"].split()) + " and John Ashgrove",
     "russian": "Иван Тестов и Ольга Тестова",
     "greek": "Ελένη Δοκιμάκη",
     "harmless": "Version 1.2.3.4.5 of 2024-01-02 at 10:15:30, 4111111111111112, 999.1.1.1, 127.0.0.1, std::map, Mary.",
@@ -59,6 +61,7 @@ def test_spellings_of_one_address_agree_and_other_addresses_differ(replaced):
     mixed, shouted, other = re.findall(r"\S+@\w+\.\w+", replaced["email"])
     assert mixed.lower() == shouted.lower() != other and "poe" not in replaced["email"].lower()
     assert re.fullmatch(r"пишите [а-я]{5}@[а-я]{6}\.рф", replaced["foreign email"])
+    assert replaced["unspaced"] == f"请联系{mixed.lower()}谢谢"
 
 
 def test_cards_and_bank_accounts_have_valid_check_digits(replaced):
@@ -88,6 +91,11 @@ def test_names_keep_gender_family_and_coreference(replaced):
     assert shouted == family.upper() and family.istitle() and replaced["names again"] == f"{john} {other}"
 
 
+def test_a_swapped_given_name_is_never_taken_for_another_in_the_document(replaced):
+    listed = re.fullmatch(r"Mr \w+: (.*) and \w+ \w+", replaced["many names"])[1].split(", ")
+    assert sorted(listed) == sorted(GIVEN_NAMES["Latin", "male"].split())
+
+
 def test_names_keep_their_script_and_gendered_ending(replaced):
     he, _, she = re.fullmatch(r"(\w+) ([А-Я][а-я]{3})ов и (\w+) \2ова", replaced["russian"]).groups()
     assert he in GIVEN_NAMES["Cyrillic", "male"].split() and she in GIVEN_NAMES["Cyrillic", "female"].split()
@@ -105,7 +113,8 @@ def test_surrogates_follow_from_the_key(spark, replaced):
 
 @pytest.mark.parametrize("key", [KEY, KEY * 20])
 def test_the_keyed_hash_is_hmac(spark, key):
-    assert spark.range(1).select(pii.hmac_sha256(key, F.lit("é"))).first()[0] == hmac.digest(key, "é".encode(), "sha256").hex()
+    (found,) = spark.range(1).select(pii.hmac_sha256(key, F.lit("é"))).first()
+    assert found == hmac.digest(key, "é".encode(), "sha256").hex()
 
 
 def test_given_names_are_swapped_one_for_one():
@@ -136,7 +145,8 @@ def test_the_job_leaves_no_address_and_changes_nothing_else_without_running_pyth
     with pytest.warns(UserWarning, match=jobs.PII_KEY_SETTING):
         result = jobs.pseudonymous_documents(spark, typical)
     before, after = dict(query(typical, "SELECT doc_id, text FROM documents")), {n: t for n, t, *_ in result.collect()}
-    assert {n: re.sub(private, "", text) for n, text in before.items()} == {n: re.sub(private, "", t) for n, t in after.items()}
+    assert before.keys() == after.keys()
+    assert all(re.sub(private, "", before[doc_id]) == re.sub(private, "", after[doc_id]) for doc_id in before)
     left = set(re.findall(private, " ".join(before.values()))) & set(re.findall(private, " ".join(after.values())))
     assert all(value.isdigit() and not passes_luhn(value) for value in left)
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())

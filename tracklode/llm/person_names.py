@@ -1,6 +1,7 @@
 """What person names look like, in the Latin, Cyrillic and Greek scripts."""
 
 import hmac
+import re
 from collections.abc import Mapping
 
 GivenNames = Mapping[tuple[str, str], str]
@@ -30,9 +31,14 @@ SURNAME_ENDING = r"(?iu)(?<=..)(?:(?:ов|ев|ёв|ин)а?|ск(?:ий|ая)|[
 NAME_WORD = r"(?:\p{Lu}['’]|Ma?c(?=\p{Lu}))?\p{Lu}[\p{Ll}\p{M}]{1,30}+(?:-\p{Lu}[\p{Ll}\p{M}]{1,30}+)?(?![\p{L}\p{N}])"
 
 
+def any_given_name(given_names: GivenNames) -> str:
+    """The given names as the alternatives of a pattern."""
+    return "|".join(re.escape(name) for names in given_names.values() for name in names.split())
+
+
 def full_name_pattern(given_names: GivenNames) -> str:
     """Matches a title and a name, or known given names and a surname. Group 1 is the name without the title."""
-    given = "|".join(name for names in given_names.values() for name in names.split())
+    given = any_given_name(given_names)
     title = rf"(?:{TITLES}) "
     # The look-ahead spares most words the walk through all titles and names.
     opening = rf"(?<![\p{{L}}\p{{N}}])(?=\p{{L}}++\.? \p{{Lu}})(?:(?:{title}){{1,3}}+|(?=(?:{given}) (?!{title})))"

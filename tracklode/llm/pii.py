@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklode.llm.frames import or_empty
-from tracklode.llm.person_names import GIVEN_NAMES, NAME_WORD, GivenNames, full_name_pattern, given_name_swaps
+from tracklode.llm.person_names import (
+    GIVEN_NAMES,
+    NAME_WORD,
+    GivenNames,
+    any_given_name,
+    full_name_pattern,
+    given_name_swaps,
+)
 from tracklode.llm.pii_kinds import GIVEN_NAME, KINDS, SHAPED, SURNAME, Kind, first_of
 from tracklode.operators.joins import lookup, new_keys, union_all
 from tracklode.operators.ranking import with_unique_number
@@ -37,6 +44,7 @@ def replace_pii(docs: DataFrame, key: bytes, given_names: GivenNames = GIVEN_NAM
     Texts without findings, null and empty ones among them, come back unchanged and are never shuffled.
     Rows are rewritten one by one, whatever their ids, and all other columns are passed on. `docs` is read
     twice. Values derived from the key appear in query plans, so guard the event logs as you do the key.
+    Real values lie in scratch files until the enclosing `scratch_scope`, or else the application, ends.
     """
     full_name = full_name_pattern(given_names)
     swaps = given_name_swaps(given_names, key)
@@ -45,17 +53,11 @@ def replace_pii(docs: DataFrame, key: bytes, given_names: GivenNames = GIVEN_NAM
     # Every shape has one of these characters and every name a capital after a space, which are quick to look for.
     suspect = (text.rlike("[0-9@:]") & text.rlike(_SHAPES)) | (text.rlike(r" \p{Lu}") & text.rlike(full_name))
     suspects = packed.where(suspect).withColumn("names", _names(text, full_name))
-    suspects = with_unique_number(suspects, "number").withColumn("pattern", _mention_pattern(F.col("names")))
+    suspects = with_unique_number(suspects, "number").withColumn("pattern", _mention_pattern(given_names))
 
     mentions = materialize(_mentions(suspects, swaps))
     surrogates = assign_surrogates(mentions.where(F.col("value").isNotNull()).select(_ENTITY).distinct(), key, swaps)
-    written = _by_kind(KINDS, lambda kind: kind.write(F.col("mention"), F.col("surrogate")))
-    replaced = F.col("surrogate").isNotNull()
-    edit = F.struct("place", F.when(replaced, F.col("kind")).alias("kind"), F.when(replaced, written).alias("surrogate"))
-    edits = lookup(mentions, surrogates, _ENTITY, "left").select("number", edit.withField("mention", F.col("mention")))
-    edits = edits.toDF("number", "edit").groupBy("number").agg(F.sort_array(F.collect_list("edit")).alias("edits"))
-
-    rewritten = suspects.join(edits, "number", "left").select(
+    rewritten = suspects.join(_edits(mentions, surrogates), "number", "left").select(
         row.withField("text", _rewrite(text)).withField("pii", _findings()).alias("row")
     )
     nothing = F.array().cast(rewritten.select("row.pii").schema[0].dataType)
@@ -111,10 +113,14 @@ def _names(text: Column, full_name: str) -> Column:
     return F.sort_array(F.array_distinct(spellings), asc=False)
 
 
-def _mention_pattern(names: Column) -> Column:
-    """Matches all that is to be replaced in one document: the shapes, and its own names as whole words."""
-    listed = F.concat(F.lit(r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    return F.concat(F.lit(_SHAPES), F.when(F.size(names) > 0, listed).otherwise(""))
+def _mention_pattern(given_names: GivenNames) -> Column:
+    """Matches all that is to be replaced in one document: the shapes, and its own `names` as whole words.
+
+    Where there are any, all known given names go too, or a swapped one could be taken for one that stayed.
+    """
+    words = F.concat_ws("|", "names", F.lit(any_given_name(given_names)))
+    as_whole_words = F.concat(F.lit(r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?:"), words, F.lit(r")(?![\p{L}\p{N}])"))
+    return F.concat(F.lit(_SHAPES), F.when(F.size("names") > 0, as_whole_words).otherwise(""))
 
 
 def _mentions(suspects: DataFrame, given_names: Iterable[str]) -> DataFrame:
@@ -127,6 +133,14 @@ def _mentions(suspects: DataFrame, given_names: Iterable[str]) -> DataFrame:
     return mentions.withColumn("value", _by_kind(KINDS, lambda kind: kind.identify(mention)))
 
 
+def _edits(mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
+    """Each document's `edits` in order. An edit's `surrogate` is null if its `mention` failed a check and stays."""
+    written = _by_kind(KINDS, lambda kind: kind.write(F.col("mention"), F.col("surrogate")))
+    edit = F.struct("place", "kind", "mention", F.when(F.col("surrogate").isNotNull(), written).alias("surrogate"))
+    edits = lookup(mentions, surrogates, _ENTITY, "left").select("number", edit.alias("edit"))
+    return edits.groupBy("number").agg(F.sort_array(F.collect_list("edit")).alias("edits"))
+
+
 def _rewrite(text: Column) -> Column:
     """The stretches between a document's mentions, with the `edits` in between."""
 

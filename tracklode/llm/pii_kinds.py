@@ -23,13 +23,12 @@ STAND_INS = (
     (r"\p{IsArabic}", "ابتجحدرزسعفقكلمنهوي"),
     (r"\p{IsHebrew}", "אבגדהוזחטילמנסעקרשת"),
     (r"\p{IsDevanagari}", "कगचजतदनपबमयरलवसह"),
-    (r"\p{IsHiragana}", "あかさたなはまやらいきしちにみり"),
-    (r"\p{IsKatakana}", "アカサタナハマヤライキシチニミリ"),
-    (r"\p{IsHangul}", "가나다라마바사아자하민서준지현우"),
-    (r"\p{IsHan}", "王李张刘陈杨黄赵周吴山田中林明华"),
+    (r"\p{IsArmenian}", "աբգդեզիլկհմնոպսվտր"),
     (r"\p{L}", "bcdfghjklmnprstvwz"),
 )
 
+# Letters of the scripts that put spaces between words. In the others, an address would swallow its sentence.
+_LETTER = r"[\p{L}&&[A-\u097F\u1E00-\u1FFF]]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"[0-9A-Fa-f]{1,4}+"
 # Calling codes of one and two digits; all others have three.
@@ -204,7 +203,7 @@ def _write_surname(mention: Column, stem: Column) -> Column:
 SHAPED = (
     Kind(
         "email",
-        r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+",
+        rf"[\w{_LETTER}][\w.%+\-{_LETTER}]{{0,63}}+@(?:[\d\-{_LETTER}]{{1,63}}+\.){{1,8}}{_LETTER}{{2,24}}+",
         F.lower,
         _invent_email,
         _in_case_of,
