@@ -40,8 +40,8 @@ def test_weak_parts_are_reported_only_with_a_complement_in_scope(spark):
         "Server=db.example.org;Uid=sam;Pwd=x1": [("endpoint", "db.example.org"), ("user", "sam"), ("passphrase", "x1")],
         "[one]\nuser=sam\n[two]\npwd=x1": [],
         "user=sam pwd=${FROM_VAULT}": [],
-        "mysql://sam:pw@db.example.org:33/x": [("user", "sam"), ("passphrase", "pw"), ("endpoint", "db.example.org:33")],
-        f"https://api.example.org token={HEX}": [("endpoint", "api.example.org"), ("assign", f"token={HEX}"), ("hex", HEX)],
+        "mysql://sam:pw@db.example:33/x": [("user", "sam"), ("passphrase", "pw"), ("endpoint", "db.example:33")],
+        f"https://api.example token={HEX}": [("endpoint", "api.example"), ("assign", f"token={HEX}"), ("hex", HEX)],
         f"https://www.example.org/{OPAQUE}": [],
     }
     assert scan(spark, list(expected)) == list(expected.values())
@@ -57,9 +57,11 @@ def test_the_interval_join_equals_comparing_all_parts(spark):
         between = text[min(a.end(2), b.end(2)) : max(a.start(2), b.start(2))]
         return (a[1] == "pwd") != (b[1] == "pwd") and len(between) <= reach and not re.search(r"\n *\n", between)
 
-    parts = [list(re.finditer(r"(\w+)=(\w+)", text)) for text in texts]
-    expected = [[(kinds[a[1]], a[2]) for a in own if any(linked(text, a, b) for b in own)] for text, own in zip(texts, parts)]
-    assert scan(spark, texts, reach) == expected
+    def reported(text: str) -> list[tuple[str, str]]:
+        parts = list(re.finditer(r"(\w+)=(\w+)", text))
+        return [(kinds[a[1]], a[2]) for a in parts if any(linked(text, a, b) for b in parts)]
+
+    assert scan(spark, texts, reach) == list(map(reported, texts))
 
 
 def test_a_scope_packed_with_parts_is_not_paired_out(spark):

@@ -64,9 +64,12 @@ class PrefixHashes:
 
     def compare(self, other: "PrefixHashes") -> tuple[str, int, int, float]:
         """The other's fingerprint, the common prefix, the common suffix beyond that, and the share they cover."""
+
+        def ends_differ(length: int) -> bool:
+            return not self.span_equals(self.length - length, other, other.length - length, length)
+
         prefix = self.extension(0, other, 0)
-        lengths = range(1, min(self.length, other.length) - prefix + 1)
-        suffix = bisect_left(lengths, True, key=lambda n: not self.span_equals(self.length - n, other, other.length - n, n))
+        suffix = bisect_left(range(1, min(self.length, other.length) - prefix + 1), True, key=ends_differ)
         longer = max(self.length, other.length)
         return other.fingerprint(), prefix, suffix, (prefix + suffix) / longer if longer else 1.0
 

@@ -123,7 +123,8 @@ def _forests(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[p
             for a, b in _near_pairs(left, right, same, max_distance):
                 root = _unite(root, a, b if same else b + len(left))
             linked = np.flatnonzero(root != np.arange(len(codes)))
-            yield pa.record_batch({"turned": np.full(len(linked), turned), "a": codes[linked], "b": codes[root[linked]]})
+            ends = {"a": codes[linked], "b": codes[root[linked]]}
+            yield pa.record_batch({"turned": np.full(len(linked), turned), **ends})
 
 
 def _hierarchy(codes: np.ndarray, capacity: int) -> list[_Level]:

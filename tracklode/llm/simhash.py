@@ -83,4 +83,5 @@ def _components(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _leaders(members: DataFrame) -> DataFrame:
-    return members.groupBy("component").agg(F.min("first")["key"].alias("leader"), F.sum("rows").alias("component_size"))
+    leader = F.min("first")["key"].alias("leader")
+    return members.groupBy("component").agg(leader, F.sum("rows").alias("component_size"))

@@ -103,7 +103,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     asked_for = lookup(offered, revisits.select("link").distinct(), ["link"], "left_semi")
     originals = top_per(asked_for, ["link"], [F.desc("page_id"), "record_id"], 1)
     content = originals.select("link", "payload_bytes", "payload", F.col("page_id").alias("refers_to"))
-    return union_all(responses, lookup(revisits.drop("payload_bytes", "payload"), content, ["link"], "left").drop("link"))
+    resolved = lookup(revisits.drop("payload_bytes", "payload"), content, ["link"], "left")
+    return union_all(responses, resolved.drop("link"))
 
 
 def _content(payload: Column) -> Column:
@@ -157,7 +158,8 @@ def _target_uri(url: str | None) -> str:
 
 
 def _record(fields: dict[str, object], block: bytes) -> bytes:
-    fields = fields | {"WARC-Block-Digest": f"sha1:{_base32(hashlib.sha1(block).digest())}", "Content-Length": len(block)}
+    digest = _base32(hashlib.sha1(block).digest())
+    fields = fields | {"WARC-Block-Digest": f"sha1:{digest}", "Content-Length": len(block)}
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n", _GZIP_LEVEL, mtime=0)
 
