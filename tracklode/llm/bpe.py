@@ -2,7 +2,8 @@
 
 A corpus repeats its words, so the merges run once per distinct word and joins do the rest. The
 commonest words, which are also the keys that would skew a shuffle, are joined by a broadcast of
-bounded size. Only the occurrences of all other words are shuffled to meet their ids.
+bounded size. The occurrences of all other words are shuffled to meet their ids, and then fill the gaps
+in their document's outline, which lists its common words by number in a third of the text's size.
 
 The broadcast joins, of words to ids and of ids to pieces, run on whole Arrow columns within each task.
 A document stays one row throughout, where a row per token would cost more than all the other work.
@@ -18,12 +19,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tracklode.llm.frames import dropping_shuffle_files, or_empty
+from tracklode.llm.frames import dropping_shuffle_files, or_empty, prefer_small_batches
 from tracklode.llm.words import ids_by_text, split_words, stays_whole, steps, text_steps
 from tracklode.operators.joins import lookup
 from tracklode.sources.workspace import LoopState
@@ -64,8 +66,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
 
     Truncation and padding are off. Null and empty texts have no ids. Null and repeated `doc_id`s are
     fine, and all other columns are passed on. `common_words` bounds the broadcast and changes no result.
-    The texts are read three times and shuffled once.
+    The texts are read three times and never shuffled.
     """
+    prefer_small_batches(docs.sparkSession)
     text = F.make_valid_utf8(or_empty("text"))
     texts = docs.select(
         F.struct("doc_id", F.xxhash64(text).alias("content")).alias("key"),
@@ -76,18 +79,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
         # Holds the word table, and then in its place the ids of each document's rare words.
         stored = LoopState(word_table(texts, vocabulary))
         is_common = _commonest(stored.rows, common_words)
-        common = docs.sparkSession.sparkContext.broadcast(stored.rows.where(is_common).toArrow().combine_chunks())
+        by_count = stored.rows.where(is_common).toArrow().sort_by([("count", "descending")])
+        common = docs.sparkSession.sparkContext.broadcast(by_count.drop_columns("count").combine_chunks())
         occurrences = f"key {dict(texts.dtypes)['key']}, position bigint, word string"
         rare = texts.select("key", "text").mapInArrow(partial(_rare_words, common=common), occurrences)
         found = lookup(rare, stored.rows.where(~is_common), ["word"])
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         stored.advance(found.groupBy("key").agg(in_order.alias("rare")))
 
-    def ids(texts: pa.Array, rare: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_join_ids(texts[step], rare[step], common.value) for step in text_steps(texts)])
+    def outline(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_outlines(texts[step], common.value) for step in text_steps(texts)])
 
-    row = F.col("row").withField("ids", F.arrow_udf(ids, "array<int>")("text", "rare"))
-    return lookup(texts, stored.rows, ["key"], "left").select(row.alias("row")).select("row.*")
+    def ids(outlines: pa.Array, rare: pa.Array) -> pa.Array:
+        return _join_ids(outlines, rare, common.value)
+
+    outlines = texts.select("key", "row", F.arrow_udf(outline, "binary")("text").alias("outline"))
+    row = F.col("row").withField("ids", F.arrow_udf(ids, "array<int>")("outline", "rare"))
+    return lookup(outlines, stored.rows, ["key"], "left").select(row.alias("row")).select("row.*")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -96,6 +104,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null or no ids give an empty text. Null and unknown ids are skipped, and bytes that are not UTF-8
     become U+FFFD. All other columns are passed on.
     """
+    prefer_small_batches(encoded.sparkSession)
     pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces)
 
     def texts(ids: pa.Array) -> pa.Array:
@@ -167,12 +176,26 @@ def _rare_words(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterato
             yield pa.record_batch(list(found), names=["key", "position", "word"])
 
 
-def _join_ids(texts: pa.Array, rare: pa.ListArray, common: pa.Table) -> pa.ListArray:
+def _outlines(texts: pa.Array, common: pa.Table) -> pa.BinaryArray:
+    """For each word of each text its place among the common ones, from 1, or else 0.
+
+    Most numbers are small, so they compress well with their bytes in order of significance.
+    """
+    words, compressor = split_words(texts), zstandard.ZstdCompressor(level=1)
+    numbers = pc.index_in(words.values, common["word"]).fill_null(-1).to_numpy() + 1
+    by_text = np.split(numbers.astype("<u4").view(np.uint8).reshape(-1, 4), words.offsets.to_numpy()[1:-1])
+    return pa.array([compressor.compress(digits.T.tobytes()) for digits in by_text], pa.binary())
+
+
+def _join_ids(outlines: pa.BinaryArray, rare: pa.ListArray, common: pa.Table) -> pa.ListArray:
     """Each text's ids: those of its common words, and at every other position the next of its `rare` ones."""
-    words, rare = split_words(texts), rare.flatten()
-    matches = pc.index_in(words.values, common["word"]).fill_null(-1).to_numpy().copy()
+    unpacked = map(zstandard.ZstdDecompressor().decompress, outlines.to_pylist())
+    by_text = [np.frombuffer(digits, np.uint8).reshape(4, -1).T for digits in unpacked]
+    matches = np.ascontiguousarray(np.concatenate(by_text)).view("<i4").ravel() - 1
+    rare = rare.flatten()
     matches[matches < 0] = len(common) + np.arange(len(rare))
-    return ids_by_text(words, pa.concat_arrays([*common["ids"].cast(rare.type).chunks, rare]).take(matches))
+    by_word = pa.concat_arrays([*common["ids"].cast(rare.type).chunks, rare]).take(matches)
+    return ids_by_text(np.cumsum([0, *map(len, by_text)]), by_word)
 
 
 def _join_pieces(ids: pa.ListArray, table: pa.Table) -> pa.StringArray:

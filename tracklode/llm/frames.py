@@ -18,6 +18,7 @@ from tracklode.sources.workspace import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -41,6 +42,12 @@ def per_row(compute: Callable, result_type: str, *columns: Column) -> Column:
     return F.arrow_udf(apply, spark_type)(*columns)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, hand Python 4 MB at a time: tokens take several times their text's room."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Each document packed into a struct `row`, with a small `key` that only identical rows share.
 

@@ -70,7 +70,7 @@ class TextEncoder:
             return pa.array([self._encode_fully(text) for text in texts.to_pylist()], _IDS)
         words = split_words(texts)
         distinct = words.values.dictionary_encode()
-        return ids_by_text(words, self._look_up(distinct.dictionary).take(distinct.indices))
+        return ids_by_text(words.offsets, self._look_up(distinct.dictionary).take(distinct.indices))
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, from the cache as far as it has them."""

@@ -12,7 +12,8 @@ _STEP_BYTES = 4 << 20
 
 def steps(sizes: pa.Array, step: int) -> list[slice]:
     """Runs of rows whose sizes add up to about one step each."""
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy(), dtype=np.int64) // step)) + 1
+    sizes = sizes.to_numpy()
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes) // step)) + 1
     return [slice(start, end) for start, end in pairwise([0, *starts.tolist(), len(sizes)])]
 
 
@@ -60,6 +61,6 @@ def stays_whole(added_token: dict) -> bool:
     return not needs_neighbours and len(split_words(pa.array([content])).values) == 1
 
 
-def ids_by_text(words: pa.ListArray, ids_by_word: pa.ListArray) -> pa.ListArray:
-    """Each text's ids, given one list of ids for each of its words in turn."""
-    return pa.ListArray.from_arrays(ids_by_word.offsets.take(words.offsets), ids_by_word.values)
+def ids_by_text(borders: np.ndarray | pa.Array, ids_by_word: pa.ListArray) -> pa.ListArray:
+    """Each text's ids, given those of all words and the places among the words where texts begin and end."""
+    return pa.ListArray.from_arrays(ids_by_word.offsets.take(borders), ids_by_word.values)
