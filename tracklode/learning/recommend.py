@@ -46,8 +46,8 @@ def suggest_tracks(held: DataFrame, count: int = 10) -> DataFrame:
     chart, look_alikes, kindred = run_together(
         held.sparkSession,
         lambda: materialize(number_rows(common, [F.desc("holders"), "track_id"], "rank")),
-        lambda: _circle_votes(held, LOOK_ALIKES),
-        lambda: _circle_votes(held, SHARED_TASTE),
+        lambda: circle_votes(held, LOOK_ALIKES),
+        lambda: circle_votes(held, SHARED_TASTE),
     )
     votes = (
         union_all(look_alikes, kindred, _chart_toppers(held, chart, count))
@@ -74,7 +74,7 @@ def suggest_with_holdout(entries: DataFrame, count: int = 10) -> DataFrame:
     return checked.select(*suggestions.columns, "is_hidden")
 
 
-def _circle_votes(held: DataFrame, kind: Circles) -> DataFrame:
+def circle_votes(held: DataFrame, kind: Circles) -> DataFrame:
     """Votes for the tracks that are typical of a playlist's circles.
 
     A circle has at most `one_in` times as many typical tracks as its mean playlist, so the votes grow in

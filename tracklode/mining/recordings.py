@@ -14,6 +14,9 @@ from tracklode.sources.workspace import materialize
 
 _CLEAN_NAMES = ["track_name_clean", "artist_name_clean"]
 
+# A spelling that is at least so many times rarer than another may be a slip even if several titles have it.
+_TITLES_PER_SLIP = 100
+
 
 def _is_real_artist(clean: Column) -> Column:
     return ~clean.isin("", UNKNOWN.lower())
@@ -119,16 +122,17 @@ def _slip_edges(spelled: DataFrame, min_score: float) -> DataFrame:
     """Edges from a track `a` whose title misspells one word to a track `b` of the artist with that word right.
 
     Words that share a deletion key are candidates. Their `score` starts from the look of the slip. It rises
-    if the tracks are equally long, and falls if they are far apart. It rises if other titles use only one of
+    if the tracks are equally long, and falls if they are far apart. It rises if other titles keep to one of
     the spellings, and falls if they use both, which makes them two words. Each title is linked to its best
-    match only, so no title can bridge two songs.
+    match only, so a misspelling cannot bridge two songs.
     """
     variants = materialize(_word_variants(spelled))
     met = tiled_join(variants.toDF("slip", "a"), variants.toDF("slip", "b"), ["slip"])
     a, b = F.col("a"), F.col("b")
     gap = F.abs(a["duration_ms"].cast("long") - b["duration_ms"])
     by_length = F.when(gap <= 2_000, 0.25).when(gap > 10_000, -0.25).otherwise(0)
-    by_use = F.when(a["titles"] > 1, -0.5).when(b["titles"] > 1, 0.25).otherwise(0)
+    both_are_words = (a["titles"] > 1) & (a["titles"] * _TITLES_PER_SLIP > b["titles"])
+    by_use = F.when(both_are_words, -0.5).when(b["titles"] > 1, 0.25).otherwise(0)
     evidence = F.round(slip_likelihood(a["word"], b["word"]) + by_length + by_use, 3)
     scored = met.where((a < b) & (a["word"] != b["word"])).select(a["track_id"], b["track_id"], evidence)
     links = scored.toDF("a", "b", "score").where(F.col("score") >= min_score)
