@@ -11,6 +11,7 @@ import pytest
 from tests.compare import assert_rows, query, rows
 from tests.llm.corpus import documents
 from tracklode.llm import jobs, warc
+from tracklode.llm.__main__ import main
 
 PAGE = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 LOOKS_LIKE_A_RECORD = "<p>é</p>\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
@@ -114,3 +115,9 @@ def test_the_job_lists_every_page(spark, typical):
     expected = [(n, len(html), digest(html), None if n == last else last) for n, html, last in pages]
     listed = jobs.archive_pages(spark, typical).select("page_id", "payload_bytes", "payload_digest", "refers_to")
     assert_rows(listed, expected)
+
+
+def test_the_command_line_keeps_the_archives_and_their_listing(spark, data_root, tmp_path):
+    files, output = tmp_path / "files", str(tmp_path / "listing")
+    main(["archive_pages", "--data", str(data_root / "sf0.001"), "--files", str(files), "--output", output])
+    assert warc.read_archives(spark, files).count() == spark.read.parquet(output).count() > 0

@@ -14,7 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklode.llm import bpe, credentials, curriculum, pii, quality_classifier, quality_rules, simhash, token_files, warc
+from tracklode.llm import (
+    bpe,
+    credentials,
+    curriculum,
+    fingerprints,
+    pii,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    token_files,
+    warc,
+)
 from tracklode.sources.files import Folder
 from tracklode.sources.workspace import scratch_folder
 
@@ -75,7 +86,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: Folder, tokenizer_dir: str | N
 
 def quality_scores(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out from learning."""
-    scores = quality_classifier.score_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    docs = read_table(spark, data_dir, "documents")
+    scores = quality_classifier.score_quality(docs, training_labels(spark, data_dir))
     predicted = (F.col("score") >= quality_classifier.THRESHOLD).cast("int")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
@@ -114,9 +126,16 @@ def source_mix(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Each document's polynomial hash, which equal texts share."""
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", fingerprints.fingerprint("text").alias("fingerprint"))
+
+
 def rule_verdicts(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each document's rule statistics, its anomaly, and whether it is kept."""
-    verdicts = quality_rules.apply_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    docs = read_table(spark, data_dir, "documents")
+    verdicts = quality_rules.apply_rules(docs, read_table(spark, data_dir, "labels"))
     statistics = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return verdicts.select("doc_id", *statistics, "base_failed", "kept", "anomaly", "threshold")
 
