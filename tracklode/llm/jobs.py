@@ -7,10 +7,8 @@ as the application. Tokenizer files are looked for in `tokenizer_dir`, or else i
 
 import os
 import warnings
-import zlib
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,15 +105,8 @@ def export_tokens(
     folder = output_dir or scratch_folder(spark)
     docs = read_table(spark, data_dir, "documents")
     token_files.write_token_files(docs, folder, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-
-    def checksums(documents: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in documents], pa.int64())
-
-    return token_files.read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(checksums, "bigint")("ids").alias("ids_crc32"),
+    return token_files.read_token_files(spark, folder, packed=True).select(
+        "doc_id", "start", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 

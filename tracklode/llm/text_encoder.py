@@ -68,6 +68,8 @@ class TextEncoder:
         """The ids of each text, none of which may be null."""
         if not self._by_word:
             return pa.array([self._encode_fully(text) for text in texts.to_pylist()], _IDS)
+        # The cache is copied as it grows, and the allocator would hold on to all its earlier sizes.
+        pa.default_memory_pool().release_unused()
         words = split_words(texts)
         distinct = words.values.dictionary_encode()
         return ids_by_text(words.offsets, self._look_up(distinct.dictionary).take(distinct.indices))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
 
-from tracklode.llm.frames import or_empty, with_offset
+from tracklode.llm.frames import or_empty, prefer_small_batches, with_offset
 from tracklode.llm.shards import claim_folder, create_shard, open_shard, shard_name
 from tracklode.llm.text_encoder import TextEncoder
 from tracklode.llm.words import text_steps
@@ -35,7 +35,6 @@ from tracklode.sources.workspace import materialize
 
 FILE_DOCUMENTS = 1 << 18
 
-DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.list_(pa.int32())})
 _FILES = pa.schema(
     {"file": pa.string(), "first_id": pa.int64(), "last_id": pa.int64(), "documents": pa.int64(), "tokens": pa.int64()}
 )
@@ -105,6 +104,7 @@ def write_token_files(
     Returns the manifest: each `file` with `first_id`, `last_id`, `documents`, `tokens` and `start`.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     encoder = TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     target = claim_folder(spark, folder)
     write = partial(
@@ -121,15 +121,33 @@ def write_token_files(
     return _manifest(spark, target)
 
 
-def read_token_files(spark: SparkSession, folder: Folder, doc_ids: Collection[int] | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: Folder, doc_ids: Collection[int] | None = None, packed: bool = False
+) -> DataFrame:
     """`doc_id`, `ids` and `start`, the number of ids of all earlier documents, for all documents or those given.
 
-    Only the files and frames of the documents asked for are read, and ids that are not stored give no
-    row. A frame that fails its checksum raises `DamagedFile`.
+    The ids are an array, or if `packed` the bytes of little-endian unsigned 32-bit integers. Only the
+    files and frames of the documents asked for are read, and ids that are not stored give no row.
+    A frame that fails its checksum raises `DamagedFile`.
     """
     wanted = None if doc_ids is None else np.unique(np.fromiter(doc_ids, np.int64))
-    read = partial(_read_files, folder=Location(spark, folder).uri(), wanted=wanted)
-    return spread(_manifest(spark, folder), "file").mapInArrow(read, from_arrow_schema(DOCUMENTS))
+    ids_type = pa.binary() if packed else pa.list_(pa.int32())
+    schema = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": ids_type})
+    source = Location(spark, folder).uri()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, tokens = [], 0
+        for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for doc_id, start, ids in _read_file(source, entry, wanted):
+                ids_value = ids.astype("<u4").tobytes() if packed else ids.astype(np.int32)
+                rows.append({"doc_id": doc_id, "start": start, "ids": ids_value})
+                tokens += len(ids)
+                if tokens >= _BATCH_TOKENS:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, tokens = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return spread(_manifest(spark, folder), "file").mapInArrow(read, from_arrow_schema(schema))
 
 
 def write_frames(stream: pa.NativeFile, documents: Iterable[tuple[int | None, np.ndarray]]) -> dict:
@@ -192,19 +210,8 @@ def _write_partition(
         yield pa.RecordBatch.from_pylist([summary | {"file": name}], _FILES)
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], folder: str, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    rows, tokens = [], 0
-    for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-        for row in _read_file(folder, entry, wanted):
-            rows.append(row)
-            tokens += len(row["ids"])
-            if tokens >= _BATCH_TOKENS:
-                yield pa.RecordBatch.from_pylist(rows, DOCUMENTS)
-                rows, tokens = [], 0
-    yield pa.RecordBatch.from_pylist(rows, DOCUMENTS)
-
-
-def _read_file(folder: str, entry: dict, wanted: np.ndarray | None) -> Iterator[dict]:
+def _read_file(folder: str, entry: dict, wanted: np.ndarray | None) -> Iterator[tuple]:
+    """The id, start and ids of the wanted documents of one `entry` of the manifest."""
     if wanted is not None:
         if entry["first_id"] is None:
             return
@@ -215,4 +222,4 @@ def _read_file(folder: str, entry: dict, wanted: np.ndarray | None) -> Iterator[
         tokens = TokenFile(file)
         for place, (doc_id, start) in enumerate(zip(tokens.doc_ids, tokens.starts)):
             if wanted is None or doc_id in wanted:
-                yield {"doc_id": doc_id, "start": entry["start"] + start, "ids": tokens.ids(place).astype(np.int32)}
+                yield doc_id, entry["start"] + start, tokens.ids(place)
