@@ -30,7 +30,7 @@ def test_ids_equal_the_library_however_few_words_are_broadcast(spark, vocabulary
     chance = random.Random(common_words)
     docs = odd_documents() + [(n, "".join(chance.choices(FRAGMENTS, k=12)), "a") for n in range(100, 1100)]
     expected = [(n, source, *CLASHING, tokenizer.encode(text or "").ids) for n, text, source in docs]
-    assert_rows(bpe.encode(documents(spark, docs), vocabulary, common_words), expected)
+    assert_rows(bpe.encode(documents(spark, docs), vocabulary, common_words=common_words), expected)
 
 
 def test_words_are_cut_only_where_the_tokenizer_cuts_for_every_character(tokenizer):

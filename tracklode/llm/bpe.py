@@ -61,12 +61,16 @@ class Vocabulary:
         return cls(definition, pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": pieces}))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False, common_words: int = COMMON_WORDS
+) -> DataFrame:
     """Every input row with `ids` in place of `text`, as the tokenizer gives them without adding special tokens.
 
     Truncation and padding are off. Null and empty texts have no ids. Null and repeated `doc_id`s are
     fine, and all other columns are passed on. `common_words` bounds the broadcast and changes no result.
     The texts are read three times and never shuffled.
+
+    With `round_trip`, the result also has the `text` that `decode` gives, without a second Python worker per task.
     """
     prefer_small_batches(docs.sparkSession)
     text = F.make_valid_utf8(or_empty("text"))
@@ -76,26 +80,34 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
         text.alias("text"),
     )
     with dropping_shuffle_files(docs.sparkSession):
-        # Holds the word table, and then in its place the ids of each document's rare words.
+        # Holds in turn the word table, the ids of all rare occurrences, and those by document.
         stored = LoopState(word_table(texts, vocabulary))
         is_common = _commonest(stored.rows, common_words)
         by_count = stored.rows.where(is_common).toArrow().sort_by([("count", "descending")])
         common = docs.sparkSession.sparkContext.broadcast(by_count.drop_columns("count").combine_chunks())
         occurrences = f"key {dict(texts.dtypes)['key']}, position bigint, word string"
         rare = texts.select("key", "text").mapInArrow(partial(_rare_words, common=common), occurrences)
-        found = lookup(rare, stored.rows.where(~is_common), ["word"])
+        stored.advance(lookup(rare, stored.rows.where(~is_common), ["word"]).select("key", "position", "ids"))
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        stored.advance(found.groupBy("key").agg(in_order.alias("rare")))
+        stored.advance(stored.rows.groupBy("key").agg(in_order.alias("rare")))
+    pieces = docs.sparkSession.sparkContext.broadcast(vocabulary.pieces)
 
     def outline(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_outlines(texts[step], common.value) for step in text_steps(texts)])
 
-    def ids(outlines: pa.Array, rare: pa.Array) -> pa.Array:
-        return _join_ids(outlines, rare, common.value)
+    def complete(outlines: pa.Array, rare: pa.Array) -> pa.Array:
+        ids = _join_ids(outlines, rare, common.value)
+        decoded = _join_pieces(ids, pieces.value) if round_trip else pa.nulls(len(ids), pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "text"])
 
     outlines = texts.select("key", "row", F.arrow_udf(outline, "binary")("text").alias("outline"))
-    row = F.col("row").withField("ids", F.arrow_udf(ids, "array<int>")("outline", "rare"))
-    return lookup(outlines, stored.rows, ["key"], "left").select(row.alias("row")).select("row.*")
+    # The rare words grow with the corpus, so they are never broadcast.
+    joined = lookup(outlines, stored.rows.hint("merge"), ["key"], "left")
+    completed = joined.withColumn("new", F.arrow_udf(complete, "ids array<int>, text string")("outline", "rare"))
+    row = F.col("row").withField("ids", F.col("new.ids"))
+    if round_trip:
+        row = row.withField("text", F.col("new.text"))
+    return completed.select(row.alias("row")).select("row.*")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -108,8 +120,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces)
 
     def texts(ids: pa.Array) -> pa.Array:
-        runs = steps(pc.list_value_length(ids), _STEP_IDS)
-        return pa.concat_arrays([_join_pieces(ids[run], pieces.value) for run in runs])
+        return _join_pieces(ids, pieces.value)
 
     return encoded.withColumn("text", F.arrow_udf(texts, "string")(F.coalesce("ids", F.array())))
 
@@ -199,6 +210,10 @@ def _join_ids(outlines: pa.BinaryArray, rare: pa.ListArray, common: pa.Table) ->
 
 
 def _join_pieces(ids: pa.ListArray, table: pa.Table) -> pa.StringArray:
-    pieces = table["piece"].combine_chunks().take(pc.index_in(ids.flatten(), table["id"])).fill_null(b"")
-    by_text = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), pieces)
-    return pa.array([text.decode(errors="replace") for text in pc.binary_join(by_text, b"").to_pylist()], pa.string())
+    """Each list's text: a hash join of its ids to the table's `id`, with the `piece`s then strung together."""
+    texts, pieces = [], table["piece"].combine_chunks()
+    for run in (ids[step] for step in steps(pc.list_value_length(ids), _STEP_IDS)):
+        joined = pieces.take(pc.index_in(run.flatten(), table["id"])).fill_null(b"")
+        by_text = pa.ListArray.from_arrays(pc.subtract(run.offsets, run.offsets[0]), joined)
+        texts += [text.decode(errors="replace") for text in pc.binary_join(by_text, b"").to_pylist()]
+    return pa.array(texts, pa.string())

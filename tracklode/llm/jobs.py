@@ -76,10 +76,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: Folder) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: Folder, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; gives its number of tokens and digests of the ids and the decoded text."""
     vocabulary = bpe.Vocabulary.load(tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    summed_up = encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2(listed, 256)})
-    return bpe.decode(summed_up, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("ids", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.encode(docs, vocabulary, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: Folder) -> DataFrame:

@@ -1,5 +1,6 @@
 """Cutting Arrow columns of texts into words for a tokenizer, and putting the words' ids together again."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,14 +11,16 @@ import pyarrow.compute as pc
 _STEP_BYTES = 4 << 20
 
 
-def steps(sizes: pa.Array, step: int) -> list[slice]:
-    """Runs of rows whose sizes add up to about one step each."""
+def steps(sizes: pa.Array, step: int) -> Iterator[slice]:
+    """Runs of rows whose sizes add up to about one step each. Memory that a step frees goes back to the system."""
     sizes = sizes.to_numpy()
     starts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes) // step)) + 1
-    return [slice(start, end) for start, end in pairwise([0, *starts.tolist(), len(sizes)])]
+    for start, end in pairwise([0, *starts.tolist(), len(sizes)]):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()
 
 
-def text_steps(texts: pa.Array) -> list[slice]:
+def text_steps(texts: pa.Array) -> Iterator[slice]:
     return steps(pc.binary_length(texts), _STEP_BYTES)
 
 
