@@ -51,7 +51,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """
     vocabulary = bpe.Vocabulary.load(jobs.tokenizer_path(jobs.BYTE_TOKENIZER))
     placed = docs.select("doc_id", "source", *file_order(docs), "text", F.xxhash64(or_empty("text")).alias("content"))
-    decoded = bpe.decode(bpe.encode(placed, vocabulary), vocabulary)
+    decoded = bpe.encode(placed, vocabulary, round_trip=True)
     checks = {"n_tokens": F.size("ids").cast("bigint"), "round_trip": F.xxhash64("text") == F.col("content")}
     return decoded.withColumns(checks).drop("text", "content")
 
