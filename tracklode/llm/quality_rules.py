@@ -1,4 +1,4 @@
-"""Quality rules: two fixed limits, and an isolation forest for whatever else is out of the ordinary.
+"""Quality rules: two fixed limits, and isolation forests for whatever else is out of the ordinary.
 
 Random splits set an odd document apart in fewer steps than a usual one (Liu, Ting and Zhou,
 "Isolation Forest", ICDM 2008). Labels say how odd is too odd.
@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklode.llm.frames import known_labels
-from tracklode.llm.statistics import COUNTS, as_matrix, ratios, text_statistics
+from tracklode.llm.statistics import as_matrix, ratios, text_statistics
 from tracklode.operators.joins import lookup
 from tracklode.sources.workspace import materialize
 
-# Measures that do not drift with a text's length, so a document is not odd merely for being long.
-RULE_MEASURES = ("word_length", "repeated_words", "repeated_lines", "symbols", "letters", "capitals", "stops")
+# Each aspect has a forest and a threshold of its own, so that what is harmless in one cannot drown out
+# the other. Length is no measure, so a document is not odd merely for being long.
+ASPECTS = {
+    "characters": ("word_length", "symbols", "letters", "capitals"),
+    "repetition": ("repeated_words", "repeated_lines", "top_word"),
+}
 
 # Anomaly scores are given to so many decimals, which also bounds the table that calibration collects.
 _DECIMALS = 4
@@ -26,7 +30,7 @@ _DECIMALS = 4
 
 @dataclass(frozen=True)
 class Rules:
-    """The fixed limits and the forest's size.
+    """The fixed limits and each forest's size.
 
     The trees are grown on `tree_rows` each, out of a sample of at most `sample_rows` labelled documents.
     """
@@ -92,31 +96,29 @@ def apply_rules(docs: DataFrame, labels: DataFrame, rules: Rules = Rules()) -> D
     """For every input row `doc_id`, its `text_statistics`, `base_failed`, `anomaly`, `threshold` and `kept`.
 
     A document fails the base if it is too short or too repetitive, as null and empty texts do. Any other
-    is kept unless its anomaly exceeds the threshold, which is the one that misjudges the fewest of all
-    labelled documents that pass the base. Null `quality` labels are ignored and several for one id are
-    averaged. Without any labelled document the anomaly is 0, and the base alone decides.
+    is kept unless its anomaly exceeds the threshold in one of the `ASPECTS`. Each threshold is the one that
+    misjudges the fewest of all labelled documents that pass the rules before it. Null `quality` labels are
+    ignored and several for one id are averaged. Without any labelled document, the base alone decides.
     """
-    counts = F.col("counts")
+    counts, measures = F.col("counts"), ratios(F.col("counts"))
     too_repetitive = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
-    measured = materialize(docs.select("doc_id", text_statistics("text").alias("counts"))).withColumns(
-        {
-            "base_failed": (counts["n_words"] < rules.min_words) | too_repetitive,
-            "measures": F.array(*map(ratios(counts).get, RULE_MEASURES)),
-        }
+    measured = (
+        materialize(docs.select("doc_id", text_statistics("text").alias("counts")))
+        .withColumn("base_failed", (counts["n_words"] < rules.min_words) | too_repetitive)
+        .withColumns({aspect: F.array(*map(measures.get, names)) for aspect, names in ASPECTS.items()})
     )
-    passed = measured.where(~F.col("base_failed")).select("doc_id", "measures")
+    passed = measured.where(~F.col("base_failed")).select("doc_id", *ASPECTS)
     examples = materialize(lookup(passed, known_labels(labels, "quality"), ["doc_id"]))
-    anomaly = _fit_anomaly(examples, rules)
-    by_anomaly = examples.select(anomaly.alias("anomaly"), "label").groupBy("anomaly")
-    threshold = best_threshold(by_anomaly.agg(F.sum("label"), F.sum(1 - F.col("label"))).collect())
-    judged = measured.select(
-        "doc_id",
-        *(counts[name].alias(name) for name in COUNTS),
-        "base_failed",
-        anomaly.alias("anomaly"),
-        F.lit(threshold).alias("threshold"),
-    )
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= threshold))
+    anomaly = _fit_anomaly(examples, rules).alias("anomaly")
+
+    scored, usual, thresholds = materialize(examples.select(anomaly, "label")), F.lit(True), []
+    for aspect in ASPECTS:
+        by_anomaly = scored.where(usual).groupBy(f"anomaly.{aspect}")
+        threshold = best_threshold(by_anomaly.agg(F.sum("label"), F.sum(1 - F.col("label"))).collect())
+        usual &= F.col("anomaly")[aspect] <= threshold
+        thresholds.append(F.lit(threshold).alias(aspect))
+    judged = measured.select("doc_id", "counts.*", "base_failed", anomaly, F.struct(*thresholds).alias("threshold"))
+    return judged.withColumn("kept", ~F.col("base_failed") & usual)
 
 
 def best_threshold(tallies: list[tuple[float, float, float]]) -> float:
@@ -137,14 +139,17 @@ def _mean_path_length(rows: int) -> float:
 
 
 def _fit_anomaly(examples: DataFrame, rules: Rules) -> Column:
-    """The anomaly of `measures` by a forest grown on the examples that come first in the order of a hash."""
-    shuffled = examples.orderBy(F.xxhash64(F.lit(rules.seed), "doc_id"), "measures")
-    sample = shuffled.limit(rules.sample_rows).select("measures", F.col("label") >= 0.5).collect()
-    if not sample:
-        return F.lit(0.0)
-    forest = IsolationForest.grow(*map(np.array, zip(*sample)), rules.trees, rules.tree_rows, rules.seed)
+    """A struct of each aspect's anomaly, by forests grown on the examples that come first in the order of a hash."""
+    shuffled = examples.orderBy(F.xxhash64(F.lit(rules.seed), "doc_id"), *ASPECTS)
+    sample = shuffled.limit(rules.sample_rows).collect()
+
+    def of_aspect(aspect: str) -> Column:
+        rows, usual = np.array([row[aspect] for row in sample]), np.array([row.label >= 0.5 for row in sample])
+        forest = IsolationForest.grow(rows, usual, rules.trees, rules.tree_rows, rules.seed)
+
+        def anomaly(measures: pa.Array) -> pa.Array:
+            return pa.array(forest.anomaly(as_matrix(measures)).round(_DECIMALS))
 
-    def anomaly(measures: pa.Array) -> pa.Array:
-        return pa.array(forest.anomaly(as_matrix(measures)).round(_DECIMALS))
+        return F.arrow_udf(anomaly, "double")(aspect)
 
-    return F.arrow_udf(anomaly, "double")("measures")
+    return F.struct(*((of_aspect(aspect) if sample else F.lit(0.0)).alias(aspect) for aspect in ASPECTS))
