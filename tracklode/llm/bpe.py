@@ -80,16 +80,7 @@ def encode(
         text.alias("text"),
     )
     with dropping_shuffle_files(docs.sparkSession):
-        # Holds in turn the word table, the ids of all rare occurrences, and those by document.
-        stored = LoopState(word_table(texts, vocabulary))
-        is_common = _commonest(stored.rows, common_words)
-        by_count = stored.rows.where(is_common).toArrow().sort_by([("count", "descending")])
-        common = docs.sparkSession.sparkContext.broadcast(by_count.drop_columns("count").combine_chunks())
-        occurrences = f"key {dict(texts.dtypes)['key']}, position bigint, word string"
-        rare = texts.select("key", "text").mapInArrow(partial(_rare_words, common=common), occurrences)
-        stored.advance(lookup(rare, stored.rows.where(~is_common), ["word"]).select("key", "position", "ids"))
-        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        stored.advance(stored.rows.groupBy("key").agg(in_order.alias("rare")))
+        common, rare_ids = _encode_distinct_words(texts.select("key", "text"), vocabulary, common_words)
     pieces = docs.sparkSession.sparkContext.broadcast(vocabulary.pieces)
 
     def outline(texts: pa.Array) -> pa.Array:
@@ -102,7 +93,7 @@ def encode(
 
     outlines = texts.select("key", "row", F.arrow_udf(outline, "binary")("text").alias("outline"))
     # The rare words grow with the corpus, so they are never broadcast.
-    joined = lookup(outlines, stored.rows.hint("merge"), ["key"], "left")
+    joined = lookup(outlines, rare_ids.hint("merge"), ["key"], "left")
     completed = joined.withColumn("new", F.arrow_udf(complete, "ids array<int>, text string")("outline", "rare"))
     row = F.col("row").withField("ids", F.col("new.ids"))
     if round_trip:
@@ -133,6 +124,22 @@ def word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return totals.mapInArrow(encode_words, "word string, count bigint, ids array<int>")
 
 
+def _encode_distinct_words(texts: DataFrame, vocabulary: Vocabulary, common_words: int) -> tuple[Broadcast, DataFrame]:
+    """The common words with their ids, commonest first; and for each text's `key`, the ids of its `rare` words."""
+    # Holds in turn the word table, the ids of all rare occurrences, and those by text. Each replaces the last.
+    stored = LoopState(word_table(texts, vocabulary))
+    is_common = _commonest(stored.rows, common_words)
+    by_count = stored.rows.where(is_common).toArrow().sort_by([("count", "descending")])
+    common = texts.sparkSession.sparkContext.broadcast(by_count.drop_columns("count").combine_chunks())
+
+    occurrence = f"key {dict(texts.dtypes)['key']}, position bigint, word string"
+    rare = texts.mapInArrow(partial(_rare_words, common=common), occurrence)
+    stored.advance(lookup(rare, stored.rows.where(~is_common), ["word"]).select("key", "position", "ids"))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+    stored.advance(stored.rows.groupBy("key").agg(in_order.alias("rare")))
+    return common, stored.rows
+
+
 def _encodes_words_alone(tokenizer: dict) -> bool:
     """Whether cutting a text by `split_words` cannot change its ids."""
     splitter, model = tokenizer["pre_tokenizer"] or {}, tokenizer["model"]

@@ -14,7 +14,6 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tracklode.llm.frames import or_empty, per_row
 
