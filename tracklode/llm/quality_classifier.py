@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklode.llm.frames import keyed, known_labels
-from tracklode.llm.statistics import as_matrix, ratios, text_statistics
+from tracklode.llm.frames import known_labels, utf8
+from tracklode.llm.statistics import as_matrix, ratio_matrix, ratios, text_statistics
 from tracklode.operators.joins import lookup
 from tracklode.sources.workspace import materialize
 
@@ -66,14 +66,10 @@ class QualityModel:
     ridge_scores: np.ndarray
     good_shares: np.ndarray
 
-    def score(self, counts: Column) -> Column:
-        """The calibrated score, to six decimals, of a `text_statistics` struct."""
-
-        def calibrated(measures: pa.Array) -> pa.Array:
-            ridge = self.features(as_matrix(measures)) @ self.weights
-            return pa.array(np.interp(ridge, self.ridge_scores, self.good_shares).round(6))
-
-        return F.arrow_udf(calibrated, "double")(_measures(counts))
+    def score(self, measures: np.ndarray) -> pa.Array:
+        """The calibrated score of each row of measures, to six decimals. They are all 0 for a text without words."""
+        calibrated = np.interp(self.features(measures) @ self.weights, self.ridge_scores, self.good_shares)
+        return pa.array(np.where(measures.any(axis=1), calibrated.round(6), 0.0))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
@@ -83,24 +79,38 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: Training = Train
     out; null labels are ignored and several for one id are averaged. A text without words scores 0.
     If no document has a label, there is nothing to hold against the others, and they score 1.
     """
-    return _scored(docs.select("doc_id", "text"), labels, training).select("key.doc_id", "score")
+    measured = materialize(_measured(docs))
+    model = fit(measured, labels, training)
+
+    def score(measures: pa.Array) -> pa.Array:
+        return model.score(as_matrix(measures))
+
+    return measured.select("doc_id", F.arrow_udf(score, "double")("measures").alias("score"))
 
 
 def keep_good(
     docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, training: Training = Training()
 ) -> DataFrame:
-    """The rows that `score_quality` puts at or above the threshold, with all their columns and repeats."""
-    rejected = _scored(docs, labels, training).where(F.col("score") < threshold).select("key").distinct()
-    return lookup(keyed(docs), materialize(rejected), ["key"], "left_anti").select("row.*")
+    """The rows that `score_quality` puts at or above the threshold, with all their columns and repeats.
+
+    The texts are measured once to learn and once more where they are filtered, so none is ever shuffled.
+    """
+    model = fit(_measured(docs), labels, training)
+
+    def score(texts: pa.Array) -> pa.Array:
+        return model.score(ratio_matrix(texts))
+
+    return docs.where(F.arrow_udf(score, "double")(utf8("text")) >= threshold)
 
 
-def fit(examples: DataFrame, training: Training = Training()) -> QualityModel | None:
-    """Learn from rows of `counts`, a `text_statistics` struct, and `label`. Without rows there is no model."""
-    examples = materialize(examples.select(_measures(F.col("counts")).alias("measures"), "label"))
+def fit(measured: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
+    """Learn from rows of `doc_id` and `measures`. If none with words has a label, the model takes all for good."""
+    labelled = materialize(lookup(measured, known_labels(labels, "quality"), ["doc_id"]).select("measures", "label"))
+    examples = labelled.where(F.array_max("measures") > 0)
     by_measure = examples.select(F.posexplode("measures")).groupBy("pos")
     moments = np.array(sorted(by_measure.agg(F.count("*"), F.avg("col"), F.stddev_pop("col")).collect()))
     if not len(moments):
-        return None
+        return _accept_all()
     _, rows, means, deviations = moments.T
     widths = training.bandwidth * np.maximum(deviations, _LEAST_DEVIATION)
     features = FourierFeatures.draw(means, widths, training.features, training.seed)
@@ -127,16 +137,15 @@ def isotonic_curve(points: list[tuple[float, float, int]]) -> tuple[np.ndarray,
     return np.column_stack([starts, ends]).ravel(), np.repeat(totals / sizes, 2)
 
 
-def _measures(counts: Column) -> Column:
-    return F.array(*ratios(counts).values())
+def _measured(docs: DataFrame) -> DataFrame:
+    counted = docs.select("doc_id", text_statistics("text").alias("counts"))
+    return counted.select("doc_id", F.array(*ratios(F.col("counts")).values()).alias("measures"))
 
 
-def _scored(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    measured = materialize(keyed(docs).select("key", "key.doc_id", text_statistics("row.text").alias("counts")))
-    has_words = F.col("counts.n_words") > 0
-    model = fit(lookup(measured.where(has_words), known_labels(labels, "quality"), ["doc_id"]), training)
-    score = model.score(F.col("counts")) if model else F.lit(1.0)
-    return measured.select("key", F.when(has_words, score).otherwise(0.0).alias("score"))
+def _accept_all() -> QualityModel:
+    """A model whose calibration curve is 1 throughout."""
+    ones = np.ones(len(ratios(F.col("counts"))))
+    return QualityModel(FourierFeatures.draw(ones, ones, 1, seed=0), np.zeros(2), np.zeros(1), np.ones(1))
 
 
 def normal_equations(examples: DataFrame, features: FourierFeatures) -> tuple[np.ndarray, np.ndarray]:

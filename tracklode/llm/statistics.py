@@ -2,6 +2,7 @@
 
 import string
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +41,28 @@ def text_statistics(text: Column | str) -> Column:
 
 def ratios(counts: Column) -> dict[str, Column]:
     """Named measures of a `text_statistics` struct. A ratio over nothing is 0."""
+    return _ratios(counts, F.log1p, lambda count: F.greatest(count, F.lit(1)))
 
-    def per(part: str, whole: str) -> Column:
-        return counts[part] / F.greatest(counts[whole], F.lit(1))
+
+def ratio_matrix(texts: pa.BinaryArray) -> np.ndarray:
+    """The same measures inside a task, with a row for each text."""
+    counts = dict(zip(COUNTS, np.array([_measure(text.as_py()) for text in texts]).T))
+    return np.column_stack(list(_ratios(counts, np.log1p, lambda count: np.maximum(count, 1)).values()))
+
+
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """An Arrow batch of equally long arrays as a matrix."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _ratios(counts: Column | dict, log1p: Callable, at_least_one: Callable) -> dict:
+    def per(part: str, whole: str) -> Column | np.ndarray:
+        return counts[part] / at_least_one(counts[whole])
 
     return {
-        "length": F.log1p(counts["n_words"]),
-        "line_length": F.log1p(per("n_words", "n_lines")),
-        "word_length": F.log1p(per("word_chars", "n_words")),
+        "length": log1p(counts["n_words"]),
+        "line_length": log1p(per("n_words", "n_lines")),
+        "word_length": log1p(per("word_chars", "n_words")),
         "variety": per("n_distinct_words", "n_words"),
         "top_word": per("top_word_count", "n_words"),
         "repeated_words": per("n_repeat_words", "n_words"),
@@ -60,11 +75,6 @@ def ratios(counts: Column) -> dict[str, Column]:
     }
 
 
-def as_matrix(vectors: pa.Array) -> np.ndarray:
-    """An Arrow batch of equally long arrays as a matrix."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
 def _measure(text: bytes) -> tuple[int, ...]:
     words = text.split()
     frequencies = Counter(words)
