@@ -28,6 +28,7 @@ TEXTS = {
     "names": "Dr. Mary Quillfeather met John Quillfeather and Mr Ashgrove. Mary told QUILLFEATHER about Maryland.",
     "names again": "John Ashgrove",
     "many names": "Mr Ashgrove: " + ", ".join(GIVEN_NAMES["Latin", "male"].split()) + " and John Ashgrove",
+    "long names": "Mr. J. R. Thornquist, Mrs Zelda Brackenby, Mary Ondine Fenwhistle and Hans van der Loomis left.",
     "russian": "Иван Тестов и Ольга Тестова",
     "greek": "Ελένη Δοκιμάκη",
     "harmless": "Version 1.2.3.4.5 of 2024-01-02 at 10:15:30, 4111111111111112, 999.1.1.1, 127.0.0.1, std::map, Mary.",
@@ -91,6 +92,12 @@ def test_names_keep_gender_family_and_coreference(replaced):
     assert shouted == family.upper() and family.istitle() and replaced["names again"] == f"{john} {other}"
 
 
+def test_no_surname_hides_behind_initials_particles_or_an_unlisted_given_name(replaced):
+    pattern = r"Mr\. J\. R\. (\w+), Mrs (\w+) (\w+), (\w+) (\w+) (\w+) and (\w+) van der (\w+) left\."
+    before, after = (set(re.fullmatch(pattern, texts["long names"]).groups()) for texts in (TEXTS, replaced))
+    assert len(after) == len(before) and not after & before
+
+
 def test_a_swapped_given_name_is_never_taken_for_another_in_the_document(replaced):
     listed = re.fullmatch(r"Mr \w+: (.*) and \w+ \w+", replaced["many names"])[1].split(", ")
     assert sorted(listed) == sorted(GIVEN_NAMES["Latin", "male"].split())

@@ -24,6 +24,9 @@ GIVEN_NAMES: GivenNames = {
 # Forms of address that announce a name. They stay in the text.
 TITLES = r"(?:Mrs?|Ms|Dr|Prof|Mme|Sra?)\.?|Miss|Herrn?|Frau|Madame|Monsieur|Señora?|[Гг]осподин|[Гг]оспожа|[Κκ]υρία"
 
+# Small words that lead a surname. They stay too.
+PARTICLES = r"(?:van(?: de[nr]?)?|von|de(?:l| la)?|d[ai]|dos|bin|ibn) "
+
 # Endings by which a surname shows its bearer's gender. Relatives share what stands before them.
 SURNAME_ENDING = r"(?iu)(?<=..)(?:(?:ов|ев|ёв|ин)а?|ск(?:ий|ая)|[οό]ς|ο[υύ]|[ηή]ς?|[αά]ς?)$"
 
@@ -37,12 +40,18 @@ def any_given_name(given_names: GivenNames) -> str:
 
 
 def full_name_pattern(given_names: GivenNames) -> str:
-    """Matches a title and a name, or known given names and a surname. Group 1 is the name without the title."""
+    """Matches a title and up to three words of a name, or known given names and up to two more.
+
+    Initials and particles may stand before each word. Group 1 is the name without the title.
+    """
     given = any_given_name(given_names)
     title = rf"(?:{TITLES}) "
+    word = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:{PARTICLES})?(?!{title}){NAME_WORD}"
     # The look-ahead spares most words the walk through all titles and names.
-    opening = rf"(?<![\p{{L}}\p{{N}}])(?=\p{{L}}++\.? \p{{Lu}})(?:(?:{title}){{1,3}}+|(?=(?:{given}) (?!{title})))"
-    return rf"{opening}((?:(?:{given}) (?:\p{{Lu}}\. )?){{1,3}}{NAME_WORD}|(?<=(?:{TITLES}) ){NAME_WORD})"
+    likely = rf"(?<![\p{{L}}\p{{N}}])(?=\p{{L}}++\.? (?:{PARTICLES})?\p{{Lu}})"
+    opening = rf"{likely}(?:(?:{title}){{1,3}}+|(?=(?:{given}) (?!{title})))"
+    after_given = rf"(?:(?:{given}) (?:\p{{Lu}}\. )?){{1,3}}{word}(?: {word})?"
+    return rf"{opening}({after_given}|(?<={title}){word}(?: {word}){{0,2}})"
 
 
 def given_name_swaps(given_names: GivenNames, key: bytes) -> dict[str, str]:
