@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from tracklode.functions.numbers import hash_bucket
+from tracklode.operators.joins import lookup, spread
 from tracklode.operators.ranking import Order, top_per
 from tracklode.sources.workspace import materialize
 
 # A word is a run of anything but ASCII white space, which is also how `bytes.split` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Copies of one row are dealt out to tasks in blocks of about so many.
+BLOCK_COPIES = 4096
+
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -72,6 +77,34 @@ def fetch_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return wanted.join(one_row_per(keyed(docs), "key"), "key")
 
 
+def fetch_copies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`fetch_rows` where any share of the distinct `wanted` rows may name one key.
+
+    A key that is wanted more often than a block holds is salted, and each salt is sent the document once.
+    """
+    wanted, salts = materialize(wanted), F.col("salts")
+    blocks = wanted.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_COPIES).alias("salts"))
+    crowds = materialize(blocks.where(salts > 1))
+    if crowds.isEmpty():
+        return fetch_rows(docs, wanted)
+    plain = fetch_rows(docs, lookup(wanted, crowds, ["key"], "left_anti"))
+    salted = lookup(wanted, crowds, ["key"]).withColumn("salt", hash_bucket(salts, *wanted.columns))
+    dealt = fetch_rows(docs, crowds).select("key", "row", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
+    return plain.union(spread(salted, "key", "salt").join(dealt, ["key", "salt"]).select(plain.columns))
+
+
+def numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each row as often as its positive `count` says, with `copy` from 0. `counted` is read twice.
+
+    The first block of copies is made where the row lies, and the others are spread over the tasks.
+    """
+    count, first = F.col("count"), F.col("copy")
+    later_starts = F.explode(F.sequence(F.lit(BLOCK_COPIES), count - 1, F.lit(BLOCK_COPIES)))
+    later = spread(counted.where(count > BLOCK_COPIES).withColumn("copy", later_starts), *counted.columns, "copy")
+    blocks = counted.withColumn("copy", F.lit(0)).union(later)
+    return blocks.withColumn("copy", F.explode(F.sequence(first, F.least(first + BLOCK_COPIES, count) - 1)))
+
+
 def file_order(docs: DataFrame) -> list[Column]:
     """`shard` and `shard_row`: where each row lies in the Parquet files that Spark wrote, or null if it lies in none.
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tracklode.llm.frames import one_row_per, utf8
+from tracklode.llm.frames import numbered_copies, one_row_per, utf8
 from tracklode.llm.shards import claim_folder, create_shard, open_shard, shard_name
 from tracklode.operators.joins import lookup, union_all
 from tracklode.operators.ranking import top_per
@@ -121,8 +121,8 @@ def _plan_records(pages: DataFrame, min_payload_bytes: int) -> DataFrame:
     headers = materialize(captures.groupBy("capture").count()).withColumn("content", F.col("capture.content"))
     large = headers.where(F.col("content.bytes") >= min_payload_bytes)
     originals = large.groupBy("content").agg(F.max("capture").alias("original"))
-    copy = F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy")
-    roles = materialize(lookup(headers, originals, ["content"], "left").select("capture", copy, "original"))
+    copies = numbered_copies(headers)
+    roles = materialize(lookup(copies, originals, ["content"], "left").select("capture", "copy", "original"))
 
     is_response = F.col("original").isNull() | ((F.col("original") == F.col("capture")) & (F.col("copy") == 0))
     payloads = one_row_per(captures, "capture")
