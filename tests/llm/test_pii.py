@@ -4,6 +4,7 @@ import hmac
 import ipaddress
 import re
 import string
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
@@ -31,6 +32,11 @@ TEXTS = {
     "long names": "Mr. J. R. Thornquist, Mrs Zelda Brackenby, Mary Ondine Fenwhistle and Hans van der Loomis left.",
     "russian": "Иван Тестов и Ольга Тестова",
     "greek": "Ελένη Δοκιμάκη",
+    "birth dates": "born 1984-03-25; DOB: 03/25/1984; geboren am 25.03.1984; Born on March 25, 1984; born 1984-03-26",
+    "streets": "12 Elm Hollow Street; 12 Elm Hollow St; Lindenstraße 7a; 3, rue des Lilas; Calle de la Nube 40",
+    "documents": "Passport no. X1234567, passport: X1234567, patient ID 0098712",
+    "unusual ip": "127.204.9.12 0.8.7.6 255.4.3.2",
+    "not personal": "Built 1984-03-25, stubborn 03/25/1984, born 1984-02-30, order X1234567, 12 Angry Men, 255.255.0.0",
     "harmless": "Version 1.2.3.4.5 of 2024-01-02 at 10:15:30, 4111111111111112, 999.1.1.1, 127.0.0.1, std::map, Mary.",
 }
 
@@ -53,7 +59,7 @@ def replaced(spark) -> dict[str, str]:
     return dict(zip(TEXTS, replace_all(spark, list(TEXTS.values()))))
 
 
-@pytest.mark.parametrize("name", ["email", "card", "phone", "social security", "iban"])
+@pytest.mark.parametrize("name", ["email", "card", "phone", "social security", "iban", "streets", "documents"])
 def test_surrogates_keep_the_layout(replaced, name):
     assert shape(replaced[name]) == shape(TEXTS[name]) and replaced[name] != TEXTS[name]
 
@@ -110,8 +116,36 @@ def test_names_keep_their_script_and_gendered_ending(replaced):
     assert "Тест" not in replaced["russian"] and "Δοκιμ" not in replaced["greek"]
 
 
-def test_look_alikes_are_left_alone(replaced):
-    assert replaced["harmless"] == TEXTS["harmless"]
+def test_a_date_of_birth_is_one_entity_in_every_layout(replaced):
+    layouts = "born %Y-%m-%d", "DOB: %m/%d/%Y", "geboren am %d.%m.%Y", "Born on %B %d, %Y", "born %Y-%m-%d"
+    *spellings, other = map(datetime.strptime, replaced["birth dates"].split("; "), layouts)
+    assert len(set(spellings)) == 1 and spellings[0] not in (datetime(1984, 3, 25), other)
+
+
+def test_the_days_of_a_year_are_swapped_one_for_one(spark):
+    days = [f"born {date(2000, 1, 1) + timedelta(number)}" for number in range(366)]
+    swapped = replace_all(spark, days)
+    assert sorted(swapped) == days and all(day != other for day, other in zip(days, swapped))
+
+
+def test_street_addresses_keep_their_type_of_street(replaced):
+    pattern = r"([1-9]\d \w+ \w+) Street; \1 St; \w+straße [1-9]\w; [1-9], rue des \w+; Calle de la \w+ [1-9]\d"
+    assert re.fullmatch(pattern, replaced["streets"])
+    assert not re.search("Elm|Hollow|Linden|Lilas|Nube", replaced["streets"])
+
+
+def test_document_numbers_are_known_by_the_words_before_them(replaced):
+    found = re.fullmatch(r"Passport no\. (\w+), passport: \1, patient ID (\d+)", replaced["documents"])
+    assert not {"X1234567", "0098712"} & set(found.groups())
+
+
+def test_only_well_known_ip_addresses_stay(replaced):
+    assert not set(replaced["unusual ip"].split()) & set(TEXTS["unusual ip"].split())
+
+
+@pytest.mark.parametrize("name", ["harmless", "not personal"])
+def test_look_alikes_are_left_alone(replaced, name):
+    assert replaced[name] == TEXTS[name]
 
 
 def test_surrogates_follow_from_the_key(spark, replaced):

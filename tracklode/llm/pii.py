@@ -7,6 +7,7 @@ Surrogates follow from a secret key, and are chosen for the whole corpus at once
 - Different entities have different surrogates, and an invented one is never a real value of the corpus.
 - A surrogate has its original's kind, script, capitals and layout, and passes the same check digits.
 - A given name becomes another of its gender, and a surname keeps an ending that shows the gender.
+- A date of birth becomes another day of its year.
 """
 
 import hashlib
@@ -24,12 +25,12 @@ from tracklode.llm.person_names import (
     full_name_pattern,
     given_name_swaps,
 )
-from tracklode.llm.pii_kinds import GIVEN_NAME, KINDS, SHAPED, SURNAME, Kind, first_of
+from tracklode.llm.pii_kinds import BIRTH_DATE, GIVEN_NAME, KINDS, SHAPED, SURNAME, Kind, another_day, first_of
 from tracklode.operators.joins import lookup, new_keys, union_all
 from tracklode.operators.ranking import with_unique_number
 from tracklode.sources.workspace import materialize
 
-_SHAPES = rf"(?<!\w)(?:{'|'.join(kind.pattern for kind in SHAPED)})"
+_SHAPES = rf"(?<!\w)(?:{'|'.join(kind.in_context for kind in SHAPED)})"
 _ENTITY = ["kind", "value"]
 _MOST_ATTEMPTS = 64
 
@@ -37,9 +38,10 @@ _MOST_ATTEMPTS = 64
 def replace_pii(docs: DataFrame, key: bytes, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
     """Every input row with surrogates in its `text`, and in `pii` the `kind` and `surrogate` of each in turn.
 
-    Finds e-mail addresses, payment cards, phone and social security numbers, IP addresses, IBANs and
-    person names. A name is known by a title or one of the `given_names`; its parts are then also replaced
-    where they stand alone in that document. Numbers with wrong check digits are left as they are.
+    Finds e-mail, street and IP addresses, payment cards, IBANs, phone and social security numbers, and
+    person names; and dates of birth and numbers of identity documents where the words before them say so.
+    A name is known by a title or one of the `given_names`; its parts are then also replaced where they stand
+    alone in that document. Numbers with wrong check digits and dates that do not exist are left as they are.
 
     Texts without findings, null and empty ones among them, come back unchanged and are never shuffled.
     Rows are rewritten one by one, whatever their ids, and all other columns are passed on. `docs` is read
@@ -72,10 +74,13 @@ def assign_surrogates(entities: DataFrame, key: bytes, swaps: dict[str, str]) ->
     and of equal candidates the least value wins. The others draw again.
     """
     entities = materialize(entities)
-    is_given_name = F.col("kind") == GIVEN_NAME.name
-    swap = F.map_from_arrays(F.lit(list(swaps)), F.lit(list(swaps.values())))
-    settled = [entities.where(is_given_name).withColumn("surrogate", swap[F.col("value")])]
-    waiting = entities.where(~is_given_name)
+    swapped = {
+        GIVEN_NAME: F.map_from_arrays(F.lit(list(swaps)), F.lit(list(swaps.values())))[F.col("value")],
+        BIRTH_DATE: another_day(F.col("value"), hmac_sha256(key, F.lit(BIRTH_DATE.name))),
+    }
+    is_swapped = F.col("kind").isin([kind.name for kind in swapped])
+    settled = [entities.where(is_swapped).withColumn("surrogate", _by_kind(swapped, swapped.get))]
+    waiting = entities.where(~is_swapped)
     for attempt in range(_MOST_ATTEMPTS):
         if waiting.isEmpty():
             return union_all(*settled)

@@ -34,6 +34,33 @@ _HEXTET = r"[0-9A-Fa-f]{1,4}+"
 # Calling codes of one and two digits; all others have three.
 _COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _NOT_AFTER_NUMBER, _NOT_BEFORE_NUMBER = r"(?<!\d[.-])", r"(?!\w|[.-]\d)"
+# The unspecified address, the usual loopback ones, and net masks.
+_NOBODYS_IPV4 = r"^(?:0\.0\.0\.0|127\.0\.[01]\.\d+|255(?:\.(?:0|128|192|224|240|248|25[245])){3})$"
+
+_YEAR = r"(?:19|20)\d\d"
+_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+# How dates look, each with Spark's pattern for it. The first that fits decides, so 03/04 is in March.
+_DATE_LAYOUTS = (
+    (rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd"),
+    (rf"\d\d\.\d\d\.{_YEAR}", "dd.MM.yyyy"),
+    (rf"\d\d?\.\d\d?\.{_YEAR}", "d.M.yyyy"),
+    (rf"(?:0\d|1[0-2])/\d\d/{_YEAR}", "MM/dd/yyyy"),
+    (rf"\d\d/\d\d/{_YEAR}", "dd/MM/yyyy"),
+    (rf"(?:\d|1[0-2])/\d\d?/{_YEAR}", "M/d/yyyy"),
+    (rf"\d\d?/\d\d?/{_YEAR}", "d/M/yyyy"),
+    (rf"\d\d? {_MONTH} {_YEAR}", "d MMMM yyyy"),
+    (rf"{_MONTH} \d\d?, {_YEAR}", "MMMM d, yyyy"),
+)
+
+_HOUSE, _PLACE_WORD = r"[1-9]\d{0,4}+[a-z]?", r"\p{Lu}\p{Ll}{1,30}"
+_PLACE = rf"{_PLACE_WORD}(?:[ -]{_PLACE_WORD}){{0,2}}"
+# English, German, French and Spanish addresses: what leads the word for the type of street, that word, and the rest.
+_STREET_LAYOUTS = (
+    (f"{_HOUSE} {_PLACE} ", "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd", ""),
+    (f"{_PLACE_WORD}[ -]?", r"[Ss]tr(?:aße|asse|\.)|[Gg]asse|[Aa]llee", f" {_HOUSE}"),
+    (f"{_HOUSE},? ", "(?:[Rr]ue|avenue|boulevard|chemin|impasse)(?: de la| des?| du)?", f" {_PLACE}"),
+    ("", "(?:Calle|Avenida|Paseo)(?: de l[ao]s?| del?)?", f" {_PLACE},? {_HOUSE}"),
+)
 
 
 @dataclass(frozen=True)
@@ -43,6 +70,7 @@ class Kind:
     `identify` gives the value that all spellings of one entity share, or null if a match fails its check.
     `invent` makes a value of the same kind from a real one, a secret seed and the number of the attempt.
     `write` spells an invented value in the way that a mention spells the real one.
+    A kind with a `cue` counts only right after those words, whatever their case.
     """
 
     name: str
@@ -50,6 +78,12 @@ class Kind:
     identify: Callable[[Column], Column]
     invent: Callable[[Column, Column, int], Column] | None
     write: Callable[[Column, Column], Column]
+    cue: str | None = None
+
+    @property
+    def in_context(self) -> str:
+        """The pattern as it is sought in a text. The look-ahead spares most words the walk through the cues."""
+        return rf"(?=[\dA-Z])(?<=\b(?iu:{self.cue}):? )(?:{self.pattern})" if self.cue else self.pattern
 
 
 def first_of(cases: list[tuple[Column, Column]]) -> Column:
@@ -174,8 +208,8 @@ def _invent_social_security(number: Column, seed: Column, attempt: int) -> Colum
 
 
 def _identify_ipv4(mention: Column) -> Column:
-    """Without leading zeros. Loopback and unspecified addresses and net masks belong to nobody."""
-    return F.when(~mention.rlike(r"^(?:0+|127|255)\."), F.regexp_replace(mention, r"\b0+(?=\d)", ""))
+    """Without leading zeros."""
+    return F.when(~mention.rlike(_NOBODYS_IPV4), F.regexp_replace(mention, r"\b0+(?=\d)", ""))
 
 
 def _invent_ipv4(address: Column, seed: Column, attempt: int) -> Column:
@@ -195,10 +229,65 @@ def _invent_ipv6(address: Column, seed: Column, attempt: int) -> Column:
     return F.format_string("2001:db8" + ":%x" * 6, *(_draw(seed, place, 0xFFFF) + 1 for place in range(6)))
 
 
+def _by_date_layout(mention: Column, use: Callable[[str], Column]) -> Column:
+    return first_of([(mention.rlike(f"^{shape}$"), use(layout)) for shape, layout in _DATE_LAYOUTS])
+
+
+def _identify_date(mention: Column) -> Column:
+    return _by_date_layout(mention, lambda layout: F.try_to_date(mention, layout)).cast("string")
+
+
+def _write_date(mention: Column, date: Column) -> Column:
+    return _by_date_layout(mention, lambda layout: F.date_format(date.try_cast("date"), layout))
+
+
+def another_day(date: Column, seed: Column) -> Column:
+    """The next day of the same year, when its days stand in a circle in an order that the seed decides.
+
+    A large corpus holds every date, so none is free to be invented. This keeps ages, and different dates apart.
+    """
+    day = date.try_cast("date")
+    new_year = F.trunc(day, "year")
+    days = F.sequence(new_year, F.date_sub(F.add_months(new_year, 12), 1))
+    shuffled = F.sort_array(F.transform(days, lambda other: F.struct(F.xxhash64(seed, other), other.alias("day"))))
+    return once(shuffled["day"], lambda circle: circle[F.array_position(circle, day) % F.size(circle)]).cast("string")
+
+
+def _street_part(mention: Column, group: int) -> Column:
+    """One of the three parts of an address, by its place from 1 in `_STREET_LAYOUTS`."""
+    layouts = ["^({})({})({})$".format(*parts) for parts in _STREET_LAYOUTS]
+    return first_of([(mention.rlike(layout), F.regexp_extract(mention, layout, group)) for layout in layouts])
+
+
+def _without_street_type(mention: Column) -> Column:
+    """The address with an underscore for its type of street, so that "Elm St" is "Elm Street"."""
+    return F.concat(_street_part(mention, 1), F.lit("_"), _street_part(mention, 3))
+
+
+def _invent_street(address: Column, seed: Column, attempt: int) -> Column:
+    """Every second attempt has a longer street name to vary. No house number starts with 0."""
+    longer = F.regexp_replace(address, r"(\p{L}{2})(?=[\s_,-]*(?:\d+\p{L}?)?$)", "$1" * (1 + attempt // 2))
+    return F.regexp_replace(_scramble(longer, seed), r"(?<!\d)0", "1")
+
+
+def _write_street(mention: Column, address: Column) -> Column:
+    return F.replace(_in_case_of(_without_street_type(mention), address), F.lit("_"), _street_part(mention, 2))
+
+
 def _write_surname(mention: Column, stem: Column) -> Column:
     return F.concat(_in_case_of(mention, stem), F.regexp_extract(mention, SURNAME_ENDING, 0))
 
 
+# Dates are swapped among themselves by `another_day` rather than invented.
+BIRTH_DATE = Kind(
+    "birth_date",
+    f"(?:{'|'.join(shape for shape, _ in _DATE_LAYOUTS)}){_NOT_BEFORE_NUMBER}",
+    _identify_date,
+    None,
+    _write_date,
+    cue="born(?: on)?|dob|(?:date of birth|birth ?da(?:te|y))(?: is)?|geboren am|née? le|nacid[oa] el",
+)
+
 # Kinds that their shape gives away, in the order in which they are tried.
 SHAPED = (
     Kind(
@@ -249,6 +338,25 @@ SHAPED = (
         _invent_iban,
         _in_layout_of,
     ),
+    BIRTH_DATE,
+    Kind(
+        "street_address",
+        _NOT_AFTER_NUMBER
+        + f"(?:{'|'.join('{}(?:{}){}'.format(*parts) for parts in _STREET_LAYOUTS)})"
+        + r"(?!\p{L})"
+        + _NOT_BEFORE_NUMBER,
+        lambda mention: F.lower(_without_street_type(mention)),
+        _invent_street,
+        _write_street,
+    ),
+    Kind(
+        "document_number",
+        r"(?=[A-Z]{0,8}\d)[A-Z\d]{6,14}" + _NOT_BEFORE_NUMBER,
+        F.lower,
+        lambda number, seed, attempt: _scramble(_lengthen(number, attempt), seed),
+        lambda mention, number: F.upper(number),
+        cue=r"(?:passport|id card|identity card|driving licen[cs]e|patient|tax id)(?: number| no\.?| id)?(?: is)?",
+    ),
 )
 
 # Parts of names are known from their context. Given names are swapped among themselves rather than invented.
