@@ -47,8 +47,8 @@ def full_name_pattern(given_names: GivenNames) -> str:
     given = any_given_name(given_names)
     title = rf"(?:{TITLES}) "
     word = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:{PARTICLES})?(?!{title}){NAME_WORD}"
-    # The look-ahead spares most words the walk through all titles and names.
-    likely = rf"(?<![\p{{L}}\p{{N}}])(?=\p{{L}}++\.? (?:{PARTICLES})?\p{{Lu}})"
+    # The look-aheads spare most words the walk through all titles and names.
+    likely = rf"(?![a-z ])(?<![\p{{L}}\p{{N}}])(?=\p{{L}}++\.? (?:{PARTICLES})?\p{{Lu}})"
     opening = rf"{likely}(?:(?:{title}){{1,3}}+|(?=(?:{given}) (?!{title})))"
     after_given = rf"(?:(?:{given}) (?:\p{{Lu}}\. )?){{1,3}}{word}(?: {word})?"
     return rf"{opening}({after_given}|(?<={title}){word}(?: {word}){{0,2}})"

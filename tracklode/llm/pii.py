@@ -30,7 +30,8 @@ from tracklode.operators.joins import lookup, new_keys, union_all
 from tracklode.operators.ranking import with_unique_number
 from tracklode.sources.workspace import materialize
 
-_SHAPES = rf"(?<!\w)(?:{'|'.join(kind.in_context for kind in SHAPED)})"
+# Most of a text is plain lower-case words, which the look-ahead spares the walk through all shapes.
+_SHAPES = rf"(?<!\w)(?!\p{{Ll}}{{0,64}}+[,.]?\s)(?:{'|'.join(kind.in_context for kind in SHAPED)})"
 _ENTITY = ["kind", "value"]
 _MOST_ATTEMPTS = 64
 
