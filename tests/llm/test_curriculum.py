@@ -101,3 +101,14 @@ def test_invalid_schedules_are_refused(spark, schedules):
 def test_an_empty_table_gives_an_empty_plan(spark):
     empty = documents(spark, [])
     assert rows(curriculum.plan_mix(empty, curriculum.rotating_schedules(empty, jobs.SCHEDULES))) == []
+
+
+def test_the_job_interleaves_all_copies_into_one_stream_without_gaps(spark, many_partitions, tmp_path):
+    docs = odd_documents() + [(n, "w " * (n % 40), "dddef"[n % 5]) for n in range(100, 300)]
+    documents(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.source_mix(spark, tmp_path).collect()
+    assert_follows_targets(found, docs)
+    copies = [(*place, row.size) for row in found for place in zip(row.starts, row.positions, strict=True)]
+    starts, positions, sizes = map(list, zip(*sorted(copies)))
+    assert positions == sorted(positions)
+    assert starts == [0, *np.cumsum(sizes[:-1])]

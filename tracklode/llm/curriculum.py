@@ -3,9 +3,11 @@
 A source's schedule lists its weight at evenly spaced moments from the start of training (0) to the end (1),
 with straight lines between. The integral of the weight is the source's demand for words so far. Its
 documents queue in a shuffled order, and each is placed at the moment when the demand reaches it.
+Sorting all copies by their moments interleaves the sources into one training stream.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,16 @@ from tracklode.sources.workspace import materialize
 MAX_EPOCHS = 3
 
 
+class Mix(NamedTuple):
+    """A `plan` with a row per document, and the `stream` with a row per copy. `key` and `offset` link them.
+
+    A copy has the whole document as `row`, its `position`, and its `start`: the words that training reads before it.
+    """
+
+    plan: DataFrame
+    stream: DataFrame
+
+
 def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
     """Deal the schedules out in turn to the documents' sources, in order of code points and null last."""
     sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place", start=0)
@@ -53,9 +65,27 @@ def mix_documents(
 
     The rows are sorted by position across partitions, so written files are in training order by name.
     """
-    plan = _plan(docs, schedules, budget_share, max_epochs, seed)
-    copies = plan.select("key", F.explode("positions").alias("position"))
-    return fetch_copies(docs, copies).orderBy("position", "key").select("row.*")
+    return build_mix(docs, schedules, budget_share, max_epochs, seed).stream.orderBy("start").select("row.*")
+
+
+def build_mix(
+    docs: DataFrame, schedules: DataFrame, budget_share: float = 1.0, max_epochs: int = MAX_EPOCHS, seed: int = 0
+) -> Mix:
+    """Plan as `plan_mix` does, put the copies of all sources into one order, and give each its document."""
+    plan = materialize(_plan(docs, schedules, budget_share, max_epochs, seed))
+    copies = plan.select("key", "offset", "size", F.explode("positions").alias("position"))
+    return Mix(plan, fetch_copies(docs, with_offset(copies, ["position", "key", "offset"], "size", "start")))
+
+
+def account_for(mix: Mix) -> DataFrame:
+    """The columns of `plan_mix` as counted in the stream's texts, and the `starts` of each document's copies."""
+    found = mix.stream.groupBy("key", "offset").agg(
+        F.sum(_words("row.text")).alias("taken"),
+        *(F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("position", "start")),
+    )
+    planned = mix.plan.select("key", "offset", "key.doc_id", "source", "size", "source_size", "target")
+    lists = {name: F.ifnull(name, F.array()) for name in ("positions", "starts")}
+    return lookup(planned, found, ["key", "offset"], "left").withColumns(lists).fillna(0, "taken").drop("key", "offset")
 
 
 def moment_of_demand(schedule: Column, share: Column) -> Column:
@@ -85,9 +115,12 @@ def _areas(schedule: Column) -> Column:
     return F.aggregate(F.slice(schedule, 2, F.size(schedule)), F.array(F.lit(0.0)), extend)
 
 
+def _words(text: str) -> Column:
+    return F.regexp_count(or_empty(text), F.lit(WORD)).cast("bigint")
+
+
 def _plan(docs: DataFrame, schedules: DataFrame, budget_share: float, max_epochs: int, seed: int) -> DataFrame:
-    words = F.regexp_count(or_empty("row.text"), F.lit(WORD)).cast("bigint")
-    sized = materialize(keyed(docs).select("key", "row.source", words.alias("size")))
+    sized = materialize(keyed(docs).select("key", "row.source", _words("row.text").alias("size")))
     # One queue through all sources, cut into even ranges, so that a large source spans many tasks.
     queue = with_offset(sized, ["source", F.xxhash64(F.lit(seed), "key.doc_id"), "key"], "size", "offset")
     sources = queue.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("offset").alias("source_offset"))
