@@ -3,6 +3,8 @@
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark.sql import DataFrameWriter
+
 from tracklode.sources.files import Location
 
 
@@ -41,3 +43,16 @@ def partitions(spark, count: int):
     return configured(
         spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": str(count)}
     )
+
+
+@contextmanager
+def written_plans():
+    """Record the physical plan of everything that is written as Parquet within the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        yield plans

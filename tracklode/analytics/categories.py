@@ -34,15 +34,17 @@ def _summarise(playlists: DataFrame, counted: DataFrame, tracks: DataFrame) -> D
     return side_by_side(["category"], listed, heard).fillna({"unique_tracks": 0})
 
 
-def category_stats(playlists: DataFrame, entries: DataFrame, tracks: DataFrame) -> DataFrame:
+def category_stats(
+    playlists: DataFrame, entries: DataFrame, tracks: DataFrame, pairs: DataFrame | None = None
+) -> DataFrame:
     """Per category: playlists, tracks, mean duration and mean popularity, regardless of dates.
 
     Every snapshot of a playlist counts with all of its entries, so a playlist filed on k days
     weighs k times. That join would grow with the square of the days; both sides are counted first
-    and the counts multiplied instead.
+    and the counts multiplied instead. A caller that has the entries' `pair_summary` can pass it as `pairs`.
     """
     filed = playlists.groupBy("playlist_id", "category").agg(F.count("*").alias("snapshots"))
-    held = entries.groupBy(*PAIR).agg(F.count("*").alias("days"))
+    held = entries.groupBy(*PAIR).agg(F.count("*").alias("days")) if pairs is None else pairs
     counted = (
         lookup(held, filed, ["playlist_id"])
         .groupBy("category", "track_id")

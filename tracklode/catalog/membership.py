@@ -122,11 +122,22 @@ def removals(entries: DataFrame, track_pages: DataFrame) -> DataFrame:
     )
 
 
-def playlist_sources(entries: DataFrame, playlists: DataFrame) -> DataFrame:
-    """Lineage rows for the first sighting of each track in each playlist."""
-    first = entries.groupBy(*PAIR).agg(
-        F.min("snapshot_date").alias("snapshot_date"), F.min_by("ingested_at", "snapshot_date").alias("discovered_at")
+def pair_summary(entries: DataFrame) -> DataFrame:
+    """Per playlist and track: its number of `days`, its `first_date` and `last_date`, and when it was discovered."""
+    return entries.groupBy(*PAIR).agg(
+        F.count("*").alias("days"),
+        F.min("snapshot_date").alias("first_date"),
+        F.max("snapshot_date").alias("last_date"),
+        F.min_by("ingested_at", "snapshot_date").alias("discovered_at"),
     )
+
+
+def playlist_sources(entries: DataFrame, playlists: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Lineage rows for the first sighting of each track in each playlist.
+
+    A caller that has the entries' `pair_summary` can pass it as `pairs`.
+    """
+    first = (pair_summary(entries) if pairs is None else pairs).withColumnRenamed("first_date", "snapshot_date")
     named = lookup(first, playlists.select(*PLAYLISTS.key, "playlist_name"), PLAYLISTS.key, "left")
     sources = named.withColumnsRenamed({"playlist_id": "source_id", "playlist_name": "source_name"})
     return sources.withColumn("source_type", F.lit("playlist")).select(*TRACK_SOURCES.types)

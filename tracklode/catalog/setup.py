@@ -37,17 +37,23 @@ def create_tables(store: Store, data: Dataset | None = None) -> None:
     write_summaries(store)
 
 
-def write_summaries(store: Store, refresh: bool = False) -> None:
-    """Store the track and category summaries. Existing ones are kept unless `refresh` is set."""
+def write_summaries(store: Store, refresh: bool = False, pairs: DataFrame | None = None) -> None:
+    """Store the track and category summaries. Existing ones are kept unless `refresh` is set.
 
-    def write(spec: TableSpec, summarise: Callable[..., DataFrame], *inputs: Table) -> None:
+    A caller that has the stored entries' `pair_summary` can pass it as `pairs`.
+    """
+
+    def write(spec: TableSpec, summarise: Callable[..., DataFrame], *inputs: DataFrame | None) -> None:
         if refresh or not store.table(spec).exists():
-            store.table(spec).replace(summarise(*(table.read() for table in inputs)))
+            store.table(spec).replace(summarise(*inputs))
 
+    tracks, entries = store.tracks.read(), store.entries.read()
+    # A track's reach depends on the last entry of each pair alone.
+    latest = entries if pairs is None else pairs.withColumnRenamed("last_date", "snapshot_date")
     run_together(
         store.spark,
-        partial(write, TRACK_STATS, track_stats, store.tracks, store.entries, store.sources),
-        partial(write, CATEGORY_STATS, category_stats, store.playlists, store.entries, store.tracks),
+        partial(write, TRACK_STATS, track_stats, tracks, latest, store.sources.read()),
+        partial(write, CATEGORY_STATS, category_stats, store.playlists.read(), entries, tracks, pairs),
     )
 
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklode.catalog.history import count_playlists
-from tracklode.catalog.membership import playlist_sources
+from tracklode.catalog.membership import pair_summary, playlist_sources
 from tracklode.catalog.setup import write_summaries
 from tracklode.ingest.load import load_pages
 from tracklode.ingest.progress import Progress
@@ -14,7 +14,7 @@ from tracklode.session import run_together
 from tracklode.sources.files import Folder
 from tracklode.sources.landing import Landing
 from tracklode.sources.store import Store
-from tracklode.sources.workspace import scratch_scope
+from tracklode.sources.workspace import materialize, scratch_scope
 
 
 def update_store(
@@ -33,8 +33,10 @@ def update_store(
         progress.record(deliveries)
 
     def trace_and_summarise() -> None:
-        store.sources.insert_new(playlist_sources(store.entries.read(), store.playlists.read()))
-        write_summaries(store, refresh=True)
+        entries = store.entries.read()
+        pairs = materialize(pair_summary(entries))
+        store.sources.insert_new(playlist_sources(entries, store.playlists.read(), pairs))
+        write_summaries(store, refresh=True, pairs=pairs)
 
     with scratch_scope(spark):
         run_together(spark, partial(count_playlists, store.readings, store.entries.read()), trace_and_summarise)

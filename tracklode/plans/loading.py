@@ -40,7 +40,7 @@ def _land_all(data: Dataset, store: Store, specs: Sequence[TableSpec]) -> Landin
     run_together(
         data.spark,
         lambda: store.copy_missing(data, specs),
-        lambda: landing.write("archive", data.search_pages, data.track_pages),
+        lambda: landing.write("archive", data.search_pages, data.track_pages, compressed=True),
     )
     landing.seal("archive")
     return landing

@@ -5,7 +5,7 @@
     <landing>/manifests/<delivery>.json        {"delivery": "<delivery>"}
 
 A delivery holds one or more whole runs. Its manifest is written last and says that all of their
-pages have landed.
+pages have landed. Files of pages may also be compressed, as `*.json.gz`.
 """
 
 import json
@@ -22,6 +22,9 @@ from tracklode.sources.table import empty_frame
 # Spark's default format would cut run times to milliseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# A gzip file cannot be split among tasks.
+_PAGES_PER_GZIP_FILE = 4096
+
 
 class Landing:
     """Reads and writes a landing folder."""
@@ -53,11 +56,13 @@ class Landing:
         reader = self.spark.readStream.schema("delivery string").option("mode", "FAILFAST")
         return reader.option("maxFilesPerTrigger", deliveries_per_batch).json(str(self._manifests))
 
-    def write(self, delivery: str, search_pages: DataFrame, track_pages: DataFrame) -> None:
+    def write(self, delivery: str, search_pages: DataFrame, track_pages: DataFrame, compressed: bool = False) -> None:
         """Land pages. Loads ignore them until the delivery is sealed."""
 
         def land(spec: TableSpec, pages: DataFrame) -> None:
             writer = pages.select(*spec.types).write.mode("append").option("timestampNTZFormat", _TIME_FORMAT)
+            if compressed:
+                writer = writer.options(compression="gzip", maxRecordsPerFile=_PAGES_PER_GZIP_FILE)
             writer.json(str(self.location / spec.name / delivery))
 
         run_together(self.spark, partial(land, SEARCH_PAGES, search_pages), partial(land, TRACK_PAGES, track_pages))

@@ -151,7 +151,7 @@ class Store:
         def copy(table: Table) -> None:
             if not table.exists():
                 rows, notes = data.for_import(table.spec)
-                table.replace(rows, notes=notes)
+                table.replace_with_copy(rows, notes)
 
         run_together(self.spark, *(partial(copy, self.table(spec)) for spec in specs))
         return self

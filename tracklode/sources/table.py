@@ -30,6 +30,9 @@ from tracklode.sources.workspace import materialize
 WHOLE = "all"
 
 _EMPTY_TEXT_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_SMALL_FILE_ROWS = 10_000
+# A task that writes to at most so many slices still makes files of a useful size.
+_FEW_SLICES = 16
 
 
 def empty_frame(spark: SparkSession, types: dict[str, str]) -> DataFrame:
@@ -127,7 +130,23 @@ class Table:
 
     def replace(self, rows: DataFrame, slices: Collection[str] | None = None, notes: dict | None = None) -> None:
         """Put rows in place of the given slices, or of the whole table."""
-        self._exchange(rows, self._parts(slices), notes)
+        self._exchange(rows, self._parts(slices), notes, slices=slices)
+
+    def replace_unshuffled(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Replace the table without a shuffle, for wide rows that are already spread evenly.
+
+        Each task writes a file for every slice that it has rows of.
+        """
+        self._publish(rows, [*self._split_columns(), *self.spec.sort_by], self._parts(), notes)
+
+    def replace_with_copy(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Replace the table with rows from files. They are shuffled only if they would make many small files."""
+        if self.spec.split_by:
+            files = rows.groupBy(F.spark_partition_id(), self.slice_column().alias("slice")).count()
+            spare_files = F.count("*") - F.count_distinct("slice")
+            if files.agg(spare_files * _SMALL_FILE_ROWS > F.sum("count")).first()[0]:
+                return self.replace(rows, notes=notes)
+        return self.replace_unshuffled(rows, notes)
 
     def replace_clustered(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace the table with files that each cover their own range of the lookup columns.
@@ -146,7 +165,7 @@ class Table:
             rows = materialize(rows)
             slices = self.slices_of(rows)
         if slices:
-            self.append(new_keys(rows, self.stored(slices), self.spec.key), notes)
+            self._exchange(new_keys(rows, self.stored(slices), self.spec.key), [], notes, slices=slices)
 
     def upsert(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Add rows, replacing stored ones with the same key.
@@ -200,10 +219,18 @@ class Table:
             rows = rows.withColumn(name, F.url_decode(F.ifnull(name, F.lit(""))))
         return rows.select(*types)
 
-    def _exchange(self, rows: DataFrame, stale: list[str], notes: dict | None, spared: Collection[str] = ()) -> None:
-        split = self._split_columns()
+    def _exchange(
+        self,
+        rows: DataFrame,
+        stale: list[str],
+        notes: dict | None,
+        spared: Collection[str] = (),
+        slices: Collection[str] | None = None,
+    ) -> None:
+        """Publish the rows, gathered by slice unless they are known to fall into a few `slices`."""
+        split, few = self._split_columns(), bool(slices) and len(slices) <= _FEW_SLICES
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        balanced = rows.hint("rebalance", *split) if split else rows
+        balanced = rows.hint("rebalance", *split) if split and not few else rows
         self._publish(balanced, [*split, *self.spec.sort_by], stale, notes, spared)
 
     def _publish(
@@ -218,7 +245,7 @@ class Table:
             rows = rows.withColumn(name, F.url_encode(name))
         if order:
             rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*self._split_columns()).parquet(str(self._data / write))
+        rows.write.partitionBy(*self._split_columns()).parquet(str(self._data / write), compression="zstd")
         written = [f"{write}/{name}" for name in (self._data / write).names()] if self.spec.split_by else [write]
         version = {
             "number": before["number"] + 1,
