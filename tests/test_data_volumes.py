@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.faults import configured, written_plans
+from tracklode.catalog import facts
 from tracklode.ingest.items import assemble_fetches
+from tracklode.operators import joins
+from tracklode.plans import derived
 from tracklode.sources.landing import Landing
 from tracklode.sources.schemas import PLAYLIST_TRACKS, SEARCH_PAGES
 from tracklode.sources.store import Dataset, Store
@@ -63,3 +67,21 @@ def test_a_copy_is_shuffled_only_if_it_would_make_small_files(spark, folder, tmp
     assert ("REBALANCE" in plans[0]) == shuffled
     assert len(list(tmp_path.rglob("part-*.parquet"))) == 4
     assert rows(table.read()) == rows(entries)
+
+
+def test_wide_facts_are_written_by_the_tasks_that_join_them_one_month_each(spark, folder, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 300)
+    data = Dataset(spark, folder)
+    expected = (
+        data.entries.select(*PLAYLIST_TRACKS.key, "position")
+        .join(data.playlists.withColumn("has_playlist", F.lit(True)), ["playlist_id", "snapshot_date"], "left")
+        .join(data.tracks.withColumn("has_track", F.lit(True)), "track_id", "left")
+        .select(*facts.ENTRY_FACTS.types)
+        .fillna(False, ["has_playlist", "has_track"])
+    )
+    with written_plans() as plans:
+        assert rows(derived.entry_facts(spark, folder)) == rows(expected)
+    assert "REBALANCE" not in plans[-1]
+    wide = facts.wide_facts(data.entries, data.playlists, data.tracks)
+    tasks = wide.groupBy(F.spark_partition_id()).agg(F.count_distinct(F.month("snapshot_date")), F.count("*"))
+    assert all(months == 1 and count <= 600 for _, months, count in tasks.collect())
