@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows
 from tests.faults import configured, written_plans
 from tracklode.catalog import facts
+from tracklode.catalog.membership import removals
 from tracklode.ingest.items import assemble_fetches
 from tracklode.operators import joins
 from tracklode.plans import derived
@@ -85,3 +86,10 @@ def test_wide_facts_are_written_by_the_tasks_that_join_them_one_month_each(spark
     wide = facts.wide_facts(data.entries, data.playlists, data.tracks)
     tasks = wide.groupBy(F.spark_partition_id()).agg(F.count_distinct(F.month("snapshot_date")), F.count("*"))
     assert all(months == 1 and count <= 600 for _, months, count in tasks.collect())
+
+
+def test_removals_shuffle_the_entries_by_track_once(spark, folder):
+    data = Dataset(spark, folder)
+    removed = removals(data.entries.union(data.entries), data.track_pages)
+    assert len(re.findall(r"Exchange hashpartitioning\(playlist_id#\d+, track_id", plan_of(removed))) == 1
+    assert rows(removed.select("track_id")) == rows(data.entries.where("playlist_id = 'p1'")[["track_id"]].distinct())
