@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tests.faults import configured, written_plans
 from tracklode.catalog import facts
 from tracklode.catalog.membership import removals
 from tracklode.ingest.items import assemble_fetches
-from tracklode.operators import joins
+from tracklode.operators import joins, propagation
 from tracklode.plans import derived
 from tracklode.sources.landing import Landing
 from tracklode.sources.schemas import PLAYLIST_TRACKS, SEARCH_PAGES
@@ -93,3 +94,24 @@ def test_removals_shuffle_the_entries_by_track_once(spark, folder):
     removed = removals(data.entries.union(data.entries), data.track_pages)
     assert len(re.findall(r"Exchange hashpartitioning\(playlist_id#\d+, track_id", plan_of(removed))) == 1
     assert rows(removed.select("track_id")) == rows(data.entries.where("playlist_id = 'p1'")[["track_id"]].distinct())
+
+
+def test_block_sums_are_those_of_a_plain_matrix_product(spark, monkeypatch):
+    monkeypatch.setattr(propagation, "_BLOCK_BYTES", 300)
+    monkeypatch.setattr(propagation, "_STRIPE_NODES", 3)
+    chance, centre = np.random.default_rng(0), [5, -7, 0, 90]
+    weights = np.triu(chance.integers(1, 10**6, (100, 100)) * (chance.random((100, 100)) < 0.05), 1)
+    weights = weights + weights.T + np.eye(100, dtype=int)
+    vectors = chance.integers(-9999, 9999, (100, 4))
+    links = [(target, source, int(weights[target, source])) for target, source in np.argwhere(weights).tolist()]
+    graph = propagation.VectorGraph(
+        spark.createDataFrame(list(enumerate(vectors.tolist())), "node long, vector array<int>"),
+        spark.createDataFrame(links, "target long, source long, weight long"),
+        dimensions=4,
+    )
+    for _ in range(2):
+        assert graph.totals() == vectors.sum(axis=0).tolist()
+        graph.advance(centre, 10_000)
+        sums = (weights @ (vectors - centre)).astype(float)
+        vectors = (sums * (10_000 / np.linalg.norm(sums, axis=1, keepdims=True))).astype(int)
+    assert sorted(graph.rows().collect()) == list(zip(range(100), (weights > 0).sum(axis=1), vectors.tolist()))

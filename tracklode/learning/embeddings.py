@@ -1,17 +1,20 @@
 """Track vectors from playlist order, by iterated random projection (Chen et al., CIKM 2019).
 
 Word2Vec keeps a vector for every track in the memory of each machine. Here the vectors are a
-table, and a training pass is a join and a sum.
+table in blocks, and a training pass is one shuffle and a sum.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tracklode.functions.binding import once
-from tracklode.operators.joins import lookup
-from tracklode.operators.ranking import number_rows, with_unique_number
+from tracklode.operators.joins import lookup, tasks_for
+from tracklode.operators.propagation import VectorGraph
+from tracklode.operators.ranking import number_rows
 from tracklode.sources.schemas import PLAYLIST_TRACKS, PLAYLISTS
-from tracklode.sources.workspace import LoopState, materialize
+from tracklode.sources.workspace import materialize
 
 _BLOCK_ROWS = 4096
 
@@ -22,20 +25,34 @@ _LENGTH = 10_000
 def neighbours(entries: DataFrame, reach: int = 2) -> DataFrame:
     """Tracks `a` < `b` that stand within `reach` places of each other, with the number of `playlists` where they do.
 
-    Entries without a position follow the others in order of addition. All entries are numbered in
-    one sequence and read in overlapping blocks, so a long playlist is never sorted in one task.
+    Entries without a position follow the others in order of addition. The entries of long playlists are
+    numbered in one sequence and read in overlapping blocks, so none of those is ever sorted in one task.
     """
-    order = [*PLAYLISTS.key, F.asc_nulls_last("position"), "added_at", "track_id"]
-    numbered = number_rows(entries.select(*PLAYLIST_TRACKS.key, "position", "added_at"), order, "serial")
+    entries = entries.select(*PLAYLIST_TRACKS.key, "position", "added_at")
+    order = [F.asc_nulls_last("position"), "added_at", "track_id"]
+
+    def pairs(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        ends = F.least("track_id", "other").alias("a"), F.greatest("track_id", "other").alias("b")
+        return (
+            rows.withColumn("following", F.array(*(F.lead("track_id", n + 1).over(in_order) for n in range(reach))))
+            .select("playlist_id", "track_id", F.explode("following").alias("other"))
+            .where(F.col("other").isNotNull())
+            .select("playlist_id", *ends)
+            .distinct()
+        )
+
+    lengths = entries.groupBy(*PLAYLISTS.key).count()
+    long = materialize(lengths.where(F.col("count") > _BLOCK_ROWS).select("playlist_id").distinct())
+    # With all days of a playlist in one task, its repeated pairs are dropped without a further shuffle.
+    short = lookup(entries, long, ["playlist_id"], "left_anti").repartition(tasks_for(entries), "playlist_id")
+    numbered = number_rows(lookup(entries, long, ["playlist_id"], "left_semi"), [*PLAYLISTS.key, *order], "serial")
     blocks = F.sequence(F.floor((F.col("serial") - reach) / _BLOCK_ROWS), F.floor(F.col("serial") / _BLOCK_ROWS))
-    in_order = Window.partitionBy("block", *PLAYLISTS.key).orderBy("serial")
+    in_blocks = numbered.withColumn("block", F.explode(blocks))
     return (
-        numbered.withColumn("block", F.explode(blocks))
-        .withColumn("following", F.array(*(F.lead("track_id", step + 1).over(in_order) for step in range(reach))))
-        .select("playlist_id", "track_id", F.explode("following").alias("other"))
-        .where(F.col("other").isNotNull())
-        .groupBy(F.least("track_id", "other").alias("a"), F.greatest("track_id", "other").alias("b"))
-        .agg(F.count_distinct("playlist_id").alias("playlists"))
+        pairs(short, Window.partitionBy(*PLAYLISTS.key).orderBy(*order))
+        .union(pairs(in_blocks, Window.partitionBy("block", *PLAYLISTS.key).orderBy("serial")))
+        .groupBy("a", "b")
+        .agg(F.count("playlist_id").alias("playlists"))
     )
 
 
@@ -47,31 +64,21 @@ def track_embeddings(entries: DataFrame, dimensions: int = 32, passes: int = 5,
     way, so the common direction is taken out before each pass. A track without neighbours stays
     near its corner, which is close to no other track.
     """
-    axes = range(dimensions)
-    corner = F.transform(F.lit(list(axes)), lambda axis: F.pmod(F.xxhash64(axis, "track_id"), 2) * 2 - 1)
-    tracks = with_unique_number(entries.select("track_id").distinct().withColumn("vector", _in_units(corner)), "node")
-    pairs = neighbours(entries, reach)
+    corner = F.transform(F.lit(list(range(dimensions))), lambda axis: F.pmod(F.xxhash64(axis, "track_id"), 2) * 2 - 1)
+    # Numbering by hash scatters the hits over the blocks.
+    tracks = number_rows(entries.select("track_id").distinct(), [F.xxhash64("track_id"), "track_id"], "node", start=0)
+    tracks, pairs = materialize(tracks), neighbours(entries, reach)
     for end in "ab":
-        pairs = lookup(pairs, tracks.select("track_id", "node").toDF(end, f"node_{end}"), [end])
-    pairs = materialize(pairs.select("node_a", "node_b", "playlists"))
-    links = pairs.union(pairs.select("node_b", "node_a", "playlists")).union(tracks.select("node", "node", F.lit(1)))
-
-    def per_axis(aggregate: str) -> Column:
-        return F.expr(f"array({', '.join(aggregate.format(f'vector[{axis}]') for axis in axes)})")
-
-    vectors = LoopState(tracks.select("node", F.lit(0).cast("long").alias("neighbours"), "vector"))
+        pairs = lookup(pairs, tracks.toDF(end, f"node_{end}"), [end])
+    both_ways = pairs.selectExpr("stack(2, node_a, node_b, node_b, node_a) as (target, source)", "playlists as weight")
+    links = both_ways.union(tracks.select("node", "node", F.lit(1)))
+    graph = VectorGraph(tracks.withColumn("vector", _in_units(corner)), links, dimensions)
     for _ in range(passes):
         # Counting one track more than there are keeps a vector from cancelling itself when all agree.
-        common = vectors.rows.agg(per_axis("ifnull(sum({}), 0) div (count(*) + 1)")).first()[0]
-        centred = F.zip_with("vector", F.lit(common), lambda x, mean: x - mean).alias("vector")
-        vectors.advance(
-            lookup(links.toDF("target", "node", "weight"), vectors.rows.select("node", centred), ["node"])
-            .groupBy(F.col("target").alias("node"))
-            .agg((F.count("*") - 1).alias("neighbours"), per_axis("sum(weight * {})").alias("vector"))
-            .withColumn("vector", _in_units(F.col("vector")))
-        )
+        graph.advance([int(Fraction(total, graph.nodes + 1)) for total in graph.totals()], _LENGTH)
+    others = F.greatest(F.col("links") - 1, F.lit(0)).alias("neighbours")
     embedding = _with_length(F.col("vector"), 1).cast("array<float>").alias("embedding")
-    return tracks.drop("vector").join(vectors.rows, "node").select("track_id", "neighbours", embedding)
+    return tracks.join(graph.rows().hint("merge"), "node").select("track_id", others, embedding)
 
 
 def _with_length(vector: Column, length: int) -> Column:
