@@ -11,6 +11,7 @@ from tests.faults import configured, written_plans
 from tracklode.catalog import facts
 from tracklode.catalog.membership import removals
 from tracklode.ingest.items import assemble_fetches
+from tracklode.mining import companions
 from tracklode.operators import joins, propagation
 from tracklode.plans import derived
 from tracklode.sources.landing import Landing
@@ -115,3 +116,15 @@ def test_block_sums_are_those_of_a_plain_matrix_product(spark, monkeypatch):
         sums = (weights @ (vectors - centre)).astype(float)
         vectors = (sums * (10_000 / np.linalg.norm(sums, axis=1, keepdims=True))).astype(int)
     assert sorted(graph.rows().collect()) == list(zip(range(100), (weights > 0).sum(axis=1), vectors.tolist()))
+
+
+def test_artist_sets_are_mined_on_numbers_instead_of_ids(spark, folder, monkeypatch):
+    data, mine, types = Dataset(spark, folder), companions.frequent_pairs, set()
+
+    def recorded(members, least):
+        types.update(kind for _, kind in members.dtypes)
+        return mine(members, least)
+
+    monkeypatch.setattr(companions, "frequent_pairs", recorded)
+    assert companions.frequent_artist_sets(data.entries, data.tracks).count() == 15 + 20
+    assert types == {"bigint"}

@@ -7,6 +7,7 @@ from tracklode.catalog.facts import with_track
 from tracklode.catalog.membership import currently_held
 from tracklode.operators.cooccurrence import frequent_pairs, top_companions
 from tracklode.operators.joins import lookup, tiled_join, union_all
+from tracklode.operators.ranking import with_unique_number
 from tracklode.sources.workspace import materialize
 
 
@@ -24,7 +25,8 @@ def track_companions(entries: DataFrame, count: int = 10, min_playlists: int = 3
 
 def _artist(end: str) -> Column:
     """One end of a pair, as a value that orders artists from rarest to commonest."""
-    return F.struct(F.col(f"groups_{end}").alias("playlists"), F.col(end).alias("id"))
+    fields = {"playlists": f"groups_{end}", "id": f"id_{end}", "item": end}
+    return F.struct(*(F.col(column).alias(name) for name, column in fields.items()))
 
 
 def frequent_artist_sets(entries: DataFrame, tracks: DataFrame, min_playlists: int = 10) -> DataFrame:
@@ -36,18 +38,22 @@ def frequent_artist_sets(entries: DataFrame, tracks: DataFrame, min_playlists: i
     often enough.
     """
     credited = with_track(currently_held(entries), tracks.where(F.col("artist_id").isNotNull()), "artist_id")
-    baskets = materialize(credited.select("playlist_id", "artist_id").distinct().toDF("group", "item"))
-    pairs = materialize(
-        frequent_pairs(baskets, min_playlists).select(
-            F.sort_array(F.array(_artist("a"), _artist("b"))).alias("artists"),
-            "shared",
-            F.monotonically_increasing_id().alias("pair"),
-        )
-    )
-    ends = pairs.select("pair", F.col("artists.id")[0].alias("rarer"), F.col("artists.id")[1].alias("item"))
-    with_rarer = tiled_join(ends, baskets.toDF("group", "rarer"), ["rarer"])
+    # Playlists, artists and their meetings are numbered, since the rows that multiply would repeat their long ids.
+    members = materialize(credited.select("playlist_id", "artist_id").distinct())
+    playlists = with_unique_number(members.select("playlist_id").distinct(), "group")
+    artists = with_unique_number(members.select("artist_id").distinct(), "item")
+    numbered = lookup(lookup(members, playlists, ["playlist_id"]), artists, ["artist_id"])
+    meetings = with_unique_number(numbered.select("group", "item"), "meeting")
+    baskets = meetings.drop("meeting")
+    pairs = frequent_pairs(baskets, min_playlists)
+    for end in "ab":
+        pairs = lookup(pairs, artists.toDF(f"id_{end}", end), [end])
+    pairs = pairs.select(F.sort_array(F.array(_artist("a"), _artist("b"))).alias("artists"), "shared")
+    pairs = with_unique_number(pairs, "pair")
+    ends = pairs.select("pair", F.col("artists.item")[0].alias("rarer"), F.col("artists.item")[1].alias("item"))
+    with_rarer = tiled_join(ends, meetings.withColumnRenamed("item", "rarer"), ["rarer"])
     occurrences = lookup(with_rarer, baskets, ["group", "item"], "left_semi").select(
-        F.struct("rarer", "group").alias("group"), F.col("pair").alias("item")
+        F.col("meeting").alias("group"), F.col("pair").alias("item")
     )
     triples = frequent_pairs(materialize(occurrences), min_playlists)
     for end in "ab":

@@ -79,12 +79,13 @@ def _set_aside(members: DataFrame, min_shared: int, large_group: int) -> tuple[D
     """Items with their `groups` count and the `list` set aside; and memberships flagged `is_aside`.
 
     Items are given numbers, and groups too, from the largest down, so that the many pairs are rows of
-    integers. A membership carries its item's `sketch`: the bitmap, and the `clashes` of groups on one bit.
+    integers. A membership carries its item's `sketch`: the bitmap, and the `clashes` of groups on one bit,
+    and the same in one word for the list alone.
     """
     if min_shared < 2:
         raise ValueError("Pairs must share at least two groups")
     common = members.groupBy("item").agg(F.count("*").alias("groups")).where(F.col("groups") >= min_shared)
-    kept = lookup(members, common, ["item"])
+    kept = materialize(lookup(members, common, ["item"]))
     sizes = materialize(kept.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     groups = number_rows(sizes, [F.desc("size"), "group"], "group_no")
     placed = materialize(lookup(kept, groups, ["group"]).drop("group"))
@@ -100,7 +101,10 @@ def _set_aside(members: DataFrame, min_shared: int, large_group: int) -> tuple[D
     ]
     clashes = F.count("*") - reduce(add, map(F.bit_count, words))
     sketch = F.struct(clashes.alias("clashes"), *(bits.alias(f"bits{word}") for word, bits in enumerate(words)))
-    items = with_unique_number(lists.join(placed.groupBy("item").agg(sketch.alias("sketch")), "item"), "item_no")
+    listed = F.expr("aggregate(list, 0L, (bits, group_no) -> bits | shiftleft(1L, int(group_no % 64)))")
+    whole = F.col("sketch").withField("listed", listed).withField("list_clashes", F.size("list") - F.bit_count(listed))
+    sketched = lists.join(placed.groupBy("item").agg(sketch.alias("sketch")), "item")
+    items = with_unique_number(sketched.withColumn("sketch", whole), "item_no")
     postings = lookup(placed.select("group_no", "item"), items, ["item"]).select(
         "group_no", "item_no", "sketch", F.array_contains("list", F.col("group_no")).alias("is_aside")
     )
@@ -111,17 +115,21 @@ def _met_pairs(items: DataFrame, postings: DataFrame, min_shared: int) -> DataFr
     """Qualifying pairs, in both directions, that share a group which not both have set aside.
 
     Most pairs meet once and have little else in common. The bitmaps bound what they can share, which
-    discards them where they meet, before any shuffle.
+    discards them where they meet, before any shuffle. Of the rest, most are dropped once their meetings
+    are counted, before their lists are fetched.
     """
     own, other = F.col("sketch"), F.col("other_sketch")
     in_common = (F.bit_count(own[f"bits{word}"].bitwiseAND(other[f"bits{word}"])) for word in range(_BITMAP_WORDS))
     at_most = reduce(add, in_common, F.least(own["clashes"], other["clashes"]))
+    listed = F.bit_count(own["listed"].bitwiseAND(other["listed"]))
+    aside_at_most = listed + F.least(own["list_clashes"], other["list_clashes"])
     active = postings.where(~F.col("is_aside")).drop("is_aside").toDF("group_no", "other_no", "other_sketch")
     pairs = (
         tiled_join(active, postings, ["group_no"])
         .where((F.col("is_aside") | (F.col("other_no") < F.col("item_no"))) & (at_most >= min_shared))
         .groupBy(F.least("item_no", "other_no").alias("no_a"), F.greatest("item_no", "other_no").alias("no_b"))
-        .agg(F.count("*").alias("met"))
+        .agg(F.count("*").alias("met"), F.max(aside_at_most).alias("aside"))
+        .where(F.col("met") + F.col("aside") >= min_shared)
     )
     for end in "ab":
         named = items.select("item_no", "item", "groups", "list")
