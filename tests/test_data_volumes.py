@@ -11,6 +11,7 @@ from tests.faults import configured, written_plans
 from tracklode.catalog import facts
 from tracklode.catalog.membership import removals
 from tracklode.ingest.items import assemble_fetches
+from tracklode.learning import recommend
 from tracklode.mining import companions
 from tracklode.operators import joins, propagation
 from tracklode.plans import derived
@@ -128,3 +129,10 @@ def test_artist_sets_are_mined_on_numbers_instead_of_ids(spark, folder, monkeypa
     monkeypatch.setattr(companions, "frequent_pairs", recorded)
     assert companions.frequent_artist_sets(data.entries, data.tracks).count() == 15 + 20
     assert types == {"bigint"}
+
+
+def test_circles_vote_alike_whether_counted_in_arrays_or_row_by_row(spark, folder, monkeypatch):
+    held = Dataset(spark, folder).entries.select("playlist_id", "track_id").distinct()
+    gathered = rows(recommend.circle_votes(held, recommend.SHARED_TASTE))
+    monkeypatch.setattr(recommend, "_GATHERED_RANKS", 0)
+    assert gathered and rows(recommend.circle_votes(held, recommend.SHARED_TASTE)) == gathered

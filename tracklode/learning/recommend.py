@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklode.catalog.membership import PAIR, ever_held
+from tracklode.functions.binding import once
+from tracklode.functions.numbers import hash_bucket
 from tracklode.operators.joins import lookup, spread, union_all
 from tracklode.operators.ranking import number_rows, top_per
 from tracklode.operators.similarity import minhash_buckets
@@ -25,11 +27,25 @@ class Circles(NamedTuple):
     min_holders: int
 
 
+class Listing(NamedTuple):
+    """What playlists hold, with each track's `rank` in the `chart` standing for its id, which is much longer.
+
+    `ranked` has a row per playlist and track. `lists` has the same `ranks` in arrays, with the playlist's `size`.
+    """
+
+    chart: DataFrame
+    ranked: DataFrame
+    lists: DataFrame
+
+
 LOOK_ALIKES = Circles(bands=24, rows=3, one_in=2, min_holders=1)
 SHARED_TASTE = Circles(bands=16, rows=1, one_in=8, min_holders=2)
 
 _RANKS_PER_ROW = 1024
 
+# The tracks of a circle are counted in one row if its playlists hold at most so many in all.
+_GATHERED_RANKS = 100_000
+
 # Votes are summed as integers in these units, so that ties do not depend on the order of rows.
 _VOTE_UNITS = 10**12
 
@@ -42,22 +58,22 @@ def suggest_tracks(held: DataFrame, count: int = 10) -> DataFrame:
     """
     held = materialize(held.select(*PAIR))
     playlists = held.agg(F.count_distinct("playlist_id")).scalar()
-    common = held.groupBy("track_id").agg(F.count("*").alias("holders"))
-    chart, look_alikes, kindred = run_together(
+    listing, pair = _listing(held), ["playlist_id", "rank"]
+    look_alikes, kindred = run_together(
         held.sparkSession,
-        lambda: materialize(number_rows(common, [F.desc("holders"), "track_id"], "rank")),
-        lambda: circle_votes(held, LOOK_ALIKES),
-        lambda: circle_votes(held, SHARED_TASTE),
+        lambda: circle_votes(held, LOOK_ALIKES, listing),
+        lambda: circle_votes(held, SHARED_TASTE, listing),
     )
-    votes = (
-        union_all(look_alikes, kindred, _chart_toppers(held, chart, count))
-        .groupBy(*PAIR)
-        .agg((F.zeroifnull(F.sum(F.floor(F.col("vote") * _VOTE_UNITS))) / _VOTE_UNITS).alias("votes"))
-        .join(held, list(PAIR), "left_anti")
+    votes = F.zeroifnull(F.sum(F.floor(F.col("vote") * _VOTE_UNITS))) / _VOTE_UNITS
+    scored = (
+        union_all(look_alikes, kindred, _chart_toppers(listing, count))
+        .groupBy(pair)
+        .agg(votes.alias("votes"), F.max("holders").alias("holders"))
+        .join(listing.ranked, pair, "left_anti")
+        .select(*pair, (F.col("votes") + F.col("holders") / playlists).alias("score"))
     )
-    scored = lookup(votes, chart, ["track_id"]).withColumn("score", F.col("votes") + F.col("holders") / playlists)
     best = top_per(scored, ["playlist_id"], [F.desc("score"), "rank"], count)
-    return best.select("playlist_id", "place", "track_id", "score")
+    return lookup(best, listing.chart, ["rank"]).select("playlist_id", "place", "track_id", "score")
 
 
 def is_hidden() -> Column:
@@ -74,12 +90,13 @@ def suggest_with_holdout(entries: DataFrame, count: int = 10) -> DataFrame:
     return checked.select(*suggestions.columns, "is_hidden")
 
 
-def circle_votes(held: DataFrame, kind: Circles) -> DataFrame:
-    """Votes for the tracks that are typical of a playlist's circles.
+def circle_votes(held: DataFrame, kind: Circles, listing: Listing | None = None) -> DataFrame:
+    """Votes for the tracks that are typical of a playlist's circles, with their `rank` and `holders` in the chart.
 
     A circle has at most `one_in` times as many typical tracks as its mean playlist, so the votes grow in
     line with the entries, even where a third of all playlists are copies of one. No tracks are paired.
     """
+    listing = listing or _listing(held)
     buckets = minhash_buckets(held.toDF("set", "item"), kind.bands, kind.rows).withColumnRenamed("set", "playlist_id")
     # The same playlists often meet in many bands. Their circle is examined once and weighs more.
     circles = (
@@ -89,30 +106,63 @@ def circle_votes(held: DataFrame, kind: Circles) -> DataFrame:
         .agg(F.min("bucket").alias("bucket"), F.pow(F.count("*") / kind.bands, 1 / kind.rows).alias("likeness"))
     )
     members = materialize(lookup(buckets, circles, ["bucket"]).select("bucket", "playlist_id", "sets", "likeness"))
-    holders, sets = F.col("holders"), F.col("sets")
-    typical = (
-        lookup(held, members, ["playlist_id"])
-        .groupBy("bucket", "sets", "track_id")
-        .agg(F.count("*").alias("holders"))
-        .where((holders * kind.one_in >= sets) & holders.between(kind.min_holders, sets - 1))
+    inside, sets = F.col("inside"), F.col("sets")
+    typical = _circle_holders(listing.lists, members).where(
+        (inside * kind.one_in >= sets) & inside.between(kind.min_holders, sets - 1)
     )
-    vote = F.col("likeness") * holders / (sets - 1)
-    return lookup(members, typical, ["bucket", "sets"]).select(*PAIR, vote.alias("vote"))
+    charted = lookup(typical, listing.chart.drop("track_id"), ["rank"])
+    vote = F.col("likeness") * inside / (sets - 1)
+    return lookup(members, charted, ["bucket", "sets"]).select("playlist_id", "rank", "holders", vote.alias("vote"))
+
+
+def _listing(held: DataFrame) -> Listing:
+    common = held.groupBy("track_id").agg(F.count("*").alias("holders"))
+    chart = number_rows(common, [F.desc("holders"), "track_id"], "rank")
+    chart = materialize(chart.withColumn("rank", F.col("rank").cast("int" if held.count() < 2**31 else "long")))
+    ranked = materialize(lookup(held, chart, ["track_id"]).select("playlist_id", "rank"))
+    sizes = held.groupBy("playlist_id").agg(F.count("*").alias("size"))
+    piece = hash_bucket(F.ceil(F.col("size") / _RANKS_PER_ROW), "rank").alias("piece")
+    pieces = lookup(ranked, sizes, ["playlist_id"]).groupBy("playlist_id", "size", piece)
+    return Listing(chart, ranked, materialize(pieces.agg(F.sort_array(F.collect_list("rank")).alias("ranks"))))
 
 
-def _chart_toppers(held: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+def _circle_holders(lists: DataFrame, members: DataFrame) -> DataFrame:
+    """Per `bucket` and `rank`, how many playlists `inside` the circle hold the track.
+
+    A small circle is sent its playlists as arrays and counts the runs in their sorted union, so its many
+    rare tracks are never shuffled as rows. Large circles are counted row by row, in many tasks.
+    """
+    sized = lookup(members, lists.select("playlist_id", "size").distinct(), ["playlist_id"])
+    large = materialize(sized.groupBy("bucket").agg(F.sum("size").alias("n")).where(F.col("n") > _GATHERED_RANKS))
+
+    def held_in(how: str) -> DataFrame:
+        return lookup(lists, lookup(members, large, ["bucket"], how), ["playlist_id"])
+
+    ranks, end = F.col("ranks"), F.size("ranks")
+    cuts = F.filter(F.sequence(F.lit(0), end), lambda at: ~F.get(ranks, at).eqNullSafe(F.get(ranks, at - 1)))
+
+    def runs(at: Column) -> Column:
+        def run(stop: Column, index: Column) -> Column:
+            return F.struct(ranks[stop - 1].alias("rank"), (stop - at[index]).cast("long").alias("inside"))
+
+        return F.transform(F.slice(at, 2, end), run)
+
+    gathered = held_in("left_anti").groupBy("bucket", "sets")
+    gathered = gathered.agg(F.sort_array(F.flatten(F.collect_list(ranks))).alias("ranks"))
+    by_row = held_in("left_semi").select("bucket", "sets", F.explode(ranks).alias("rank"))
+    counted = by_row.groupBy(by_row.columns).agg(F.count("*").alias("inside"))
+    return union_all(gathered.select("bucket", "sets", F.inline(once(cuts, runs))), counted)
+
+
+def _chart_toppers(listing: Listing, count: int) -> DataFrame:
     """For each playlist, enough of the chart's top to include the `count` commonest tracks that it lacks.
 
     Any other track without votes scores below these, so the suggestions are the best of all tracks.
     """
-    sizes = held.groupBy("playlist_id").agg(F.count("*").alias("size"))
-    depths = (
-        lookup(lookup(held, chart, ["track_id"]), sizes, ["playlist_id"])
-        .groupBy("playlist_id")
-        .agg((F.count_if(F.col("rank") <= F.col("size") + count) + count).alias("depth"))
-    )
+    near_top = F.size(F.filter("ranks", lambda rank: rank <= F.col("size") + count))
+    depths = listing.lists.groupBy("playlist_id").agg((F.sum(near_top) + count).alias("depth"))
     # A playlist that holds most of the chart needs a long stretch of it, which is cut into pieces.
     pieces = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("start", F.least("depth", F.col("start") + _RANKS_PER_ROW - 1))
     wanted = spread(pieces, "playlist_id", "start").select("playlist_id", F.explode(ranks).alias("rank"))
-    return lookup(wanted, chart, ["rank"]).select(*PAIR)
+    return lookup(wanted, listing.chart, ["rank"]).select("playlist_id", "rank", "holders")
