@@ -12,7 +12,7 @@ from tracklode.catalog import facts
 from tracklode.catalog.membership import removals
 from tracklode.ingest.items import assemble_fetches
 from tracklode.learning import recommend
-from tracklode.mining import companions
+from tracklode.mining import communities, companions
 from tracklode.operators import joins, propagation
 from tracklode.plans import derived
 from tracklode.sources.landing import Landing
@@ -136,3 +136,11 @@ def test_circles_vote_alike_whether_counted_in_arrays_or_row_by_row(spark, folde
     gathered = rows(recommend.circle_votes(held, recommend.SHARED_TASTE))
     monkeypatch.setattr(recommend, "_GATHERED_RANKS", 0)
     assert gathered and rows(recommend.circle_votes(held, recommend.SHARED_TASTE)) == gathered
+
+
+def test_community_sweeps_broadcast_no_labels(spark, folder):
+    data = Dataset(spark, folder)
+    with written_plans() as plans:
+        communities.artist_communities(data.entries, data.tracks)
+    sweeps = [plan for plan in plans if "max_by" in plan]
+    assert sweeps and not any("Broadcast" in plan for plan in sweeps)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tracklode.catalog.facts import with_track
 from tracklode.catalog.membership import ever_held
 from tracklode.operators.joins import lookup, union_all
-from tracklode.operators.ranking import first_per
+from tracklode.operators.ranking import first_per, number_rows
 from tracklode.sources.workspace import LoopState, materialize
 
 
@@ -33,14 +33,22 @@ def artist_communities(entries: DataFrame, tracks: DataFrame, least_gain: float
     seniority = ["first_seen_at", "track_id"]
     names = first_per(credited.select("artist_id", "artist_name", *seniority), ["artist_id"], seniority)
     return (
-        lookup(artists, scenes, ["label"])
-        .join(names, "artist_id")
+        _join(artists, scenes, "label")
+        .join(names.hint("merge"), "artist_id")
         .select("artist_id", "artist_name", F.col("links").alias("playlists"), "community_id", "community_size")
     )
 
 
 def _settled_artists(links: DataFrame, least_gain: float) -> DataFrame:
-    artists, playlists = (LoopState(_nodes(links, side)) for side in ("artist_id", "playlist_id"))
+    """Each artist's `label`. The sweeps know nodes by numbers, which are in the order of their ids."""
+    numbered, states = {}, []
+    for side in ("artist_id", "playlist_id"):
+        nodes = links.groupBy(side).agg(F.sum("weight").alias("strength"), F.count("*").alias("links"))
+        nodes = numbered[side] = number_rows(nodes, [side], "number")
+        links = _join(links, nodes.select(side, "number", F.col("strength").alias(f"{side}_strength")), side)
+        links = materialize(links.drop(side).withColumnRenamed("number", side))
+        states.append(LoopState(nodes.select("number", "strength", "number").toDF(side, "strength", "label")))
+    artists, playlists = states
     total = artists.rows.agg(F.sum("strength")).first()[0] or 1
     modularity, merging = 0.0, True
     while True:
@@ -49,12 +57,18 @@ def _settled_artists(links: DataFrame, least_gain: float) -> DataFrame:
         before, modularity = modularity, (artists.rows.agg(F.sum("gain")).first()[0] or 0) / total
         if modularity - before <= least_gain:
             if not merging:
-                return artists.rows
+                labels = artists.rows.select(F.col("artist_id").alias("number"), "label")
+                return _join(numbered["artist_id"], labels, "number")
             merging = False
         if merging:
             artists.advance(_merge(artists.rows, playlists.rows, links, total))
 
 
+def _join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A `lookup` that never broadcasts, since every sweep would send all nodes through the driver anew."""
+    return lookup(rows, table.hint("merge"), [key], how)
+
+
 def _weighted_links(held: DataFrame) -> DataFrame:
     """Links that weigh more with the artist's tracks in the playlist, and less with the playlist's length.
 
@@ -63,13 +77,7 @@ def _weighted_links(held: DataFrame) -> DataFrame:
     counts = held.groupBy("playlist_id", "artist_id").agg(F.count("*").alias("tracks"))
     lengths = counts.groupBy("playlist_id").agg(F.sum("tracks").alias("length"))
     weight = F.ceil(1000 * F.col("tracks") / F.sqrt("length")).alias("weight")
-    return materialize(lookup(counts, lengths, ["playlist_id"]).select("playlist_id", "artist_id", weight))
-
-
-def _nodes(links: DataFrame, side: str) -> DataFrame:
-    """One side's nodes, each under a `label` of its own."""
-    nodes = links.groupBy(side).agg(F.sum("weight").alias("strength"), F.count("*").alias("links"))
-    return nodes.withColumn("label", F.col(side))
+    return materialize(_join(counts, lengths, "playlist_id").select("playlist_id", "artist_id", weight))
 
 
 def _follow(nodes: DataFrame, side: str, others: DataFrame, other_side: str, links: DataFrame, total: int) -> DataFrame:
@@ -77,18 +85,16 @@ def _follow(nodes: DataFrame, side: str, others: DataFrame, other_side: str, lin
 
     That excess is the node's `gain`. The gains of one side add up to the modularity times the total.
     """
-    shares = others.groupBy("label").agg((F.sum("strength") / total).alias("share"))
+    sizes = others.groupBy("label").agg(F.sum("strength").alias("size"))
+    labelled = _join(others.select(other_side, "label"), sizes, "label")
     pulls = (
-        lookup(links, others.select(other_side, "label"), [other_side])
-        .groupBy(side, "label")
+        _join(links, labelled, other_side)
+        .groupBy(side, F.col(f"{side}_strength").alias("strength"), "label", "size")
         .agg(F.sum("weight").alias("pull"))
     )
-    gain = F.col("pull") - F.col("strength") * F.col("share")
-    return (
-        lookup(lookup(pulls, shares, ["label"]), nodes.select(side, "strength", "links"), [side])
-        .groupBy(side, "strength", "links")
-        .agg(F.max_by("label", F.struct(gain, "label")).alias("label"), F.floor(F.max(gain)).alias("gain"))
-    )
+    gain = F.col("pull") - F.col("strength") * (F.col("size") / total)
+    best = F.max_by("label", F.struct(gain, "label")).alias("label"), F.floor(F.max(gain)).alias("gain")
+    return pulls.groupBy(side, "strength").agg(*best)
 
 
 def _merge(artists: DataFrame, playlists: DataFrame, links: DataFrame, total: int) -> DataFrame:
@@ -98,8 +104,8 @@ def _merge(artists: DataFrame, playlists: DataFrame, links: DataFrame, total: in
         .groupBy("label")
         .agg(F.zeroifnull(F.sum("artist")) / total, F.zeroifnull(F.sum("playlist")) / total)
     )
-    ends = lookup(links, artists.select("artist_id", F.col("label").alias("x")), ["artist_id"])
-    ends = lookup(ends, playlists.select("playlist_id", F.col("label").alias("y")), ["playlist_id"])
+    ends = _join(links, artists.select("artist_id", F.col("label").alias("x")), "artist_id")
+    ends = _join(ends, playlists.select("playlist_id", F.col("label").alias("y")), "playlist_id")
     both_ways = F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))
     between = (
         ends.where(F.col("x") != F.col("y"))
@@ -108,7 +114,7 @@ def _merge(artists: DataFrame, playlists: DataFrame, links: DataFrame, total: in
         .agg((F.sum("weight") / total).alias("linked"))
     )
     for end in "xy":
-        between = lookup(between, shares.toDF(end, f"artists_{end}", f"playlists_{end}"), [end])
+        between = _join(between, shares.toDF(end, f"artists_{end}", f"playlists_{end}"), end)
 
     def size(end: str) -> Column:
         return F.struct((F.col(f"artists_{end}") + F.col(f"playlists_{end}")).alias("share"), F.col(end).alias("label"))
@@ -119,5 +125,5 @@ def _merge(artists: DataFrame, playlists: DataFrame, links: DataFrame, total: in
         .groupBy(F.col("x").alias("label"))
         .agg(F.max_by(F.when(size("y") > size("x"), F.col("y")), F.struct(gain, "y")).alias("joined"))
     )
-    moved = lookup(artists, moves, ["label"], "left").withColumn("label", F.ifnull("joined", "label"))
+    moved = _join(artists, moves, "label", "left").withColumn("label", F.ifnull("joined", "label"))
     return moved.drop("joined")
