@@ -14,7 +14,7 @@ from tracklode.ingest.items import assemble_fetches
 from tracklode.learning import recommend
 from tracklode.mining import communities, companions
 from tracklode.operators import joins, propagation
-from tracklode.plans import derived
+from tracklode.plans import derived, reports
 from tracklode.sources.landing import Landing
 from tracklode.sources.schemas import PLAYLIST_TRACKS, SEARCH_PAGES
 from tracklode.sources.store import Dataset, Store
@@ -144,3 +144,22 @@ def test_community_sweeps_broadcast_no_labels(spark, folder):
         communities.artist_communities(data.entries, data.tracks)
     sweeps = [plan for plan in plans if "max_by" in plan]
     assert sweeps and not any("Broadcast" in plan for plan in sweeps)
+
+
+def test_no_task_gets_many_more_categorised_entries_than_its_share(spark, folder, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 50)
+    data = Dataset(spark, folder)
+    tasks = facts.categorised(data.entries, data.playlists).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] <= 150
+
+
+def assert_same_in_sized_tasks(spark, folder, monkeypatch, job) -> None:
+    expected = rows(job(spark, folder))
+    monkeypatch.setattr(joins, "TASK_ROWS", 300)
+    sized = job(spark, folder)
+    assert re.search(r"ShuffledHashJoin \[playlist_id#\d+, snapshot_date#\d+, _salt", plan_of(sized))
+    assert expected and rows(sized) == expected
+
+
+def test_popularity_is_averaged_in_tasks_of_bounded_size(spark, folder, monkeypatch):
+    assert_same_in_sized_tasks(spark, folder, monkeypatch, reports.category_popularity_as_of)

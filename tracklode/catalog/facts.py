@@ -26,7 +26,7 @@ def with_track(rows: DataFrame, tracks: DataFrame, *fields: str, how: str = "inn
 def categorised(entries: DataFrame, playlists: DataFrame, *fields: str) -> DataFrame:
     """Entries whose playlist has a snapshot of the same day, with its category and the given fields."""
     snapshots = playlists.select(*PLAYLISTS.key, "category", *fields)
-    return lookup(entries.select(*PLAYLIST_TRACKS.key), snapshots, PLAYLISTS.key)
+    return sized_lookup(entries.select(*PLAYLIST_TRACKS.key), snapshots, PLAYLISTS.key)
 
 
 def category_tracks(entries: DataFrame, playlists: DataFrame) -> DataFrame:
