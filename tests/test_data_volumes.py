@@ -163,3 +163,7 @@ def assert_same_in_sized_tasks(spark, folder, monkeypatch, job) -> None:
 
 def test_popularity_is_averaged_in_tasks_of_bounded_size(spark, folder, monkeypatch):
     assert_same_in_sized_tasks(spark, folder, monkeypatch, reports.category_popularity_as_of)
+
+
+def test_the_release_cube_is_counted_in_tasks_of_bounded_size(spark, folder, monkeypatch):
+    assert_same_in_sized_tasks(spark, folder, monkeypatch, reports.category_release_cube)
