@@ -167,3 +167,7 @@ def test_popularity_is_averaged_in_tasks_of_bounded_size(spark, folder, monkeypa
 
 def test_the_release_cube_is_counted_in_tasks_of_bounded_size(spark, folder, monkeypatch):
     assert_same_in_sized_tasks(spark, folder, monkeypatch, reports.category_release_cube)
+
+
+def test_session_mixes_are_chosen_in_tasks_of_bounded_size(spark, folder, monkeypatch):
+    assert_same_in_sized_tasks(spark, folder, monkeypatch, reports.category_session_mix)
