@@ -171,3 +171,7 @@ def test_the_release_cube_is_counted_in_tasks_of_bounded_size(spark, folder, mon
 
 def test_session_mixes_are_chosen_in_tasks_of_bounded_size(spark, folder, monkeypatch):
     assert_same_in_sized_tasks(spark, folder, monkeypatch, reports.category_session_mix)
+
+
+def test_versatility_is_counted_in_tasks_of_bounded_size(spark, folder, monkeypatch):
+    assert_same_in_sized_tasks(spark, folder, monkeypatch, reports.track_versatility)
