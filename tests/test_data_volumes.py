@@ -175,3 +175,7 @@ def test_session_mixes_are_chosen_in_tasks_of_bounded_size(spark, folder, monkey
 
 def test_versatility_is_counted_in_tasks_of_bounded_size(spark, folder, monkeypatch):
     assert_same_in_sized_tasks(spark, folder, monkeypatch, reports.track_versatility)
+
+
+def test_staple_tracks_are_ranked_in_tasks_of_bounded_size(spark, folder, monkeypatch):
+    assert_same_in_sized_tasks(spark, folder, monkeypatch, reports.top_tracks_per_category)
