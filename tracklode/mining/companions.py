@@ -63,7 +63,9 @@ def frequent_artist_sets(entries: DataFrame, tracks: DataFrame, min_playlists: i
     ).withColumn("baskets", baskets.agg(F.count_distinct("group")).scalar())
 
     ids, support = F.sort_array("artists.id"), F.col("shared") / F.col("baskets")
-    if_independent = F.aggregate("artists.playlists", F.lit(1.0), lambda product, own: product * own / F.col("baskets"))
+    # Multiplied in a fixed order, so that the last digit does not depend on how the pairs were numbered.
+    singles = F.sort_array("artists.playlists")
+    if_independent = F.aggregate(singles, F.lit(1.0), lambda product, own: product * own / F.col("baskets"))
     return found.select(
         *(F.get(ids, index).alias(f"artist_{letter}") for index, letter in enumerate("abc")),
         F.col("shared").alias("playlists"),
