@@ -179,3 +179,53 @@ def test_versatility_is_counted_in_tasks_of_bounded_size(spark, folder, monkeypa
 
 def test_staple_tracks_are_ranked_in_tasks_of_bounded_size(spark, folder, monkeypatch):
     assert_same_in_sized_tasks(spark, folder, monkeypatch, reports.top_tracks_per_category)
+
+
+def most_rows_shuffled_to_a_task(result) -> float:
+    """Run the plan, and give the mean rows a task of the shuffle in which that mean is greatest."""
+
+    def shares(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value() / node.numPartitions()
+        if node.nodeName().endswith("QueryStage"):
+            yield from shares(node.plan())
+        for at in range(node.children().size()):
+            yield from shares(node.children().apply(at))
+
+    result.collect()
+    return max(shares(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+@pytest.fixture(scope="module")
+def catalogue(spark, tmp_path_factory) -> str:
+    """Many tracks in few categories, with a long playlist, a hit, a prolific artist, nulls and repeated rows."""
+    days = "(SELECT explode(sequence(date'2025-01-01', date'2025-01-03')) AS snapshot_date)"
+    tables = {
+        "playlist_tracks": f"""SELECT 'p' || p.id AS playlist_id, nullif('t' || t.id, 't9') AS track_id, snapshot_date
+            FROM range(200) p, range(2000) t, {days} WHERE p.id = 0 OR t.id = 7 OR hash(p.id, t.id) % 200 = 0""",
+        "playlists": f"""SELECT 'p' || id AS playlist_id, snapshot_date,
+            nullif('c' || (id + day(snapshot_date) div 3) % 4, 'c3') AS category,
+            int(nullif(id * day(snapshot_date) % 7, 0)) AS follower_count FROM range(190), {days}""",
+        "tracks": """SELECT 't' || id AS track_id, if(id % 3 = 0, NULL, 'A' || id div 2) AS artist_name,
+            int(id % 9 * 100000) AS duration_ms, int(nullif(2000 + id % 3, 2000)) AS release_year,
+            id % 5 = 0 AS explicit FROM range(5, 2005)""",
+    }
+    path = tmp_path_factory.mktemp("catalogue")
+    for name, statement in tables.items():
+        table = spark.sql(statement)
+        table.union(table.where("hash(*) % 20 = 0")).coalesce(1).write.parquet(str(path / f"{name}.parquet"))
+    return str(path)
+
+
+def assert_every_shuffle_is_sized(spark, catalogue, monkeypatch, job, most: int = 1000) -> None:
+    expected = rows(job(spark, catalogue))
+    monkeypatch.setattr(joins, "TASK_ROWS", 1000)
+    with configured(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": "1"}):
+        sized = job(spark, catalogue)
+        assert most_rows_shuffled_to_a_task(sized) <= most
+        assert expected and rows(sized) == expected
+
+
+@pytest.mark.parametrize("job", [reports.category_release_cube, reports.category_stats_aligned, reports.explicit_share])
+def test_counts_per_track_take_more_tasks_instead_of_larger_ones(spark, catalogue, monkeypatch, job):
+    assert_every_shuffle_is_sized(spark, catalogue, monkeypatch, job)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklode.catalog.dimensions import latest_lookups
-from tracklode.catalog.facts import categorised, category_tracks, with_track
+from tracklode.catalog.facts import CategoryTracks, categorised, category_tracks, with_track
 from tracklode.catalog.membership import PAIR, by_day
 from tracklode.functions.numbers import percent, weighted_count, weighted_mean
 from tracklode.functions.text import split_genres
-from tracklode.operators.joins import lookup, side_by_side, tiled_join, union_all
+from tracklode.operators.joins import TASK, lookup, side_by_side, tiled_join, union_all
 from tracklode.operators.ranking import fill_budget, first_per, number_rows, top_per
 from tracklode.sources.workspace import materialize
 
@@ -20,16 +20,12 @@ INTENSITY = {"HIIT": "high", "strength": "high", "yoga": "low", "stretching": "l
 HOUR_MS = 3_600_000
 
 
-def _summarise(playlists: DataFrame, counted: DataFrame, tracks: DataFrame) -> DataFrame:
+def _summarise(playlists: DataFrame, counted: DataFrame) -> DataFrame:
     listed = playlists.groupBy("category").agg(F.count_distinct("playlist_id").alias("playlist_count"))
-    heard = (
-        with_track(counted, tracks, "duration_ms", "popularity", how="left")
-        .groupBy("category")
-        .agg(
-            F.count("*").alias("unique_tracks"),
-            weighted_mean("duration_ms", "entries").alias("avg_duration"),
-            weighted_mean("popularity", "entries").alias("avg_popularity"),
-        )
+    heard = counted.groupBy("category").agg(
+        F.count("*").alias("unique_tracks"),
+        weighted_mean("duration_ms", "entries").alias("avg_duration"),
+        weighted_mean("popularity", "entries").alias("avg_popularity"),
     )
     return side_by_side(["category"], listed, heard).fillna({"unique_tracks": 0})
 
@@ -50,18 +46,18 @@ def category_stats(
         .groupBy("category", "track_id")
         .agg(F.sum(F.col("days") * F.col("snapshots")).alias("entries"))
     )
-    return _summarise(playlists, counted, tracks)
+    return _summarise(playlists, with_track(counted, tracks, "duration_ms", "popularity", how="left"))
 
 
 def aligned_category_stats(playlists: DataFrame, entries: DataFrame, tracks: DataFrame) -> DataFrame:
     """Like `category_stats`, but each entry counts once, under its playlist's category of that day."""
-    return _summarise(playlists, category_tracks(entries, playlists), tracks)
+    return _summarise(playlists, category_tracks(entries, playlists, tracks, "duration_ms", "popularity", how="left"))
 
 
 def durations(entries: DataFrame, playlists: DataFrame, tracks: DataFrame) -> DataFrame:
     """Mean track length per category, and how far it lies above that of the shortest category."""
     means = materialize(
-        with_track(category_tracks(entries, playlists), tracks, "duration_ms")
+        category_tracks(entries, playlists, tracks, "duration_ms")
         .groupBy("category")
         .agg(F.sum("entries").alias("entries"), (weighted_mean("duration_ms", "entries") / 1000).alias("avg_seconds"))
     )
@@ -87,7 +83,7 @@ def durations_by_intensity(
 def explicit_share(entries: DataFrame, playlists: DataFrame, tracks: DataFrame) -> DataFrame:
     """The percentage of each category's entries that are explicit, among those whose track is rated."""
     return (
-        with_track(category_tracks(entries, playlists), tracks, "explicit")
+        category_tracks(entries, playlists, tracks, "explicit")
         .groupBy("category")
         .agg(
             weighted_count(F.col("explicit").isNotNull(), "entries").alias("rated_entries"),
@@ -103,15 +99,18 @@ def release_cube(entries: DataFrame, playlists: DataFrame, tracks: DataFrame) ->
     `level` adds 4 where categories are totalled, 2 for years and 1 for explicitness. A track has
     one year and one flag, so only the total over categories needs its tracks made distinct.
     """
+    filed = CategoryTracks(entries, playlists, tracks)
+    # Unlike grouping sets, exploded rows are grouped in the task where they lie.
     per_track = (
-        categorised(entries, playlists)
-        .groupingSets([["track_id", "category"], ["track_id"]], "track_id", "category")
-        .agg(F.grouping("category").alias("totalled"), F.count("*").alias("entries"))
+        filed.counts()
+        .withColumn("totalled", F.explode(F.lit([0, 1])))
+        .groupBy(TASK, "track_id", "totalled", F.when(F.col("totalled") == 0, F.col("category")).alias("category"))
+        .agg(F.sum("entries").alias("entries"))
     )
     always = ["totalled", "category"]
     subsets = [[*always, *rest] for rest in (["release_year", "explicit"], ["release_year"], ["explicit"], [])]
     cells = (
-        with_track(per_track, tracks, "release_year", "explicit", "duration_ms", "popularity")
+        filed.with_track(per_track, "release_year", "explicit", "duration_ms", "popularity")
         .groupingSets(subsets, *subsets[0])
         .agg(
             F.grouping_id().alias("level"),
@@ -196,7 +195,7 @@ def genre_shares(entries: DataFrame, playlists: DataFrame, tracks: DataFrame, ar
     """Each genre's share of a category's entries that have a genre. Shares may sum to over 100."""
     genres = latest_lookups(artist_details, "artist_id", ["genres"]).withColumn("genres", split_genres("genres"))
     per_artist = (
-        with_track(category_tracks(entries, playlists), tracks, "artist_id")
+        category_tracks(entries, playlists, tracks, "artist_id")
         .groupBy("category", "artist_id")
         .agg(F.sum("entries").alias("entries"))
     )

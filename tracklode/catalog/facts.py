@@ -1,9 +1,12 @@
 """Entries joined to their playlist and their track. An entry is one track in one playlist on one day."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklode.operators.joins import lookup, sized_lookup
+from tracklode.catalog.membership import PAIR
+from tracklode.operators.joins import TASK, deal, lookup, sized_lookup, tasks_for
 from tracklode.sources.schemas import PLAYLIST_TRACKS, PLAYLISTS, TableSpec
 from tracklode.sources.workspace import materialize
 
@@ -23,19 +26,52 @@ def with_track(rows: DataFrame, tracks: DataFrame, *fields: str, how: str = "inn
     return lookup(rows, tracks.select("track_id", *fields), ["track_id"], how)
 
 
-def categorised(entries: DataFrame, playlists: DataFrame, *fields: str) -> DataFrame:
-    """Entries whose playlist has a snapshot of the same day, with its category and the given fields."""
+def categorised(entries: DataFrame, playlists: DataFrame, *fields: str, together: Sequence[str] = ()) -> DataFrame:
+    """Entries whose playlist has a snapshot of the same day, with its category and the given fields.
+
+    If `together` names columns, entries that agree in those share a `TASK`.
+    """
     snapshots = playlists.select(*PLAYLISTS.key, "category", *fields)
-    return sized_lookup(entries.select(*PLAYLIST_TRACKS.key), snapshots, PLAYLISTS.key)
+    return sized_lookup(entries.select(*PLAYLIST_TRACKS.key), snapshots, PLAYLISTS.key, together=together)
+
+
+class CategoryTracks:
+    """Figures per category and track, made in `tasks` whose number grows with the tables while their size does not.
+
+    The tasks that find the entries' categories also sum them up, so a hit that is in every playlist leaves each
+    as one row per category. Those sums are dealt by track. The results keep their `TASK`, so that reports can
+    group them further, and join their tracks, without moving them again.
+    """
+
+    def __init__(self, entries: DataFrame, playlists: DataFrame, tracks: DataFrame):
+        self._entries, self._playlists, self._tracks = entries, playlists, tracks
+        self.tasks = tasks_for(entries.select().union(tracks.select()))
+
+    def counts(self) -> DataFrame:
+        """How many `entries` each track has in each category."""
+        return self._totals(categorised(self._entries, self._playlists, together=PAIR), entries=F.count("*"))
+
+    def with_track(self, rows: DataFrame, *fields: str, how: str = "inner") -> DataFrame:
+        """Add fields of each row's track to rows that still lie in their track's `TASK`."""
+        tracks = deal(self._tracks.select("track_id", *fields), self.tasks, "track_id")
+        return rows.join(tracks.hint("shuffle_hash") if self.tasks > 1 else tracks, ["track_id", TASK], how)
+
+    def _totals(self, rows: DataFrame, **sums: Column) -> DataFrame:
+        group = [TASK, "category", "track_id"]
+        parts = rows.groupBy(group).agg(*(part.alias(name) for name, part in sums.items()))
+        return deal(parts, self.tasks, "track_id").groupBy(group).agg(*(F.sum(name).alias(name) for name in sums))
 
 
-def category_tracks(entries: DataFrame, playlists: DataFrame) -> DataFrame:
-    """How many `entries` each track has in each category.
+def category_tracks(
+    entries: DataFrame, playlists: DataFrame, tracks: DataFrame, *fields: str, how: str = "inner"
+) -> DataFrame:
+    """How many `entries` each track has in each category, with the given fields of the track.
 
-    Reports join tracks to these counts instead of to the entries, so a hit that is in every
+    Tracks are joined to these counts instead of to the entries, so a hit that is in every
     playlist reaches the join as one row per category.
     """
-    return categorised(entries, playlists).groupBy("category", "track_id").agg(F.count("*").alias("entries"))
+    filed = CategoryTracks(entries, playlists, tracks)
+    return filed.with_track(filed.counts(), *fields, how=how).drop(TASK)
 
 
 def wide_facts(entries: DataFrame, playlists: DataFrame, tracks: DataFrame) -> DataFrame:
