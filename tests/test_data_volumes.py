@@ -229,3 +229,7 @@ def assert_every_shuffle_is_sized(spark, catalogue, monkeypatch, job, most: int
 @pytest.mark.parametrize("job", [reports.category_release_cube, reports.category_stats_aligned, reports.explicit_share])
 def test_counts_per_track_take_more_tasks_instead_of_larger_ones(spark, catalogue, monkeypatch, job):
     assert_every_shuffle_is_sized(spark, catalogue, monkeypatch, job)
+
+
+def test_session_mixes_take_more_tasks_instead_of_larger_ones(spark, catalogue, monkeypatch):
+    assert_every_shuffle_is_sized(spark, catalogue, monkeypatch, reports.category_session_mix)

@@ -10,7 +10,7 @@ from tracklode.catalog.facts import CategoryTracks, categorised, category_tracks
 from tracklode.catalog.membership import PAIR, by_day
 from tracklode.functions.numbers import percent, weighted_count, weighted_mean
 from tracklode.functions.text import split_genres
-from tracklode.operators.joins import TASK, lookup, side_by_side, tiled_join, union_all
+from tracklode.operators.joins import TASK, deal, lookup, side_by_side, tiled_join, union_all
 from tracklode.operators.ranking import fill_budget, first_per, number_rows, top_per
 from tracklode.sources.workspace import materialize
 
@@ -140,15 +140,13 @@ def staple_tracks(entries: DataFrame, playlists: DataFrame, tracks: DataFrame, c
 
 def session_mixes(entries: DataFrame, playlists: DataFrame, tracks: DataFrame, length_ms: int = HOUR_MS) -> DataFrame:
     """A mix per category: its most-chosen tracks, one per artist, for as long as they fit the length."""
-    chosen = (
-        categorised(entries, playlists.where(F.col("category").isNotNull()))
-        .groupBy("category", "track_id")
-        .agg(F.count_distinct("playlist_id").alias("playlists"))
-    )
-    order = [-F.col("playlists"), F.col("track_id")]
-    timed = with_track(chosen, tracks.where(F.col("duration_ms") > 0), "artist_name", "duration_ms")
-    one_per_artist = first_per(timed, ["category", "artist_name"], order)
-    mix = fill_budget(one_per_artist, ["category"], order, "duration_ms", length_ms)
+    filed = CategoryTracks(entries, playlists.where(F.col("category").isNotNull()), tracks)
+    timed = filed.with_track(filed.reach(), "artist_name", "duration_ms").where(F.col("duration_ms") > 0)
+    artist, order = ["category", "artist_name"], [-F.col("playlists"), F.col("track_id")]
+    # Each task picks among its own tracks first, so those of a prolific artist never meet in one.
+    nominated = deal(first_per(timed, [TASK, *artist], order), filed.tasks, *artist)
+    one_per_artist = first_per(nominated, [TASK, *artist], order)
+    mix = fill_budget(one_per_artist, ["category"], order, "duration_ms", length_ms, parts=TASK)
     return mix.withColumnsRenamed({"place": "slot", "spent": "starts_at_ms"}).select(
         "category", "slot", "track_id", "artist_name", "playlists", "duration_ms", "starts_at_ms"
     )

@@ -51,6 +51,18 @@ class CategoryTracks:
         """How many `entries` each track has in each category."""
         return self._totals(categorised(self._entries, self._playlists, together=PAIR), entries=F.count("*"))
 
+    def reach(self, *fields: str) -> DataFrame:
+        """In how many `playlists` each track is in each category, and the given fields of those playlists summed.
+
+        A playlist adds its greatest value of the days on which it held the track, or 0 if it has none.
+        """
+        held = (
+            categorised(self._entries, self._playlists, *fields, together=PAIR)
+            .groupBy(TASK, "category", *PAIR)
+            .agg(F.lit(1).alias("playlists"), *(F.ifnull(F.max(name), F.lit(0)).alias(name) for name in fields))
+        )
+        return self._totals(held, **{name: F.sum(name) for name in ("playlists", *fields)})
+
     def with_track(self, rows: DataFrame, *fields: str, how: str = "inner") -> DataFrame:
         """Add fields of each row's track to rows that still lie in their track's `TASK`."""
         tracks = deal(self._tracks.select("track_id", *fields), self.tasks, "track_id")
