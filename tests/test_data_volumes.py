@@ -233,3 +233,7 @@ def test_counts_per_track_take_more_tasks_instead_of_larger_ones(spark, catalogu
 
 def test_session_mixes_take_more_tasks_instead_of_larger_ones(spark, catalogue, monkeypatch):
     assert_every_shuffle_is_sized(spark, catalogue, monkeypatch, reports.category_session_mix)
+
+
+def test_versatility_takes_more_tasks_instead_of_larger_ones(spark, catalogue, monkeypatch):
+    assert_every_shuffle_is_sized(spark, catalogue, monkeypatch, reports.track_versatility)

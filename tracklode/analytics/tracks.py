@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklode.catalog.facts import categorised, with_track
+from tracklode.catalog.facts import CategoryTracks, with_track
 from tracklode.catalog.membership import timeline
 from tracklode.functions.numbers import percent
+from tracklode.operators.joins import TASK
 from tracklode.operators.ranking import top_per
 from tracklode.sources.schemas import PLAYLIST_TRACKS, TableSpec
 
@@ -69,12 +70,9 @@ def release_recency(tracks: DataFrame, as_of_year: int, years: int = 3) -> DataF
 
 def versatility(entries: DataFrame, playlists: DataFrame, tracks: DataFrame, min_categories: int = 3) -> DataFrame:
     """How many tracks serve one, two or more categories, and the share that serves at least so many."""
-    served = (
-        categorised(entries, playlists.where(F.col("category").isNotNull()))
-        .groupBy("track_id")
-        .agg(F.count_distinct("category").cast("int").alias("category_count"))
-    )
-    histogram = with_track(served, tracks).groupBy("category_count").agg(F.count("*").alias("tracks"))
+    filed = CategoryTracks(entries, playlists.where(F.col("category").isNotNull()), tracks)
+    served = filed.counts().groupBy(TASK, "track_id").agg(F.count("*").cast("int").alias("category_count"))
+    histogram = filed.with_track(served).groupBy("category_count").agg(F.count("*").alias("tracks"))
     at_least = Window.orderBy(F.desc("category_count"))  # One row per bar of the histogram.
     everything = at_least.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return histogram.withColumns(
