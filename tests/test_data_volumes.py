@@ -237,3 +237,8 @@ def test_session_mixes_take_more_tasks_instead_of_larger_ones(spark, catalogue,
 
 def test_versatility_takes_more_tasks_instead_of_larger_ones(spark, catalogue, monkeypatch):
     assert_every_shuffle_is_sized(spark, catalogue, monkeypatch, reports.track_versatility)
+
+
+def test_staple_tracks_take_more_tasks_instead_of_larger_ones(spark, catalogue, monkeypatch):
+    winners = 16 * 4 * 20  # Each of 16 tasks hands on its first 20 tracks of 4 categories.
+    assert_every_shuffle_is_sized(spark, catalogue, monkeypatch, reports.top_tracks_per_category, winners)

@@ -126,15 +126,10 @@ def release_cube(entries: DataFrame, playlists: DataFrame, tracks: DataFrame) ->
 
 def staple_tracks(entries: DataFrame, playlists: DataFrame, tracks: DataFrame, count: int = 20) -> DataFrame:
     """Each category's tracks that are in the most playlists, with the peak followers of those playlists summed."""
-    chosen = (
-        categorised(entries, playlists, "follower_count")
-        .groupBy("category", *PAIR)
-        .agg(F.ifnull(F.max("follower_count"), F.lit(0)).alias("followers"))
-        .groupBy("category", "track_id")
-        .agg(F.count("*").alias("playlists"), F.sum("followers").alias("follower_reach"))
-    )
+    filed = CategoryTracks(entries, playlists, tracks)
+    chosen = filed.reach("follower_count").withColumnRenamed("follower_count", "follower_reach")
     order = [F.desc("playlists"), F.desc("follower_reach"), "track_id"]
-    staples = top_per(with_track(chosen, tracks, "track_name", "artist_name"), ["category"], order, count)
+    staples = top_per(filed.with_track(chosen, "track_name", "artist_name"), ["category"], order, count)
     return staples.select("category", "place", "track_id", "track_name", "artist_name", "playlists", "follower_reach")
 
 
