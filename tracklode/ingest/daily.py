daily_store_update: size its tasks by the number of entries

Symptom: The update spills on large stores. Spark cuts scans and shuffles by compressed bytes, so one task sorts or groups millions of narrow entries.
Evidence: the profiler on 0.14 GB: the task that sorts copied entries holds 134 MB, those that group pairs and categories 101 MB each, the one that writes the history 92 MB. Nothing spills at that size.
Fix: Count the entries and, while the update runs, give large scans and shuffles at least one task per 500,000 of them. The plans are unchanged, and the session's settings are put back afterwards.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2278 -> 2384 s, shuffle 7.09 -> 7.14 GB, spill 0.44 -> 0.00 GB, read 5.49 -> 5.48 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 9920 -> 9775 s, shuffle 50.47 -> 51.29 GB, spill 8.67 -> 0.01 GB, read 33.49 -> 33.53 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 1007 -> 1376 MB; with hot keys, at 1 GB of input CPU 2199 -> 1976 s, shuffle 7.07 -> 7.14 GB, spill 0.39 -> 0.00 GB, read 5.52 -> 5.50 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -10,7 +10,8 @@ from tracklode.catalog.setup import write_summaries
 from tracklode.ingest.load import load_pages
 from tracklode.ingest.progress import Progress
 from tracklode.ingest.rules import EVERYTHING, LoadRules
-from tracklode.session import run_together
+from tracklode.operators.joins import tasks_for
+from tracklode.session import minimum_tasks, run_together
 from tracklode.sources.files import Folder
 from tracklode.sources.landing import Landing
 from tracklode.sources.store import Store
@@ -31,13 +32,13 @@ def update_store(
         load_pages(store, landing.search_pages(deliveries), landing.track_pages(deliveries), rules, readings=True)
         Progress(store, landing).record(deliveries)
         progress.record(deliveries)
+    entries = store.entries.read()
 
     def trace_and_summarise() -> None:
-        entries = store.entries.read()
         pairs = materialize(pair_summary(entries))
         store.sources.insert_new(playlist_sources(entries, store.playlists.read(), pairs))
         write_summaries(store, refresh=True, pairs=pairs)
 
-    with scratch_scope(spark):
-        run_together(spark, partial(count_playlists, store.readings, store.entries.read()), trace_and_summarise)
+    with scratch_scope(spark), minimum_tasks(spark, tasks_for(entries)):
+        run_together(spark, partial(count_playlists, store.readings, entries), trace_and_summarise)
     return store.readings.read()

@@ -13,9 +13,9 @@ from tracklode.ingest import load
 from tracklode.ingest.daily import update_store
 from tracklode.ingest.hits import PLAYLIST_FIELDS, valid_hits
 from tracklode.ingest.items import TRACK_FIELDS, sightings
-from tracklode.operators.joins import lookup
+from tracklode.operators.joins import lookup, tasks_for
 from tracklode.operators.ranking import number_rows
-from tracklode.session import run_together
+from tracklode.session import minimum_tasks, run_together
 from tracklode.sources.landing import Landing
 from tracklode.sources.schemas import (
     LOADED_BY,
@@ -56,7 +56,9 @@ def collect_and_load(spark: SparkSession, data_dir: str, store_dir: str | None =
 def daily_store_update(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Land and load the pages, then update the popularity history, the lineage and both summaries."""
     data, store = Dataset(spark, data_dir), Store(spark, store_dir)
-    with scratch_scope(spark):
+    # A new store sorts all the entries that it takes in.
+    tasks = 1 if store.entries.exists() else tasks_for(data.entries)
+    with scratch_scope(spark), minimum_tasks(spark, tasks):
         landing = _land_all(data, store, (*_LOADED_TABLES, POPULARITY_HISTORY, TRACK_SOURCES))
         return update_store(spark, landing.location, store.location)
 

@@ -1,7 +1,8 @@
-"""Session defaults, and running independent Spark jobs side by side."""
+"""Session defaults, the number of tasks, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -29,6 +30,32 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def minimum_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Split the session's large scans and shuffles into at least so many tasks, until the block ends.
+
+    Spark sizes tasks by compressed bytes, which lets millions of narrow rows into whatever sorts or
+    groups them. Small inputs still get few tasks, and a setting that is already higher stays.
+    """
+    spark_defaults = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": spark.conf.get("spark.sql.shuffle.partitions"),
+    }
+    before = {name: spark.conf.get(name, None) for name in spark_defaults}
+    too_low = [name for name, default in spark_defaults.items() if int(before[name] or default) < tasks]
+    try:
+        for name in too_low:
+            spark.conf.set(name, tasks)
+        yield
+    finally:
+        for name in too_low:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps concurrently, so that one step's last tasks do not idle the cluster.
 
