@@ -10,7 +10,7 @@ import logging
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tracklode.analytics.overview import overview
@@ -26,6 +26,7 @@ from tracklode.ingest.items import (
 )
 from tracklode.ingest.progress import Progress
 from tracklode.ingest.rules import EVERYTHING, LoadRules
+from tracklode.operators.joins import possible_matches
 from tracklode.operators.ranking import first_per
 from tracklode.session import run_together
 from tracklode.sources.files import Folder
@@ -111,16 +112,24 @@ class _Offers:
 
     def __init__(self, table: Table, rows: DataFrame):
         self.table = table
-        self.rows = materialize(conform(rows.withColumn(LOADED_BY, F.col("run_ts")), table.spec, F.col("run_ts")))
-        spans = self.rows.groupBy(table.slice_column()).agg(F.min(LOADED_BY), F.max(LOADED_BY)).collect()
-        self.slices = {name for name, _, _ in spans}
-        self.first_run = min((first for _, first, _ in spans), default=datetime.max)
-        self.last_run = max((last for _, _, last in spans), default=datetime.min)
+        offered = conform(rows.withColumn(LOADED_BY, F.col("run_ts")), table.spec, F.col("run_ts"))
+        # These are noted while the rows are written. A task that runs twice changes none of them.
+        span = Observation()
+        measures = (
+            F.collect_set(table.slice_column()).alias("slices"),
+            F.min(LOADED_BY).alias("first_run"),
+            F.max(LOADED_BY).alias("last_run"),
+        )
+        self.rows = materialize(offered.observe(span, *measures))
+        noted = span.get
+        self.slices = set(noted["slices"])
+        self.first_run = noted["first_run"] or datetime.max
+        self.last_run = noted["last_run"] or datetime.min
 
     def unless_stored(self, prevails: Column) -> DataFrame:
         """The `offered` rows, except where a `stored` row has the same key and prevails."""
         key = list(self.table.spec.key)
-        stored = self.table.stored(self.slices).join(self.rows, key, "left_semi").select(self.rows.columns)
+        stored = possible_matches(self.table.stored(self.slices), self.rows, key).select(self.rows.columns)
         same_key = [F.col(f"offered.{name}") == F.col(f"stored.{name}") for name in key]
         return self.rows.alias("offered").join(stored.alias("stored"), [*same_key, prevails], "left_anti")
 
