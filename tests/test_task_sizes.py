@@ -7,7 +7,8 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.faults import Stopped, configured
-from tests.samples import DAY, arrow, entries_of, track, write_export
+from tests.samples import DAY, arrow, entries_of, frame, track, write_export
+from tracklode.catalog.setup import describe_slices
 from tracklode.ingest.daily import update_store
 from tracklode.operators import joins
 from tracklode.plans import loading
@@ -75,3 +76,22 @@ def test_null_and_repeated_entries_count_alike_in_any_number_of_tasks(spark, tmp
         stats.select("track_id", "playlist_appearances", "last_seen_in_playlist"),
         [("a", 2, DAY), ("b", 1, DAY), ("c", 0, DAY), ("d", 0, None)],
     )
+
+
+def test_slices_are_described_without_sorting_their_rows(spark, tmp_path):
+    table = Store(spark, tmp_path).entries
+    table.append(frame(spark, table.spec, entries_of({"p": ["a", "b"]})))
+    plan = describe_slices(table)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and plan.count("FileScan") == 1
+
+
+def test_slices_count_null_and_repeated_ids_as_rows_only(spark, tmp_path):
+    table, other_day = Store(spark, tmp_path).entries, DAY.replace(day=2)
+    assert_rows(describe_slices(table), [])
+    entries = [(name, "t", DAY) for name in ("p", "p", "é", "", None)] + [(None, "t", other_day), ("q", "t", None)]
+    for _ in range(2):
+        table.append(frame(spark, table.spec, entries))
+    assert_rows(
+        describe_slices(table),
+        [(str(DAY), 10, 3, "", "é", 2), (str(other_day), 2, 0, None, None, 2), (None, 2, 1, "q", "q", 2)],
+    )

write_lookup_layout: describe slices without sorting every row

Symptom: Describing the written tables spills on large inputs, and costs more than writing any of them.
Evidence: the profiler on 0.07 GB: two distinct counts tripled every row, and the least and greatest id made the scan sort them all. For the entries that took 21 CPU s, and 268 MB in one task.
Fix: In the same single scan, first count rows per id and per file in a hash table, then describe each slice from those counts.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 949 -> 835 s, shuffle 3.28 -> 3.30 GB, spill 0.08 -> 0.00 GB, read 2.43 -> 2.47 GB, longest task 16 -> 3 s, peak JVM execution memory of a task 906 -> 134 MB; at 6 GB of input CPU 4312 -> 3426 s, shuffle 19.61 -> 20.09 GB, spill 1.10 -> 0.00 GB, read 14.49 -> 14.77 GB, longest task 36 -> 5 s, peak JVM execution memory of a task 940 -> 503 MB; with hot keys, at 1 GB of input CPU 905 -> 897 s, shuffle 3.27 -> 3.30 GB, spill 0.07 -> 0.00 GB, read 2.47 -> 2.51 GB, longest task 11 -> 2 s, peak JVM execution memory of a task 906 -> 134 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tracklode.analytics.categories import category_stats
 from tracklode.analytics.tracks import track_stats
+from tracklode.functions.numbers import weighted_count
 from tracklode.operators.joins import union_all
 from tracklode.quality.integrity import require_key
 from tracklode.session import run_together
@@ -79,10 +80,13 @@ def describe_slices(table: Table) -> DataFrame:
         F.col(table.spec.key[0]).alias("id"),
         F.xxhash64(F.input_file_name()).alias("file"),
     )
-    return rows.groupBy("split_value").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("id").alias("distinct_ids"),
+    # Spark sorts rows to find their least and greatest text, so they are first reduced to one per id and one per file.
+    groups = rows.groupingSets([["split_value", "id"], ["split_value", "file"]], *rows.columns).count()
+    return groups.groupBy("split_value").agg(
+        weighted_count(F.col("file").isNotNull(), "count").alias("row_count"),
+        F.count("id").alias("distinct_ids"),
         F.min("id").alias("min_id"),
         F.max("id").alias("max_id"),
-        F.count_distinct("file").alias("file_count"),
+        # With a set among the measures, Spark keeps a few slices in a hash table and sorts nothing.
+        F.size(F.collect_set("file")).cast("long").alias("file_count"),
     )
