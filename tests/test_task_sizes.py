@@ -11,7 +11,7 @@ from tests.samples import DAY, arrow, entries_of, frame, track, write_export
 from tracklode.catalog.setup import describe_slices
 from tracklode.ingest.daily import update_store
 from tracklode.operators import joins
-from tracklode.plans import loading
+from tracklode.plans import loading, upkeep
 from tracklode.session import minimum_tasks
 from tracklode.sources.schemas import PLAYLIST_TRACKS, TRACK_STATS
 from tracklode.sources.store import Store
@@ -95,3 +95,12 @@ def test_slices_count_null_and_repeated_ids_as_rows_only(spark, tmp_path):
         describe_slices(table),
         [(str(DAY), 10, 3, "", "é", 2), (str(other_day), 2, 0, None, None, 2), (None, 2, 1, "q", "q", 2)],
     )
+
+
+def test_the_lookup_layout_sorts_about_one_share_of_the_entries_in_each_task(spark, long_playlist):
+    store = long_playlist / "store"
+    with configured(spark, SPLIT_ANYTHING):
+        upkeep.write_lookup_layout(spark, str(long_playlist), str(store))
+    for table in ("playlist_tracks", "entries_by_track"):
+        assert max(file_rows(store / table)) <= 250
+        assert sum(file_rows(store / table)) == 400 * spark.sparkContext.defaultParallelism

write_lookup_layout: size its sorts by the number of entries

Symptom: On large tables each task that sorts entries takes millions of rows, up to the point of spilling.
Evidence: the profiler on 0.07 GB: both sorts of the entries run in the session's 12 partitions, a number that does not follow the rows. A task reads 8 MB of shuffle and holds 84 MB.
Fix: Count the entries, and lay out the tables and their sorted copies in at least one task per 500,000 of them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 949 -> 835 s, shuffle 3.28 -> 3.30 GB, spill 0.08 -> 0.00 GB, read 2.43 -> 2.47 GB, longest task 16 -> 3 s, peak JVM execution memory of a task 906 -> 134 MB; at 6 GB of input CPU 4312 -> 3426 s, shuffle 19.61 -> 20.09 GB, spill 1.10 -> 0.00 GB, read 14.49 -> 14.77 GB, longest task 36 -> 5 s, peak JVM execution memory of a task 940 -> 503 MB; with hot keys, at 1 GB of input CPU 905 -> 897 s, shuffle 3.27 -> 3.30 GB, spill 0.07 -> 0.00 GB, read 2.47 -> 2.51 GB, longest task 11 -> 2 s, peak JVM execution memory of a task 906 -> 134 MB.

@@ -10,8 +10,8 @@ from tracklode.analytics import categories, tracks
 from tracklode.catalog import lookups, setup
 from tracklode.catalog.tracks import filled_from_lookups, filled_from_pages
 from tracklode.ingest.items import EXTENDED_TRACK_FIELDS
-from tracklode.operators.joins import union_all
-from tracklode.session import run_together
+from tracklode.operators.joins import tasks_for, union_all
+from tracklode.session import minimum_tasks, run_together
 from tracklode.sources import schemas
 from tracklode.sources.store import Dataset, Store
 
@@ -34,10 +34,12 @@ def write_lookup_layout(spark: SparkSession, data_dir: str, store_dir: str | Non
         return setup.describe_slices(table).select(F.lit(name).alias("table_name"), "*")
 
     steps = [partial(lay_out, name, spec) for name, spec in schemas.EXPORTED.items() if spec.sort_by]
-    described = union_all(*run_together(spark, *steps))
-    if (artists := store.table(schemas.ARTISTS)).exists():
-        artists.replace_clustered(artists.stored())
-    lookups.refresh_copies(store)
+    # The entries are the longest table and compress best, so their sorts are the first to outgrow a task.
+    with minimum_tasks(spark, tasks_for(store.entries.read() if store.entries.exists() else data.entries)):
+        described = union_all(*run_together(spark, *steps))
+        if (artists := store.table(schemas.ARTISTS)).exists():
+            artists.replace_clustered(artists.stored())
+        lookups.refresh_copies(store)
     return described
 
 
