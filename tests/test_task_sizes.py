@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows
-from tests.faults import Stopped, configured
+from tests.faults import Stopped, configured, written_plans
 from tests.samples import DAY, arrow, entries_of, frame, track, write_export
 from tracklode.catalog.setup import describe_slices
 from tracklode.ingest.daily import update_store
@@ -78,6 +78,14 @@ def test_null_and_repeated_entries_count_alike_in_any_number_of_tasks(spark, tmp
     )
 
 
+def test_a_daily_update_does_not_make_the_pairs_distinct_a_second_time(spark, tmp_path):
+    export = write_export(tmp_path, playlist_tracks=entries_of({"p": ["a"]}), tracks=[track("a")])
+    with written_plans() as plans:
+        loading.daily_store_update(spark, str(export), str(tmp_path / "store"))
+    (track_summary,) = (plan for plan in plans if "playlist_appearances" in plan)
+    assert "count(distinct playlist_id" not in track_summary
+
+
 def test_slices_are_described_without_sorting_their_rows(spark, tmp_path):
     table = Store(spark, tmp_path).entries
     table.append(frame(spark, table.spec, entries_of({"p": ["a", "b"]})))

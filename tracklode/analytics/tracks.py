daily_store_update: count a track's playlists straight from its pairs

Symptom: The track summary put every pair of playlist and track into hash tables and shuffled it, although the update had just made those pairs distinct.
Evidence: the profiler on 0.14 GB: counting the playlists took two stages, which held 25 and 36 MB a task and shuffled 51 MB.
Fix: When the summary is built from the pairs, count them per track without a second distinct. Summaries built from entries keep it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2278 -> 2384 s, shuffle 7.09 -> 7.14 GB, spill 0.44 -> 0.00 GB, read 5.49 -> 5.48 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 9920 -> 9775 s, shuffle 50.47 -> 51.29 GB, spill 8.67 -> 0.01 GB, read 33.49 -> 33.53 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 1007 -> 1376 MB; with hot keys, at 1 GB of input CPU 2199 -> 1976 s, shuffle 7.07 -> 7.14 GB, spill 0.39 -> 0.00 GB, read 5.52 -> 5.50 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -15,23 +15,28 @@ TRACK_REACH = TableSpec(
 )
 
 
-def with_reach(tracks: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add how many playlists ever held each track, and the last day on which one did."""
+def with_reach(tracks: DataFrame, entries: DataFrame, one_per_pair: bool = False) -> DataFrame:
+    """Add how many playlists ever held each track, and the last day on which one did.
+
+    `one_per_pair` promises that no two entries share their playlist and track, which saves making them distinct.
+    """
+    count = F.count if one_per_pair else F.count_distinct
     reach = entries.groupBy("track_id").agg(
-        F.count_distinct("playlist_id").alias("playlist_appearances"),
+        count("playlist_id").alias("playlist_appearances"),
         F.max("snapshot_date").alias("last_seen_in_playlist"),
     )
     return tracks.join(reach, "track_id", "left").fillna({"playlist_appearances": 0})
 
 
-def track_stats(tracks: DataFrame, entries: DataFrame, sources: DataFrame) -> DataFrame:
+def track_stats(tracks: DataFrame, entries: DataFrame, sources: DataFrame, one_per_pair: bool = False) -> DataFrame:
     """Per track: its playlist reach, the kinds of source that found it, and its first and last sighting.
 
     Entries and sources are each reduced to one row per track first, so they never multiply.
+    `one_per_pair` is as in `with_reach`.
     """
     kinds = sources.groupBy("track_id").agg(F.count_distinct("source_type").alias("source_diversity"))
     return (
-        with_reach(tracks, entries)
+        with_reach(tracks, entries, one_per_pair)
         .join(kinds, "track_id", "left")
         .select(
             "track_id",

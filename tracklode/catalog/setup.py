@@ -51,9 +51,10 @@ def write_summaries(store: Store, refresh: bool = False, pairs: DataFrame | None
     tracks, entries = store.tracks.read(), store.entries.read()
     # A track's reach depends on the last entry of each pair alone.
     latest = entries if pairs is None else pairs.withColumnRenamed("last_date", "snapshot_date")
+    summarise_tracks = partial(track_stats, one_per_pair=pairs is not None)
     run_together(
         store.spark,
-        partial(write, TRACK_STATS, track_stats, tracks, latest, store.sources.read()),
+        partial(write, TRACK_STATS, summarise_tracks, tracks, latest, store.sources.read()),
         partial(write, CATEGORY_STATS, category_stats, store.playlists.read(), entries, tracks, pairs),
     )
 
